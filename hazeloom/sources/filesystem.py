@@ -1,0 +1,86 @@
+"""Folder and small-file operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on HDFS, an object store or a mounted disk, resolved with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def qualified(self) -> str:
+        """This path with its scheme, independent of the working directory."""
+        return self._files.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes in this file or folder tree."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def depth(self) -> int:
+        """The number of folders in the absolute form of this path."""
+        return self._files.makeQualified(self._path).depth()
+
+    def names(self) -> list[str]:
+        """The entries of this folder in code-point order; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a new file that readers see either whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, f"{self.path}/{name}")
+
+    def move(self, name: str, target: str) -> None:
+        """Move an entry of this folder to the full path ``target``, which must be free."""
+        destination = self._new_path(target)
+        if self._files.exists(destination):
+            raise FileExistsError(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._child(name), destination):
+            raise OSError(f"could not move {self.path}/{name} to {target}")
+
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        self._files.setTimes(self._child(name), epoch_millis, -1)
+
+    def _child(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder under ``parent`` that lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/hazeloom-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
