@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from fnmatch import fnmatchcase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +61,7 @@ def load_document_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resume_document_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counts of a load that ends after half of the files, of its restart, and of one more run."""
     folder, location = delivered_files(spark, sf_dir), working_store(spark, sf_dir, READING_DOCS)
-    names = [name for name in Location(spark, folder).names() if fnmatchcase(name, station_csv.DELIVERY_PATTERN)]
+    names = Location(spark, folder).file_names(station_csv.DELIVERY_PATTERN)
     halfway = names[len(names) // 2] if names else None
     runs = [
         (run_no, *loading.load_document_store(spark, folder, location, before=before).counts)

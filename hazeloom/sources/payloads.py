@@ -58,17 +58,18 @@ def validate(requests: DataFrame) -> DataFrame:
     The record is ``station``, ``ts``, the unrounded fields, and ``rounded``, a struct of the fields in
     their relational types. Only rejected requests keep their ``payload``. Calls that need none pass.
     """
-    # The JSON parser stops after the first value. Inside brackets, anything that trails it is noticed.
-    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    braced = F.col("payload").rlike(r"(?s)^\s*+\{.*\}\s*+\z")
+    # The JSON parser stops after one value and overlooks what trails it. So the payload is parsed as the
+    # first item of a list, and is whole only if its own hash follows as the second.
+    seal = F.xxhash64("payload").cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
     has_record = F.col("verb").isin(*PAYLOAD_VERBS)
     once = requests.select(*_REQUEST, "payload").distinct()
-    parsed = once.withColumn("json", F.when(has_record & braced, listed))
+    parsed = once.withColumn("json", F.when(has_record & F.col("payload").rlike(r"^\s*+\{"), listed))
 
     texts = parsed.select(
         *_REQUEST,
         "payload",
-        (F.col("json").isNotNull() & F.try_variant_get("json", "$[1]", "variant").isNull()).alias("is_object"),
+        F.try_variant_get("json", "$[1]", "string").eqNullSafe(seal).alias("is_object"),
         *[_value(key, "string").alias(name) for name, key in PAYLOAD_KEYS.items()],
         *[_json_type(PAYLOAD_KEYS[name]).alias(f"{name}_type") for name in _TEXTS],
         *[_json_type(name).alias(f"{name}_type") for name in _OBJECTS],

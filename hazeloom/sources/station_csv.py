@@ -72,7 +72,9 @@ def _split(files: TextFiles) -> tuple[DataFrame, Column]:
         record = F.array(F.from_csv(line, schema, {"escape": '"'}))
         return F.explode_outer(F.transform(record, lambda parsed: F.array(*[parsed[name] for name in columns])))
 
-    return files.headers.select("source_file", fields("header").alias("names")), fields("line_text")
+    count = F.regexp_count(F.regexp_replace("header", '"[^"]*"', ""), F.lit(",")) + 1
+    headers = files.headers.withColumn("names", fields("header"))
+    return headers.select("source_file", F.slice("names", 1, count).alias("names")), fields("line_text")
 
 
 def _named_fields(files: TextFiles, columns: Sequence[str]) -> DataFrame:
