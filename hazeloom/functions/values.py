@@ -1,4 +1,8 @@
-"""Turning text into numbers, and telling real values from missing ones."""
+"""Turning text into numbers, and telling real values from missing ones.
+
+Measures are parsed together, as an array. One expression per column would generate a method that is too
+long for the JVM to compile, and parsing would run several times slower.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +21,7 @@ MISSING_TOKENS = ("", "NA", "NaN")
 # Casts alone are too generous: they take "12d", "0x1p3" and "Infinity" for numbers.
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_WIDE_DECIMAL = "decimal(18,2)"
 
 
 def as_column(column: Column | str) -> Column:
@@ -61,20 +66,45 @@ def parse_integer(text: Column, integer_type: str = "int") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(integer_type))
 
 
-def parse_double(text: Column) -> Column:
-    """A finite decimal number, unrounded; null for any other text."""
-    number = F.when(is_number(text), text.try_cast("double"))
-    return finite(number)
+def parse_doubles(texts: Column) -> Column:
+    """For each text in an array, the finite decimal number that it holds, unrounded, or else null."""
+    numbers = F.transform(texts, lambda text: F.when(is_number(text), text.try_cast("double")))
+    return F.transform(numbers, finite)
 
 
-def parse_decimal(text: Column, measure: str) -> Column:
-    """The number as written, rounded half away from zero to the measure's decimal type.
+def parse_rounded(texts: Column) -> Column:
+    """For each text in an array, the number as written, rounded half away from zero to two decimals.
 
-    Null if the text is no number or the number does not fit.
+    Text that is no number gives null. A number beyond all decimal types stays too large for them.
     """
-    # Exact arithmetic on an exponent such as 1e-999999999 would take minutes to arrive at zero.
-    negligible = F.abs(text.try_cast("double")) < 1e-3
-    return F.when(is_number(text), F.when(negligible, "0").otherwise(text).try_cast(decimal_type(measure)))
+
+    def rounded(text: Column) -> Column:
+        # Exact arithmetic on an exponent such as 1e-999999999 would take minutes to arrive at zero.
+        negligible = (text.contains("e") | text.contains("E")) & (F.abs(text.try_cast("double")) < 1e-3)
+        number = F.when(negligible, "0").otherwise(text).try_cast(_WIDE_DECIMAL)
+        return F.when(is_number(text), F.coalesce(number, F.lit(10**15).cast(_WIDE_DECIMAL)))
+
+    return F.transform(texts, rounded)
+
+
+def decimal_measures(rounded: Column) -> dict[str, Column]:
+    """An array of the rounded measures as columns of their decimal types; null where one does not fit."""
+    return {name: F.get(rounded, no).try_cast(decimal_type(name)) for no, name in enumerate(MEASURES)}
+
+
+def any_too_large(rounded: Column) -> Column:
+    """Whether an array of the rounded measures holds one that does not fit its decimal type."""
+    limits = F.lit([10 ** (PRECISION[name] - 2) for name in MEASURES])
+    return F.array_contains(F.zip_with(rounded, limits, lambda value, limit: F.abs(value) >= limit), True)
+
+
+def any_unread(texts: Column, parsed: Column) -> Column:
+    """Whether an array of texts holds one for which the array parsed from it has no value."""
+    return F.array_contains(F.zip_with(texts, parsed, lambda text, value: text.isNotNull() & value.isNull()), True)
+
+
+def unpacked(values: Column, names: Iterable[str]) -> dict[str, Column]:
+    return {name: F.get(values, no) for no, name in enumerate(names)}
 
 
 def overflows(value: Column | str, measure: str) -> Column:

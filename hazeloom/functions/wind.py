@@ -20,7 +20,7 @@ def compass_degrees(label: Column | str) -> Column:
 def lenient_degrees(label: Column | str) -> Column:
     """Degrees for a label in any case and with any padding. Missing and unknown labels mean north."""
     tidy = F.upper(F.regexp_replace(label, r"(?U)^\s+|\s+\z", ""))
-    return F.coalesce(compass_degrees(tidy), F.lit(0.0))
+    return F.coalesce(compass_degrees(label), compass_degrees(tidy), F.lit(0.0))
 
 
 def wind_vector(speed: Column, degrees: Column) -> dict[str, Column]:

@@ -112,7 +112,7 @@ def from_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
         .fill([*measures, "wd"])
         .with_columns({name: F.coalesce(name, F.lit(0.0)) for name in measures})
     )
-    wanted = matching(add_lags(carried, LAGGED, LAGS).rows(), targets, ["reading_id"])
+    wanted = add_lags(carried, LAGGED, LAGS).rows().join(targets, "reading_id", "left_semi")
     lags = {lag_name(name, lag): F.coalesce(lag_name(name, lag), name) for name in LAGGED for lag in LAGS}
     inputs = wanted.withColumns(_serving_encodings() | lags)
     return requests.select("request_id", *slot).join(inputs, slot).select(

@@ -44,18 +44,19 @@ def reconcile(view: DataFrame, collection: DataFrame) -> DataFrame:
 
     def side(stored: DataFrame, key: Column, name: str) -> DataFrame:
         readings = to_readings(stored).withColumns(finite_measures())
-        return readings.select(key.alias("record_key"), F.struct(*FIELDS).alias(name))
+        return readings.select(key.alias("record_key"), "layout", *FIELDS).alias(name)
 
     def differs(name: str) -> Column:
-        ours, theirs = F.col("sql")[name], F.col("doc")[name]
-        apart = F.abs(ours - theirs) > ROUNDING_TOLERANCE if name in MEASURES else ours != theirs
-        return F.coalesce(apart, ours.isNull() != theirs.isNull())
+        ours, theirs = F.col(f"sql.{name}"), F.col(f"doc.{name}")
+        if name not in MEASURES:
+            return ~ours.eqNullSafe(theirs)
+        return F.coalesce(F.abs(ours - theirs) > ROUNDING_TOLERANCE, ours.isNull() != theirs.isNull())
 
     pairs = side(view, document_key("station", "ts"), "sql").join(
         side(collection, F.col("record_id"), "doc"), "record_key", "full"
     )
-    in_both = F.col("sql").isNotNull() & F.col("doc").isNotNull()
-    finding = F.when(in_both, "differs").when(F.col("doc").isNull(), "only_sql").otherwise("only_doc")
+    in_both = F.col("sql.layout").isNotNull() & F.col("doc.layout").isNotNull()
+    finding = F.when(in_both, "differs").when(F.col("doc.layout").isNull(), "only_sql").otherwise("only_doc")
     differing = F.when(in_both, F.concat_ws(",", *[F.when(differs(name), name) for name in FIELDS]))
     findings = pairs.select("record_key", finding.alias("finding"), differing.alias("differing_columns"))
     return findings.where(~F.col("differing_columns").eqNullSafe(""))

@@ -40,18 +40,24 @@ def by_id(requests: DataFrame, tables: RelationalTables, collection: DataFrame)
     )
 
 
-def newest(stored: DataFrame) -> DataFrame:
+def _newest(stored: DataFrame) -> DataFrame:
     """The newest reading of a view or a collection, flattened. The greatest station name wins a tie."""
     timed = to_readings(stored).where(F.col("ts").isNotNull())
     return timed.orderBy(F.desc("ts"), F.desc("station"), "record_id").limit(1)
 
 
+def newest_document(collection: DataFrame) -> DataFrame:
+    """The newest document with a readable time. Its key is found first, without reading any measures."""
+    key = _newest(collection).select("record_id").scalar()
+    return to_readings(collection.where(F.col("doc_key") == key))
+
+
 def newest_observation(tables: RelationalTables) -> DataFrame:
     """The newest row of the hourly view. The whole view is joined only if the last instant has no full row."""
     last_instant = tables.observations.agg(F.max("observed_at")).scalar()
     candidates = materialize(tables.observations.where(F.col("observed_at") == last_instant))
-    found = materialize(newest(view_of(tables._replace(observations=candidates), candidates)))
-    return newest(hourly_view(tables)) if found.isEmpty() else found
+    found = materialize(_newest(view_of(tables._replace(observations=candidates), candidates)))
+    return _newest(hourly_view(tables)) if found.isEmpty() else found
 
 
 def names_station() -> Column:
@@ -77,7 +83,7 @@ def by_station_and_time(requests: DataFrame, tables: RelationalTables, collectio
         lambda: _observations_at(exact.where(is_relational), tables),
         lambda: _documents_at(exact.where(~is_relational), collection),
         lambda: newest_observation(tables),
-        lambda: newest(collection),
+        lambda: newest_document(collection),
     )
     found = run_concurrently(requests.sparkSession, *finders)
     answers = materialize(union_all(rows.drop("record_id") for rows in found).select(*_QUESTION, *_READING))

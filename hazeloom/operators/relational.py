@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeloom.execution import materialize
 from hazeloom.functions.times import time_from_parts, utc_now
 from hazeloom.functions.values import loose_name
-from hazeloom.operators.keyed import last_per_key, matching, union_all
+from hazeloom.operators.keyed import last_per_key, union_all
 from hazeloom.operators.ranking import assign_ids
 from hazeloom.schema import (
     DEFAULT_CITY,
@@ -90,18 +90,13 @@ def register_stations(
     The costly loose comparison runs once per distinct spelling, not once per row.
     """
     spellings = arrivals.groupBy("station_name").agg(F.min(order).alias("first_seen"))
-    matched = materialize(find_stations(spellings, stations))
-    unknown = matched.where(F.col("station_id").isNull()).drop("station_id")
-    firsts = unknown.groupBy(loose_name("station_name").alias("_name")).agg(
-        F.min_by("station_name", "first_seen").alias("station_name"), F.min("first_seen").alias("first_seen")
-    )
-    added, last_id = assign_ids(firsts.drop("_name"), ["first_seen"], "station_id", last_id)
-    ids = matched.where(F.col("station_id").isNotNull()).unionByName(find_stations(unknown, added))
-    return Registration(
-        materialize(ids.select("station_name", "station_id")),
-        added.withColumns({"city": F.lit(city), "is_active": F.lit(True), "created_at": utc_now()}),
-        last_id,
+    is_known = F.col("station_id").isNotNull()
+    numbered, last_id = assign_ids(find_stations(spellings, stations), [is_known, "first_seen"], "own_id", last_id)
+    alike = numbered.withColumn("shared_id", F.min("own_id").over(Window.partitionBy(loose_name("station_name"))))
+    added = alike.where(~is_known & (F.col("own_id") == F.col("shared_id"))).withColumns(
+        {"station_id": F.col("own_id"), "city": F.lit(city), "is_active": F.lit(True), "created_at": utc_now()}
     )
+    return Registration(alike.select("station_name", F.coalesce("station_id", "shared_id").alias("station_id")), added, last_id)
 
 
 def with_observed_at(staging: DataFrame) -> DataFrame:
@@ -132,7 +127,7 @@ def merge_staging(tables: RelationalTables, staging: DataFrame, ids: LastIds) ->
     latest = last_per_key(rows.select(*slot, "staging_id", "source_row_no", *FIELDS), slot, ["staging_id"], first_row_no)
     latest = materialize(latest.select(*slot, F.col("first_row_no").alias("source_row_no"), *FIELDS))
 
-    stored = matching(tables.observations, latest, slot).select(*slot, F.col("observation_id").alias("stored_id"))
+    stored = tables.observations.join(latest, slot, "left_semi").select(*slot, F.col("observation_id").alias("stored_id"))
     is_stored = F.col("stored_id").isNotNull()
     merged, last_id = assign_ids(
         latest.join(stored, slot, "left"), [is_stored, *slot], "observation_id", ids.last_observation_id

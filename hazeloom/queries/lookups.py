@@ -37,4 +37,5 @@ def newest_stored_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest reading of each store, which shows at a glance whether one lags behind the other."""
     tables, collection = _stores(spark, sf_dir)
     shown = ("layout", "station", "ts", *FIELDS)
-    return lookups.newest_observation(tables).select(*shown).unionByName(lookups.newest(collection).select(*shown))
+    observation, document = lookups.newest_observation(tables), lookups.newest_document(collection)
+    return observation.select(*shown).unionByName(document.select(*shown))

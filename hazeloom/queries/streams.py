@@ -66,7 +66,9 @@ def stream_insert_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The collection that results from inserting the first reading of each station and time."""
     location = scratch_path(spark, "store")
     ingest.insert_readings(_feed(spark, sf_dir), location).awaitTermination()
-    documents = flatten(Store(spark, location).read(ingest.TRACED_DOCS))
+    store = Store(spark, location)
+    ingest.report_insertions(store)
+    documents = flatten(store.read(ingest.TRACED_DOCS))
     return documents.select("doc_key", "reading_id", "station", "time_text", "season", *FIELDS)
 
 

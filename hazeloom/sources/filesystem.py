@@ -60,16 +60,8 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, f"{self.path}/{name}")
-
-    def move(self, name: str, target: str) -> None:
-        """Move an entry of this folder to the full path ``target``, which must be free."""
-        destination = self._new_path(target)
-        if self._files.exists(destination):
-            raise FileExistsError(target)
-        self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._child(name), destination):
-            raise OSError(f"could not move {self.path}/{name} to {target}")
+        if self._files.exists(self._child(name)) or not self._files.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._files.setTimes(self._child(name), epoch_millis, -1)

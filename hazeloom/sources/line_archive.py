@@ -2,40 +2,76 @@
 
 from __future__ import annotations
 
-from pathlib import PurePosixPath
-from urllib.parse import unquote
+import itertools
+import os
+import posixpath
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeloom.execution import map_concurrently, scratch_path
+from hazeloom.execution import scratch_path
 from hazeloom.sources.filesystem import Location
 
+LINES_PER_PIECE = 50_000
+_MOUNTED = "file:"
 
-def restore_files(lines: DataFrame) -> str:
+
+def restore_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Write the archived files into a new scratch folder, under their own names, and return the folder.
 
-    A line missing from the archive becomes an empty one, so that the others keep their numbers. A file
-    can have only one writer; its lines stream through a spilling sort and are never held in memory.
+    A line missing from the archive becomes an empty one, so that the others keep their numbers. On a
+    mounted disk, the pieces of a large file are written in parallel, each at its own offset. HDFS and object
+    stores allow one writer per file, so there its lines stream through one task. Writing again is harmless.
     """
     spark = lines.sparkSession
-    drafts, folder = scratch_path(spark, "file-parts"), scratch_path(spark, "files")
-    previous = F.lag("line_no").over(Window.partitionBy("source_file").orderBy("line_no"))
-    gap = F.repeat(F.lit("\n"), F.zeroifnull(F.col("line_no") - previous - 1).cast("int"))
-    padded = lines.repartition(spark.sparkContext.defaultParallelism, "source_file").select(
-        "source_file", F.concat(gap, "line_text")
+    folder = Location(spark, scratch_path(spark, "files"))
+    folder.create()
+    root = folder.qualified()
+    piece_no = F.floor(F.col("line_no") / lines_per_piece) if root.startswith(_MOUNTED) else F.lit(0)
+    lines, piece = lines.withColumn("piece_no", piece_no), ["source_file", "piece_no"]
+
+    in_file = Window.partitionBy("source_file").orderBy("piece_no")
+    size = F.col("text_size") + F.col("last_line") - F.col("after_line")
+    pieces = (
+        lines.groupBy(*piece)
+        .agg(
+            F.sum(F.octet_length("line_text")).alias("text_size"),
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+        )
+        .withColumn("after_line", F.coalesce(F.lag("last_line").over(in_file), F.col("first_line") - 1))
+        .select(*piece, "after_line", (F.sum(size).over(in_file) - size).alias("offset"))
     )
-    padded.write.partitionBy("source_file").option("maxRecordsPerFile", 0).text(drafts, compression="none")
+    ordered = lines.repartition(*piece).join(pieces, piece).sortWithinPartitions(*piece, "line_no")
+    columns = ordered.select("source_file", "offset", "after_line", "line_no", F.col("line_text").cast("binary"))
+    columns.mapInArrow(_piece_writer(root), "unused int").write.format("noop").mode("append").save()
+    return folder.path
+
 
-    def put_in_place(partition: str) -> None:
-        name = PurePosixPath(unquote(partition.removeprefix("source_file=")))
-        if name.is_absolute() or ".." in name.parts:
+def _piece_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def open_at(name: str, offset: int) -> BinaryIO:
+        if name.startswith("/") or ".." in name.split("/"):
             raise ValueError(f"archived file name leads out of the folder: {name}")
-        written = Location(spark, f"{drafts}/{partition}")
-        (part,) = written.names()
-        written.move(part, f"{folder}/{name}")
-
-    Location(spark, folder).create()
-    partitions = [name for name in Location(spark, drafts).names() if name.startswith("source_file=")]
-    map_concurrently(spark, put_in_place, partitions)
-    return folder
+        if not root.startswith(_MOUNTED):
+            files, folder = FileSystem.from_uri(root.replace("s3a://", "s3://"))
+            return files.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20)
+        path = f"{root.removeprefix(_MOUNTED)}/{name}"
+        os.makedirs(posixpath.dirname(path), exist_ok=True)
+        file = os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+        file.seek(offset)
+        return file
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(part.to_numpy(False).tolist() for part in batch.columns)))
+        for (name, offset, previous), piece in itertools.groupby(rows, key=lambda row: row[:3]):
+            with open_at(name, offset) as file:
+                for *_, line_no, text in piece:
+                    file.write(b"\n" * (line_no - previous - 1) + text + b"\n")
+                    previous = line_no
+        yield from ()
+
+    return write

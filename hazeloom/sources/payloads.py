@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeloom.functions.times import PAYLOAD_TIME, parse_time, time_parts
-from hazeloom.functions.values import any_of, parse_decimal, parse_double
+from hazeloom.functions.values import (
+    any_of,
+    any_too_large,
+    any_unread,
+    decimal_measures,
+    parse_doubles,
+    parse_rounded,
+    unpacked,
+)
 from hazeloom.schema import (
     FIELDS,
     MAX_STATION_LENGTH,
@@ -55,8 +63,8 @@ def calls(requests: DataFrame, backend: str, verbs: Collection[str]) -> DataFram
 def validate(requests: DataFrame) -> DataFrame:
     """One row per request, with the first ``reason`` to reject its payload or with the parsed record.
 
-    The record is ``station``, ``ts``, the unrounded fields, and ``rounded``, a struct of the fields in
-    their relational types. Only rejected requests keep their ``payload``. Calls that need none pass.
+    The record is ``station``, ``ts`` and the unrounded fields. For the relational store, the struct ``rounded``
+    has them in its types too. Only rejected requests keep their ``payload``. Calls that need none pass.
     """
     # The JSON parser stops after one value and overlooks what trails it. So the payload is parsed as the
     # first item of a list, and is whole only if its own hash follows as the second.
@@ -70,27 +78,29 @@ def validate(requests: DataFrame) -> DataFrame:
         *_REQUEST,
         "payload",
         F.try_variant_get("json", "$[1]", "string").eqNullSafe(seal).alias("is_object"),
-        *[_value(key, "string").alias(name) for name, key in PAYLOAD_KEYS.items()],
-        *[_json_type(PAYLOAD_KEYS[name]).alias(f"{name}_type") for name in _TEXTS],
-        *[_json_type(name).alias(f"{name}_type") for name in _OBJECTS],
+        *[_text(name).alias(name) for name in _TEXTS],
+        F.array(*map(_text, TIME_PARTS)).alias("part_texts"),
+        F.array(*map(_text, MEASURES)).alias("measure_texts"),
+        _json_types([PAYLOAD_KEYS[name] for name in _TEXTS]).alias("text_types"),
+        _json_types(_OBJECTS).alias("object_types"),
     )
     typed = texts.withColumns(
         {
             "ts": parse_time("timestamp", PAYLOAD_TIME),
-            "numbers": F.struct(*[parse_double(F.col(name)).alias(name) for name in (*TIME_PARTS, *MEASURES)]),
-            "rounded": F.struct(
-                *[parse_decimal(F.col(name), name).alias(name) if name in MEASURES else name for name in FIELDS]
-            ),
+            "parts": parse_doubles(F.col("part_texts")),
+            "measures": parse_doubles(F.col("measure_texts")),
+            "rounded": F.when(F.col("backend") == RELATIONAL_BACKEND, parse_rounded(F.col("measure_texts"))),
         }
     )
-    valid = F.col("reason").isNull() & has_record
-    record = {name: F.col("numbers")[name] if name in MEASURES else F.col(name) for name in FIELDS}
-    record = {"station": F.col("station"), "ts": F.col("ts"), **record, "rounded": F.col("rounded")}
-    return typed.withColumn("reason", F.when(has_record, _reason())).select(
-        *_REQUEST,
-        "reason",
-        *[F.when(valid, value).alias(name) for name, value in record.items()],
-        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+    is_valid = F.col("reason").isNull()
+    kept = {name: F.when(is_valid, F.col(name)) for name in ("station", "ts", "wd", "measures", "rounded")}
+    kept["payload"] = F.when(~is_valid, F.col("payload"))
+    relational = F.struct(*[value.alias(name) for name, value in decimal_measures(F.col("rounded")).items()], "wd")
+    return (
+        typed.withColumn("reason", F.when(has_record, _reason()))
+        .withColumns(kept)
+        .withColumns(unpacked(F.col("measures"), MEASURES))
+        .select(*_REQUEST, "reason", "station", "ts", *FIELDS, relational.alias("rounded"), "payload")
     )
 
 
@@ -99,34 +109,39 @@ def rejected_requests(validated: DataFrame) -> DataFrame:
     return rejected.select("request_id", "backend", "verb", "reason", "payload")
 
 
-def _value(key: str, as_type: str) -> Column:
-    return F.try_variant_get("json", f"$[0].{key}", as_type)
+def _text(name: str) -> Column:
+    return F.try_variant_get("json", f"$[0].{PAYLOAD_KEYS[name]}", "string")
 
 
-def _json_type(key: str) -> Column:
-    """The value's type name; null if it is absent or null."""
-    return F.nullif(F.schema_of_variant(_value(key, "variant")), F.lit("VOID"))
+def _json_types(keys: Sequence[str]) -> Column:
+    """The type names of those of the values that are neither absent nor null."""
+    values = F.array(*[F.try_variant_get("json", f"$[0].{key}", "variant") for key in keys])
+    return F.filter(F.transform(values, lambda value: F.schema_of_variant(value)), lambda name: name != "VOID")
 
 
 def _reason() -> Column:
-    number = F.col("numbers")
-    required = ("station", "timestamp", *TIME_PARTS, *[f"{name}_type" for name in _OBJECTS])
+    incomplete = [
+        F.col("station").isNull(),
+        F.col("timestamp").isNull(),
+        F.exists("part_texts", lambda text: text.isNull()),
+        F.size("object_types") < len(_OBJECTS),
+    ]
     mistyped = [
-        *[F.col(f"{name}_type") != "STRING" for name in _TEXTS],
-        *[~F.col(f"{name}_type").startswith("OBJECT") for name in _OBJECTS],
-        *[F.col(name).isNotNull() & number[name].isNull() for name in (*TIME_PARTS, *MEASURES)],
-        *[number[name] % 1 != 0 for name in TIME_PARTS],
+        F.exists("text_types", lambda name: name != "STRING"),
+        F.exists("object_types", lambda name: ~name.startswith("OBJECT")),
+        F.exists("parts", lambda part: part.isNull() | (part % 1 != 0)),
+        any_unread(F.col("measure_texts"), F.col("measures")),
     ]
-    contradictory = [F.col("ts").isNull(), *[number[name] != part for name, part in time_parts("ts").items()]]
+    contradictory = F.col("ts").isNull() | (F.col("parts") != F.array(*time_parts("ts").values()).cast("array<double>"))
     oversized = [
         F.length("station") > MAX_STATION_LENGTH,
         F.length("wd") > MAX_WD_LENGTH,
-        *[number[name].isNotNull() & F.col("rounded")[name].isNull() for name in MEASURES],
+        any_too_large(F.col("rounded")),
     ]
     return (
         F.when(~F.col("is_object"), "bad_json")
-        .when(any_of(F.col(name).isNull() for name in required), "missing_field")
+        .when(any_of(incomplete), "missing_field")
         .when(any_of(mistyped), "bad_type")
-        .when(any_of(contradictory), "bad_time")
+        .when(contradictory, "bad_time")
         .when((F.col("backend") == RELATIONAL_BACKEND) & any_of(oversized), "too_large")
     )

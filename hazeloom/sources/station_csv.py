@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from hazeloom.functions.times import utc_now
 from hazeloom.functions.values import (
     any_of,
+    any_too_large,
+    any_unread,
+    decimal_measures,
     is_number,
     null_if_missing,
-    parse_decimal,
-    parse_double,
+    parse_doubles,
     parse_integer,
+    parse_rounded,
+    unpacked,
 )
 from hazeloom.schema import FIELDS, MAX_STATION_LENGTH, MAX_WD_LENGTH, MEASURES, TIME_PARTS
 from hazeloom.sources.text_lines import TextFiles, read_files
@@ -44,6 +48,7 @@ HEADERS = {
     "remark": "remark",
 }
 INTEGERS = ("row_no", *TIME_PARTS)
+_LABELS = ("wd", "station", "remark")
 
 
 def read_deliveries(spark: SparkSession, folder: str, pattern: str = DELIVERY_PATTERN) -> TextFiles:
@@ -77,41 +82,51 @@ def _split(files: TextFiles) -> tuple[DataFrame, Column]:
     return headers.select("source_file", F.slice("names", 1, count).alias("names")), fields("line_text")
 
 
-def _named_fields(files: TextFiles, columns: Sequence[str]) -> DataFrame:
-    """The lines with each wanted column as text, found by header name; missing values are null."""
+def _texts(files: TextFiles) -> DataFrame:
+    """The lines with their fields as text, found by header name; missing values are null.
+
+    The fields come as the arrays ``integer_texts``, ``measure_texts`` and ``label_texts``.
+    """
     headers, fields = _split(files)
-    places = F.array(*[F.array_position("names", HEADERS[name]).cast("int") - 1 for name in columns])
-    lines = files.lines.join(headers.select("source_file", places.alias("places")), "source_file")
-    picked = [
-        null_if_missing(F.get("fields", F.get("places", index))).alias(name) for index, name in enumerate(columns)
-    ]
-    return lines.withColumn("fields", fields).select(*files.lines.columns, *picked)
+    groups = {"integer_texts": INTEGERS, "measure_texts": MEASURES, "label_texts": _LABELS}
+
+    def places(columns: Sequence[str]) -> Column:
+        wanted = F.lit([HEADERS[name] for name in columns])
+        return F.transform(wanted, lambda header: F.array_position("names", header).cast("int") - 1)
+
+    located = headers.select("source_file", *[places(columns).alias(group) for group, columns in groups.items()])
+    picked = {group: F.transform(group, lambda place: null_if_missing(F.get("fields", place))) for group in groups}
+    return files.lines.join(located, "source_file").withColumn("fields", fields).withColumns(picked)
+
+
+def _integers() -> Column:
+    return F.transform("integer_texts", lambda text: parse_integer(text))
 
 
 def stack(files: TextFiles) -> DataFrame:
     """One row per data line, by column name. Nothing is rejected: what cannot be read is null."""
-    return _named_fields(files, list(HEADERS)).withColumns(
-        {name: parse_integer(F.col(name)) for name in INTEGERS}
-        | {name: parse_double(F.col(name)) for name in MEASURES}
+    parsed = _texts(files).withColumns({"integers": _integers(), "measures": parse_doubles(F.col("measure_texts"))})
+    columns = (
+        unpacked(F.col("integers"), INTEGERS)
+        | unpacked(F.col("measures"), MEASURES)
+        | unpacked(F.col("label_texts"), _LABELS)
     )
+    return parsed.withColumns(columns).select(*files.lines.columns, *HEADERS)
 
 
 def check(files: TextFiles) -> DataFrame:
     """One row per data line in the staging types, with the first ``reason`` that bars it, if any."""
-    text = _named_fields(files, [*INTEGERS, *FIELDS, "station"])
-    numbers = F.struct(
-        *[parse_integer(F.col(name)).alias(name) for name in INTEGERS],
-        *[parse_decimal(F.col(name), name).alias(name) for name in MEASURES],
-    )
-    unread = {name: F.col("numbers")[name].isNull() for name in (*INTEGERS, *MEASURES)}
+    integers, rounded = F.col("integers"), F.col("rounded")
+    parsed = _texts(files).withColumns({"integers": _integers(), "rounded": parse_rounded(F.col("measure_texts"))})
+    columns = unpacked(integers, INTEGERS) | decimal_measures(rounded) | unpacked(F.col("label_texts"), _LABELS)
     too_long = (F.length("station") > MAX_STATION_LENGTH) | (F.length("wd") > MAX_WD_LENGTH)
     reason = (
-        F.when(any_of(unread[name] & F.col(name).isNotNull() for name in INTEGERS), "bad_integer")
+        F.when(any_unread(F.col("integer_texts"), integers), "bad_integer")
         .when(any_of(F.col(name).isNull() for name in (*TIME_PARTS, "station")), "missing_required")
-        .when(any_of(unread[name] & is_number(F.col(name)) for name in MEASURES) | too_long, "too_large")
+        .when(any_too_large(rounded) | too_long, "too_large")
     )
-    judged = with_reason(text.withColumn("numbers", numbers), reason)
-    return judged.select(*files.lines.columns, "numbers.*", "wd", "station", "reason")
+    judged = with_reason(parsed.withColumns(columns), reason)
+    return judged.select(*files.lines.columns, *INTEGERS, *FIELDS, "station", "reason")
 
 
 def with_reason(rows: DataFrame, reason: Column) -> DataFrame:

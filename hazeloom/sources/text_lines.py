@@ -16,6 +16,9 @@ from pyspark.sql.streaming import DataStreamReader
 from hazeloom.execution import materialize
 from hazeloom.sources.filesystem import Location
 
+_MIN_LINES_PER_TASK = 5_000
+_LINES_PER_FULL_SPLIT = 5_000_000
+
 
 def scan_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str, recursive: bool
@@ -81,16 +84,20 @@ def number_lines(scanned: DataFrame) -> TextFiles:
             F.first("first_line").over(in_file).alias("header"),
         )
     )
+    line_count, commas = splits.agg(F.zeroifnull(F.sum("size")), F.max(F.regexp_count("header", F.lit(",")))).first()
+    # Parsing a line costs far more than moving it, so a load too small to fill every core is spread out.
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if _MIN_LINES_PER_TASK < line_count < cores * _LINES_PER_FULL_SPLIT:
+        raw = raw.repartition(min(cores, line_count // _MIN_LINES_PER_TASK), "position")
     numbered = raw.join(splits, split).select(
         "source_file",
         (F.col("position") + F.col("line_shift")).alias("line_no"),
         (F.col("position") + F.col("load_shift")).alias("load_no"),
         "line_text",
     )
-    line_count, commas = splits.agg(F.sum("size"), F.max(F.regexp_count("header", F.lit(",")))).first()
     return TextFiles(
         headers=splits.where(F.col("split_start") == 0).select("source_file", "header"),
         lines=numbered.where((F.col("line_no") > 1) & (F.col("line_text") != "")),
-        line_count=line_count or 0,
+        line_count=line_count,
         width=(commas or 0) + 1,
     )

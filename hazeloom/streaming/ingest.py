@@ -6,6 +6,9 @@ a repeat or a correction is handled rightly however late it comes.
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,8 +26,11 @@ from hazeloom.sources.store import Changes, Store
 from hazeloom.sources.text_lines import number_lines, scan_files
 from hazeloom.streaming.sinks import into_store
 
+log = logging.getLogger(__name__)
+
 # The collection, with the reading that each document was made from.
 TRACED_DOCS = Table(READING_DOCS.name, f"{READING_DOCS.ddl}, reading_id bigint", READING_DOCS.key)
+_READINGS_OFFERED = "readings_offered"
 
 
 def stage_arrivals(
@@ -75,22 +81,30 @@ def apply_document_requests(requests: DataFrame, location: str, every: str | Non
 
 
 def insert_readings(readings: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Insert the first reading of each station and time as a document.
-
-    The store's marks ``readings_inserted`` and ``readings_skipped`` count what became of the readings.
-    """
+    """Insert the first reading of each station and time as a document, and quarantine those without either."""
 
     def changes(store: Store, batch: DataFrame) -> Changes:
         batch = materialize(batch)
         usable = located(batch).withColumns(finite_measures())
         documents, offered = new_documents(store.read(TRACED_DOCS), usable, "reading_id")
-        inserted = documents.count()
-        counts = {"readings_inserted": inserted, "readings_skipped": offered - inserted}
         reason = F.when(F.col("station").isNull(), "no_station").when(F.col("ts").isNull(), "no_time")
         rejected = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
         return Changes(
             append={TRACED_DOCS: documents, REJECTED_READINGS: rejected},
-            marks={name: store.marks.get(name, 0) + count for name, count in counts.items()},
+            marks={_READINGS_OFFERED: store.marks.get(_READINGS_OFFERED, 0) + offered},
         )
 
     return into_store(readings, location, "readings", changes, every)
+
+
+class InsertionCounts(NamedTuple):
+    inserted: int
+    skipped: int
+
+
+def report_insertions(store: Store) -> InsertionCounts:
+    """How many of the readings that ``insert_readings`` has accepted so far became a document."""
+    inserted = store.read(TRACED_DOCS).where(F.col("reading_id").isNotNull()).count()
+    counts = InsertionCounts(inserted, store.marks.get(_READINGS_OFFERED, 0) - inserted)
+    log.info("readings offered to %s: %s", store.location, counts)
+    return counts

@@ -67,7 +67,7 @@ def track_daily_means(readings: DataFrame, location: str, every: str | None = No
 
     Days never close, so their sums live in the stored table rather than in ever-growing stream state.
     """
-    day = DAILY_MEANS.key
+    day = list(DAILY_MEANS.key)
     values = _fine_dust(readings).where(F.col("pm25").isNotNull())
     partial_days = values.select(
         "station",
@@ -84,7 +84,7 @@ def track_daily_means(readings: DataFrame, location: str, every: str | None = No
 
     def changes(store: Store, batch: DataFrame) -> Changes:
         arrived = materialize(combined(batch))
-        known = matching(store.read(DAILY_MEANS), arrived, day).select(*arrived.columns)
+        known = store.read(DAILY_MEANS).join(arrived, day, "left_semi").select(*arrived.columns)
         mean = F.col("sum_pm25") / F.col("readings")
         judged = {"avg_pm25": mean, "status": guideline_status(mean, _STATUS_TOLERANCE)}
         return Changes(upsert={DAILY_MEANS: combined(arrived.unionByName(known)).withColumns(judged)})
