@@ -1,0 +1,83 @@
+"""The upper levels of trees whose rows do not fit one task, grown with aggregates and joins.
+
+This follows PLANET (Panda et al., 2009): large nodes are split from histograms, all trees at once and one
+level per pass, until every open node is small enough for a task to finish.
+"""
+
+from __future__ import annotations
+
+import itertools
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hazeloom.execution import materialize
+from hazeloom.models.tree_step import LEAF, Limits
+from hazeloom.operators.keyed import union_all
+
+_NODE = ["tree", "node"]
+_BINS = 64
+
+
+class Tops(NamedTuple):
+    """The decided ``nodes``, with ``tested`` and ``number``, and all ``rows`` that lie in a node still to grow."""
+
+    nodes: DataFrame
+    rows: DataFrame
+
+
+def split_large_nodes(rows: DataFrame, inputs: int, limits: Limits, max_rows: int, seed: int) -> Tops:
+    """Send ``rows`` (``tree``, ``node``, ``features``, ``label``, ``weight``) down to nodes of at most ``max_rows``."""
+    bin_no = _binning(rows, inputs)
+    decided, settled = [], []
+    for depth in itertools.count():
+        mean = F.sum(F.col("weight") * F.col("label")) / F.sum("weight")
+        sizes = rows.groupBy(*_NODE).agg(F.count("*").alias("size"), mean.alias("mean"))
+        large = materialize(sizes.where(F.col("size") > max_rows))
+        splittable = large.where((F.col("size") >= limits.min_split) & F.lit(depth < limits.max_depth))
+        drawn = splittable.withColumn("tested", F.explode(_eligible_inputs(inputs, limits.eligible, seed)))
+        level = materialize(large.join(_best_splits(rows.join(drawn, _NODE), bin_no, limits.min_leaf), _NODE, "left"))
+
+        decided.append(level.select(*_NODE, "tested", F.coalesce("threshold", "mean").alias("number")))
+        settled.append(rows.join(large, _NODE, "left_anti"))
+        splits = level.where(F.col("tested").isNotNull())
+        if splits.isEmpty():
+            return Tops(union_all(decided).fillna({"tested": LEAF}), union_all(settled))
+        child = 2 * F.col("node") + (_tested_value() > F.col("threshold")).cast("int")
+        rows = materialize(rows.join(splits, _NODE).withColumn("node", child).select(*rows.columns))
+
+
+def _tested_value() -> Column:
+    return F.get("features", F.col("tested"))
+
+
+def _binning(rows: DataFrame, inputs: int) -> Column:
+    """Equal bins between each input's 1st and 99th percentile, with one more bin on either side."""
+    spans = rows.agg(*[F.percentile_approx(F.get("features", no), [0.01, 0.99], 1_000) for no in range(inputs)])
+    lo, hi = (F.get(F.lit(list(ends)), F.col("tested")) for ends in zip(*spans.first()))
+    return F.coalesce(F.width_bucket(_tested_value(), lo, hi, F.lit(_BINS)), F.signum(_tested_value() - lo))
+
+
+def _eligible_inputs(inputs: int, count: int, seed: int) -> Column:
+    def with_lot(no: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), *_NODE, no), no.alias("no"))
+
+    return F.slice(F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(inputs - 1)), with_lot)), 1, count)["no"]
+
+
+def _best_splits(candidates: DataFrame, bin_no: Column, min_leaf: int) -> DataFrame:
+    """For each node that can be split, the ``tested`` input and the ``threshold`` that save most squared error."""
+    histograms = candidates.groupBy(*_NODE, "size", "tested", bin_no.alias("bin_no")).agg(
+        F.count("*").alias("rows"),
+        F.sum("weight").alias("weights"),
+        F.sum(F.col("weight") * (F.col("label") - F.col("mean"))).alias("excess"),
+        F.max(_tested_value()).alias("threshold"),
+    )
+    whole = Window.partitionBy(*_NODE, "tested")
+    rows, weight, excess = (F.sum(name).over(whole.orderBy("bin_no")) for name in ("rows", "weights", "excess"))
+    allowed = (rows >= min_leaf) & (F.col("size") - rows >= min_leaf)
+    gain = F.when(allowed, excess**2 * (1 / weight + 1 / (F.sum("weights").over(whole) - weight)))
+    gains = histograms.withColumn("gain", gain).where(F.col("gain") > 0)
+    best = gains.groupBy(*_NODE).agg(F.max(F.struct("gain", "tested", "threshold")).alias("best"))
+    return best.select(*_NODE, "best.tested", "best.threshold")

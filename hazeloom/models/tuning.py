@@ -20,6 +20,7 @@ SEARCH_SPACE = {
     "max_depth": (10, 15, 20),
     "inputs_per_node": ("sqrt", "log2"),
     "min_leaf": (2, 4),
+    "min_split": (5, 10),
 }
 FOLDS = 3
 
@@ -44,7 +45,7 @@ def cross_validate(
 
     def held_out_error(trial: tuple[ForestSettings, int]) -> float:
         settings, fold = trial
-        forest = fit_forest(folded.where(F.col("fold") != fold), inputs, settings, weight="copies")
+        forest = fit_forest(folded.where(F.col("fold") != fold), inputs, settings, copies="copies")
         return forest.predict(folded.where(F.col("fold") == fold)).agg(squared_error).first()[0]
 
     # Two trials at a time keep the executors busy without holding many forests in memory.
