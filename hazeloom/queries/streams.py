@@ -11,8 +11,7 @@ from hazeloom.operators.document_changes import change_history
 from hazeloom.operators.documents import flatten
 from hazeloom.operators.keyed import matching
 from hazeloom.operators.relational import find_stations, with_observed_at
-from hazeloom.queries.models import serving_model
-from hazeloom.queries.tables import changed_view, delivered_files, working_store
+from hazeloom.queries.tables import changed_view, delivered_files, serving_model, working_store
 from hazeloom.schema import (
     API_REQUESTS,
     DOCUMENT_OUTCOMES,

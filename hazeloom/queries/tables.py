@@ -1,13 +1,15 @@
-"""Opening the tables of a data folder."""
+"""What queries start from: the tables of a data folder, and the files, stores and model made from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeloom.execution import scratch_path
+from hazeloom.models.forest import COMPACT_FOREST
 from hazeloom.operators.features import input_names
 from hazeloom.operators.relational import RelationalTables, hourly_view
-from hazeloom.schema import CSV_LINES, FEATURE_LIST, FIELDS, OBSERVATIONS, Table
+from hazeloom.plans.training import save_forest
+from hazeloom.schema import CSV_LINES, FEATURE_LIST, FIELDS, OBSERVATIONS, READINGS, Table
 from hazeloom.sources.line_archive import restore_files
 from hazeloom.sources.parquet import read_table, table_path
 from hazeloom.sources.store import Store
@@ -21,6 +23,13 @@ def model_inputs(spark: SparkSession, sf_dir: str) -> list[str]:
     return input_names(read_table(spark, sf_dir, FEATURE_LIST))
 
 
+def serving_model(spark: SparkSession, sf_dir: str) -> str:
+    """Train the compact forest that forecasts use, and return the scratch folder in which it is saved."""
+    folder = scratch_path(spark, "model")
+    save_forest(read_table(spark, sf_dir, READINGS), model_inputs(spark, sf_dir), COMPACT_FOREST, folder)
+    return folder
+
+
 def delivered_files(spark: SparkSession, sf_dir: str) -> str:
     """A scratch folder with the station files that ``csv_lines`` archives."""
     return restore_files(read_table(spark, sf_dir, CSV_LINES))

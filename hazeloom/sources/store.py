@@ -79,7 +79,9 @@ class Store:
         return store
 
     def adopt(self, paths: Mapping[Table, str]) -> Store:
-        """Start tables from Parquet data that lies elsewhere. It is neither copied nor ever changed."""
+        """Start a new store from Parquet data that lies elsewhere. That is neither copied nor ever changed."""
+        if self.version:
+            raise FileExistsError(f"there is a store at {self.location} already")
         sources = {table.name: Location(self.spark, path) for table, path in paths.items()}
         self._publish({name: [_Part("replace", at.qualified(), at.size())] for name, at in sources.items()}, {})
         return self

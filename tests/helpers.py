@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazeloom.operators.sampling import draw, split_at_random
 from hazeloom.schema import READINGS, Table
 from hazeloom.sources.parquet import small_table
 
+HEADER = "No,year,month,day,hour,PM2.5,TEMP,wd,station"
+
 
 def hour(n: float) -> datetime:
     return datetime(2015, 1, 1) + timedelta(hours=n)
@@ -34,6 +43,45 @@ def series_of(spark: SparkSession, **stations: Sequence[float | None]) -> DataFr
     return table_of(spark, READINGS, records)
 
 
+def deliver(folder: Path, name: str, *lines: str, header: str = HEADER) -> str:
+    """Write a made-up station file and return its folder."""
+    path = folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([header, *lines]) + "\n", encoding="utf-8")
+    return str(folder)
+
+
+def call(request_id: int, backend: str, verb: str, target: int | str | None = None, **record) -> dict:
+    """A made-up logged call. ``record`` takes the payload's ``station``, its hour ``at`` and its ``pm25``."""
+    request = {"request_id": request_id, "backend": backend, "verb": verb}
+    request["observation_id" if backend == "sql" else "doc_key"] = target
+    if verb in ("POST", "PUT"):
+        ts = hour(record.get("at", 0))
+        payload = {"station": record.get("station", "A"), "timestamp": ts.isoformat(), "weather": {}}
+        payload |= {"year": ts.year, "month": ts.month, "day": ts.day, "hour": ts.hour}
+        request["payload"] = json.dumps(payload | {"pollutants": {"PM2_5": record.get("pm25")}})
+    return request
+
+
+def made_up_examples(spark: SparkSession, count: int) -> DataFrame:
+    """Split rows whose label is a curved function of two inputs; the third is noise and the fourth constant."""
+    a, b, noise = (draw("reading_id", name) for name in ("a", "b", "noise"))
+    columns = {"features": F.array(a, b, noise, F.lit(7.0)).cast("array<float>"), "actual": 200 * a * a + 50 * b}
+    return split_at_random(spark.range(count).toDF("reading_id").withColumns(columns))
+
+
+def mean_error(scored: DataFrame) -> float:
+    """The mean absolute error as a share of that of predicting the mean."""
+    rows = scored.select("actual", "predicted").toPandas()
+    return (rows["actual"] - rows["predicted"]).abs().mean() / (rows["actual"] - rows["actual"].mean()).abs().mean()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def column(rows: DataFrame, name: str, order: str = "reading_id") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
@@ -61,6 +109,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, rounded: Mapping[str,
     assert len(ours) == len(theirs)
 
 
+def assert_close_to_exact_density(curve: pd.DataFrame, values: np.ndarray) -> None:
+    curve = curve.sort_values("point_no")
+    points, bandwidth = np.linspace(values.min(), values.max(), 200), values.std(ddof=1) * len(values) ** -0.2
+    kernels = np.exp(-(((points[:, None] - values) / bandwidth) ** 2) / 2) / (bandwidth * math.sqrt(2 * math.pi))
+    exact = kernels.mean(axis=1)
+    np.testing.assert_allclose(curve["x"], points, atol=1e-9)
+    np.testing.assert_allclose(curve["bandwidth"], bandwidth)
+    np.testing.assert_allclose(curve["density"], exact, atol=0.003 * exact.max())
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, (tuple, list, dict)):
         return (1, [_sort_key(item) for item in (value.values() if isinstance(value, dict) else value)])
