@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from hazeloom.queries.catalogue import all_queries
 from tests.helpers import assert_same_rows, run_sql
 
-MODULES = ("files", "stores", "changes", "lookups", "reports", "profiles", "features", "streams")
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if find_spec(f"{query.__module__}_sql")
+    and (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
 # Doubles that are rounded to this step.
 ROUNDED = {
@@ -19,24 +28,27 @@ ROUNDED = {
 }
 
 
-def _cases():
-    for module in MODULES:
-        queries, statements = (import_module(f"hazeloom.queries.{module}{suffix}") for suffix in ("", "_sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+@pytest.fixture(scope="module")
+def inputs(spark, strained_spark, medium_data, awkward_data):
+    return {"supplied": (spark, medium_data), "awkward": (strained_spark, awkward_data)}
 
 
-CASES = list(_cases())
+@pytest.fixture(scope="module")
+def results(request, inputs):
+    """Small queries mostly wait for Spark to plan them, so the selected ones run a few at a time."""
 
+    def run(name, tables):
+        return QUERIES[name](*inputs[tables]).toArrow()
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_supplied_tables(spark, medium_data, query, statement):
-    assert_same_rows(query(spark, medium_data).toArrow(), run_sql(statement, medium_data), ROUNDED.get(query.__name__))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_on_awkward_tables_cut_into_blocks(strained_spark, awkward_data, query, statement):
-    expected = run_sql(statement, awkward_data)
+@pytest.mark.parametrize("tables", ["supplied", "awkward"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_statement(results, inputs, name, tables):
+    expected = run_sql(STATEMENTS[name], inputs[tables][1])
     assert expected.num_rows
-    assert_same_rows(query(strained_spark, awkward_data).toArrow(), expected, ROUNDED.get(query.__name__))
+    assert_same_rows(results[name, tables].result(), expected, ROUNDED.get(name))
