@@ -14,7 +14,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeloom.sources.filesystem import TemporaryFolder
+from hazeloom.filesystem import TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

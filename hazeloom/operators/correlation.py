@@ -12,7 +12,7 @@ from hazeloom.functions.aggregates import pearson
 from hazeloom.functions.values import is_finite
 from hazeloom.operators.ranking import top_per_key
 from hazeloom.operators.windows import add_lags, lag_name, station_series
-from hazeloom.sources.parquet import small_table
+from hazeloom.sources.inline import small_table
 
 
 def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from hazeloom.functions.wind import compass_degrees, lenient_degrees, wind_vecto
 from hazeloom.operators.keyed import matching
 from hazeloom.operators.ranking import assign_ids
 from hazeloom.operators.windows import add_lags, lag_name, located, station_series
-from hazeloom.schema import FIELDS, MEASURES
+from hazeloom.schema import MEASURES
 
 LABEL = "pm25"
 LAGGED = ("pm25", "so2", "no2", "co", "temperature", "wspm")
@@ -43,8 +43,10 @@ def lag_features(readings: DataFrame) -> DataFrame:
 
 def training_features(readings: DataFrame) -> DataFrame:
     """The label and the numeric inputs of every reading that is complete after gaps are filled."""
-    filled = station_series(readings).fill(FIELDS, then_backward=True)
-    rows = add_lags(filled, LAGGED, LAGS).rows().withColumn("degrees", compass_degrees("wd"))
+    # Labels travel as numbers, which are cheaper to carry. An unknown one is no gap, so it becomes NaN.
+    degrees = F.when(F.col("wd").isNotNull(), F.coalesce(compass_degrees("wd"), F.lit(float("nan"))))
+    series = station_series(readings.withColumn("degrees", degrees), [*MEASURES, "degrees"])
+    rows = add_lags(series.fill([*MEASURES, "degrees"], then_backward=True), LAGGED, LAGS).rows()
     complete = rows.dropna(subset=[*MEASURES, *LAG_INPUTS, "degrees"])
     encoded = complete.withColumns(calendar_features("ts") | wind_vector(F.col("wspm"), F.col("degrees")))
     return encoded.select("reading_id", "station", "ts", LABEL, *NUMERIC_INPUTS)
@@ -103,12 +105,14 @@ def from_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
     0, and where it has no row a lag copies the current value.
     """
     slot = ["station", "ts"]
-    matches = matching(located(readings), requests, slot).groupBy(*slot)
-    targets = materialize(matches.agg(F.max("reading_id").alias("reading_id")))
+    last_copies = located(readings).groupBy(*slot).agg(F.max("reading_id").alias("reading_id"))
+    targets = materialize(matching(last_copies, requests, slot))
+    # Written down, the stations are a join side that Spark can broadcast, or else split where it is skewed.
+    stations = materialize(targets.select("station").distinct())
 
     measures = (LABEL, *MEASURED_INPUTS)
     carried = (
-        station_series(matching(readings, targets, ["station"]), [*measures, "wd"])
+        station_series(readings.join(stations, "station", "left_semi"), [*measures, "wd"])
         .fill([*measures, "wd"])
         .with_columns({name: F.coalesce(name, F.lit(0.0)) for name in measures})
     )

@@ -68,7 +68,7 @@ def names_station() -> Column:
 def alike_stations(names: DataFrame, stations: DataFrame) -> DataFrame:
     """Pair each distinct ``station`` with every ``station_id`` spelled alike but for case and accents."""
     alike = loose_name("station") == loose_name("station_name")
-    return names.select("station").distinct().join(stations, alike).select("station", "station_id", "station_name")
+    return names.select("station").distinct().join(stations, alike).select("station", "station_id")
 
 
 def by_station_and_time(requests: DataFrame, tables: RelationalTables, collection: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazeloom.execution import materialize
 from hazeloom.functions.times import time_from_parts, utc_now
 from hazeloom.functions.values import loose_name
-from hazeloom.operators.keyed import last_per_key, union_all
+from hazeloom.operators.keyed import union_all
 from hazeloom.operators.ranking import assign_ids
 from hazeloom.schema import (
     DEFAULT_CITY,
@@ -29,6 +29,9 @@ from hazeloom.schema import (
 )
 from hazeloom.sources.store import Changes
 
+# What identifies an observation besides its id.
+SLOT = ["station_id", "observed_at"]
+
 
 class RelationalTables(NamedTuple):
     stations: DataFrame
@@ -50,8 +53,8 @@ class LastIds(NamedTuple):
     @classmethod
     def scan(cls, tables: RelationalTables) -> LastIds:
         """Look in every table: an id that only an orphaned row still holds must not be given out again."""
-        ids = union_all(rows.select(*{"station_id", "observation_id"} & set(rows.columns)) for rows in tables)
-        return cls(*ids.agg(F.zeroifnull(F.max("station_id")), F.zeroifnull(F.max("observation_id"))).first())
+        highest = [F.zeroifnull(F.max(name)) for name in ("station_id", "observation_id")]
+        return cls(*union_all(tables).agg(*highest).first())
 
 
 def hourly_view(tables: RelationalTables) -> DataFrame:
@@ -87,16 +90,18 @@ def register_stations(
 ) -> Registration:
     """Give an id to each unknown ``station_name`` among the arrivals, spelled as it comes first in ``order``.
 
-    The costly loose comparison runs once per distinct spelling, not once per row.
+    The costly loose comparison runs once per distinct spelling, not once per row. Every spelling draws an
+    id, and those of one unknown name share the first of theirs; the others are never used.
     """
     spellings = arrivals.groupBy("station_name").agg(F.min(order).alias("first_seen"))
     is_known = F.col("station_id").isNotNull()
     numbered, last_id = assign_ids(find_stations(spellings, stations), [is_known, "first_seen"], "own_id", last_id)
     alike = numbered.withColumn("shared_id", F.min("own_id").over(Window.partitionBy(loose_name("station_name"))))
+    ids = alike.select("station_name", F.coalesce("station_id", "shared_id").alias("station_id"))
     added = alike.where(~is_known & (F.col("own_id") == F.col("shared_id"))).withColumns(
         {"station_id": F.col("own_id"), "city": F.lit(city), "is_active": F.lit(True), "created_at": utc_now()}
     )
-    return Registration(alike.select("station_name", F.coalesce("station_id", "shared_id").alias("station_id")), added, last_id)
+    return Registration(ids, added, last_id)
 
 
 def with_observed_at(staging: DataFrame) -> DataFrame:
@@ -113,29 +118,32 @@ def new_observations(rows: DataFrame) -> dict[Table, DataFrame]:
     }
 
 
-def merge_staging(tables: RelationalTables, staging: DataFrame, ids: LastIds) -> Changes:
+def merge_staging(stations: DataFrame, observations: DataFrame, staging: DataFrame, ids: LastIds) -> Changes:
     """What a staged batch changes in the tables.
 
     The first row of a station and time creates its observation, and the last one sets all its fields,
     nulls included. A row with an impossible time still registers its station, and is quarantined.
     """
-    stations = register_stations(tables.stations, staging, "staging_id", ids.last_station_id)
+    registered = register_stations(stations, staging, "staging_id", ids.last_station_id)
     timed = with_observed_at(staging)
-    slot = ["station_id", "observed_at"]
-    rows = timed.where(F.col("observed_at").isNotNull()).join(stations.ids, "station_name")
-    first_row_no = F.min_by("source_row_no", "staging_id").alias("first_row_no")
-    latest = last_per_key(rows.select(*slot, "staging_id", "source_row_no", *FIELDS), slot, ["staging_id"], first_row_no)
-    latest = materialize(latest.select(*slot, F.col("first_row_no").alias("source_row_no"), *FIELDS))
+    impossible = timed.where(F.col("observed_at").isNull()).withColumn("reason", F.lit("impossible_time"))
+    slots = materialize(_one_row_per_slot(timed.dropna(subset="observed_at").join(registered.ids, "station_name")))
 
-    stored = tables.observations.join(latest, slot, "left_semi").select(*slot, F.col("observation_id").alias("stored_id"))
+    stored = observations.join(slots, SLOT, "left_semi")
+    matched = slots.join(stored.select(*SLOT, F.col("observation_id").alias("stored_id")), SLOT, "left")
     is_stored = F.col("stored_id").isNotNull()
-    merged, last_id = assign_ids(
-        latest.join(stored, slot, "left"), [is_stored, *slot], "observation_id", ids.last_observation_id
-    )
+    # Numbered by time, the rows of one file cover a short span, which is what lets later batches skip it.
+    order = [is_stored, "observed_at", "station_id"]
+    merged, last_id = assign_ids(matched, order, "observation_id", ids.last_observation_id)
     corrected = merged.where(is_stored).withColumn("observation_id", F.col("stored_id"))
-    impossible = timed.where(F.col("observed_at").isNull()).withColumn("reason", F.lit("impossible_time"))
     return Changes(
-        append={STATIONS: stations.added, **new_observations(merged.where(~is_stored))},
+        append={STATIONS: registered.added, **new_observations(merged.where(~is_stored))},
         upsert={POLLUTANT_READINGS: corrected, WEATHER_READINGS: corrected, REJECTED_STAGING_ROWS: impossible},
-        marks=LastIds(stations.last_id, last_id)._asdict(),
+        marks=LastIds(registered.last_id, last_id)._asdict(),
     )
+
+
+def _one_row_per_slot(staged: DataFrame) -> DataFrame:
+    first_row_no = F.min_by("source_row_no", "staging_id").alias("source_row_no")
+    last_fields = F.max_by(F.struct(*FIELDS), "staging_id").alias("fields")
+    return staged.groupBy(*SLOT).agg(first_row_no, last_fields).select(*SLOT, "source_row_no", "fields.*")

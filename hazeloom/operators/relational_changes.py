@@ -7,15 +7,15 @@ of each station and time once it is free. Both are aggregates, and no record's c
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeloom.execution import materialize
+from hazeloom.execution import materialize, run_concurrently
 from hazeloom.operators.keyed import first_per_key, last_per_key, matching, union_all
 from hazeloom.operators.ranking import assign_ids
-from hazeloom.operators.relational import LastIds, RelationalTables, new_observations, register_stations
+from hazeloom.operators.relational import SLOT, LastIds, RelationalTables, new_observations, register_stations
 from hazeloom.schema import (
     FACT_TABLES,
     POLLUTANT_READINGS,
@@ -24,103 +24,108 @@ from hazeloom.schema import (
     STATIONS,
     WEATHER_READINGS,
 )
-from hazeloom.sources.payloads import CHANGE_VERBS, CREATE, DELETE, UPDATE, rejected_requests
+from hazeloom.sources.payloads import CREATE, DELETE, UPDATE, rejected_requests
 from hazeloom.sources.store import Changes
 
-_ID = ["observation_id"]
-_SLOT = ["station_id", "observed_at"]
+_ID = "observation_id"
 
 
-def apply_requests(
-    tables: RelationalTables, requests: DataFrame, ids: LastIds, verbs: Collection[str] = CHANGE_VERBS
-) -> Changes:
-    """What validated requests change, with an outcome for each. ``verbs`` are those that can occur."""
+class _Effect(NamedTuple):
+    """What some of the calls change, and their outcomes."""
+
+    changes: Changes
+    outcomes: DataFrame
+
+
+def apply_requests(tables: RelationalTables, requests: DataFrame, ids: LastIds) -> Changes:
+    """What validated create, update and delete requests change, with an outcome for each."""
     valid = requests.where(F.col("reason").isNull())
-    addressed = valid.where(F.col("verb") != CREATE)
-    targets = _targets(tables, addressed)
-    invalid = requests.where(F.col("reason").isNotNull()).select("request_id", "verb", "observation_id")
-    outcomes = [invalid.withColumn("outcome", F.lit("invalid"))]
-    changes = Changes(append={REJECTED_REQUESTS: rejected_requests(requests)})
-
-    if UPDATE in verbs or DELETE in verbs:
-        targets = materialize(targets)
-        outcomes.append(_addressed_outcomes(addressed, targets))
-    else:
-        targets = targets.limit(0)
-    deleted = targets.where(F.col("deleted_by").isNotNull())
-    if UPDATE in verbs:
-        changes |= _updates(addressed, targets)
-    if DELETE in verbs:
-        changes |= Changes(delete=dict.fromkeys(FACT_TABLES, deleted))
-    if CREATE in verbs:
-        creations, create_outcomes, ids = _creations(tables, valid.where(F.col("verb") == CREATE), deleted, ids)
-        changes |= creations
-        outcomes.append(create_outcomes)
-
-    every_column = requests.sparkSession.createDataFrame([], RELATIONAL_OUTCOMES.ddl).limit(0)
-    answered = union_all([every_column, *outcomes]).fillna({"new_station": False, "rows_removed": 0})
-    return changes | Changes(append={RELATIONAL_OUTCOMES: answered}, marks=ids._asdict())
+    creates, addressed = valid.where(F.col("verb") == CREATE), valid.where(F.col("verb") != CREATE)
+    targets, creates_nothing = run_concurrently(
+        requests.sparkSession, lambda: materialize(_targets(tables, addressed)), creates.isEmpty
+    )
+    effects = [_reject(requests), _update_and_delete(addressed, targets)]
+    if not creates_nothing:
+        creation, ids = _create(tables, creates, targets, ids)
+        effects.append(creation)
+    outcomes = union_all(effect.outcomes for effect in effects).fillna({"new_station": False, "rows_removed": 0})
+    changes = Changes(append={RELATIONAL_OUTCOMES: outcomes}, marks=ids._asdict())
+    for effect in effects:
+        changes |= effect.changes
+    return changes
+
+
+def _reject(requests: DataFrame) -> _Effect:
+    invalid = requests.where(F.col("reason").isNotNull()).select("request_id", "verb", _ID)
+    outcomes = invalid.withColumns({"outcome": F.lit("invalid"), "new_station": F.lit(False)})
+    return _Effect(Changes(append={REJECTED_REQUESTS: rejected_requests(requests)}), outcomes)
 
 
 def _targets(tables: RelationalTables, addressed: DataFrame) -> DataFrame:
     """The stored observations that calls name: which child rows they have, and which call deletes them."""
-    first_delete = F.min(F.when(F.col("verb") == DELETE, F.col("request_id")))
-    holders = {"is_stored": tables.observations, "has_pollutants": tables.pollutant_readings}
-    holders["has_weather"] = tables.weather_readings
-    found = [matching(rows.select(*_ID), addressed, _ID).withColumn(flag, F.lit(True)) for flag, rows in holders.items()]
+    holders = {
+        "is_stored": tables.observations,
+        "has_pollutants": tables.pollutant_readings,
+        "has_weather": tables.weather_readings,
+    }
+    found = [matching(rows, addressed, [_ID]).select(_ID, F.lit(True).alias(flag)) for flag, rows in holders.items()]
+    deletes = addressed.where(F.col("verb") == DELETE).select(_ID, "request_id")
     return (
-        union_all([addressed.select(*_ID, "verb", "request_id"), *found])
-        .groupBy(*_ID)
-        .agg(first_delete.alias("deleted_by"), *[(F.count(flag) > 0).alias(flag) for flag in holders])
+        union_all([deletes, *found])
+        .groupBy(_ID)
+        .agg(F.min("request_id").alias("deleted_by"), *[(F.count(flag) > 0).alias(flag) for flag in holders])
         .where("is_stored")
     )
 
 
-def _addressed_outcomes(addressed: DataFrame, targets: DataFrame) -> DataFrame:
+def _update_and_delete(addressed: DataFrame, targets: DataFrame) -> _Effect:
+    """A delete cascades. The last update of a surviving observation overwrites the child rows that it has."""
+    is_deleted = F.col("deleted_by").isNotNull()
+    updates = addressed.where(F.col("verb") == UPDATE).select(_ID, "request_id", "rounded.*")
+    updated = last_per_key(updates, [_ID], ["request_id"]).join(targets.where(~is_deleted), _ID)
+    changes = Changes(
+        delete=dict.fromkeys(FACT_TABLES, targets.where(is_deleted)),
+        upsert={POLLUTANT_READINGS: updated.where("has_pollutants"), WEATHER_READINGS: updated.where("has_weather")},
+    )
+
     deletes_it = F.col("request_id") == F.col("deleted_by")
     is_gone = F.col("is_stored").isNull() | (F.col("request_id") > F.col("deleted_by"))
     rows_held = 1 + F.col("has_pollutants").cast("int") + F.col("has_weather").cast("int")
-    return addressed.join(targets, _ID, "left").select(
+    outcomes = addressed.join(targets, _ID, "left").select(
         "request_id",
         "verb",
-        "observation_id",
+        _ID,
         F.when(is_gone, "not_found").when(deletes_it, "deleted").otherwise("updated").alias("outcome"),
         F.when(deletes_it, rows_held).alias("rows_removed"),
     )
+    return _Effect(changes, outcomes)
 
 
-def _updates(addressed: DataFrame, targets: DataFrame) -> Changes:
-    """The last update of each surviving observation overwrites the child rows that it has."""
-    updates = addressed.where(F.col("verb") == UPDATE).select(*_ID, "request_id", "rounded.*")
-    final = last_per_key(updates, _ID, ["request_id"]).join(targets.where(F.col("deleted_by").isNull()), _ID)
-    return Changes(
-        upsert={POLLUTANT_READINGS: final.where("has_pollutants"), WEATHER_READINGS: final.where("has_weather")}
-    )
-
-
-def _creations(
-    tables: RelationalTables, creates: DataFrame, deleted: DataFrame, ids: LastIds
-) -> tuple[Changes, DataFrame, LastIds]:
-    creates = creates.select(
+def _create(tables: RelationalTables, creates: DataFrame, targets: DataFrame, ids: LastIds) -> tuple[_Effect, LastIds]:
+    """The first create of a station and time wins, once every stored observation there has been deleted."""
+    records = creates.select(
         "request_id", F.col("station").alias("station_name"), F.col("ts").alias("observed_at"), "rounded.*"
     )
-    stations = register_stations(tables.stations, creates, "request_id", ids.last_station_id)
-    placed = materialize(creates.join(stations.ids, "station_name").drop("station_name"))
-
-    occupants = matching(tables.observations, placed, _SLOT).join(deleted, _ID, "left")
-    taken = occupants.groupBy(*_SLOT).agg(
-        F.bool_or(F.col("deleted_by").isNull()).alias("for_good"), F.max("deleted_by").alias("until")
+    stations = register_stations(tables.stations, records, "request_id", ids.last_station_id)
+    placed = materialize(records.join(stations.ids, "station_name").drop("station_name"))
+
+    taken = (
+        matching(tables.observations, placed, SLOT)
+        .join(targets, _ID, "left")
+        .groupBy(*SLOT)
+        .agg(F.bool_or(F.col("deleted_by").isNull()).alias("for_good"), F.max("deleted_by").alias("until"))
     )
     is_free = F.col("for_good").isNull() | (~F.col("for_good") & (F.col("request_id") > F.col("until")))
-    winners = first_per_key(placed.join(materialize(taken), _SLOT, "left").where(is_free), _SLOT, ["request_id"])
-    created, last_id = assign_ids(winners, ["request_id"], "observation_id", ids.last_observation_id)
+    winners = first_per_key(placed.join(materialize(taken), SLOT, "left").where(is_free), SLOT, ["request_id"])
+    created, last_id = assign_ids(winners, ["request_id"], _ID, ids.last_observation_id)
+    facts = new_observations(created.withColumn("source_row_no", F.lit(None).cast("int")))
+    changes = Changes(append={STATIONS: stations.added, **facts})
 
     founders = stations.added.select(F.col("first_seen").alias("request_id"), F.lit(True).alias("new_station"))
     outcomes = (
-        creates.select("request_id", F.lit(CREATE).alias("verb"))
-        .join(created.select("request_id", *_ID), "request_id", "left")
+        creates.select("request_id", "verb")
+        .join(created.select("request_id", _ID), "request_id", "left")
         .join(founders, "request_id", "left")
-        .withColumn("outcome", F.when(F.col("observation_id").isNull(), "conflict").otherwise("created"))
+        .withColumn("outcome", F.when(F.col(_ID).isNull(), "conflict").otherwise("created"))
     )
-    facts = new_observations(created.withColumn("source_row_no", F.lit(None).cast("int")))
-    return Changes(append={STATIONS: stations.added, **facts}), outcomes, LastIds(stations.last_id, last_id)
+    return _Effect(changes, outcomes), LastIds(stations.last_id, last_id)

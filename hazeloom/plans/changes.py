@@ -11,9 +11,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeloom.execution import materialize, scratch_scope
+from hazeloom.execution import materialize, run_concurrently, scratch_scope
 from hazeloom.operators import document_changes, relational_changes
-from hazeloom.operators.keyed import unseen
+from hazeloom.operators.keyed import unseen, within_span
 from hazeloom.operators.relational import RelationalTables
 from hazeloom.plans.loading import last_ids
 from hazeloom.schema import (
@@ -41,9 +41,12 @@ def replay_relational(requests: DataFrame, location: str, verbs: Collection[str]
     """Apply the log's relational calls with these verbs, by ``request_id``. Returns the changed store."""
     store = Store(requests.sparkSession, location)
     with scratch_scope(store.spark):
-        pending = _pending(calls(requests, RELATIONAL_BACKEND, verbs), store.read(RELATIONAL_OUTCOMES))
-        tables = RelationalTables.read(store.read)
-        store.commit(relational_changes.apply_requests(tables, pending, last_ids(store), verbs))
+        pending, ids = run_concurrently(
+            store.spark,
+            lambda: _pending(calls(requests, RELATIONAL_BACKEND, verbs), store.read(RELATIONAL_OUTCOMES)),
+            lambda: last_ids(store),
+        )
+        store.commit(relational_changes.apply_requests(RelationalTables.read(store.read), pending, ids))
     return store
 
 
@@ -61,4 +64,5 @@ def replay_documents(requests: DataFrame, location: str, verbs: Collection[str]
 
 
 def _pending(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    return materialize(validate(unseen(requests, outcomes, ["request_id"])))
+    """The requests that have no outcome yet, validated."""
+    return materialize(validate(unseen(requests, within_span(outcomes, requests, "request_id"), ["request_id"])))

@@ -12,7 +12,8 @@ from hazeloom.functions.times import time_from_parts
 from hazeloom.operators import correlation, distribution, quality, trends, windows
 from hazeloom.schema import FIELDS, MEASURES, TIME_PARTS
 from hazeloom.sources import station_csv
-from hazeloom.sources.parquet import build_tables, small_table, write_tables
+from hazeloom.sources.inline import small_table
+from hazeloom.sources.parquet import build_tables, write_tables
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hazeloom.execution import materialize, run_concurrently, scratch_scope
 from hazeloom.functions.times import time_from_parts
 from hazeloom.operators.documents import new_documents
+from hazeloom.operators.keyed import span
 from hazeloom.operators.relational import LastIds, RelationalTables, hourly_view, merge_staging, register_stations
-from hazeloom.schema import READING_DOCS, REJECTED_LINES, STAGING_ROWS, STATIONS, TIME_PARTS
+from hazeloom.schema import OBSERVATIONS, READING_DOCS, REJECTED_LINES, STAGING_ROWS, STATIONS, TIME_PARTS
 from hazeloom.sources import station_csv
 from hazeloom.sources.parquet import write_table
 from hazeloom.sources.station_csv import DELIVERY_PATTERN
@@ -71,7 +72,10 @@ def add_stations(staging: DataFrame, location: str) -> DataFrame:
 
 
 def merge_changes(store: Store, staging: DataFrame) -> Changes:
-    return merge_staging(RelationalTables.read(store.read), staging, last_ids(store))
+    """What a staged batch changes in the store. Of the stored observations, only its own days are read."""
+    day = time_from_parts(*TIME_PARTS).cast("date")
+    days, ids = run_concurrently(store.spark, lambda: span(staging, day), lambda: last_ids(store))
+    return merge_staging(store.read(STATIONS), store.read_days(OBSERVATIONS, *days), staging, ids)
 
 
 def normalize(staging: DataFrame, location: str) -> None:
@@ -133,8 +137,8 @@ def load_document_store(
         stored = store.commit(
             Changes(append={READING_DOCS: documents}, upsert={REJECTED_LINES: station_csv.rejected_lines(rows)})
         )
-    added, collection = stored.append[READING_DOCS], store.read(READING_DOCS)
-    inserted, set_aside, size = run_concurrently(spark, added.count, stored.upsert[REJECTED_LINES].count, collection.count)
+    added, rejected, collection = stored.append[READING_DOCS], stored.upsert[REJECTED_LINES], store.read(READING_DOCS)
+    inserted, set_aside, size = run_concurrently(spark, added.count, rejected.count, collection.count)
     counts = LoadCounts(total, inserted, total - inserted, set_aside, size)
     log.info("loaded %s: %s", folder, counts)
     return DocumentLoad(counts, added, collection)

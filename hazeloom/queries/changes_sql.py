@@ -153,7 +153,8 @@ _UPDATED_FIELDS = ", ".join(
 
 BULK_UPDATE_RECORDS = f"""
 SELECT request_id, backend, outcome, {_UPDATED_FIELDS}
-FROM (SELECT *, CASE WHEN reason IS NOT NULL THEN 'invalid' WHEN is_stored THEN 'updated' ELSE 'not_found' END AS outcome,
+FROM (SELECT *,
+             CASE WHEN reason IS NOT NULL THEN 'invalid' WHEN is_stored THEN 'updated' ELSE 'not_found' END AS outcome,
              arg_max(exact, request_id) OVER record AS last_exact,
              arg_max(rounded, request_id) OVER record AS last_rounded
       FROM ({_ADDRESSED}) WHERE verb = 'PUT' WINDOW record AS (PARTITION BY backend, target, reason))

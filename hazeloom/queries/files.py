@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeloom.execution import scratch_path
+from hazeloom.filesystem import Location
 from hazeloom.operators.documents import flatten
 from hazeloom.plans import exploration, loading
 from hazeloom.queries.tables import delivered_files, working_store
 from hazeloom.schema import READING_DOCS, STAGING_ROWS
 from hazeloom.sources import station_csv
-from hazeloom.sources.filesystem import Location
-from hazeloom.sources.parquet import small_table
+from hazeloom.sources.inline import small_table
 from hazeloom.sources.store import Store
 
 

@@ -9,7 +9,9 @@ avg(value) AS mean, stddev_samp(value) AS deviation, min(value) AS minimum, quan
 quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75, max(value) AS maximum
 """
 
-_VALUES = each(f"SELECT reading_id, '{{c}}' AS measure, {{c}} AS value FROM ({CLEAN_READINGS})", MEASURES, " UNION ALL ")
+_VALUES = each(
+    f"SELECT reading_id, '{{c}}' AS measure, {{c}} AS value FROM ({CLEAN_READINGS})", MEASURES, " UNION ALL "
+)
 _NAMES = f"SELECT unnest({list(MEASURES)}) AS measure"
 _GAPS = each(
     "SELECT '{c}' AS column_name, count(*) - count({c}) AS missing, count(*) AS total FROM clean",

@@ -81,15 +81,16 @@ WITH keyed AS (
     SELECT layout, coalesce(doc_key, station || '_' || time_text) AS record_key, {FINITE_FIELDS} FROM ({BOTH_STORES})),
 compared AS (
     SELECT record_key,
-           CASE WHEN d.layout IS NULL THEN 'only_sql' WHEN s.layout IS NULL THEN 'only_doc' ELSE 'differs' END AS finding,
+           CASE WHEN d.layout IS NULL THEN 'only_sql' WHEN s.layout IS NULL THEN 'only_doc' ELSE 'differs' END
+               AS finding,
            if(finding = 'differs', concat_ws(',', {_DIFFERING}), NULL) AS differing_columns
     FROM (FROM keyed WHERE layout = 'sql') s FULL JOIN (FROM keyed WHERE layout = 'doc') d USING (record_key))
 SELECT * FROM compared WHERE differing_columns IS DISTINCT FROM ''
 """
 
-_TOO_LARGE = (
-    "(isfinite({c}) AND (abs({c}) > 1e12 OR abs(round(try_cast({c}::VARCHAR AS DECIMAL(38, 20)), 2)) >= 10 ** ({p} - 2)))"
-)
+_TOO_LARGE = """
+(isfinite({c}) AND (abs({c}) > 1e12 OR abs(round(try_cast({c}::VARCHAR AS DECIMAL(38, 20)), 2)) >= 10 ** ({p} - 2)))
+"""
 _RULES = (
     ("readings", "station_required", "station IS NULL"),
     ("readings", "time_required", "ts IS NULL"),

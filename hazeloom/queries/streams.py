@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeloom.execution import scratch_path
+from hazeloom.filesystem import Location
 from hazeloom.operators.document_changes import change_history
 from hazeloom.operators.documents import flatten
 from hazeloom.operators.keyed import matching
@@ -22,7 +23,6 @@ from hazeloom.schema import (
     STAGING_ROWS,
     STATIONS,
 )
-from hazeloom.sources.filesystem import Location
 from hazeloom.sources.parquet import read_table
 from hazeloom.sources.store import Store
 from hazeloom.streaming import forecasts, ingest, monitors

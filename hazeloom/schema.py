@@ -26,6 +26,7 @@ PRECISION = {
     "rain": 6,
     "wspm": 6,
 }
+# The longest texts that the relational layout takes, and the city of a station that is added by name alone.
 MAX_STATION_LENGTH = 50
 MAX_WD_LENGTH = 8
 DEFAULT_CITY = "Varnmere"
@@ -49,12 +50,16 @@ def _as_doubles(names: Iterable[str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, its unique key and the columns that divide its files."""
+    """A table's name, its columns as DDL and its unique key.
+
+    In a store, its files are divided by ``partition_by``, and it can be read by the days of the time ``dated_by``.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
 
 _TIME_PARTS_DDL = ", ".join(f"{name} int" for name in TIME_PARTS)
@@ -81,6 +86,7 @@ OBSERVATIONS = Table(
     "observation_id bigint, station_id bigint, observed_at timestamp_ntz, source_row_no int, "
     "created_at timestamp_ntz",
     ("observation_id",),
+    dated_by="observed_at",
 )
 POLLUTANT_READINGS = Table(
     "pollutant_readings", f"observation_id bigint, {_as_decimals(POLLUTANTS)}", ("observation_id",)

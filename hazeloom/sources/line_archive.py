@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeloom.execution import scratch_path
-from hazeloom.sources.filesystem import Location
+from hazeloom.filesystem import Location
 
 LINES_PER_PIECE = 50_000
 _MOUNTED = "file:"

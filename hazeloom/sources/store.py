@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,19 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeloom.execution import map_concurrently
+from hazeloom.filesystem import Location
 from hazeloom.schema import Table
-from hazeloom.sources.filesystem import Location
+from hazeloom.sources.inline import empty_table
 
 # A table with more parts than this has its recent ones merged, which keeps read plans short.
 MAX_PARTS = 24
+# Spark does not push filters on times without a zone into Parquet, so dated tables store the day as well.
+_DAY = "_day"
 
 
 @dataclass
 class Changes:
     """Rows to write, by table, in the order in which they take effect.
 
-    ``delete`` needs only the key columns. ``append`` is for keys that the table does not hold.
-    ``marks`` are counters that must move together with the data, such as the last id given out.
+    Each table takes its own columns from the rows; ``delete`` needs only the key. ``append`` is for keys that
+    the table does not hold. ``marks`` are counters that move with the data, such as the last id given out.
     """
 
     replace: dict[Table, DataFrame] = field(default_factory=dict)
@@ -78,6 +81,11 @@ class Store:
             raise FileNotFoundError(f"no store at {location}")
         return store
 
+    def refreshed(self) -> Store:
+        """The store as it is now. Finding that it has not changed takes one probe instead of a listing."""
+        newer = Location(self.spark, f"{self._versions.path}/{_version_file(self.version + 1)}")
+        return Store(self.spark, self.location) if newer.exists() else self
+
     def adopt(self, paths: Mapping[Table, str]) -> Store:
         """Start a new store from Parquet data that lies elsewhere. That is neither copied nor ever changed."""
         if self.version:
@@ -90,6 +98,12 @@ class Store:
         """The table's current rows; none if it was never written."""
         return self._live_rows(table, self._parts.get(table.name, []))
 
+    def read_days(self, table: Table, first: str | None, last: str | None) -> DataFrame:
+        """The rows of a dated table from the first ``yyyy-MM-dd`` to the last. Other days' files are skipped."""
+        rows = self.read(replace(table, ddl=f"{table.ddl}, {_DAY} date"))
+        may_match = F.col(_DAY).isNull() | F.col(_DAY).between(first, last)
+        return rows.where(may_match & F.col(table.dated_by).cast("date").between(first, last)).drop(_DAY)
+
     def commit(self, changes: Changes) -> Changes:
         """Write all changes and publish them as one version. Returns them as they were stored."""
         writes = [
@@ -106,10 +120,20 @@ class Store:
         self._publish({table.name: self._shortened(table, parts[table]) for table in parts}, changes.marks)
         return stored
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that this version no longer needs.
+
+        Nothing is deleted here, since readers of older versions may still be running.
+        """
+        folder = Location(self.spark, f"{self.location}/{table.name}")
+        used = {part.path for part in self._parts.get(table.name, [])}
+        settled = [name for name in folder.names() if int(name.split("-")[0]) <= self.version]
+        return [path for name in settled if (path := f"{folder.path}/{name}") not in used]
+
     def _publish(self, changed: dict[str, list[_Part]], marks: dict[str, int]) -> None:
         version, marks, parts = self.version + 1, self.marks | marks, self._parts | changed
         state = {"version": version, "marks": marks, "parts": parts}
-        self._versions.publish_text(f"{version:012d}.json", json.dumps(state))
+        self._versions.publish_text(_version_file(version), json.dumps(state))
         self.version, self.marks, self._parts = version, marks, parts
 
     def _write(self, table: Table, kind: str, rows: DataFrame) -> _Part:
@@ -117,7 +141,10 @@ class Store:
         if kind == "delete":
             rows.select(*table.key).write.parquet(path)
         else:
-            rows.to(StructType.fromDDL(table.ddl)).write.parquet(path, partitionBy=list(table.partition_by))
+            rows = rows.to(StructType.fromDDL(table.ddl))
+            if table.dated_by:
+                rows = rows.withColumn(_DAY, F.col(table.dated_by).cast("date"))
+            rows.write.parquet(path, partitionBy=list(table.partition_by))
         return _Part(kind, path, Location(self.spark, path).size())
 
     def _scan(self, table: Table, part: _Part) -> DataFrame:
@@ -131,7 +158,7 @@ class Store:
         """The rows whose key no later part overwrites or deletes."""
         holding = {no: part for no, part in enumerate(parts) if part.kind != "delete"}
         if not holding:
-            return self.spark.createDataFrame([], table.ddl).limit(0)
+            return empty_table(self.spark, table.ddl)
         rows = self._stack(table, holding)
         hiding = {no: part for no, part in _overriding(parts).items() if no > min(holding)}
         if hiding:
@@ -154,5 +181,9 @@ class Store:
         return [*older, self._write(table, "append", self._live_rows(table, recent))]
 
 
+def _version_file(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _overriding(parts: Sequence[_Part]) -> dict[int, _Part]:
     return {no: part for no, part in enumerate(parts) if part.kind in ("delete", "upsert")}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hazeloom.execution import materialize
-from hazeloom.sources.filesystem import Location
+from hazeloom.filesystem import Location
 
 _MIN_LINES_PER_TASK = 5_000
 _LINES_PER_FULL_SPLIT = 5_000_000

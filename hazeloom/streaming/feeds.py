@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeloom.execution import scratch_path
+from hazeloom.filesystem import Location
 from hazeloom.schema import Table
-from hazeloom.sources.filesystem import Location
 
 REPLAY_BATCHES = 3
 _REPLAY_ROWS_PER_FILE = 250_000

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeloom.execution import materialize
+from hazeloom.functions.times import time_text
 from hazeloom.functions.values import finite_measures
 from hazeloom.operators.documents import new_documents
-from hazeloom.operators.keyed import union_all
+from hazeloom.operators.keyed import union_all, within_span
 from hazeloom.operators.windows import located
 from hazeloom.plans.changes import collection_changes
 from hazeloom.plans.loading import merge_changes, staging_changes
@@ -86,7 +87,8 @@ def insert_readings(readings: DataFrame, location: str, every: str | None = None
     def changes(store: Store, batch: DataFrame) -> Changes:
         batch = materialize(batch)
         usable = located(batch).withColumns(finite_measures())
-        documents, offered = new_documents(store.read(TRACED_DOCS), usable, "reading_id")
+        recent = within_span(store.read(TRACED_DOCS), usable.withColumn("time_text", time_text("ts")), "time_text")
+        documents, offered = new_documents(recent, usable, "reading_id")
         reason = F.when(F.col("station").isNull(), "no_station").when(F.col("ts").isNull(), "no_time")
         rejected = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
         return Changes(

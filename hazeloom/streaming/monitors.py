@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeloom.execution import materialize
 from hazeloom.functions.thresholds import HAZARDOUS, exceeds, guideline_status
 from hazeloom.functions.values import finite
-from hazeloom.operators.keyed import matching
+from hazeloom.operators.keyed import matching, within_span
 from hazeloom.operators.ranking import top_per_key
 from hazeloom.operators.windows import AVERAGE_SIZES, SERIES_ORDER, located
 from hazeloom.schema import Table
@@ -79,12 +79,15 @@ def track_daily_means(readings: DataFrame, location: str, every: str | None = No
 
     def combined(days: DataFrame) -> DataFrame:
         return days.groupBy(*day).agg(
-            F.sum("readings").alias("readings"), F.max("max_pm25").alias("max_pm25"), F.sum("sum_pm25").alias("sum_pm25")
+            F.sum("readings").alias("readings"),
+            F.max("max_pm25").alias("max_pm25"),
+            F.sum("sum_pm25").alias("sum_pm25"),
         )
 
     def changes(store: Store, batch: DataFrame) -> Changes:
         arrived = materialize(combined(batch))
-        known = store.read(DAILY_MEANS).join(arrived, day, "left_semi").select(*arrived.columns)
+        recent = within_span(store.read(DAILY_MEANS), arrived, "reading_date")
+        known = recent.join(arrived, day, "left_semi").select(*arrived.columns)
         mean = F.col("sum_pm25") / F.col("readings")
         judged = {"avg_pm25": mean, "status": guideline_status(mean, _STATUS_TOLERANCE)}
         return Changes(upsert={DAILY_MEANS: combined(arrived.unionByName(known)).withColumns(judged)})

@@ -27,9 +27,11 @@ def into_store(
     """
     spark = stream.sparkSession
     mark = f"last_batch_of_{name}"
+    store = Store(spark, location)
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        store = Store(spark, location)
+        nonlocal store
+        store = store.refreshed()
         if batch_no <= store.marks.get(mark, -1):
             # A stateful stream saves its state only while the batch is being consumed.
             batch.write.format("noop").mode("append").save()

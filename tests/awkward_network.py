@@ -196,7 +196,7 @@ def _csv_lines(chance: random.Random) -> list[dict]:
 
     files = {
         "site_data_a.csv": (USUAL_HEADER, 250),
-        "site_data_B 100%+[x]=y.csv": (USUAL_HEADER[::-1], 60),
+        "site_data_Bé 100%+[x]=y.csv": (USUAL_HEADER[::-1], 60),
         "site_data_.csv": (["spare", *[name for name in USUAL_HEADER if name != "O3"], "o3", "remark"], 40),
         "site_data_header_only.csv": (USUAL_HEADER, 0),
         "site_data_nameless.csv": (USUAL_HEADER[:-1], 5),

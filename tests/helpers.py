@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from hazeloom.operators.sampling import draw, split_at_random
 from hazeloom.schema import READINGS, Table
-from hazeloom.sources.parquet import small_table
+from hazeloom.sources.inline import small_table
 
 HEADER = "No,year,month,day,hour,PM2.5,TEMP,wd,station"
 

@@ -7,7 +7,8 @@ from hazeloom.models import evaluation
 from hazeloom.operators import correlation, distribution
 from hazeloom.queries import profiles
 from hazeloom.schema import MEASURES, READINGS
-from hazeloom.sources.parquet import read_table, small_table
+from hazeloom.sources.inline import small_table
+from hazeloom.sources.parquet import read_table
 from tests.helpers import assert_close_to_exact_density, tuples
 
 
@@ -69,7 +70,8 @@ def test_automatic_residual_bins_equal_numpy(spark):
 
 def test_error_figures_of_a_small_example(spark):
     scored = small_table(spark, [(1.0, 1.0), (2.0, 2.0), (3.0, 5.0)], "actual double, guess double")
-    assert tuples(evaluation.regression_metrics(scored, ["guess"], by=())) == [("guess", 3, 0.67, 1.33, 1.15, -1, 0.625)]
+    metrics = tuples(evaluation.regression_metrics(scored, ["guess"], by=()))
+    assert metrics == [("guess", 3, 0.67, 1.33, 1.15, -1, 0.625)]
     table = tuples(evaluation.comparison_table(scored, ["guess"]))
     assert table == [("MAE", 0.6667), ("R2 Score", -1), ("RMSE", 1.1547)]
     assert tuples(evaluation.alarm_outcomes(scored, ["guess"], by=(), limit=3)) == [("guess", 0, 1, 0, 2)]

@@ -63,7 +63,8 @@ def test_equal_labels_are_not_split():
 @pytest.mark.parametrize("rows_per_task", [10_000, 2_000, 300], ids=["all rows", "shares", "tops on Spark"])
 def test_a_forest_learns_at_every_size_of_task(spark, rows_per_task):
     examples = made_up_examples(spark, 8_000)
-    forest = fit_forest(examples.where("split = 'train'"), INPUTS, ForestSettings(trees=10, rows_per_task=rows_per_task))
+    sized = ForestSettings(trees=10, rows_per_task=rows_per_task)
+    forest = fit_forest(examples.where("split = 'train'"), INPUTS, sized)
     trees = forest.trees()
     assert len(trees) == 10
     assert all(len(tested) == 2 * (tested != LEAF).sum() + 1 for tested, *_ in trees)
@@ -75,7 +76,7 @@ def test_large_nodes_are_split_until_they_fit_and_copies_become_a_leaf(spark):
     rows = made_up_examples(spark, 3_000).select(
         F.lit(0).alias("tree"),
         F.lit(1).alias("node"),
-        F.when(is_copy, F.array_repeat(F.lit(9.0), 4)).otherwise(F.col("features")).cast("array<float>").alias("features"),
+        F.when(is_copy, F.array_repeat(F.lit(9).cast("float"), 4)).otherwise(F.col("features")).alias("features"),
         F.when(is_copy, 1_000).otherwise(F.col("actual")).alias("label"),
         F.lit(1).alias("weight"),
     )

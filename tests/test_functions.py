@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeloom.functions import aggregates, thresholds, times, values, wind
-from hazeloom.sources.parquet import small_table
+from hazeloom.sources.inline import small_table
 
 SKIPPED_HOUR = datetime(2015, 3, 8, 2, 30, 15, 900_000)
 

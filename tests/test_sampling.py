@@ -9,7 +9,8 @@ from hazeloom.plans import datasets
 from hazeloom.queries import features
 from hazeloom.queries.features_sql import BUILD_FEATURES
 from hazeloom.schema import READINGS
-from hazeloom.sources.parquet import read_table, small_table
+from hazeloom.sources.inline import small_table
+from hazeloom.sources.parquet import read_table
 from tests.helpers import hour, run_sql, tuples
 
 

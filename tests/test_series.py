@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hazeloom.operators import ranking, windows
 from hazeloom.operators.series import Series
 from hazeloom.schema import FIELDS, READINGS
-from hazeloom.sources.parquet import read_table, small_table
+from hazeloom.sources.inline import small_table
+from hazeloom.sources.parquet import read_table
 from tests.helpers import column, physical_plan, series_of, tuples
 
 KEYS = st.sampled_from(["busy"] * 6 + ["calm", None])

@@ -8,8 +8,8 @@ import pytest
 from hazeloom.plans import exploration, loading
 from hazeloom.schema import CSV_LINES, READING_DOCS, REJECTED_LINES, REJECTED_STAGING_ROWS, STAGING_ROWS, STATIONS
 from hazeloom.sources import station_csv
+from hazeloom.sources.inline import small_table
 from hazeloom.sources.line_archive import restore_files
-from hazeloom.sources.parquet import small_table
 from hazeloom.sources.store import Store
 from tests.helpers import column, deliver, hour, tuples
 
