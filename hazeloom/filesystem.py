@@ -37,11 +37,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def file_names(self, pattern: str) -> list[str]:
-        """The files in this folder that match the glob, in code-point order."""
-        matches = self._files.globStatus(self._child(pattern)) or []
-        return sorted(status.getPath().getName() for status in matches if status.isFile())
-
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

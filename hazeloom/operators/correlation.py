@@ -19,7 +19,7 @@ def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``pairs`` and ``r`` for every ordered pair of columns, over the rows where both are finite.
 
     Each row is spread over the pairs inside its task and summed there. That keeps the aggregate narrow
-    enough to be compiled, and only one row per pair leaves a task.
+    enough to be compiled, and only one row per pair leaves a task or is broadcast.
     """
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     width = len(names)

@@ -20,6 +20,8 @@ LABEL = "pm25"
 LAGGED = ("pm25", "so2", "no2", "co", "temperature", "wspm")
 LAGS = (1, 2)
 STATION_PREFIX = "st_"
+# The time that scoring assumes for a reading without one.
+DEFAULT_TIME = "2013-01-01T00:00:00"
 
 # The numeric inputs, in order. Coarse dust is not one of them: it includes the fine dust to be predicted.
 MEASURED_INPUTS = tuple(name for name in MEASURES if name not in (LABEL, "pm10"))
@@ -88,7 +90,8 @@ def tensors(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 
 def _serving_encodings() -> dict[str, Column]:
-    return calendar_features("ts") | wind_vector(F.col("wspm"), lenient_degrees("wd"))
+    ts = F.coalesce("ts", F.lit(DEFAULT_TIME).cast("timestamp_ntz"))
+    return calendar_features(ts) | wind_vector(F.col("wspm"), lenient_degrees("wd"))
 
 
 def from_single_reading(readings: DataFrame) -> DataFrame:

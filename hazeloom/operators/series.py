@@ -39,7 +39,10 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> Series:
-        """Measure the keys and cut the long ones. ``rows`` is read more than once, so pass a cheap plan."""
+        """Measure the keys and cut the long ones. Without keys, all rows are one long series.
+
+        ``rows`` is read more than once, so pass a table or another cheap plan.
+        """
         window = Window.partitionBy(*keys).orderBy(*order)
         if not keys:
             return cls(window, rows.limit(0), sorted_blocks(rows.withColumn(_SERIES, F.lit(0)), order))

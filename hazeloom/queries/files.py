@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeloom.execution import scratch_path
-from hazeloom.filesystem import Location
 from hazeloom.operators.documents import flatten
+from hazeloom.operators.ranking import assign_ids
 from hazeloom.plans import exploration, loading
-from hazeloom.queries.tables import delivered_files, working_store
+from hazeloom.queries.tables import delivered_files, delivery_names, working_store
 from hazeloom.schema import READING_DOCS, STAGING_ROWS
 from hazeloom.sources import station_csv
 from hazeloom.sources.inline import small_table
@@ -61,8 +61,8 @@ def load_document_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resume_document_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counts of a load that ends after half of the files, of its restart, and of one more run."""
     folder, location = delivered_files(spark, sf_dir), working_store(spark, sf_dir, READING_DOCS)
-    names = Location(spark, folder).file_names(station_csv.DELIVERY_PATTERN)
-    halfway = names[len(names) // 2] if names else None
+    names, count = assign_ids(delivery_names(spark, sf_dir), ["source_file"], "file_no", after=0)
+    halfway = names.where(F.col("file_no") > count // 2).agg(F.min("source_file")).first()[0]
     runs = [
         (run_no, *loading.load_document_store(spark, folder, location, before=before).counts)
         for run_no, before in enumerate([halfway, None, None], start=1)

@@ -7,12 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeloom.execution import scratch_path
-from hazeloom.filesystem import Location
 from hazeloom.operators.document_changes import change_history
 from hazeloom.operators.documents import flatten
 from hazeloom.operators.keyed import matching
 from hazeloom.operators.relational import find_stations, with_observed_at
-from hazeloom.queries.tables import changed_view, delivered_files, serving_model, working_store
+from hazeloom.queries.tables import changed_view, delivered_files, delivery_names, serving_model, working_store
 from hazeloom.schema import (
     API_REQUESTS,
     DOCUMENT_OUTCOMES,
@@ -36,7 +35,7 @@ def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_csv_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What was staged and rejected of each delivery, after staging them as they land."""
     folder, location = delivered_files(spark, sf_dir), scratch_path(spark, "store")
-    files_per_batch = max(1, math.ceil(len(Location(spark, folder).names()) / REPLAY_BATCHES))
+    files_per_batch = max(1, math.ceil(delivery_names(spark, sf_dir).count() / REPLAY_BATCHES))
     ingest.stage_arrivals(spark, folder, location, files_per_batch).awaitTermination()
     return ingest.file_ledger(Store(spark, location))
 

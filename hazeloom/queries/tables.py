@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeloom.execution import scratch_path
@@ -12,6 +14,7 @@ from hazeloom.plans.training import save_forest
 from hazeloom.schema import CSV_LINES, FEATURE_LIST, FIELDS, OBSERVATIONS, READINGS, Table
 from hazeloom.sources.line_archive import restore_files
 from hazeloom.sources.parquet import read_table, table_path
+from hazeloom.sources.station_csv import DELIVERY_PATTERN
 from hazeloom.sources.store import Store
 
 
@@ -35,6 +38,12 @@ def delivered_files(spark: SparkSession, sf_dir: str) -> str:
     return restore_files(read_table(spark, sf_dir, CSV_LINES))
 
 
+def delivery_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ``source_file`` of each archived delivery; other files and those in subfolders are left out."""
+    names = read_table(spark, sf_dir, CSV_LINES).select("source_file").distinct()
+    return names.where(names.source_file.rlike(rf"^{re.escape(DELIVERY_PATTERN)}\z".replace(r"\*", "[^/]*")))
+
+
 def working_store(spark: SparkSession, sf_dir: str, *tables: Table) -> str:
     """The location of a scratch store that starts from these tables and leaves them untouched."""
     store = Store(spark, scratch_path(spark, "store"))

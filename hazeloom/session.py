@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,14 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     return build_session(
         f"local[{cores}]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": memory}
     )
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the block. A stream that is started inside keeps it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -13,6 +13,7 @@ from hazeloom.operators.keyed import matching, within_span
 from hazeloom.operators.ranking import top_per_key
 from hazeloom.operators.windows import AVERAGE_SIZES, SERIES_ORDER, located
 from hazeloom.schema import Table
+from hazeloom.session import setting
 from hazeloom.sources.store import Changes, Store
 from hazeloom.streaming.sinks import into_store
 
@@ -43,8 +44,14 @@ def _fine_dust(readings: DataFrame) -> DataFrame:
     return located(readings).select("station", *SERIES_ORDER, finite("pm25").alias("pm25"))
 
 
-def track_station_status(readings: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep each station's newest reading, mean, peak and hazardous count. State is one row per station."""
+def track_station_status(
+    readings: DataFrame, location: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep each station's newest reading, mean, peak and hazardous count. State is one row per station.
+
+    Every state partition is saved in every batch and Spark never merges them, so by default there is one per core.
+    """
+    spark = readings.sparkSession
     status = (
         _fine_dust(readings)
         .groupBy("station")
@@ -57,9 +64,10 @@ def track_station_status(readings: DataFrame, location: str, every: str | None =
             F.count_if(exceeds("pm25", HAZARDOUS)).alias("hazardous"),
         )
     )
-    return into_store(
-        status, location, STATION_STATUS.name, lambda _, changed: Changes(upsert={STATION_STATUS: changed}), every
-    )
+    with setting(spark, "spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism):
+        return into_store(
+            status, location, STATION_STATUS.name, lambda _, changed: Changes(upsert={STATION_STATUS: changed}), every
+        )
 
 
 def track_daily_means(readings: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
