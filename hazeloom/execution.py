@@ -66,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     only when it really is small.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from hazeloom.execution import materialize, run_concurrently
 from hazeloom.functions.times import time_text
-from hazeloom.functions.values import loose_name
 from hazeloom.operators.keyed import first_per_key, matching, union_all
 from hazeloom.operators.layouts import to_readings
-from hazeloom.operators.relational import RelationalTables, hourly_view
+from hazeloom.operators.relational import RelationalTables, find_stations, hourly_view
 from hazeloom.schema import DOCUMENT_BACKEND, FIELDS, RELATIONAL_BACKEND
 
 _READING = ("station", "ts", *FIELDS)
@@ -65,10 +64,14 @@ def names_station() -> Column:
     return F.coalesce(F.col("station") != "", F.lit(False))
 
 
-def alike_stations(names: DataFrame, stations: DataFrame) -> DataFrame:
-    """Pair each distinct ``station`` with every ``station_id`` spelled alike but for case and accents."""
-    alike = loose_name("station") == loose_name("station_name")
-    return names.select("station").distinct().join(stations, alike).select("station", "station_id")
+def station_groups(stations: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each stored or requested spelling of a stored ``station`` with its ``group_id``.
+
+    Relational names match ignoring case and accents, so one request can mean several stations. They form a
+    group, which is named by the smallest of their ids.
+    """
+    spellings = stations.select("station_name").union(requests.select("station")).distinct()
+    return materialize(find_stations(spellings, stations).dropna().toDF("station", "group_id"))
 
 
 def by_station_and_time(requests: DataFrame, tables: RelationalTables, collection: DataFrame) -> DataFrame:
@@ -100,10 +103,12 @@ def by_station_and_time(requests: DataFrame, tables: RelationalTables, collectio
 
 
 def _observations_at(requests: DataFrame, tables: RelationalTables) -> DataFrame:
-    questions = requests.select("station", F.col("ts").alias("observed_at")).distinct()
-    slots = materialize(questions.join(alike_stations(requests, tables.stations), "station"))
+    groups = station_groups(tables.stations, requests)
+    questions = requests.select("station", F.col("ts").alias("observed_at")).distinct().join(groups, "station")
+    members = tables.stations.join(groups.withColumnRenamed("station", "station_name"), "station_name")
+    stored = tables.observations.join(members.select("station_id", "group_id"), "station_id")
     hits = materialize(
-        tables.observations.join(slots, ["station_id", "observed_at"]).select(
+        stored.join(materialize(questions), ["group_id", "observed_at"]).select(
             "observation_id", F.col("station").alias("asked_station"), F.col("observed_at").alias("asked_ts")
         )
     )

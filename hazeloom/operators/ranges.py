@@ -9,9 +9,9 @@ from hazeloom.execution import materialize, run_concurrently
 from hazeloom.functions.times import DATE_OR_TIME, parse_time
 from hazeloom.operators.keyed import union_all
 from hazeloom.operators.layouts import to_readings
-from hazeloom.operators.lookups import names_station
+from hazeloom.operators.lookups import names_station, station_groups
 from hazeloom.operators.ranking import Order
-from hazeloom.operators.relational import RelationalTables, find_stations, hourly_view
+from hazeloom.operators.relational import RelationalTables, hourly_view
 from hazeloom.operators.series import Series
 from hazeloom.schema import DOCUMENT_BACKEND, FIELDS, RELATIONAL_BACKEND
 
@@ -64,39 +64,49 @@ def range_join(ranges: DataFrame, rows: DataFrame, tie_order: Order) -> DataFram
 def answer_range_requests(requests: DataFrame, tables: RelationalTables, collection: DataFrame) -> DataFrame:
     """One row per request and reading in its range, placed by time and then station.
 
-    A scope is what a request searches: one station of a store, or all of them. Relational names match
-    ignoring case and accents, so there a scope is named by the smallest id among the stations so spelled.
+    A scope is what a request searches: one station of a store, or all of them.
     """
-    bounded = requests.withColumns(
-        {"start": parse_time("start_date", DATE_OR_TIME), "end": parse_time("end_date", DATE_OR_TIME)}
-    ).where((F.col("start") <= F.col("end")) & F.col("backend").isin(RELATIONAL_BACKEND, DOCUMENT_BACKEND))
-    spellings = tables.stations.select("station_name").union(bounded.select("station")).distinct()
     documents = to_readings(collection).where(F.col("ts").isNotNull())
     times = tables.observations.select(F.col("observed_at").alias("ts")).union(documents.select("ts"))
-    station_ids, (first, last) = run_concurrently(
+    groups, stored_periods = run_concurrently(
         requests.sparkSession,
-        lambda: materialize(find_stations(spellings, tables.stations).toDF("station", "station_id")),
+        lambda: station_groups(tables.stations, requests),
         times.agg(F.zeroifnull(F.min(_period("ts"))), F.zeroifnull(F.max(_period("ts")))).first,
     )
+    ranges = _ranges(requests, groups)
+    wanted = materialize(_touched_periods(ranges, *stored_periods))
 
-    def one_station(store: Column) -> Column:
-        name = F.when(store == RELATIONAL_BACKEND, F.col("station_id").cast("string")).otherwise(F.col("station"))
-        return F.concat(store, F.lit(":"), name)
-
-    backend, layout = F.col("backend"), F.col("layout")
-    scope = F.when(names_station(), one_station(backend)).otherwise(backend)
-    ranges = bounded.join(station_ids, "station", "left").select("request_id", scope.alias("scope"), "start", "end")
-    ranges = ranges.where(F.col("scope").isNotNull() & (_period("start") <= last) & (_period("end") >= first))
-    touched = F.sequence(F.greatest(_period("start"), F.lit(first)), F.least(_period("end"), F.lit(last)))
-    wanted = materialize(ranges.select("scope", F.explode(touched).alias("period")).distinct())
-
-    observations = to_readings(hourly_view(tables)).join(station_ids, "station")
+    observations = to_readings(hourly_view(tables)).join(groups, "station")
     readings = union_all([observations.withColumn("record_id", F.col("record_id").cast("string")), documents])
-    scoped = readings.withColumn("scope", F.explode(F.array(one_station(layout), layout)))
+    scoped = readings.withColumn("scope", F.explode(F.array(_station_scope("layout"), "layout")))
     candidates = scoped.withColumn("period", _period("ts")).join(wanted, ["scope", "period"], "left_semi")
     rows = candidates.select("scope", "record_id", "station", "ts", *FIELDS)
     return range_join(ranges, rows, ["station", "record_id"]).drop("scope", "record_id")
 
 
+def _station_scope(store: str) -> Column:
+    """The scope of one station. That of all stations is just the name of the store."""
+    station = F.when(F.col(store) == RELATIONAL_BACKEND, F.col("group_id").cast("string")).otherwise(F.col("station"))
+    return F.concat(store, F.lit(":"), station)
+
+
+def _ranges(requests: DataFrame, groups: DataFrame) -> DataFrame:
+    """The requests that can match anything: known store, readable bounds in the right order."""
+    known = requests.where(F.col("backend").isin(RELATIONAL_BACKEND, DOCUMENT_BACKEND))
+    ranges = known.join(groups, "station", "left").select(
+        "request_id",
+        F.when(names_station(), _station_scope("backend")).otherwise(F.col("backend")).alias("scope"),
+        parse_time("start_date", DATE_OR_TIME).alias("start"),
+        parse_time("end_date", DATE_OR_TIME).alias("end"),
+    )
+    return ranges.where(F.col("scope").isNotNull() & (F.col("start") <= F.col("end")))
+
+
+def _touched_periods(ranges: DataFrame, first: int, last: int) -> DataFrame:
+    """Each scope's requested periods. Ranges are cut to the stored ones, so an open end costs nothing."""
+    start, end = F.greatest(_period("start"), F.lit(first)), F.least(_period("end"), F.lit(last))
+    return ranges.where(start <= end).select("scope", F.explode(F.sequence(start, end)).alias("period")).distinct()
+
+
 def _period(ts: str) -> Column:
     return F.floor(F.unix_date(F.col(ts).cast("date")) / _PERIOD_DAYS)

@@ -85,6 +85,15 @@ def normalize(staging: DataFrame, location: str) -> None:
         store.commit(merge_changes(store, staging))
 
 
+def merge_staged(spark: SparkSession, location: str) -> Store:
+    """Merge the rows of the store's own staging table that are not merged yet. Returns the changed store."""
+    store = Store.existing(spark, location)
+    pending = store.read(STAGING_ROWS).where(F.col("staging_id") > store.marks.get(_LAST_MERGED, 0))
+    with scratch_scope(spark):
+        store.commit(merge_changes(store, pending) | Changes(marks={_LAST_MERGED: store.marks.get(_LAST_STAGED, 0)}))
+    return store
+
+
 class RelationalLoad(NamedTuple):
     staged: int
     view: DataFrame
@@ -93,12 +102,9 @@ class RelationalLoad(NamedTuple):
 def load_relational_store(
     spark: SparkSession, folder: str, location: str, pattern: str = DELIVERY_PATTERN
 ) -> RelationalLoad:
-    """Stage the folder's deliveries, then merge all rows that are staged but not merged yet."""
+    """Stage the folder's deliveries and merge them, along with any rows that an earlier run left staged."""
     staged = stage_files(spark, folder, location, pattern)
-    store = Store(spark, location)
-    pending = store.read(STAGING_ROWS).where(F.col("staging_id") > store.marks.get(_LAST_MERGED, 0))
-    with scratch_scope(spark):
-        store.commit(merge_changes(store, pending) | Changes(marks={_LAST_MERGED: store.marks[_LAST_STAGED]}))
+    store = merge_staged(spark, location)
     return RelationalLoad(staged, hourly_view(RelationalTables.read(store.read)))
 
 

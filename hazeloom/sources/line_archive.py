@@ -23,9 +23,10 @@ _MOUNTED = "file:"
 def restore_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Write the archived files into a new scratch folder, under their own names, and return the folder.
 
-    A line missing from the archive becomes an empty one, so that the others keep their numbers. On a
-    mounted disk, the pieces of a large file are written in parallel, each at its own offset. HDFS and object
-    stores allow one writer per file, so there its lines stream through one task. Writing again is harmless.
+    A file's first archived line is its header. Lines missing from the archive become empty ones, so that the
+    others keep their numbers. On a mounted disk, the pieces of a large file are written in parallel, each at its
+    own offset. HDFS and object stores allow one writer per file, so there its lines stream through one task.
+    A retried task writes the same bytes again.
     """
     spark = lines.sparkSession
     folder = Location(spark, scratch_path(spark, "files"))
@@ -38,12 +39,8 @@ def restore_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> s
     size = F.col("text_size") + F.col("last_line") - F.col("after_line")
     pieces = (
         lines.groupBy(*piece)
-        .agg(
-            F.sum(F.octet_length("line_text")).alias("text_size"),
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
-        )
-        .withColumn("after_line", F.coalesce(F.lag("last_line").over(in_file), F.col("first_line") - 1))
+        .agg(F.sum(F.octet_length("line_text")).alias("text_size"), F.max("line_no").alias("last_line"))
+        .withColumn("after_line", F.lag("last_line", default=0).over(in_file))
         .select(*piece, "after_line", (F.sum(size).over(in_file) - size).alias("offset"))
     )
     ordered = lines.repartition(*piece).join(pieces, piece).sortWithinPartitions(*piece, "line_no")
@@ -70,7 +67,8 @@ def _piece_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         for (name, offset, previous), piece in itertools.groupby(rows, key=lambda row: row[:3]):
             with open_at(name, offset) as file:
                 for *_, line_no, text in piece:
-                    file.write(b"\n" * (line_no - previous - 1) + text + b"\n")
+                    gap = b"\n" * (line_no - previous - 1)
+                    file.write((gap + text if previous else text + gap) + b"\n")
                     previous = line_no
         yield from ()
 

@@ -209,7 +209,7 @@ def _csv_lines(chance: random.Random) -> list[dict]:
     lines = []
     for name, (header, count) in files.items():
         texts = [",".join(map(quoted, header) if count > 50 else header), *[data_line(header) for _ in range(count)]]
-        numbers = [1, *sorted(chance.sample(range(2, 2 * count + 2), count))]
+        numbers = sorted(chance.sample(range(1, 2 * count + 4), count + 1))
         lines += [{"source_file": name, "line_no": no, "line_text": text} for no, text in zip(numbers, texts)]
     return lines
 

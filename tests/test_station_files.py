@@ -53,10 +53,10 @@ def test_a_missing_folder_and_a_folder_without_files_are_errors(spark, tmp_path)
 
 
 def test_archived_files_are_restored_from_parallel_pieces(spark):
-    lines = [("deep/a.csv", no, f"é{no}") for no in (1, 2, 3, 7, 8, 20)] + [("b.csv", 1, "only")]
+    lines = [("deep/a.csv", no, f"é{no}") for no in (1, 2, 3, 7, 8, 20)] + [("b.csv", 2, "top"), ("b.csv", 4, "x")]
     folder = Path(restore_files(small_table(spark, lines, CSV_LINES.ddl), lines_per_piece=3).removeprefix("file:"))
     assert (folder / "deep/a.csv").read_text("utf-8") == "é1\né2\né3\n\n\n\né7\né8\n" + "\n" * 11 + "é20\n"
-    assert (folder / "b.csv").read_text() == "only\n"
+    assert (folder / "b.csv").read_text() == "top\n\n\nx\n"
 
 
 def test_an_archived_name_cannot_lead_out_of_the_folder(spark):
