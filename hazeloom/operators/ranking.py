@@ -39,10 +39,10 @@ def assign_ids(rows: DataFrame, order: Order, name: str, after: int) -> tuple[Da
     return blocks.withColumn(name, F.col(POSITION) + shift).drop(BLOCK, POSITION), starts[-1] - 1
 
 
-def with_place(rows: DataFrame, order: Order) -> DataFrame:
+def with_place(rows: DataFrame, order: Order, place_type: str = "int") -> DataFrame:
     """Add ``place``, from 1 and without shared places, to any number of rows."""
     numbered, _ = assign_ids(rows, order, "place", after=0)
-    return numbered.withColumn("place", F.col("place").cast("int"))
+    return numbered.withColumn("place", F.col("place").cast(place_type))
 
 
 def with_place_among_few(rows: DataFrame, order: Order) -> DataFrame:

@@ -55,6 +55,8 @@ class Changes:
 
 
 class _Part(NamedTuple):
+    """One write to a table. Its ``path`` is relative to the store, unless the part was adopted from elsewhere."""
+
     kind: str
     path: str
     size: int
@@ -91,7 +93,7 @@ class Store:
         if self.version:
             raise FileExistsError(f"there is a store at {self.location} already")
         sources = {table.name: Location(self.spark, path) for table, path in paths.items()}
-        self._publish({name: [_Part("replace", at.qualified(), at.size())] for name, at in sources.items()}, {})
+        self._publish({name: [_Part("adopted", at.qualified(), at.size())] for name, at in sources.items()}, {})
         return self
 
     def read(self, table: Table) -> DataFrame:
@@ -125,10 +127,10 @@ class Store:
 
         Nothing is deleted here, since readers of older versions may still be running.
         """
-        folder = Location(self.spark, f"{self.location}/{table.name}")
+        names = Location(self.spark, f"{self.location}/{table.name}").names()
+        settled = {f"{table.name}/{name}" for name in names if int(name.split("-")[0]) <= self.version}
         used = {part.path for part in self._parts.get(table.name, [])}
-        settled = [name for name in folder.names() if int(name.split("-")[0]) <= self.version]
-        return [path for name in settled if (path := f"{folder.path}/{name}") not in used]
+        return [f"{self.location}/{path}" for path in sorted(settled - used)]
 
     def _publish(self, changed: dict[str, list[_Part]], marks: dict[str, int]) -> None:
         version, marks, parts = self.version + 1, self.marks | marks, self._parts | changed
@@ -137,7 +139,8 @@ class Store:
         self.version, self.marks, self._parts = version, marks, parts
 
     def _write(self, table: Table, kind: str, rows: DataFrame) -> _Part:
-        path = f"{self.location}/{table.name}/{self.version + 1:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        relative = f"{table.name}/{self.version + 1:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.location}/{relative}"
         if kind == "delete":
             rows.select(*table.key).write.parquet(path)
         else:
@@ -145,10 +148,11 @@ class Store:
             if table.dated_by:
                 rows = rows.withColumn(_DAY, F.col(table.dated_by).cast("date"))
             rows.write.parquet(path, partitionBy=list(table.partition_by))
-        return _Part(kind, path, Location(self.spark, path).size())
+        return _Part(kind, relative, Location(self.spark, path).size())
 
     def _scan(self, table: Table, part: _Part) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(part.path)
+        path = part.path if part.kind == "adopted" else f"{self.location}/{part.path}"
+        return self.spark.read.schema(table.ddl).parquet(path)
 
     def _stack(self, table: Table, parts: Mapping[int, _Part]) -> DataFrame:
         numbered = [self._scan(table, part).withColumn("_part", F.lit(no)) for no, part in parts.items()]
@@ -168,12 +172,11 @@ class Store:
         return rows.drop("_part")
 
     def _shortened(self, table: Table, parts: list[_Part]) -> list[_Part]:
-        """Merge the recent parts of a long list. A part that outweighs all later ones is left alone."""
+        """Merge the recent parts of a long list. A part that outweighs all later ones is not rewritten."""
         if len(parts) <= MAX_PARTS:
             return parts
-        kept = 0
-        while kept < MAX_PARTS // 2 and parts[kept].size > sum(part.size for part in parts[kept + 1 :]):
-            kept += 1
+        sizes = [part.size for part in parts]
+        kept = max((no + 1 for no in range(MAX_PARTS // 2) if sizes[no] > sum(sizes[no + 1 :])), default=0)
         older, recent = parts[:kept], parts[kept:]
         if older and _overriding(recent):
             hidden = self._stack(table, _overriding(recent)).select(*table.key).distinct()

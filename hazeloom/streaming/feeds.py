@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeloom.execution import scratch_path
@@ -11,7 +9,8 @@ from hazeloom.filesystem import Location
 from hazeloom.schema import Table
 
 REPLAY_BATCHES = 3
-_REPLAY_ROWS_PER_FILE = 250_000
+_REPLAY_ROWS_PER_FILE = 100_000
+_MAX_FILES_PER_BATCH = 20_000
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -23,7 +22,7 @@ def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batc
 def replay(rows: DataFrame, table: Table, order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Play stored rows back as a stream, in batches of ascending ``order``, to backfill a streaming job."""
     spark = rows.sparkSession
-    files_per_batch = max(1, math.ceil(rows.count() / batches / _REPLAY_ROWS_PER_FILE))
+    files_per_batch = min(1 + rows.count() // (batches * _REPLAY_ROWS_PER_FILE), _MAX_FILES_PER_BATCH)
     folder = Location(spark, scratch_path(spark, "replay"))
     rows.repartitionByRange(batches * files_per_batch, order).write.parquet(folder.path)
     # The file source takes the oldest files first, and part names follow the order of the ranges.

@@ -41,3 +41,8 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_network(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

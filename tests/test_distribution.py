@@ -17,11 +17,9 @@ def finite_values(column):
     return values[np.isfinite(values)]
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_densities_follow_the_exact_kernel_sum(spark, request, data):
-    folder = request.getfixturevalue(data)
-    readings = read_table(spark, folder, READINGS).toPandas()
-    curves = profiles.measure_density(spark, folder).toPandas()
+def test_densities_follow_the_exact_kernel_sum(spark, any_data):
+    readings = read_table(spark, any_data, READINGS).toPandas()
+    curves = profiles.measure_density(spark, any_data).toPandas()
     assert set(curves["measure"]) == {name for name in MEASURES if len(set(finite_values(readings[name]))) > 1}
     for name, curve in curves.groupby("measure"):
         assert_close_to_exact_density(curve, finite_values(readings[name]))
@@ -33,12 +31,10 @@ def test_density_is_right_when_all_mass_lies_between_two_points(spark):
     assert_close_to_exact_density(curve, values)
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_approximate_quartiles_are_close_in_rank(spark, request, data):
-    folder = request.getfixturevalue(data)
-    stations = read_table(spark, folder, READINGS).toPandas().groupby("station")
+def test_approximate_quartiles_are_close_in_rank(spark, any_data):
+    stations = read_table(spark, any_data, READINGS).toPandas().groupby("station")
     groups = {(station, name): finite_values(rows[name]) for station, rows in stations for name in MEASURES}
-    estimates = profiles.station_quartiles_approx(spark, folder).collect()
+    estimates = profiles.station_quartiles_approx(spark, any_data).collect()
     assert sorted(row[:2] for row in estimates) == sorted(key for key, values in groups.items() if len(values))
     for row in estimates:
         values = groups[row.station, row.measure]

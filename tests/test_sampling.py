@@ -18,9 +18,9 @@ def numbered(spark, count):
     return spark.range(count).withColumnRenamed("id", "reading_id")
 
 
-def test_the_random_split_favours_no_station_or_year(spark, medium_data):
-    rows = features.split_random(spark, medium_data).toPandas()
-    assert sorted(rows["reading_id"]) == sorted(run_sql(BUILD_FEATURES, medium_data)["reading_id"].to_pylist())
+def test_the_random_split_favours_no_station_or_year(spark, any_data):
+    rows = features.split_random(spark, any_data).toPandas()
+    assert sorted(rows["reading_id"]) == sorted(run_sql(BUILD_FEATURES, any_data)["reading_id"].to_pylist())
     for _, group in [("all", rows), *rows.groupby("station"), *rows.groupby(rows["ts"].dt.year)]:
         for split, share in (("train", 0.8), ("validation", 0.1), ("test", 0.1)):
             deviation = math.sqrt(len(group) * share * (1 - share))
@@ -44,9 +44,9 @@ def test_a_bootstrap_behaves_like_draws_with_replacement(spark, count):
     assert fewest >= 1
 
 
-def test_the_tuning_sample_keeps_the_shares_of_the_stations(spark, medium_data):
-    copies = features.bootstrap_sample(spark, medium_data).toPandas().groupby("station")["copies"].sum()
-    shares = run_sql(BUILD_FEATURES, medium_data).to_pandas()["station"].value_counts(normalize=True)
+def test_the_tuning_sample_keeps_the_shares_of_the_stations(spark, any_data):
+    copies = features.bootstrap_sample(spark, any_data).toPandas().groupby("station")["copies"].sum()
+    shares = run_sql(BUILD_FEATURES, any_data).to_pandas()["station"].value_counts(normalize=True)
     assert (copies / copies.sum()).sub(shares, fill_value=0).abs().max() < 0.005
 
 
