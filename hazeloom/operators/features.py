@@ -29,6 +29,8 @@ TIME_INPUTS = ("hour_of_day", "day_of_week", "hour_sin", "hour_cos", "month_sin"
 LAG_INPUTS = tuple(lag_name(name, lag) for name in LAGGED for lag in LAGS)
 NUMERIC_INPUTS = (*MEASURED_INPUTS, *TIME_INPUTS, "wind_u", "wind_v", *LAG_INPUTS)
 
+_MAX_BROADCAST_STATIONS = 200_000
+
 
 def encode_time_and_wind(readings: DataFrame) -> DataFrame:
     """Add calendar fields, cyclical time, both readings of the wind label, and the wind vector."""
@@ -110,12 +112,14 @@ def from_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
     slot = ["station", "ts"]
     last_copies = located(readings).groupBy(*slot).agg(F.max("reading_id").alias("reading_id"))
     targets = materialize(matching(last_copies, requests, slot))
-    # Written down, the stations are a join side that Spark can broadcast, or else split where it is skewed.
-    stations = materialize(targets.select("station").distinct())
+    # Leaving out the other stations only saves work, so it is not worth a shuffle by station.
+    stations = targets.select("station").distinct()
+    if stations.count() <= _MAX_BROADCAST_STATIONS:
+        readings = readings.join(F.broadcast(stations), "station", "left_semi")
 
     measures = (LABEL, *MEASURED_INPUTS)
     carried = (
-        station_series(readings.join(stations, "station", "left_semi"), [*measures, "wd"])
+        station_series(readings, [*measures, "wd"])
         .fill([*measures, "wd"])
         .with_columns({name: F.coalesce(name, F.lit(0.0)) for name in measures})
     )

@@ -96,7 +96,7 @@ def _texts(files: TextFiles) -> DataFrame:
 
     located = headers.select("source_file", *[places(columns).alias(group) for group, columns in groups.items()])
     picked = {group: F.transform(group, lambda place: null_if_missing(F.get("fields", place))) for group in groups}
-    return files.lines.join(located, "source_file").withColumn("fields", fields).withColumns(picked)
+    return files.lines_with(located).withColumn("fields", fields).withColumns(picked)
 
 
 def _integers() -> Column:

@@ -122,6 +122,10 @@ class Store:
         self._publish({table.name: self._shortened(table, parts[table]) for table in parts}, changes.marks)
         return stored
 
+    def compact(self, *tables: Table) -> None:
+        """Rewrite tables as one part each, so that reads no longer have to subtract their changed keys."""
+        self.commit(Changes(replace={table: self.read(table) for table in tables}))
+
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that this version no longer needs.
 

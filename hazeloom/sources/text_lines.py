@@ -16,6 +16,9 @@ from pyspark.sql.streaming import DataStreamReader
 from hazeloom.execution import materialize
 from hazeloom.filesystem import Location
 
+_SPLIT = ["encoded_path", "split_start"]
+# Broadcasting this many descriptions of splits is far cheaper than shuffling the 100 TB that they can hold.
+_MAX_BROADCAST_SPLITS = 1_000_000
 _MIN_LINES_PER_TASK = 5_000
 _LINES_PER_FULL_SPLIT = 5_000_000
 
@@ -48,56 +51,69 @@ class TextFiles(NamedTuple):
     headers: DataFrame
     lines: DataFrame
     line_count: int
+    split_count: int
     width: int
 
     def where(self, on_file: Column) -> TextFiles:
         return self._replace(headers=self.headers.where(on_file), lines=self.lines.where(on_file))
 
+    def lines_with(self, per_file: DataFrame) -> DataFrame:
+        """The lines with the columns of a narrow table that has one row per ``source_file``."""
+        return self.lines.join(_broadcast_if_few(per_file, self.split_count), "source_file")
+
 
 def read_files(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> TextFiles:
     return number_lines(scan_files(spark, spark.read, folder, pattern, recursive))
 
 
 def number_lines(scanned: DataFrame) -> TextFiles:
-    """Number the lines of a scan, or of one micro-batch of it."""
-    # Inside a split, positions are consecutive, so a line's number follows from the sizes of earlier
-    # splits and the lines themselves are never sorted. Writing them down pins splits and positions.
+    """Number the lines of a scan, or of one micro-batch of it.
+
+    Inside a split, positions are consecutive, so a line's number follows from the sizes of earlier splits.
+    The lines are written down first, which pins their splits and positions.
+    """
     raw = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
-    split = ["encoded_path", "split_start"]
-    sizes = raw.groupBy(*split).agg(
-        F.count("*").alias("size"),
-        F.min("position").alias("first_position"),
-        F.min_by("line_text", "position").alias("first_line"),
-        F.url_decode(F.replace("encoded_path", F.lit("+"), F.lit("%2B"))).alias("source_file"),
-    )
-    # These windows see one row per split: no more than the file listing that Spark plans the scan from.
-    in_file = Window.partitionBy("source_file").orderBy("split_start")
-    in_load = Window.orderBy("source_file", "split_start")
-    last_position = F.col("first_position") + F.col("size") - 1
-    splits = materialize(
-        sizes.withColumn("load_shift", F.sum("size").over(in_load) - last_position).select(
-            *split,
-            "source_file",
-            "size",
-            "load_shift",
-            (F.sum("size").over(in_file) - last_position).alias("line_shift"),
-            F.first("first_line").over(in_file).alias("header"),
-        )
-    )
-    line_count, commas = splits.agg(F.zeroifnull(F.sum("size")), F.max(F.regexp_count("header", F.lit(",")))).first()
+    splits = materialize(_describe_splits(raw))
+    commas = F.max(F.regexp_count("header", F.lit(",")))
+    line_count, split_count, width = splits.agg(
+        F.zeroifnull(F.sum("size")), F.count("*"), F.zeroifnull(commas) + 1
+    ).first()
+
     # Parsing a line costs far more than moving it, so a load too small to fill every core is spread out.
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     if _MIN_LINES_PER_TASK < line_count < cores * _LINES_PER_FULL_SPLIT:
         raw = raw.repartition(min(cores, line_count // _MIN_LINES_PER_TASK), "position")
-    numbered = raw.join(splits, split).select(
+    numbered = raw.join(_broadcast_if_few(splits, split_count), _SPLIT).select(
         "source_file",
         (F.col("position") + F.col("line_shift")).alias("line_no"),
         (F.col("position") + F.col("load_shift")).alias("load_no"),
         "line_text",
     )
-    return TextFiles(
-        headers=splits.where(F.col("split_start") == 0).select("source_file", "header"),
-        lines=numbered.where((F.col("line_no") > 1) & (F.col("line_text") != "")),
-        line_count=line_count,
-        width=(commas or 0) + 1,
+    headers = splits.where(F.col("split_start") == 0).select("source_file", "header")
+    lines = numbered.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    return TextFiles(headers, lines, line_count, split_count, width)
+
+
+def _describe_splits(raw: DataFrame) -> DataFrame:
+    """Each split with its file's header, and what to add to its positions to get line and load numbers."""
+    sizes = raw.groupBy(*_SPLIT).agg(
+        F.count("*").alias("size"),
+        F.max("position").alias("last_position"),
+        F.min_by("line_text", "position").alias("first_line"),
+        F.url_decode(F.replace("encoded_path", F.lit("+"), F.lit("%2B"))).alias("source_file"),
+    )
+    # These windows see one row per split: no more than the file listing that Spark plans the scan from.
+    in_file = Window.partitionBy("source_file").orderBy("split_start")
+    in_load = Window.orderBy("source_file", "split_start")
+    return sizes.withColumn("load_shift", F.sum("size").over(in_load) - F.col("last_position")).select(
+        *_SPLIT,
+        "source_file",
+        "size",
+        "load_shift",
+        (F.sum("size").over(in_file) - F.col("last_position")).alias("line_shift"),
+        F.first("first_line").over(in_file).alias("header"),
     )
+
+
+def _broadcast_if_few(rows: DataFrame, split_count: int) -> DataFrame:
+    return F.broadcast(rows) if split_count <= _MAX_BROADCAST_SPLITS else rows

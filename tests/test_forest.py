@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazeloom.models.forest import LOG_FOREST, Forest, ForestSettings, fit_forest
-from hazeloom.models.tree_step import LEAF, Limits, assemble, bin_inputs, grow, mean_leaf
+from hazeloom.models.tree_step import LEAF, Limits, assemble, bin_inputs, grow, sum_leaves
 from hazeloom.models.tree_tops import split_large_nodes
 from hazeloom.models.tuning import SEARCH_SPACE, cross_validate, draw_candidates
 from tests.helpers import column, made_up_examples, mean_error
@@ -35,7 +35,7 @@ def test_every_level_takes_the_best_cut_of_each_node(seed, count, min_leaf, dept
 
     def predictions(max_depth):
         limits = Limits(max_depth, 3, min_leaf, 2)
-        return mean_leaf([assemble(*grow(*bin_inputs(x), y, weight, 1, limits, np.random.default_rng(0)))], x)
+        return sum_leaves([assemble(*grow(*bin_inputs(x), y, weight, 1, limits, np.random.default_rng(0)))], x)
 
     leaves = [predictions(depth) == value for value in set(predictions(depth))]
     expected = sum(least_squared_error(x[leaf], y[leaf], weight[leaf], min_leaf) for leaf in leaves)
@@ -46,7 +46,7 @@ def test_a_tree_keeps_its_limits():
     random = np.random.default_rng(0)
     x, y = random.random((3_000, 5), np.float32), random.random(3_000)
     nodes, tested, number = grow(*bin_inputs(x), y, np.ones(3_000), 1, Limits(9, 2, 3, 20), random)
-    rows_at = np.bincount(mean_leaf([assemble(nodes, tested, np.where(tested == LEAF, nodes, number))], x).astype(int))
+    rows_at = np.bincount(sum_leaves([assemble(nodes, tested, np.where(tested == LEAF, nodes, number))], x).astype(int))
     assert nodes.max() in range(2**9, 2**10)
     assert rows_at[nodes[tested == LEAF]].min() == 3
     for node in nodes[tested != LEAF][::-1]:
@@ -65,7 +65,7 @@ def test_a_forest_learns_at_every_size_of_task(spark, rows_per_task):
     examples = made_up_examples(spark, 8_000)
     sized = ForestSettings(trees=10, rows_per_task=rows_per_task)
     forest = fit_forest(examples.where("split = 'train'"), INPUTS, sized)
-    trees = forest.trees()
+    (trees,) = forest.tree_batches()
     assert len(trees) == 10
     assert all(len(tested) == 2 * (tested != LEAF).sum() + 1 for _, tested, *_ in trees)
     assert mean_error(forest.predict(examples.where("split = 'test'"))) < 0.2
@@ -101,6 +101,15 @@ def test_a_forest_is_the_same_in_any_layout_and_after_saving(spark, tmp_path):
     assert column(fit_forest(examples.repartition(5), INPUTS, small).predict(examples), "predicted") == expected
 
 
+def test_a_forest_too_large_for_one_broadcast_is_applied_in_passes(spark, monkeypatch):
+    examples = made_up_examples(spark, 500)
+    forest = fit_forest(examples, INPUTS, ForestSettings(trees=5, max_depth=3))
+    expected = column(forest.predict(examples), "predicted")
+    monkeypatch.setattr("hazeloom.models.forest.NODES_PER_BROADCAST", 32)
+    assert [len(trees) for trees in forest.tree_batches()] == [2, 2, 1]
+    assert column(forest.predict(examples), "predicted") == pytest.approx(expected, rel=1e-12)
+
+
 def test_a_single_row_is_enough_and_none_is_an_error(spark, tmp_path):
     examples = made_up_examples(spark, 1)
     (row,) = fit_forest(examples, INPUTS, LOG_FOREST).predict(examples).collect()
