@@ -12,7 +12,7 @@ from hazeloom.functions.times import calendar_features, season
 from hazeloom.functions.values import finite
 from hazeloom.functions.wind import compass_degrees, lenient_degrees, wind_vector
 from hazeloom.operators.keyed import matching
-from hazeloom.operators.ranking import assign_ids
+from hazeloom.operators.ranking import assign_ids, top
 from hazeloom.operators.windows import add_lags, lag_name, located, station_series
 from hazeloom.schema import MEASURES
 
@@ -67,9 +67,10 @@ def input_names(feature_list: DataFrame) -> list[str]:
     return [row.feature_name for row in sorted(feature_list.collect(), key=lambda row: row.feature_no)]
 
 
-def default_inputs(stations: Sequence[str]) -> list[str]:
-    """All numeric inputs, then one indicator for each of the given stations in code-point order."""
-    return [*NUMERIC_INPUTS, *[STATION_PREFIX + station for station in sorted(stations)]]
+def default_inputs(readings: DataFrame, indicators: int = 12) -> list[str]:
+    """All numeric inputs, then an indicator for each of the stations with most readings, in code-point order."""
+    busiest = top(located(readings).groupBy("station").count(), [F.desc("count"), "station"], indicators)
+    return [*NUMERIC_INPUTS, *sorted(STATION_PREFIX + row.station for row in busiest.collect())]
 
 
 def input_vector(inputs: Sequence[str], element_type: str = "double") -> Column:

@@ -33,7 +33,7 @@ def _one_per_key(
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows, one per key, whose key occurs in the batch, however often.
+    """The stored rows whose key occurs in the batch. Keys may be hot in the batch, but not in ``stored``.
 
     Narrowing a large table this way before an outer or anti join spares it the shuffle: Spark
     broadcasts the keys of a small batch, and falls back to a shuffled join for a large one.

@@ -11,8 +11,10 @@ from hazeloom.operators.keyed import first_per_key, matching, union_all
 from hazeloom.operators.layouts import to_readings
 from hazeloom.operators.relational import RelationalTables, find_stations, hourly_view
 from hazeloom.schema import DOCUMENT_BACKEND, FIELDS, RELATIONAL_BACKEND
+from hazeloom.sources.payloads import READ, calls
 
 _READING = ("station", "ts", *FIELDS)
+# What a request asks. The question for the newest reading has neither a station nor a time.
 _QUESTION = ("layout", "asked_station", "asked_ts")
 
 
@@ -23,13 +25,11 @@ def view_of(tables: RelationalTables, wanted: DataFrame) -> DataFrame:
 
 
 def by_id(requests: DataFrame, tables: RelationalTables, collection: DataFrame) -> DataFrame:
-    """One row per request for an ``observation_id`` or a ``doc_key``, with the record if it is ``found``."""
-    asked = requests.select("request_id", "backend", "observation_id", "doc_key")
-    relational = asked.where(F.col("backend") == RELATIONAL_BACKEND)
-    documents = asked.where(F.col("backend") == DOCUMENT_BACKEND)
+    """One row per read call for an ``observation_id`` or a ``doc_key``, with the record if it is ``found``."""
+    relational, documents = calls(requests, RELATIONAL_BACKEND, [READ]), calls(requests, DOCUMENT_BACKEND, [READ])
 
-    def answer(calls: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-        once = calls.select("request_id", "backend", F.col(key).alias("record_id")).distinct()
+    def answer(reads: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+        once = reads.select("request_id", "backend", F.col(key).alias("record_id")).distinct()
         return once.join(to_readings(stored), "record_id", "left").select(
             "request_id", "backend", F.col("layout").isNotNull().alias("found"), "station", "time_text", *FIELDS
         )

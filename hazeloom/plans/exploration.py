@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeloom.execution import materialize, scratch_scope
-from hazeloom.functions.times import time_from_parts
 from hazeloom.operators import correlation, distribution, quality, trends, windows
-from hazeloom.schema import FIELDS, MEASURES, TIME_PARTS
+from hazeloom.schema import FIELDS, MEASURES
 from hazeloom.sources import station_csv
 from hazeloom.sources.inline import small_table
 from hazeloom.sources.parquet import build_tables, write_tables
@@ -24,11 +23,7 @@ def explore_files(spark: SparkSession, folder: str, output: str) -> dict[str, Da
     """Stack every CSV file below the folder and write its profile. Returns the tables by name."""
     with scratch_scope(spark):
         files = station_csv.read_tree(spark, folder)
-        readings = materialize(
-            station_csv.stack(files).select(
-                F.col("load_no").alias("reading_id"), "station", time_from_parts(*TIME_PARTS).alias("ts"), *FIELDS
-            )
-        )
+        readings = materialize(station_csv.as_readings(files))
         size = (files.headers.count(), readings.count())
         log.info("read %d files with %d rows", *size)
         tables = profile(readings, output)

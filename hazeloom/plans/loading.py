@@ -61,6 +61,12 @@ def quarantine_lines(spark: SparkSession, folder: str, output: str, pattern: str
         return write_table(station_csv.rejected_lines(checked), output)
 
 
+def import_readings(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write all station files below the folder as one table of readings, for analysis and training."""
+    with scratch_scope(spark):
+        return write_table(station_csv.as_readings(station_csv.read_tree(spark, folder)), output)
+
+
 def add_stations(staging: DataFrame, location: str) -> DataFrame:
     """Give ids to the station names of a staged batch that the store does not know. Returns those stations."""
     store = Store(staging.sparkSession, location)

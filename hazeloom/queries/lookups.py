@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazeloom.operators import lookups, ranges
 from hazeloom.operators.relational import RelationalTables
 from hazeloom.queries.tables import relational_tables
 from hazeloom.schema import API_REQUESTS, FIELDS, FORECAST_REQUESTS, RANGE_REQUESTS, READING_DOCS
 from hazeloom.sources.parquet import read_table
-from hazeloom.sources.payloads import READ
 
 
 def _stores(spark: SparkSession, sf_dir: str) -> tuple[RelationalTables, DataFrame]:
@@ -19,8 +17,7 @@ def _stores(spark: SparkSession, sf_dir: str) -> tuple[RelationalTables, DataFra
 
 def lookup_records_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The record that each read call asks for, or that there is none."""
-    reads = read_table(spark, sf_dir, API_REQUESTS).where(F.col("verb") == READ)
-    return lookups.by_id(reads, *_stores(spark, sf_dir))
+    return lookups.by_id(read_table(spark, sf_dir, API_REQUESTS), *_stores(spark, sf_dir))
 
 
 def answer_range_requests(spark: SparkSession, sf_dir: str) -> DataFrame:

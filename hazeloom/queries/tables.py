@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeloom.execution import scratch_path
@@ -41,7 +39,9 @@ def delivered_files(spark: SparkSession, sf_dir: str) -> str:
 def delivery_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ``source_file`` of each archived delivery; other files and those in subfolders are left out."""
     names = read_table(spark, sf_dir, CSV_LINES).select("source_file").distinct()
-    return names.where(names.source_file.rlike(rf"^{re.escape(DELIVERY_PATTERN)}\z".replace(r"\*", "[^/]*")))
+    prefix, suffix = DELIVERY_PATTERN.split("*")
+    name = names.source_file
+    return names.where(name.startswith(prefix) & name.endswith(suffix) & ~name.contains("/"))
 
 
 def working_store(spark: SparkSession, sf_dir: str, *tables: Table) -> str:

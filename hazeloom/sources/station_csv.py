@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeloom.functions.times import utc_now
+from hazeloom.functions.times import time_from_parts, utc_now
 from hazeloom.functions.values import (
     any_of,
     any_too_large,
@@ -114,6 +114,12 @@ def stack(files: TextFiles) -> DataFrame:
     return parsed.withColumns(columns).select(*files.lines.columns, *HEADERS)
 
 
+def as_readings(files: TextFiles) -> DataFrame:
+    """The data lines as a feed of readings, numbered in load order. An impossible time is null."""
+    ts = time_from_parts(*TIME_PARTS).alias("ts")
+    return stack(files).select(F.col("load_no").alias("reading_id"), "station", ts, *FIELDS)
+
+
 def check(files: TextFiles) -> DataFrame:
     """One row per data line in the staging types, with the first ``reason`` that bars it, if any."""
     integers, rounded = F.col("integers"), F.col("rounded")

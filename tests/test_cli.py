@@ -1,7 +1,14 @@
 import pytest
 
 from hazeloom.cli import main
-from tests.helpers import deliver
+from hazeloom.models.forest import Forest
+from hazeloom.operators.features import NUMERIC_INPUTS
+from hazeloom.queries import lookups_sql, stores_sql
+from hazeloom.queries.tables import working_store
+from hazeloom.schema import API_REQUESTS, RANGE_REQUESTS, READING_DOCS, RELATIONAL_TABLES
+from hazeloom.sources.parquet import table_path
+from tests.awkward_network import USUAL_HEADER
+from tests.helpers import assert_same_rows, deliver, run_sql
 
 
 def test_loading_and_reporting_from_the_command_line(spark, tmp_path, capsys):
@@ -13,6 +20,31 @@ def test_loading_and_reporting_from_the_command_line(spark, tmp_path, capsys):
     assert "|top_stations|Riverside|1|12.50|" in printed
 
 
+def test_station_files_lead_to_a_saved_model(spark, tmp_path):
+    lines = [f"1,2015,1,1,{at},{at},1,1,1,1,1,1,1,1,0,N,2,{station}" for at in range(24) for station in "BA"]
+    folder = deliver(tmp_path / "in", "any.csv", *lines, header=",".join(USUAL_HEADER))
+    readings, run = str(tmp_path / "readings"), str(tmp_path / "run")
+    main(["import-readings", folder, readings], spark)
+    main(["train-forest", readings, run, "--kind", "compact"], spark)
+    assert Forest.load(spark, f"{run}/model").inputs == [*NUMERIC_INPUTS, "st_A", "st_B"]
+    assert spark.read.parquet(f"{run}/predictions").count() == 44
+
+
+@pytest.mark.parametrize(
+    ("command", "requests", "statement"),
+    [
+        ("answer-reads", [API_REQUESTS], lookups_sql.LOOKUP_RECORDS_BY_ID),
+        ("answer-ranges", [RANGE_REQUESTS], lookups_sql.ANSWER_RANGE_REQUESTS),
+        ("reconcile", [], stores_sql.RECONCILE_LAYOUTS),
+    ],
+    ids=["reads", "ranges", "reconcile"],
+)
+def test_jobs_on_both_stores_write_their_answers(spark, small_data, tmp_path, command, requests, statement):
+    stores = [working_store(spark, small_data, *tables) for tables in (RELATIONAL_TABLES, [READING_DOCS])]
+    main([command, *[table_path(small_data, table) for table in requests], *stores, str(tmp_path / "out")], spark)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).toArrow(), run_sql(statement, small_data))
+
+
 def test_a_query_runs_by_name(spark, small_data, capsys):
     main(["query", "weekday_profile", small_data], spark)
     assert "Wednesday" in capsys.readouterr().out

@@ -66,7 +66,7 @@ def test_a_forest_learns_at_every_size_of_task(spark, rows_per_task):
     sized = ForestSettings(trees=10, rows_per_task=rows_per_task)
     forest = fit_forest(examples.where("split = 'train'"), INPUTS, sized)
     (trees,) = forest.tree_batches()
-    assert len(trees) == 10
+    assert len({number.tobytes() for _, _, number, _ in trees}) == 10
     assert all(len(tested) == 2 * (tested != LEAF).sum() + 1 for _, tested, *_ in trees)
     assert mean_error(forest.predict(examples.where("split = 'test'"))) < 0.2
 

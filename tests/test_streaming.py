@@ -133,7 +133,7 @@ def test_streamed_forecasts_equal_those_of_a_batch(spark, awkward_data, tmp_path
     inbox = Inbox(spark, tmp_path, READINGS, lambda stream, output: forecasts.forecast_arrivals(stream, model, output))
     with pytest.raises(FileNotFoundError):
         inbox.deliver(readings.where("reading_id % 2 = 0")).catch_up()
-    save_forest(readings, default_inputs(["Stuck"]), ForestSettings(trees=3, log_label=True), model)
+    save_forest(readings, default_inputs(readings), ForestSettings(trees=3, log_label=True), model)
     inbox.catch_up()
     inbox.deliver(readings.where("reading_id % 2 <> 0")).catch_up()
 
