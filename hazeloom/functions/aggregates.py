@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_mean(decimal: Column | str) -> Column:
-    """The mean of a decimal column, rounded once, half away from zero, to two decimals.
+def exact_mean(total: Column | str, count: Column | str) -> Column:
+    """The mean behind decimal subtotals and their counts, rounded once, half away from zero, to two decimals.
 
     ``avg`` first rounds to six decimals, which can carry a mean across a tie.
     """
-    return F.try_divide(F.sum(decimal), F.count(decimal)).cast("decimal(10,2)")
+    return F.try_divide(F.sum(total).cast("decimal(20,2)"), F.sum(count)).cast("decimal(10,2)")
 
 
 def varies(value: Column | str) -> Column:

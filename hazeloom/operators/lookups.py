@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +66,24 @@ def names_station() -> Column:
     return F.coalesce(F.col("station") != "", F.lit(False))
 
 
-def station_groups(stations: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each stored or requested spelling of a stored ``station`` with its ``group_id``.
+class StationGroups(NamedTuple):
+    """The ``group_id`` of each ``stored`` station, with id and name, and of each ``requested`` name that has one.
 
     Relational names match ignoring case and accents, so one request can mean several stations. They form a
     group, which is named by the smallest of their ids.
     """
-    spellings = stations.select("station_name").union(requests.select("station")).distinct()
-    return materialize(find_stations(spellings, stations).dropna().toDF("station", "group_id"))
+
+    stored: DataFrame
+    requested: DataFrame
+
+    @classmethod
+    def find(cls, stations: DataFrame, requests: DataFrame) -> StationGroups:
+        own_names = stations.select("station_name", F.col("station_id").alias("own_id"))
+        asked_names = requests.select(F.col("station").alias("station_name")).distinct()
+        found = find_stations(union_all([own_names, asked_names]), stations).dropna(subset="station_id")
+        renamed = found.selectExpr("station_name AS station", "own_id AS station_id", "station_id AS group_id")
+        grouped, is_stored = materialize(renamed), F.col("station_id").isNotNull()
+        return cls(grouped.where(is_stored), grouped.where(~is_stored).drop("station_id"))
 
 
 def by_station_and_time(requests: DataFrame, tables: RelationalTables, collection: DataFrame) -> DataFrame:
@@ -103,12 +115,12 @@ def by_station_and_time(requests: DataFrame, tables: RelationalTables, collectio
 
 
 def _observations_at(requests: DataFrame, tables: RelationalTables) -> DataFrame:
-    groups = station_groups(tables.stations, requests)
-    questions = requests.select("station", F.col("ts").alias("observed_at")).distinct().join(groups, "station")
-    members = tables.stations.join(groups.withColumnRenamed("station", "station_name"), "station_name")
-    stored = tables.observations.join(members.select("station_id", "group_id"), "station_id")
+    groups = StationGroups.find(tables.stations, requests)
+    slots = requests.select("station", F.col("ts").alias("observed_at")).distinct()
+    questions = materialize(slots.join(groups.requested, "station"))
+    stored = tables.observations.join(groups.stored.drop("station"), "station_id")
     hits = materialize(
-        stored.join(materialize(questions), ["group_id", "observed_at"]).select(
+        stored.join(questions, ["group_id", "observed_at"]).select(
             "observation_id", F.col("station").alias("asked_station"), F.col("observed_at").alias("asked_ts")
         )
     )

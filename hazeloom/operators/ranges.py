@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from hazeloom.execution import materialize, run_concurrently
 from hazeloom.functions.times import DATE_OR_TIME, parse_time
+from hazeloom.functions.values import double_measures
 from hazeloom.operators.keyed import union_all
 from hazeloom.operators.layouts import to_readings
-from hazeloom.operators.lookups import names_station, station_groups
+from hazeloom.operators.lookups import StationGroups, names_station
 from hazeloom.operators.ranking import Order
-from hazeloom.operators.relational import RelationalTables, hourly_view
+from hazeloom.operators.relational import RelationalTables
 from hazeloom.operators.series import Series
 from hazeloom.schema import DOCUMENT_BACKEND, FIELDS, RELATIONAL_BACKEND
 
@@ -70,18 +71,35 @@ def answer_range_requests(requests: DataFrame, tables: RelationalTables, collect
     times = tables.observations.select(F.col("observed_at").alias("ts")).union(documents.select("ts"))
     groups, stored_periods = run_concurrently(
         requests.sparkSession,
-        lambda: station_groups(tables.stations, requests),
+        lambda: StationGroups.find(tables.stations, requests),
         times.agg(F.zeroifnull(F.min(_period("ts"))), F.zeroifnull(F.max(_period("ts")))).first,
     )
-    ranges = _ranges(requests, groups)
+    ranges = _ranges(requests, groups.requested)
     wanted = materialize(_touched_periods(ranges, *stored_periods))
+    candidates = [
+        _wanted_observations(tables, groups.stored, wanted),
+        _in_wanted_periods(documents.withColumn("group_id", F.lit(None)), wanted),
+    ]
+    rows = union_all(candidates).select("scope", "record_id", "station", "ts", *FIELDS)
+    return range_join(ranges, rows, ["station", "record_id"]).drop("scope", "record_id")
 
-    observations = to_readings(hourly_view(tables)).join(groups, "station")
-    readings = union_all([observations.withColumn("record_id", F.col("record_id").cast("string")), documents])
+
+def _in_wanted_periods(readings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each reading once for each of its two scopes in which its period is asked for."""
     scoped = readings.withColumn("scope", F.explode(F.array(_station_scope("layout"), "layout")))
-    candidates = scoped.withColumn("period", _period("ts")).join(wanted, ["scope", "period"], "left_semi")
-    rows = candidates.select("scope", "record_id", "station", "ts", *FIELDS)
-    return range_join(ranges, rows, ["station", "record_id"]).drop("scope", "record_id")
+    return scoped.withColumn("period", _period("ts")).join(wanted, ["scope", "period"], "left_semi")
+
+
+def _wanted_observations(tables: RelationalTables, stations: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Observations are chosen before their measures are joined, so a few requests never shuffle the store."""
+    placed = tables.observations.join(stations, "station_id").withColumns(
+        {"layout": F.lit(RELATIONAL_BACKEND), "ts": F.col("observed_at")}
+    )
+    chosen = materialize(_in_wanted_periods(placed, wanted).select("observation_id", "scope", "station", "ts"))
+    measured = chosen
+    for children in (tables.pollutant_readings, tables.weather_readings):
+        measured = measured.join(children.join(chosen, "observation_id", "left_semi"), "observation_id")
+    return measured.withColumns(double_measures() | {"record_id": F.col("observation_id").cast("string")})
 
 
 def _station_scope(store: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +32,26 @@ def null_counts(tables: RelationalTables) -> DataFrame:
     )
 
 
-def top_stations(stations: DataFrame, observations: DataFrame, pollutants: DataFrame, k: int = 5) -> DataFrame:
-    """The stations with the highest rounded mean fine dust. Names are joined after the rows are summed."""
-    means = observations.join(pollutants, "observation_id").groupBy("station_id").agg(
-        exact_mean("pm25").alias("avg_pm25")
-    )
+def fine_dust_totals(observations: DataFrame, pollutants: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact ``total`` and the number of ``values`` by ``station_id``, by calendar ``month`` or by both.
+
+    This is the only large join of the summaries, so a report runs it once for all that need it.
+    """
+    dated = observations.withColumn("month", F.trunc(F.col("observed_at").cast("date"), "month"))
+    groups = dated.join(pollutants, "observation_id").groupBy(*by)
+    return groups.agg(F.sum("pm25").alias("total"), F.count("pm25").alias("values"))
+
+
+def top_stations(totals: DataFrame, stations: DataFrame, k: int = 5) -> DataFrame:
+    """The stations with the highest rounded mean fine dust."""
+    means = totals.groupBy("station_id").agg(exact_mean("total", "values").alias("avg_pm25"))
     named = means.join(stations, "station_id").select("station_name", "avg_pm25")
     return top(named, [F.desc_nulls_last("avg_pm25"), "station_name"], k).select("place", *named.columns)
 
 
-def monthly_trend(observations: DataFrame, pollutants: DataFrame) -> DataFrame:
+def monthly_trend(totals: DataFrame) -> DataFrame:
     """Mean fine dust of each calendar month that has observations, placed from the earliest."""
-    month = F.trunc(F.col("observed_at").cast("date"), "month").alias("month")
-    measured = observations.select("observation_id", month).join(pollutants, "observation_id")
-    means = measured.groupBy("month").agg(exact_mean("pm25").alias("avg_pm25"))
+    means = totals.groupBy("month").agg(exact_mean("total", "values").alias("avg_pm25"))
     placed = with_place_among_few(means, ["month"])
     return placed.select(month_label("month").alias("month_bucket"), "place", "avg_pm25")
 

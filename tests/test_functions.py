@@ -84,7 +84,7 @@ def test_thresholds_are_strict(spark):
 
 def test_a_mean_just_below_a_tie_is_rounded_down(spark):
     cents = spark.range(2_000_001).select((F.col("id") % 2 / 100).cast("decimal(8,2)").alias("x"))
-    assert cents.agg(aggregates.exact_mean("x")).first()[0] == Decimal("0.00")
+    assert cents.agg(aggregates.exact_mean("x", F.lit(1))).first()[0] == Decimal("0.00")
 
 
 def test_a_constant_has_no_correlation_however_it_is_partitioned(spark):
