@@ -49,6 +49,8 @@ HEADERS = {
 }
 INTEGERS = ("row_no", *TIME_PARTS)
 _LABELS = ("wd", "station", "remark")
+# Quotes are escaped by doubling. The parser swallows its second escape character, so that is one no line holds.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\r"}
 
 
 def read_deliveries(spark: SparkSession, folder: str, pattern: str = DELIVERY_PATTERN) -> TextFiles:
@@ -74,7 +76,7 @@ def _split(files: TextFiles) -> tuple[DataFrame, Column]:
 
     def fields(line: str) -> Column:
         # Exploding a one-element array keeps the optimiser from repeating the parse in later filters.
-        record = F.array(F.from_csv(line, schema, {"escape": '"'}))
+        record = F.array(F.from_csv(line, schema, _QUOTING))
         return F.explode_outer(F.transform(record, lambda parsed: F.array(*[parsed[name] for name in columns])))
 
     count = F.regexp_count(F.regexp_replace("header", '"[^"]*"', ""), F.lit(",")) + 1

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -43,6 +45,16 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_data(awkward_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Every table without rows, but for the list of model inputs."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(awkward_data).iterdir():
+        table = pq.read_table(path)
+        pq.write_table(table if path.stem == "feature_list" else table.slice(0, 0), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(params=["medium_data", "awkward_data"])
 def any_data(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

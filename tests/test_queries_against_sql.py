@@ -8,6 +8,7 @@ from importlib.util import find_spec
 
 import pytest
 
+from hazeloom.queries import files
 from hazeloom.queries.catalogue import all_queries
 from tests.helpers import assert_same_rows, run_sql
 
@@ -18,6 +19,13 @@ STATEMENTS = {
     if find_spec(f"{query.__module__}_sql")
     and (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+# Having no files is an error for most queries on files, which the tests of station files cover.
+CASES = [
+    (name, tables)
+    for name in STATEMENTS
+    for tables in ("supplied", "awkward", "empty")
+    if tables != "empty" or not hasattr(files, name)
+]
 
 # Doubles that are rounded to this step.
 ROUNDED = {
@@ -29,8 +37,8 @@ ROUNDED = {
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, strained_spark, medium_data, awkward_data):
-    return {"supplied": (spark, medium_data), "awkward": (strained_spark, awkward_data)}
+def inputs(spark, strained_spark, medium_data, awkward_data, empty_data):
+    return {"supplied": (spark, medium_data), "awkward": (strained_spark, awkward_data), "empty": (spark, empty_data)}
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +54,8 @@ def results(request, inputs):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["supplied", "awkward"])
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_equals_its_statement(results, inputs, name, tables):
     expected = run_sql(STATEMENTS[name], inputs[tables][1])
-    assert expected.num_rows
+    assert expected.num_rows or tables == "empty"
     assert_same_rows(results[name, tables].result(), expected, ROUNDED.get(name))

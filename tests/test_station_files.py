@@ -1,5 +1,7 @@
 """Reading and loading station files. All file contents are made up, some of them wrong on purpose."""
 
+import csv
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -42,6 +44,17 @@ def test_byte_order_marks_and_windows_line_ends_are_understood(spark, tmp_path):
     assert tuples(stacked, "pm25", "station") == [(1.5, 'The "Dip", east')]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_well_quoted_text_survives(spark, tmp_path, quoting):
+    chance = random.Random(0)
+    pieces = ['"', '"', ",", " ", "\t", "\\", "#", "'", ";", "a", "é", "\U0001f32b", "\u2028", "\x00"]
+    rows = [["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(3)] for _ in range(5_000)]
+    with open(tmp_path / "a.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=quoting).writerows([["station", "wd", "remark"], *rows])
+    stacked = station_csv.stack(station_csv.read_tree(spark, str(tmp_path))).orderBy("line_no").collect()
+    assert [[row.station or "", row.wd or "", row.remark or ""] for row in stacked] == rows
+
+
 def test_a_missing_folder_and_a_folder_without_files_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         loading.load_relational_store(spark, str(tmp_path / "absent"), str(tmp_path / "store"))
