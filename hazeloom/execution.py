@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import contextvars
 import functools
+import io
+import operator
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
 from typing import TypeVar
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +27,8 @@ Result = TypeVar("Result")
 
 _scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
+_supplied_applications: set[str] = set()
+_supplying = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,6 +78,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context = spark.sparkContext
+    with _supplying:
+        if context.applicationId in _supplied_applications:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
+            entries = [(__package__, resources.files(__package__))]
+            for name, entry in entries:
+                if entry.is_dir():
+                    entries += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+                elif name.endswith(".py"):
+                    modules.writestr(name, entry.read_bytes())
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        folder.publish("hazeloom-modules.zip", archive.getvalue())
+        context.addPyFile(f"{folder.qualified()}/hazeloom-modules.zip")
+        _supplied_applications.add(context.applicationId)
+
+
+def sum_arrays(partial_sums: DataFrame, shape: int | tuple[int, ...]) -> np.ndarray:
+    """Add up a one-column frame of float64 arrays as bytes. The executors add them in a tree, so few reach here."""
+    arrays = partial_sums.rdd.map(lambda row: np.frombuffer(row[0]).reshape(shape))
+    return np.zeros(shape) + arrays.treeAggregate(0.0, operator.add, operator.add, depth=3)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

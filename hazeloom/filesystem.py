@@ -48,11 +48,14 @@ class Location:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a new file that readers see either whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(self._child(name)) or not self._files.rename(self._child(draft), self._child(name)):

@@ -28,14 +28,20 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+def supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
