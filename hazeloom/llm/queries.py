@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeloom.execution import scratch_path
-from hazeloom.llm import secret_scan
+from hazeloom.llm import pii_patterns, secret_scan
+from hazeloom.llm.decontamination import find_leaks, flag_leaks
+from hazeloom.llm.html_extraction import extract_main_text
+from hazeloom.llm.near_duplicates import find_near_duplicates
 from hazeloom.llm.packing import pack_documents
+from hazeloom.llm.personal_data import find_personal_data, tagger_for_corpus
+from hazeloom.llm.quality_classifier import co_train
 from hazeloom.llm.quality_rules import apply_rules
-from hazeloom.llm.tables import DOCUMENTS
+from hazeloom.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from hazeloom.llm.token_store import write_token_store
 from hazeloom.llm.tokens import tokenizer_file
 from hazeloom.sources.parquet import read_table
@@ -27,6 +32,17 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's scores from classifiers that are co-trained on the labels, and whether it is kept."""
+    documents = read_table(spark, folder, DOCUMENTS)
+    return co_train(documents, read_table(spark, folder, LABELS)).score(documents)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component of near duplicates, and whether it is the one that stays."""
+    return find_near_duplicates(read_table(spark, folder, DOCUMENTS))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distances from its language, and whether it is kept."""
     return apply_rules(read_table(spark, folder, DOCUMENTS))
@@ -39,6 +55,23 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document."""
+    documents = read_table(spark, folder, DOCUMENTS)
+    return _span_report(find_personal_data(documents, tagger_for_corpus(documents)), pii_patterns.BASE_KINDS)
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(read_table(spark, folder, PAGES)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes or rewords a benchmark item, and which."""
+    documents = read_table(spark, folder, DOCUMENTS)
+    return flag_leaks(documents, find_leaks(documents, read_table(spark, folder, BENCHMARK)))
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document."""
     return _span_report(secret_scan.find_secrets(read_table(spark, folder, DOCUMENTS)), secret_scan.BASE_KINDS)
