@@ -8,9 +8,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from hazeloom.functions.hashing import GOLDEN, mix
 from hazeloom.llm.batches import cut_by_size
 from hazeloom.llm.ragged import Ragged
-from hazeloom.llm.words import GOLDEN, distinct, mix, ngrams, words
+from hazeloom.llm.words import distinct, ngrams, words
 
 # A signature keeps one byte of each minimum, so different minima agree with this probability.
 CHANCE_AGREEMENT = 1 / 256

@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeloom.functions.hashing import GOLDEN
 from hazeloom.llm.batches import Columns, annotate, map_slices, write_down
 from hazeloom.llm.ragged import Ragged, ranges
-from hazeloom.llm.words import CHARACTER_CLASSES, GOLDEN, character_counts, distinct, ngrams, places_in, words
+from hazeloom.llm.words import CHARACTER_CLASSES, character_counts, distinct, ngrams, places_in, words
 from hazeloom.operators.ranking import top_per_key
 
 VERDICTS = (

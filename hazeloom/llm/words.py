@@ -9,12 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from hazeloom.functions.hashing import GOLDEN, mix
 from hazeloom.llm.ragged import Ragged, ranges
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-# The golden ratio in 64 bits, and the multipliers of the SplitMix64 finaliser.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 # Each class with the bytes that its characters begin with in UTF-8.
 CHARACTER_CLASSES = {
@@ -36,14 +34,6 @@ _SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _TERMS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers, one to one."""
-    values = (values ^ (values >> 30)) * MIXERS[0]
-    values ^= values >> 27
-    values *= MIXERS[1]
-    return values ^ (values >> 31)
-
-
 def words(texts: pa.Array, lower: bool = False) -> Ragged:
     """The runs between ASCII white space. ``lower`` turns A-Z into a-z first."""
     return _hashed_runs(texts, _SPACES.lower() if lower else _SPACES)
