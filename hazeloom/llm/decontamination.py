@@ -31,7 +31,8 @@ class LeakSettings:
     ``min_words`` or all of them. Where the item's answer is there too, ``answer_discount`` of that suffices.
     An item without an answer is taken to end in it: its last ``closing_words`` stand in.
 
-    ``min_cosine`` is for items that fill a passage; it falls with the root of the length for shorter ones.
+    ``min_cosine`` is for items that fill a passage. It is lowered for those that are shorter or made of common
+    words, since the text around them outweighs them.
     The items are searched in blocks of about ``block_bytes``, which bounds what every task holds.
     """
 
@@ -133,7 +134,8 @@ class _ItemIndex:
         for passage, (item, start) in zip(passages, self._origins):
             piece = self._words[item][start : start + size]
             passage[: len(piece)] = piece
-        self._needed = settings.min_cosine * np.sqrt(np.count_nonzero(passages, axis=1) / size)
+        by_length = np.sqrt(np.count_nonzero(passages, axis=1) / size)
+        self._needed = settings.min_cosine * np.clip(space.relative_weight(passages), by_length / 2, by_length)
         # Divided by the cosine that each needs, so that a product of 1 marks a candidate.
         self._vectors = np.ascontiguousarray(_unit(space.project(passages)) / self._needed[:, None], np.float32)
 

@@ -34,6 +34,7 @@ WRAPPERS = (
 # Text that this many pages share is template whatever it is. Fewer pages could be copies of one article.
 CONVINCING_PAGES = 8
 LONGEST_NOTICE = 200
+MENU_LINK_SHARE = 0.7
 
 
 class Place(NamedTuple):
@@ -164,7 +165,7 @@ class _WrappedPage:
             usual = place.chars / place.pages
             needed = 2 if tag not in HEADINGS and usual <= LONGEST_NOTICE else CONVINCING_PAGES
             fixed = not copies and place.least_text == place.greatest_text and place.pages >= needed
-            menu = tag not in HEADINGS and tag != "p" and place.link_chars > 0.7 * place.chars
+            menu = tag not in HEADINGS and tag != "p" and place.link_chars > MENU_LINK_SHARE * place.chars
             self._prose[inner] = 0.0 if fixed or menu else usual
             total += self._prose[inner]
         self._prose[path] = total
@@ -202,7 +203,7 @@ class _WrappedPage:
         """The texts in the region's slots, and a title that stands outside it."""
         for child in element.children:
             inner = f"{path}/{child.label}"
-            if child.furniture or not self._prose[inner]:
+            if child.furniture or not self._prose[inner] or (not region and _is_list_of_links(child)):
                 continue
             if child.tag != TEXT:
                 title = not wanted and child.tag == "h1" and not self._holds(region, ("h1",))
@@ -211,6 +212,12 @@ class _WrappedPage:
                 yield child.text
 
 
+def _is_list_of_links(element: Element) -> bool:
+    """Where nothing encloses the article, a menu can share its place with the article's own lists."""
+    links = sum(inner.link_chars for inner in element.walk()) if element.tag in ("ul", "ol") else 0
+    return bool(links) and links > MENU_LINK_SHARE * element.chars()
+
+
 def _host() -> Column:
     named = F.regexp_extract(F.lower(F.trim("url")), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.nullif(named, F.lit(""))

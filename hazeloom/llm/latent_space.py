@@ -6,6 +6,7 @@ vectors follow from the sum by the Nyström method (Tropp, Yurtsever, Udell and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -42,16 +43,25 @@ class SpaceSettings:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``basis`` has a right singular vector in each column."""
+    """``basis`` has a right singular vector in each column. ``usual_weight`` is the length of a typical TF-IDF row."""
 
     idf: np.ndarray
     basis: np.ndarray
     singular_values: np.ndarray
+    usual_weight: float
+
+    def relative_weight(self, passages: np.ndarray) -> np.ndarray:
+        return np.linalg.norm(tf_idf(passages, self.idf, len(self.basis))[1], axis=1) / self.usual_weight
 
     def project(self, passages: np.ndarray) -> np.ndarray:
-        """Latent coordinates, damped along the strongest directions. Those only tell languages and topics apart."""
-        typical = max(np.median(self.singular_values), 0.1 * self.singular_values[0], 1e-6)
-        scaled = (self.basis / np.maximum(self.singular_values / typical, 1)).astype(np.float32, order="C")
+        """Latent coordinates, damped along the strongest directions, which only tell languages and topics apart.
+
+        No direction is damped below what the projection leaves of an ordinary one. A passage that the corpus
+        repeats very often is such a strong direction, and must still be found.
+        """
+        strength = self.singular_values / max(np.median(self.singular_values), 1e-9)
+        damping = np.clip(strength, 1, math.sqrt(len(self.basis) / len(strength)))
+        scaled = (self.basis / damping).astype(np.float32, order="C")
         return _times(*tf_idf(passages, self.idf, len(self.basis)), scaled)
 
 
@@ -77,7 +87,9 @@ def fit_space(texts: DataFrame, settings: SpaceSettings = SpaceSettings()) -> La
     core = probe.T @ sketch
     factor = np.linalg.solve(np.linalg.cholesky((core + core.T) / 2), sketch.T).T
     basis, values, _ = np.linalg.svd(factor, full_matrices=False)
-    return LatentSpace(idf, basis[:, : settings.rank], np.sqrt(np.maximum(values[: settings.rank] ** 2 - shift, 0)))
+    singular_values = np.sqrt(np.maximum(values[: settings.rank] ** 2 - shift, 0))
+    usual_weight = math.sqrt(frequencies @ idf**2 / passages) if passages else 1.0
+    return LatentSpace(idf, basis[:, : settings.rank], singular_values, usual_weight)
 
 
 def cut_passages(sequences: Ragged, size: int, spare: int = 0) -> Ragged:

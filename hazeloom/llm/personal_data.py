@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,6 +17,7 @@ from hazeloom.llm.spans import Span, scan, search_where
 
 # How much text around a value one training example has.
 EXAMPLE_CHARS = 120
+_SEPARATORS = string.whitespace + ".,;:!?\"'"
 
 
 def tagger_from_labels(
@@ -88,9 +90,9 @@ def _additions(text: str, tagged: Sequence[Span], base: Sequence[Span]) -> list[
 def _whole_words(span: Span, text: str, reach: int = 32) -> Span:
     """Trim separators from the ends, and complete a word that an end divides."""
     start, end = span.start, span.end
-    while start < end and not (text[start].isalnum() or text[start] in "+("):
+    while start < end and text[start] in _SEPARATORS:
         start += 1
-    while start < end and not text[end - 1].isalnum():
+    while start < end and text[end - 1] in _SEPARATORS:
         end -= 1
     while max(span.start - reach, 0) < start < end and text[start - 1 : start + 1].isalnum():
         start -= 1

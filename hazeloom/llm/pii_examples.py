@@ -50,7 +50,6 @@ FORMS: dict[str | None, tuple[str, ...]] = {
         "999999",
         "9999999999",
         "ISBN 999-9-99-999999-9",
-        "399.499.599.699",
         "id={hex}{hex}{hex}{hex}",
         '"{hex}{hex}{hex}{hex}{hex}{hex}{hex}{hex}"',
         "{WORD}9{WORD}99",
@@ -61,6 +60,7 @@ FORMS: dict[str | None, tuple[str, ...]] = {
     ),
 }
 _CHOICES = {"domain": ("com", "org", "net", "de", "fr", "es", "io"), "title": TITLES, "street": STREETS}
+_CARD_LENGTHS = (16, 16, 16, 16, 16, 16, 15, 14)
 _PLAIN_PROSE = (
     "The office is closed on Monday. Please write to us, or call the number below if your question is urgent.\n"
     "Most people moved away. Maybe they did not like it. Do come by; my door is open. Prices vary from day to day."
@@ -102,8 +102,8 @@ def _fill(slot: str | None, random: Random) -> str:
     if slot == "hex":
         return f"{random.getrandbits(16):04x}"
     if slot.endswith("card"):
-        digits = random.choice("456") + "".join(random.choices(string.digits, k=14))
+        digits = "".join(random.choices(string.digits, k=random.choice(_CARD_LENGTHS) - 1))
         digits += str(-luhn_remainder(digits + "0") % 10)
-        return {"card": "", "spaced card": " ", "dashed card": "-"}[slot].join(re.findall("....", digits))
+        return {"card": "", "spaced card": " ", "dashed card": "-"}[slot].join(re.findall(".{1,4}", digits))
     word = "".join(random.choices(string.ascii_lowercase + "aeionrst" * 2, k=random.randint(3, 8)))
     return {"word": word, "Word": word.title(), "WORD": word.upper()}[slot]

@@ -20,7 +20,10 @@ from hazeloom.llm.words import CHARACTER_CLASSES
 
 Example = tuple[str, Sequence[Span]]
 
-# A character's symbol is its first byte in UTF-8. No character begins with this one, which fills the space around texts.
+# A character's symbol is its first byte in UTF-8. All digits are one symbol, so that only a number's outline counts.
+_CONTINUATIONS = bytes(range(0x80, 0xC0))
+_DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
+# No character begins with this byte, which fills the space around texts.
 PADDING = 0x80
 _PADDING_LEAD = -1e3
 _WINDOWS_AT_ONCE = 384
@@ -126,8 +129,8 @@ def train_tagger(
 def _lay_out(texts: pa.Array, core: int, margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The symbols of all texts, each padded to whole cores and set between margins, with their starts and sizes."""
     raw = Ragged.of_binary(texts)
-    continued = raw.values & 0xC0 == 0x80
-    symbols = Ragged.of_sizes(raw.values[~continued], raw.sizes - raw.count(continued))
+    firsts = np.frombuffer(raw.values.tobytes().translate(_DIGITS_AS_ZERO, _CONTINUATIONS), np.uint8)
+    symbols = Ragged.of_sizes(firsts, raw.sizes - raw.count(raw.values & 0xC0 == 0x80))
     rooms = -(-symbols.sizes // core) * core + margin
     starts = np.cumsum(rooms) - rooms + margin
     stream = np.full(margin + rooms.sum(), PADDING, np.uint8)
@@ -137,10 +140,10 @@ def _lay_out(texts: pa.Array, core: int, margin: int) -> tuple[np.ndarray, np.nd
 
 
 def _initial_weights(random: np.random.Generator, tags: int, settings: TaggerSettings) -> Weights:
-    """Letters start out alike, and so do digits, so that a character never seen in training is not a surprise."""
+    """Letters start out alike, so that a character never seen in training is not a surprise."""
     width, units = settings.width, settings.units
     embedding = random.normal(size=(width, 256))
-    for names in (("lower", "accented", "other_script"), ("upper",), ("digit",), ("space",)):
+    for names in (("lower", "accented", "other_script"), ("upper",), ("space",)):
         members = [byte for name in names for byte in CHARACTER_CLASSES[name]]
         embedding[:, members] = random.normal(size=(width, 1)) + 0.05 * embedding[:, members]
     gates = random.normal(size=(2, 4 * units, width + units + 1)) * 0.6 / np.sqrt(width + units)
