@@ -13,7 +13,7 @@ from hazeloom.functions.values import finite
 from hazeloom.functions.wind import compass_degrees, lenient_degrees, wind_vector
 from hazeloom.operators.keyed import matching
 from hazeloom.operators.ranking import assign_ids, top
-from hazeloom.operators.windows import add_lags, lag_name, located, station_series
+from hazeloom.operators.windows import add_lags, fill_and_lag, lag_name, located, station_series
 from hazeloom.schema import MEASURES
 
 LABEL = "pm25"
@@ -28,6 +28,8 @@ MEASURED_INPUTS = tuple(name for name in MEASURES if name not in (LABEL, "pm10")
 TIME_INPUTS = ("hour_of_day", "day_of_week", "hour_sin", "hour_cos", "month_sin", "month_cos")
 LAG_INPUTS = tuple(lag_name(name, lag) for name in LAGGED for lag in LAGS)
 NUMERIC_INPUTS = (*MEASURED_INPUTS, *TIME_INPUTS, "wind_u", "wind_v", *LAG_INPUTS)
+# A reading's own fine dust: an input when the next hour's is predicted, and the plainest such forecast.
+PERSISTENCE = "persistence"
 
 _MAX_BROADCAST_STATIONS = 200_000
 
@@ -50,7 +52,7 @@ def training_features(readings: DataFrame) -> DataFrame:
     # Labels travel as numbers, which are cheaper to carry. An unknown one is no gap, so it becomes NaN.
     degrees = F.when(F.col("wd").isNotNull(), F.coalesce(compass_degrees("wd"), F.lit(float("nan"))))
     series = station_series(readings.withColumn("degrees", degrees), [*MEASURES, "degrees"])
-    rows = add_lags(series.fill([*MEASURES, "degrees"], then_backward=True), LAGGED, LAGS).rows()
+    rows = fill_and_lag(series, [*MEASURES, "degrees"], LAGGED, LAGS, then_backward=True).rows()
     complete = rows.dropna(subset=[*MEASURES, *LAG_INPUTS, "degrees"])
     encoded = complete.withColumns(calendar_features("ts") | wind_vector(F.col("wspm"), F.col("degrees")))
     return encoded.select("reading_id", "station", "ts", LABEL, *NUMERIC_INPUTS)
@@ -67,17 +69,22 @@ def input_names(feature_list: DataFrame) -> list[str]:
     return [row.feature_name for row in sorted(feature_list.collect(), key=lambda row: row.feature_no)]
 
 
-def default_inputs(readings: DataFrame, indicators: int = 12) -> list[str]:
-    """All numeric inputs, then an indicator for each of the stations with most readings, in code-point order."""
-    busiest = top(located(readings).groupBy("station").count(), [F.desc("count"), "station"], indicators)
-    return [*NUMERIC_INPUTS, *sorted(STATION_PREFIX + row.station for row in busiest.collect())]
+def default_inputs(readings: DataFrame, indicators: int | None = None) -> list[str]:
+    """All numeric inputs, then an indicator for every station in code-point order.
+
+    Each indicator widens every row. For a large network, ``indicators`` limits them to the busiest stations.
+    """
+    stations = located(readings).groupBy("station").count()
+    if indicators is not None:
+        stations = top(stations, [F.desc("count"), "station"], indicators)
+    return [*NUMERIC_INPUTS, *sorted(STATION_PREFIX + row.station for row in stations.collect())]
 
 
 def input_vector(inputs: Sequence[str], element_type: str = "double") -> Column:
     """The named inputs as an array. ``st_<station>`` is 1 for that station; an unknown name is 0."""
 
     def value(name: str) -> Column:
-        if name in NUMERIC_INPUTS:
+        if name in (*NUMERIC_INPUTS, PERSISTENCE):
             return F.col(name)
         if name.startswith(STATION_PREFIX):
             return F.col("station").eqNullSafe(name.removeprefix(STATION_PREFIX))
@@ -104,12 +111,27 @@ def from_single_reading(readings: DataFrame) -> DataFrame:
     return known.withColumns(_serving_encodings() | lags)
 
 
-def from_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
-    """The numeric inputs of each requested station and time, with real lags and carried values.
+def with_history(readings: DataFrame) -> DataFrame:
+    """Every located reading with its numeric inputs from real lags and carried values, and with ``persistence``.
 
     Nothing is filled backward, so later readings have no influence. Where the past has no value it is
     0, and where it has no row a lag copies the current value.
     """
+    measures = (LABEL, *MEASURED_INPUTS)
+    series = station_series(readings, [*measures, "wd"])
+    rows = fill_and_lag(series, [*measures, "wd", "ts"], [*LAGGED, "ts"], LAGS).rows()
+
+    def earlier(name: str, lag: int) -> Column:
+        return F.when(F.col(lag_name("ts", lag)).isNull(), F.col(name)).otherwise(F.col(lag_name(name, lag)))
+
+    values = {name: F.col(name) for name in measures} | {PERSISTENCE: F.col(LABEL)}
+    values |= {lag_name(name, lag): earlier(name, lag) for name in LAGGED for lag in LAGS}
+    known = rows.withColumns({name: F.coalesce(value, F.lit(0.0)) for name, value in values.items()})
+    return known.withColumns(_serving_encodings()).select("reading_id", "station", "ts", *NUMERIC_INPUTS, PERSISTENCE)
+
+
+def from_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """``with_history`` for the last reading of each requested station and time."""
     slot = ["station", "ts"]
     last_copies = located(readings).groupBy(*slot).agg(F.max("reading_id").alias("reading_id"))
     targets = materialize(matching(last_copies, requests, slot))
@@ -117,16 +139,17 @@ def from_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
     stations = targets.select("station").distinct()
     if stations.count() <= _MAX_BROADCAST_STATIONS:
         readings = readings.join(F.broadcast(stations), "station", "left_semi")
-
-    measures = (LABEL, *MEASURED_INPUTS)
-    carried = (
-        station_series(readings, [*measures, "wd"])
-        .fill([*measures, "wd"])
-        .with_columns({name: F.coalesce(name, F.lit(0.0)) for name in measures})
-    )
-    wanted = add_lags(carried, LAGGED, LAGS).rows().join(targets, "reading_id", "left_semi")
-    lags = {lag_name(name, lag): F.coalesce(lag_name(name, lag), name) for name in LAGGED for lag in LAGS}
-    inputs = wanted.withColumns(_serving_encodings() | lags)
+    inputs = with_history(readings).join(targets, "reading_id", "left_semi")
     return requests.select("request_id", *slot).join(inputs, slot).select(
         "request_id", "reading_id", *slot, *NUMERIC_INPUTS
     )
+
+
+def next_hour_examples(readings: DataFrame) -> DataFrame:
+    """``with_history`` for the last reading of each station and time, with the ``actual`` fine dust an hour later."""
+    kept = located(readings).groupBy("station", "ts").agg(
+        F.max("reading_id").alias("reading_id"), F.max_by(finite(LABEL), "reading_id").alias("actual")
+    )
+    an_hour_on = kept.select("station", (F.col("ts") - F.expr("INTERVAL 1 HOUR")).alias("ts"), "actual")
+    labels = kept.drop("actual").join(an_hour_on, ["station", "ts"], "left").select("reading_id", "actual")
+    return with_history(readings).join(labels, "reading_id")

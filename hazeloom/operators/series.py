@@ -106,21 +106,53 @@ class Series:
 
         def in_blocks(rows: DataFrame) -> DataFrame:
             tails = top_per_key(rows, [_SERIES, BLOCK], [F.desc(POSITION)], depth, "_back").drop("_back")
-            # A block may be shorter than the depth, so a row can be needed by several later blocks.
-            series = Window.partitionBy(_SERIES)
-            reach = F.coalesce(F.lead(BLOCK, depth).over(series.orderBy(POSITION)), F.max(BLOCK).over(series))
-            borrowed = (
-                tails.withColumn("_reach", reach)
-                .where(F.col("_reach") > F.col(BLOCK))
-                .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + 1, "_reach")))
-                .withColumn(_BORROWED, F.lit(True))
-                .drop("_reach")
-            )
-            padded = rows.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed)
-            return padded.withColumns(columns(_within_block())).where(~F.col(_BORROWED)).drop(_BORROWED)
+            padded = rows.unionByName(_lent(tails, depth), allowMissingColumns=True)
+            return _own_rows(padded.withColumns(columns(_within_block())))
 
         return self._next(self.short.withColumns(columns(self.window)), in_blocks)
 
+    def fill_and_look_back(
+        self, names: Sequence[str], depth: int, columns: Callable[[WindowSpec], dict[str, Column]], then_backward: bool
+    ) -> Series:
+        """``fill`` and then ``look_back`` over the filled columns, with a single shuffle and sort of the blocks.
+
+        A block is summed up as its last ``depth`` rows, after one row with the last values known before them.
+        Filling those summaries gives each block its predecessors, which also hold all that it has to inherit.
+        """
+
+        def forward(window: WindowSpec) -> dict[str, Column]:
+            return {name: F.last(name, ignorenulls=True).over(_up_to(window, Window.currentRow)) for name in names}
+
+        def first_known(name: str, window: WindowSpec) -> Column:
+            return F.first(name, ignorenulls=True).over(_up_to(window, Window.unboundedFollowing))
+
+        def in_blocks(rows: DataFrame) -> DataFrame:
+            ends = rows.groupBy(_SERIES, BLOCK).agg((F.max(POSITION) - depth).alias("_body_end"))
+            along = Window.partitionBy(_SERIES).orderBy(POSITION)
+            firsts = F.struct(*[first_known(f"_first_{name}", along).alias(name) for name in names])
+            summaries = materialize(
+                rows.join(F.broadcast(ends), [_SERIES, BLOCK])
+                .withColumn("_summary", F.greatest(POSITION, "_body_end"))
+                .groupBy(_SERIES, BLOCK, "_body_end", "_summary")
+                .agg(*_known_ends(names))
+                .withColumnsRenamed({"_summary": POSITION} | {f"_last_{name}": name for name in names})
+                .withColumns(forward(along) | {"_firsts": firsts})
+                .where(F.col(POSITION) > F.col("_body_end"))
+                .select(_SERIES, BLOCK, POSITION, *names, "_firsts")
+            )
+            padded = rows.unionByName(_lent(summaries, depth), allowMissingColumns=True)
+            values = forward(_within_block())
+            if then_backward:
+                # A row behind the end of each block brings the first values of the series, where no lag can see it.
+                last_place, flag = F.lit(2**63 - 1).alias(POSITION), F.lit(True).alias(_BORROWED)
+                padded = padded.unionByName(summaries.select(_SERIES, BLOCK, "_firsts", last_place, flag), True)
+                padded = padded.withColumns(values | {"_firsts": first_known("_firsts", _within_block())})
+                values = {name: F.coalesce(name, F.col("_firsts")[name]) for name in names}
+            return _own_rows(padded.withColumns(values).drop("_firsts").withColumns(columns(_within_block())))
+
+        short = replace(self, long=None).fill(names, then_backward).look_back(depth, columns).short
+        return self._next(short, in_blocks)
+
     def _carry(self, names: Sequence[str], frame_end: int, then_backward: bool) -> Series:
         def carried(window: WindowSpec, end: int, last: str, first: str) -> Column:
             value = F.last(last, ignorenulls=True).over(_up_to(window, end))
@@ -131,11 +163,7 @@ class Series:
             return F.coalesce(value, F.first(first, ignorenulls=True).over(whole))
 
         def in_blocks(rows: DataFrame) -> DataFrame:
-            known_at = {name: F.when(F.col(name).isNotNull(), F.col(POSITION)) for name in names}
-            ends = rows.groupBy(_SERIES, BLOCK).agg(
-                *[F.max_by(name, known_at[name]).alias(f"_last_{name}") for name in names],
-                *[F.min_by(name, known_at[name]).alias(f"_first_{name}") for name in names],
-            )
+            ends = rows.groupBy(_SERIES, BLOCK).agg(*_known_ends(names))
             inherited = F.struct(
                 *[carried(_across_blocks(), -1, f"_last_{name}", f"_first_{name}").alias(name) for name in names]
             )
@@ -154,6 +182,32 @@ class Series:
         return replace(self, short=short, long=None if self.long is None else in_blocks(self.long))
 
 
+def _known_ends(names: Sequence[str]) -> list[Column]:
+    """The aggregates ``_last_<name>`` and ``_first_<name>`` over the values that are not null."""
+    return [
+        choose(name, F.when(F.col(name).isNotNull(), F.col(POSITION))).alias(f"_{end}_{name}")
+        for end, choose in (("last", F.max_by), ("first", F.min_by))
+        for name in names
+    ]
+
+
+def _lent(tails: DataFrame, depth: int) -> DataFrame:
+    """Each block's last rows, once for every later block that needs them. A block may be shorter than the depth."""
+    series = Window.partitionBy(_SERIES)
+    reach = F.coalesce(F.lead(BLOCK, depth).over(series.orderBy(POSITION)), F.max(BLOCK).over(series))
+    return (
+        tails.withColumn("_reach", reach)
+        .where(F.col("_reach") > F.col(BLOCK))
+        .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + 1, "_reach")))
+        .withColumn(_BORROWED, F.lit(True))
+        .drop("_reach")
+    )
+
+
+def _own_rows(padded: DataFrame) -> DataFrame:
+    return padded.where(F.col(_BORROWED).isNull()).drop(_BORROWED)
+
+
 def _within_block() -> WindowSpec:
     return Window.partitionBy(_SERIES, BLOCK).orderBy(POSITION)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -33,10 +34,18 @@ def lag_name(name: str, lag: int) -> str:
 
 def add_lags(series: Series, names: Sequence[str], lags: Sequence[int]) -> Series:
     """Add ``<name>_lag_<k>``, the value ``k`` rows earlier; null where there is no such row."""
-    return series.look_back(
-        max(lags),
-        lambda window: {lag_name(name, lag): F.lag(name, lag).over(window) for name in names for lag in lags},
-    )
+    return series.look_back(max(lags), partial(_lags, names, lags))
+
+
+def fill_and_lag(
+    series: Series, filled: Sequence[str], lagged: Sequence[str], lags: Sequence[int], then_backward: bool = False
+) -> Series:
+    """Fill gaps, and ``add_lags`` of some of the filled columns."""
+    return series.fill_and_look_back(filled, max(lags), partial(_lags, lagged, lags), then_backward)
+
+
+def _lags(names: Sequence[str], lags: Sequence[int], window: WindowSpec) -> dict[str, Column]:
+    return {lag_name(name, lag): F.lag(name, lag).over(window) for name in names for lag in lags}
 
 
 def add_trailing_means(series: Series, name: str, sizes: Sequence[int], min_values: int = 1) -> Series:

@@ -43,6 +43,20 @@ def test_chained_steps_equal_pandas(strained_spark, pairs):
     pd.testing.assert_frame_equal(actual.drop(columns="key").astype(float), expected.drop(columns="key").astype(float))
 
 
+@pytest.mark.parametrize("then_backward", [False, True])
+def test_filling_and_lagging_in_one_pass_equals_pandas(strained_spark, then_backward):
+    values = [None] * 17 + [3.0, None, 1.0, 2.0] + [None] * 23 + [5.0, 6.0, None, 7.0] * 9
+    rows = [("busy", no, value) for no, value in enumerate(values)] + [(None, 100 + no, None) for no in range(9)]
+    series = Series.of(small_table(strained_spark, rows[::-1], "key string, no int, x double"), ["key"], ["no"])
+    actual = windows.fill_and_lag(series, ["x"], ["x"], [1, 4], then_backward).rows().orderBy("no").toPandas()
+
+    expected = pd.DataFrame(rows, columns=["key", "no", "x"]).astype({"x": float})
+    by_key = expected.groupby("key", dropna=False)
+    expected["x"] = by_key["x"].transform(lambda x: x.ffill().bfill() if then_backward else x.ffill())
+    expected["x_lag_1"], expected["x_lag_4"] = by_key["x"].shift(1), by_key["x"].shift(4)
+    pd.testing.assert_frame_equal(actual.drop(columns="key").astype(float), expected.drop(columns="key").astype(float))
+
+
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_cut_evenly(spark):
     rows = spark.range(300_000).select(
         F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1_000).alias("key"), F.lit(0).alias("ts"), "id"
