@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextvars
 import functools
 import io
+import math
 import operator
 import tempfile
 import threading
@@ -25,6 +26,8 @@ from hazeloom.filesystem import TemporaryFolder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ARRAYS_PER_SUM = 16
+
 _scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 _supplied_applications: set[str] = set()
@@ -101,7 +104,8 @@ def ship_library(spark: SparkSession) -> None:
 def sum_arrays(partial_sums: DataFrame, shape: int | tuple[int, ...]) -> np.ndarray:
     """Add up a one-column frame of float64 arrays as bytes. The executors add them in a tree, so few reach here."""
     arrays = partial_sums.rdd.map(lambda row: np.frombuffer(row[0]).reshape(shape))
-    return np.zeros(shape) + arrays.treeAggregate(0.0, operator.add, operator.add, depth=3)
+    depth = math.ceil(math.log(max(arrays.getNumPartitions(), 2), _ARRAYS_PER_SUM))
+    return np.zeros(shape) + arrays.treeAggregate(0.0, operator.add, operator.add, depth)
 
 
 def map_concurrently(

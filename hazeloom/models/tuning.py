@@ -45,11 +45,11 @@ def cross_validate(
 
     def held_out_error(trial: tuple[ForestSettings, int]) -> float:
         settings, fold = trial
-        forest = fit_forest(folded.where(F.col("fold") != fold), inputs, settings, copies="copies")
-        return forest.predict(folded.where(F.col("fold") == fold)).agg(squared_error).first()[0]
+        with fit_forest(folded.where(F.col("fold") != fold), inputs, settings, copies="copies") as forest:
+            return forest.predict(folded.where(F.col("fold") == fold)).agg(squared_error).first()[0]
 
-    # Two trials at a time keep the executors busy without holding many forests in memory.
+    # Three trials at a time keep the executors busy without holding many forests in memory.
     trials = list(itertools.product(candidates, range(folds)))
-    errors = dict(zip(trials, map_concurrently(sample.sparkSession, held_out_error, trials, threads=2)))
+    errors = dict(zip(trials, map_concurrently(sample.sparkSession, held_out_error, trials, threads=3)))
     scores = [(settings, fmean(errors[settings, fold] for fold in range(folds))) for settings in candidates]
     return sorted(scores, key=lambda score: score[1])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeloom.execution import scratch_path
-from hazeloom.models.forest import COMPACT_FOREST
+from hazeloom.models.forest import COMPACT_FOREST, ForestSettings
 from hazeloom.operators.features import input_names
 from hazeloom.operators.relational import RelationalTables, hourly_view
 from hazeloom.plans.training import save_forest
@@ -24,10 +24,10 @@ def model_inputs(spark: SparkSession, sf_dir: str) -> list[str]:
     return input_names(read_table(spark, sf_dir, FEATURE_LIST))
 
 
-def serving_model(spark: SparkSession, sf_dir: str) -> str:
-    """Train the compact forest that forecasts use, and return the scratch folder in which it is saved."""
+def serving_model(spark: SparkSession, sf_dir: str, settings: ForestSettings = COMPACT_FOREST) -> str:
+    """Train a forest for forecasts, and return the scratch folder in which it is saved."""
     folder = scratch_path(spark, "model")
-    save_forest(read_table(spark, sf_dir, READINGS), model_inputs(spark, sf_dir), COMPACT_FOREST, folder)
+    save_forest(read_table(spark, sf_dir, READINGS), model_inputs(spark, sf_dir), settings, folder)
     return folder
 
 

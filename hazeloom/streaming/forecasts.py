@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from threading import Thread
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,8 +20,16 @@ def forecast_arrivals(readings: DataFrame, model: str, output: str, every: str |
     """Append one forecast per located reading to ``<output>/predictions``.
 
     Each reading is scored by itself, so there is neither state nor a shuffle, and Spark's file sink
-    writes every forecast exactly once.
+    writes every forecast exactly once. The model is loaded once, and freed when the stream ends.
     """
     forest = Forest.load(readings.sparkSession, model)
     forecasts = judge(forest, from_single_reading(located(readings))).select("reading_id", *FORECAST_COLUMNS)
-    return triggered(forecasts, f"{output}/checkpoint", every).start(f"{output}/predictions", format="parquet")
+    query = triggered(forecasts, f"{output}/checkpoint", every).start(f"{output}/predictions", format="parquet")
+
+    def release_at_the_end() -> None:
+        # The caller learns of a failure from the query itself.
+        with forest, suppress(StreamingQueryException):
+            query.awaitTermination()
+
+    Thread(target=release_at_the_end, daemon=True).start()
+    return query

@@ -7,14 +7,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazeloom.models.forest import LOG_FOREST, Forest, ForestSettings, fit_forest
-from hazeloom.models.tree_step import LEAF, Limits, assemble, bin_inputs, grow, sum_leaves
-from hazeloom.models.tree_tops import split_large_nodes
+from hazeloom.models.tree_growth import LABEL_STEPS, bootstrap_weights, quantile_edges
+from hazeloom.models.tree_step import LEAF, NODE_MASK, Rule, assemble, grow, sum_leaves
 from hazeloom.models.tuning import SEARCH_SPACE, cross_validate, draw_candidates
 from tests.helpers import column, made_up_examples, mean_error
 
 INPUTS = ["a", "b", "c", "d"]
 
 
+def grown(bins, labels, weights, rule, tree=0):
+    """The nodes of one whole tree, grown in this process."""
+    rows = np.zeros(len(labels), rule.row_type)
+    rows["bins"], rows["label"], rows["weight"] = bins, labels, weights
+    keys, tested, number = grow(rows, np.array([tree << 32 | 1]), np.zeros(len(rows), int), rule)
+    return keys & NODE_MASK, tested, number
+
+
 def least_squared_error(x, y, weight, min_leaf):
     """By trying every cut of every input, and no cut at all."""
 
@@ -31,21 +39,22 @@ def least_squared_error(x, y, weight, min_leaf):
 def test_every_level_takes_the_best_cut_of_each_node(seed, count, min_leaf, depth):
     random = np.random.default_rng(seed)
     x = random.integers(0, 9, (count, 3)).astype(np.float32)
-    y, weight = random.normal(size=count), random.integers(1, 4, count)
+    y, weight = random.integers(0, 100, count), random.integers(1, 4, count)
 
     def predictions(max_depth):
-        limits = Limits(max_depth, 3, min_leaf, 2)
-        return sum_leaves([assemble(*grow(*bin_inputs(x), y, weight, 1, limits, np.random.default_rng(0)))], x)
+        return sum_leaves([assemble(*grown(x, y, weight, Rule(3, 3, max_depth, min_leaf, 2, seed=0)))], x)
 
-    leaves = [predictions(depth) == value for value in set(predictions(depth))]
+    nodes, tested, number = grown(x, y, weight, Rule(3, 3, depth, min_leaf, 2, seed=0))
+    leaf_of_row = sum_leaves([assemble(nodes, tested, np.where(tested == LEAF, nodes, number))], x)
+    leaves = [leaf_of_row == leaf for leaf in set(leaf_of_row)]
     expected = sum(least_squared_error(x[leaf], y[leaf], weight[leaf], min_leaf) for leaf in leaves)
     assert (weight * (y - predictions(depth + 1)) ** 2).sum() == pytest.approx(expected, abs=1e-9)
 
 
 def test_a_tree_keeps_its_limits():
     random = np.random.default_rng(0)
-    x, y = random.random((3_000, 5), np.float32), random.random(3_000)
-    nodes, tested, number = grow(*bin_inputs(x), y, np.ones(3_000), 1, Limits(9, 2, 3, 20), random)
+    x, y = random.integers(0, 256, (3_000, 5)).astype(np.float32), random.integers(0, LABEL_STEPS, 3_000)
+    nodes, tested, number = grown(x, y, 1, Rule(5, 2, 9, 3, 20, seed=0))
     rows_at = np.bincount(sum_leaves([assemble(nodes, tested, np.where(tested == LEAF, nodes, number))], x).astype(int))
     assert nodes.max() in range(2**9, 2**10)
     assert rows_at[nodes[tested == LEAF]].min() == 3
@@ -55,36 +64,53 @@ def test_a_tree_keeps_its_limits():
 
 
 def test_equal_labels_are_not_split():
-    x = np.random.default_rng(0).random((500, 2), np.float32)
-    nodes, *_ = grow(*bin_inputs(x), np.full(500, 0.1), np.ones(500), 1, Limits(9, 2, 1, 2), np.random.default_rng(0))
+    x = np.random.default_rng(0).integers(0, 256, (500, 2))
+    nodes, *_ = grown(x, np.full(500, 1_234_567), 3, Rule(2, 2, 9, 1, 2, seed=0))
     assert nodes.tolist() == [1]
 
 
-@pytest.mark.parametrize("rows_per_task", [10_000, 2_000, 300], ids=["all rows", "shares", "tops on Spark"])
-def test_a_forest_learns_at_every_size_of_task(spark, rows_per_task):
-    examples = made_up_examples(spark, 8_000)
-    sized = ForestSettings(trees=10, rows_per_task=rows_per_task)
-    forest = fit_forest(examples.where("split = 'train'"), INPUTS, sized)
-    (trees,) = forest.tree_batches()
-    assert len({number.tobytes() for _, _, number, _ in trees}) == 10
-    assert all(len(tested) == 2 * (tested != LEAF).sum() + 1 for _, tested, *_ in trees)
-    assert mean_error(forest.predict(examples.where("split = 'test'"))) < 0.2
-
-
-def test_large_nodes_are_split_until_they_fit_and_copies_become_a_leaf(spark):
+def test_the_size_of_a_task_does_not_change_the_forest(spark, monkeypatch):
     is_copy = F.col("reading_id") % 3 == 0
-    rows = made_up_examples(spark, 3_000).select(
-        F.lit(0).alias("tree"),
-        F.lit(1).alias("node"),
-        F.when(is_copy, F.array_repeat(F.lit(9).cast("float"), 4)).otherwise(F.col("features")).alias("features"),
-        F.when(is_copy, 1_000).otherwise(F.col("actual")).alias("label"),
-        F.lit(1).alias("weight"),
-    )
-    tops = split_large_nodes(rows, 4, Limits(10, 4, 1, 2), max_rows=900, seed=0)
-    sizes = column(tops.rows.groupBy("node").count(), "count", "node")
-    assert sum(sizes) == 2_000
-    assert max(sizes) <= 900
-    assert column(tops.nodes.where(F.col("tested") == LEAF), "number", "node") == [1_000]
+    examples = made_up_examples(spark, 8_000)
+    copied = F.when(is_copy, F.array_repeat(F.lit(9).cast("float"), 4)).otherwise(F.col("features"))
+    train = examples.where("split = 'train'").withColumn("features", copied)
+    settings = ForestSettings(trees=6, max_depth=7, min_leaf=2)
+    expected = fit_forest(train, INPUTS, settings).predict(examples)
+    assert mean_error(expected.where("split = 'test'")) < 0.2
+
+    all_on_spark = fit_forest(train, INPUTS, replace(settings, rows_per_task=1))
+    assert column(all_on_spark.predict(examples), "predicted") == column(expected, "predicted")
+    monkeypatch.setattr("hazeloom.models.forest.UPPER_NODES_PER_BROADCAST", 400)
+    in_two_waves = fit_forest(train, INPUTS, replace(settings, rows_per_task=900))
+    assert column(in_two_waves.predict(examples), "predicted") == column(expected, "predicted")
+
+
+def test_every_tree_is_that_of_a_bootstrap_of_all_rows(spark):
+    examples = made_up_examples(spark, 3_000)
+    settings = ForestSettings(trees=5, max_depth=12, inputs_per_node="sqrt", rows_per_task=500)
+    (trees,) = fit_forest(examples, INPUTS, settings).tree_batches()
+
+    rows = examples.withColumn("draw", F.xxhash64(F.lit(settings.seed), "reading_id")).toPandas()
+    columns = zip(quantile_edges(examples, 4), np.array(rows["features"].tolist(), np.float32).T)
+    bins = np.column_stack([np.searchsorted(edges, values) for edges, values in columns])
+    labels = np.rint((rows["actual"] - rows["actual"].min()) / np.ptp(rows["actual"]) * LABEL_STEPS)
+    for no, (_, tested, *_) in enumerate(trees):
+        weights = bootstrap_weights(rows["draw"].to_numpy().view(np.uint64), no)
+        assert (weights.mean(), (weights > 0).mean()) == pytest.approx((1, 0.632), abs=0.06)
+        drawn = weights > 0
+        assert tested.tolist() == grown(bins[drawn], labels[drawn], weights[drawn], settings.rule(4), no)[1].tolist()
+    assert len({number.tobytes() for _, _, number, _ in trees}) == 5
+
+
+def test_the_trees_are_gathered_once_and_freed_after_use(spark, monkeypatch):
+    examples, gathered, gather = made_up_examples(spark, 100), [], Forest.tree_batches
+    monkeypatch.setattr(Forest, "tree_batches", lambda forest: gathered.append(forest) or gather(forest))
+    with fit_forest(examples, INPUTS, ForestSettings(trees=2, max_depth=1)) as forest:
+        scored = forest.predict(examples)
+        assert column(scored, "predicted") == column(forest.predict(examples), "predicted")
+    assert len(gathered) == 1
+    with pytest.raises(Exception, match="destroyed"):
+        scored.collect()
 
 
 def test_a_forest_is_the_same_in_any_layout_and_after_saving(spark, tmp_path):
@@ -105,6 +131,7 @@ def test_a_forest_too_large_for_one_broadcast_is_applied_in_passes(spark, monkey
     examples = made_up_examples(spark, 500)
     forest = fit_forest(examples, INPUTS, ForestSettings(trees=5, max_depth=3))
     expected = column(forest.predict(examples), "predicted")
+    forest.release()
     monkeypatch.setattr("hazeloom.models.forest.NODES_PER_BROADCAST", 32)
     assert [len(trees) for trees in forest.tree_batches()] == [2, 2, 1]
     assert column(forest.predict(examples), "predicted") == pytest.approx(expected, rel=1e-12)
