@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
+@functools.lru_cache(maxsize=16)
+def arrow_files(qualified_folder: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python workers, which have no Hadoop client of their own, reach a folder."""
+    if qualified_folder.startswith("file:"):
+        return LocalFileSystem(), "/" + qualified_folder.removeprefix("file:").strip("/")
+    return FileSystem.from_uri(quote(qualified_folder.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 class Location:
     """A path on HDFS, an object store or a mounted disk, resolved with the session's Hadoop settings."""
 
@@ -61,9 +72,6 @@ class Location:
         if self._files.exists(self._child(name)) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._files.setTimes(self._child(name), epoch_millis, -1)
-
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 

@@ -14,6 +14,7 @@ from hazeloom.execution import materialize
 from hazeloom.operators.documents import document_key, nest, sub_documents
 from hazeloom.operators.keyed import last_per_key, matching, union_all
 from hazeloom.operators.series import Series
+from hazeloom.operators.skew import salted_join
 from hazeloom.schema import DOCUMENT_OUTCOMES, FIELDS, READING_DOCS, REJECTED_REQUESTS
 from hazeloom.sources.payloads import CREATE, DELETE, UPDATE, rejected_requests
 from hazeloom.sources.store import Changes
@@ -43,7 +44,7 @@ def _play(collection: DataFrame, requests: DataFrame) -> Series:
     )
     return (
         Series.of(calls, _KEY, ["request_id"])
-        .transform(lambda rows: rows.join(stored, _KEY, "left"))
+        .transform(lambda rows: salted_join(rows, stored, _KEY, ["request_id"], "left"))
         .previous_known("left_existing", F.when(verb == CREATE, True).when(verb == DELETE, False))
         .with_columns({"outcome": outcome})
     )

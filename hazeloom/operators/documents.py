@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeloom.execution import materialize
 from hazeloom.functions.times import season, time_parts, time_text
-from hazeloom.operators.keyed import first_per_key, unseen
+from hazeloom.operators.keyed import first_per_key
 from hazeloom.schema import FIELDS, POLLUTANTS, WEATHER
 
 
@@ -40,16 +38,8 @@ def flatten(documents: DataFrame) -> DataFrame:
     return documents.select(*[f"{name}.*" if name in sub_documents() else name for name in documents.columns])
 
 
-class Insertion(NamedTuple):
-    """The ``documents`` to add, and the number of readings that were ``offered``."""
-
-    documents: DataFrame
-    offered: int
-
-
-def new_documents(collection: DataFrame, readings: DataFrame, order: str) -> Insertion:
+def new_documents(collection: DataFrame, readings: DataFrame, order: str) -> DataFrame:
     """For each key that the collection lacks, the document of its first reading by the column ``order``."""
     keyed = readings.select(document_key("station", "ts").alias("doc_key"), order, "station", "ts", *FIELDS)
-    firsts = materialize(first_per_key(keyed, ["doc_key"], [order], F.count("*").alias("copies")))
-    offered = firsts.agg(F.zeroifnull(F.sum("copies"))).first()[0]
-    return Insertion(nest(unseen(firsts, collection, ["doc_key"]), keep=[order]), offered)
+    firsts = first_per_key(keyed, ["doc_key"], [order])
+    return nest(firsts.join(collection.select("doc_key"), "doc_key", "left_anti"), keep=[order])

@@ -41,21 +41,6 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def span(rows: DataFrame, value: Column | str) -> tuple[str | None, str | None]:
-    """The least and the greatest value as text, which unlike Python's dates carries any year back to Spark."""
-    return tuple(rows.agg(F.min(value).cast("string"), F.max(value).cast("string")).first())
-
-
-def within_span(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
-    """The stored rows between the batch's least and greatest value of a column.
-
-    The bounds reach the Parquet scan, which skips the row groups outside them. So looking up a batch of
-    recent days or ids does not read the store's whole history.
-    """
-    least, greatest = (F.lit(bound).cast(stored.schema[name].dataType) for bound in span(batch, name))
-    return stored.where(F.col(name).between(least, greatest))
-
-
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of the batch whose key is not stored."""
     return batch.join(matching(stored.select(*keys), batch, keys), list(keys), "left_anti")

@@ -12,6 +12,7 @@ from hazeloom.functions.times import time_text
 from hazeloom.operators.keyed import first_per_key, matching, union_all
 from hazeloom.operators.layouts import to_readings
 from hazeloom.operators.relational import RelationalTables, find_stations, hourly_view
+from hazeloom.operators.skew import salted_join
 from hazeloom.schema import DOCUMENT_BACKEND, FIELDS, RELATIONAL_BACKEND
 from hazeloom.sources.payloads import READ, calls
 
@@ -41,7 +42,7 @@ def by_id(requests: DataFrame, tables: RelationalTables, collection: DataFrame)
     )
 
 
-def _newest(stored: DataFrame) -> DataFrame:
+def newest_reading(stored: DataFrame) -> DataFrame:
     """The newest reading of a view or a collection, flattened. The greatest station name wins a tie."""
     timed = to_readings(stored).where(F.col("ts").isNotNull())
     return timed.orderBy(F.desc("ts"), F.desc("station"), "record_id").limit(1)
@@ -49,7 +50,7 @@ def _newest(stored: DataFrame) -> DataFrame:
 
 def newest_document(collection: DataFrame) -> DataFrame:
     """The newest document with a readable time. Its key is found first, without reading any measures."""
-    key = _newest(collection).select("record_id").scalar()
+    key = newest_reading(collection).select("record_id").scalar()
     return to_readings(collection.where(F.col("doc_key") == key))
 
 
@@ -57,8 +58,8 @@ def newest_observation(tables: RelationalTables) -> DataFrame:
     """The newest row of the hourly view. The whole view is joined only if the last instant has no full row."""
     last_instant = tables.observations.agg(F.max("observed_at")).scalar()
     candidates = materialize(tables.observations.where(F.col("observed_at") == last_instant))
-    found = materialize(_newest(view_of(tables._replace(observations=candidates), candidates)))
-    return _newest(hourly_view(tables)) if found.isEmpty() else found
+    found = materialize(newest_reading(view_of(tables._replace(observations=candidates), candidates)))
+    return newest_reading(hourly_view(tables)) if found.isEmpty() else found
 
 
 def names_station() -> Column:
@@ -109,8 +110,9 @@ def by_station_and_time(requests: DataFrame, tables: RelationalTables, collectio
         F.when(is_exact, F.col("station")).alias("asked_station"),
         F.when(is_exact, F.col("ts")).alias("asked_ts"),
     )
-    same_question = [asked[name].eqNullSafe(answers[name]) for name in _QUESTION]
-    answered = asked.join(answers, same_question, "left")
+    # As fields of a struct, nulls match each other. All requests for the newest reading ask the same.
+    asked, answers = (rows.withColumn("question", F.struct(*_QUESTION)).drop(*_QUESTION) for rows in (asked, answers))
+    answered = salted_join(asked, answers, ["question"], ["request_id"], "left")
     return answered.select("request_id", "lookup", F.col("ts").isNotNull().alias("found"), *_READING)
 
 
@@ -118,7 +120,7 @@ def _observations_at(requests: DataFrame, tables: RelationalTables) -> DataFrame
     groups = StationGroups.find(tables.stations, requests)
     slots = requests.select("station", F.col("ts").alias("observed_at")).distinct()
     questions = materialize(slots.join(groups.requested, "station"))
-    stored = tables.observations.join(groups.stored.drop("station"), "station_id")
+    stored = salted_join(tables.observations, groups.stored.drop("station"), ["station_id"], ["observation_id"])
     hits = materialize(
         stored.join(questions, ["group_id", "observed_at"]).select(
             "observation_id", F.col("station").alias("asked_station"), F.col("observed_at").alias("asked_ts")

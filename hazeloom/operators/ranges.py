@@ -2,32 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeloom.execution import materialize, run_concurrently
-from hazeloom.functions.times import DATE_OR_TIME, parse_time
-from hazeloom.functions.values import double_measures
+from hazeloom.functions.times import DATE_OR_TIME, parse_time, time_text
+from hazeloom.functions.values import double_measures, finite
 from hazeloom.operators.keyed import union_all
 from hazeloom.operators.layouts import to_readings
 from hazeloom.operators.lookups import StationGroups, names_station
+from hazeloom.operators.pruning import Days, on_days, text_on_days, touched_days
 from hazeloom.operators.ranking import Order
 from hazeloom.operators.relational import RelationalTables
 from hazeloom.operators.series import Series
+from hazeloom.operators.skew import salted_join
+from hazeloom.operators.windows import AVERAGE_SIZES, SERIES_ORDER, add_trailing_means, located
 from hazeloom.schema import DOCUMENT_BACKEND, FIELDS, RELATIONAL_BACKEND
 
 # Rows per join key in ``range_join``. A range meets fewer than twice this many rows that it does not hold.
 _CHUNK_ROWS = 64
 # Readings are kept for the sort if a range of their scope touches their period of this many days.
 _PERIOD_DAYS = 8
+# Periods are numbered round and round, so that even a range without end touches no more than these.
+_PERIODS = 512
 
 
 def time_range(readings: DataFrame, start: str, end: str, station: str | None = None) -> DataFrame:
-    """The flat readings between two inclusive bounds. A bare date is its midnight; no station means all."""
-    within = F.col("ts").between(parse_time(F.lit(start), DATE_OR_TIME), parse_time(F.lit(end), DATE_OR_TIME))
+    """The flat readings between two inclusive bounds. A bare date is its midnight; no station means all.
+
+    The bounds are also put on ``time_text``, where a scan of documents can use them.
+    """
+    first, last = (parse_time(F.lit(bound), DATE_OR_TIME) for bound in (start, end))
+    within = F.col("time_text").between(time_text(first), time_text(last)) & F.col("ts").between(first, last)
     return readings.where(within & (F.col("station") == station) if station else within)
 
 
+def requested_days(requests: DataFrame) -> Days:
+    """The days that any range request covers. A store can be read for just those."""
+    return touched_days(_with_bounds(requests), "start", "end")
+
+
 def range_join(ranges: DataFrame, rows: DataFrame, tie_order: Order) -> DataFrame:
     """Pair each range with the rows of its ``scope`` whose ``ts`` lies in it, and give their ``place``.
 
@@ -67,15 +83,13 @@ def answer_range_requests(requests: DataFrame, tables: RelationalTables, collect
 
     A scope is what a request searches: one station of a store, or all of them.
     """
-    documents = to_readings(collection).where(F.col("ts").isNotNull())
-    times = tables.observations.select(F.col("observed_at").alias("ts")).union(documents.select("ts"))
-    groups, stored_periods = run_concurrently(
-        requests.sparkSession,
-        lambda: StationGroups.find(tables.stations, requests),
-        times.agg(F.zeroifnull(F.min(_period("ts"))), F.zeroifnull(F.max(_period("ts")))).first,
+    groups, days = run_concurrently(
+        requests.sparkSession, lambda: StationGroups.find(tables.stations, requests), lambda: requested_days(requests)
     )
+    documents = to_readings(collection.where(text_on_days(F.col("time_text"), days))).where(F.col("ts").isNotNull())
+    tables = tables._replace(observations=tables.observations.where(on_days(F.col("observed_at").cast("date"), days)))
     ranges = _ranges(requests, groups.requested)
-    wanted = materialize(_touched_periods(ranges, *stored_periods))
+    wanted = materialize(_touched_periods(ranges))
     candidates = [
         _wanted_observations(tables, groups.stored, wanted),
         _in_wanted_periods(documents.withColumn("group_id", F.lit(None)), wanted),
@@ -84,6 +98,26 @@ def answer_range_requests(requests: DataFrame, tables: RelationalTables, collect
     return range_join(ranges, rows, ["station", "record_id"]).drop("scope", "record_id")
 
 
+def period_moving_averages(
+    requests: DataFrame, readings: DataFrame, measure: str = "pm25", sizes: Sequence[int] = AVERAGE_SIZES
+) -> DataFrame:
+    """One row per range request and reading in it, with trailing means that start anew for each request and station.
+
+    ``place`` counts within request and station. Names match exactly, and a request without one means all stations.
+    """
+    own_scope, all_stations = F.concat(F.lit(":"), "station"), F.lit("")
+    scope = F.when(names_station(), own_scope).otherwise(all_stations)
+    ranges = _with_bounds(requests).select("request_id", scope.alias("scope"), "start", "end")
+    asked_for = located(readings).where(on_days(F.col("ts").cast("date"), requested_days(requests)))
+    rows = asked_for.select("reading_id", "station", "ts", finite(measure).alias(measure))
+    scoped = rows.withColumn("scope", F.explode(F.array(own_scope, all_stations))).withColumn("period", _period("ts"))
+    wanted = scoped.join(_touched_periods(ranges), ["scope", "period"], "left_semi").drop("period")
+    matches = materialize(range_join(ranges, wanted, ["reading_id"]).drop("scope", "place"))
+    series = Series.of(matches, ["request_id", "station"], SERIES_ORDER).running_total("place", F.lit(1))
+    means = add_trailing_means(series, measure, sizes).rows()
+    return means.select("request_id", "reading_id", "station", "ts", "place", measure, *[f"avg_{n}" for n in sizes])
+
+
 def _in_wanted_periods(readings: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each reading once for each of its two scopes in which its period is asked for."""
     scoped = readings.withColumn("scope", F.explode(F.array(_station_scope("layout"), "layout")))
@@ -92,7 +126,7 @@ def _in_wanted_periods(readings: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _wanted_observations(tables: RelationalTables, stations: DataFrame, wanted: DataFrame) -> DataFrame:
     """Observations are chosen before their measures are joined, so a few requests never shuffle the store."""
-    placed = tables.observations.join(stations, "station_id").withColumns(
+    placed = salted_join(tables.observations, stations, ["station_id"], ["observation_id"]).withColumns(
         {"layout": F.lit(RELATIONAL_BACKEND), "ts": F.col("observed_at")}
     )
     chosen = materialize(_in_wanted_periods(placed, wanted).select("observation_id", "scope", "station", "ts"))
@@ -108,23 +142,29 @@ def _station_scope(store: str) -> Column:
     return F.concat(store, F.lit(":"), station)
 
 
+def _with_bounds(requests: DataFrame) -> DataFrame:
+    """The requests whose bounds are readable and in the right order, with those as ``start`` and ``end``."""
+    bounds = {name: parse_time(f"{name}_date", DATE_OR_TIME) for name in ("start", "end")}
+    return requests.withColumns(bounds).where(F.col("start") <= F.col("end"))
+
+
 def _ranges(requests: DataFrame, groups: DataFrame) -> DataFrame:
-    """The requests that can match anything: known store, readable bounds in the right order."""
-    known = requests.where(F.col("backend").isin(RELATIONAL_BACKEND, DOCUMENT_BACKEND))
-    ranges = known.join(groups, "station", "left").select(
-        "request_id",
-        F.when(names_station(), _station_scope("backend")).otherwise(F.col("backend")).alias("scope"),
-        parse_time("start_date", DATE_OR_TIME).alias("start"),
-        parse_time("end_date", DATE_OR_TIME).alias("end"),
-    )
-    return ranges.where(F.col("scope").isNotNull() & (F.col("start") <= F.col("end")))
+    """The requests that can match anything in a store."""
+    known = _with_bounds(requests).where(F.col("backend").isin(RELATIONAL_BACKEND, DOCUMENT_BACKEND))
+    scope = F.when(names_station(), _station_scope("backend")).otherwise(F.col("backend"))
+    named = salted_join(known, groups, ["station"], ["request_id"], "left")
+    return named.select("request_id", scope.alias("scope"), "start", "end").where(F.col("scope").isNotNull())
 
 
-def _touched_periods(ranges: DataFrame, first: int, last: int) -> DataFrame:
-    """Each scope's requested periods. Ranges are cut to the stored ones, so an open end costs nothing."""
-    start, end = F.greatest(_period("start"), F.lit(first)), F.least(_period("end"), F.lit(last))
-    return ranges.where(start <= end).select("scope", F.explode(F.sequence(start, end)).alias("period")).distinct()
+def _touched_periods(ranges: DataFrame) -> DataFrame:
+    first, last = _periods_since_1970("start"), _periods_since_1970("end")
+    touched = ranges.select("scope", F.explode(F.sequence(first, F.least(last, first + _PERIODS - 1))).alias("period"))
+    return touched.withColumn("period", F.pmod("period", F.lit(_PERIODS))).distinct()
 
 
 def _period(ts: str) -> Column:
+    return F.pmod(_periods_since_1970(ts), F.lit(_PERIODS))
+
+
+def _periods_since_1970(ts: str) -> Column:
     return F.floor(F.unix_date(F.col(ts).cast("date")) / _PERIOD_DAYS)

@@ -13,6 +13,7 @@ from hazeloom.functions.times import time_from_parts, utc_now
 from hazeloom.functions.values import loose_name
 from hazeloom.operators.keyed import union_all
 from hazeloom.operators.ranking import assign_ids
+from hazeloom.operators.skew import salted_join
 from hazeloom.schema import (
     DEFAULT_CITY,
     FIELDS,
@@ -25,6 +26,7 @@ from hazeloom.schema import (
     TIME_PARTS,
     WEATHER,
     WEATHER_READINGS,
+    WINNING_STAGED_ROWS,
     Table,
 )
 from hazeloom.sources.store import Changes
@@ -60,11 +62,12 @@ class LastIds(NamedTuple):
 def hourly_view(tables: RelationalTables) -> DataFrame:
     """The flat read model: every observation that has its station, its pollutant row and its weather row.
 
-    Stations grow with the network, so nothing is hinted: Spark broadcasts them while they are small.
-    Otherwise the uneven join comes first, while rows are narrow, and the other two share one shuffle.
+    Stations grow with the network, so they are broadcast only while they are small. Otherwise the uneven
+    join is salted and comes first, while rows are narrow, and the other two share one shuffle.
     """
+    names = tables.stations.select("station_id", "station_name")
     return (
-        tables.observations.join(tables.stations.select("station_id", "station_name"), "station_id")
+        salted_join(tables.observations, names, ["station_id"], ["observation_id"])
         .join(tables.pollutant_readings.select("observation_id", *POLLUTANTS), "observation_id")
         .join(tables.weather_readings.select("observation_id", *WEATHER), "observation_id")
         .select("observation_id", "station_id", "station_name", "observed_at", "source_row_no", *FIELDS)
@@ -118,16 +121,26 @@ def new_observations(rows: DataFrame) -> dict[Table, DataFrame]:
     }
 
 
-def merge_staging(stations: DataFrame, observations: DataFrame, staging: DataFrame, ids: LastIds) -> Changes:
+def merge_staging(
+    stations: DataFrame, observations: DataFrame, staging: DataFrame, ids: LastIds, winners: DataFrame | None = None
+) -> Changes:
     """What a staged batch changes in the tables.
 
     The first row of a station and time creates its observation, and the last one sets all its fields,
     nulls included. A row with an impossible time still registers its station, and is quarantined.
+    Given the ``winners`` of earlier batches, a row sets nothing unless its id is greater than theirs.
     """
     registered = register_stations(stations, staging, "staging_id", ids.last_station_id)
     timed = with_observed_at(staging)
     impossible = timed.where(F.col("observed_at").isNull()).withColumn("reason", F.lit("impossible_time"))
-    slots = materialize(_one_row_per_slot(timed.dropna(subset="observed_at").join(registered.ids, "station_name")))
+    slots = _one_row_per_slot(
+        salted_join(timed.dropna(subset="observed_at"), registered.ids, ["station_name"], ["staging_id"])
+    )
+    if winners is not None:
+        earlier = winners.withColumnRenamed("staging_id", "winner_id")
+        is_newer = F.coalesce(F.col("staging_id") > F.col("winner_id"), F.lit(True))
+        slots = slots.join(earlier, SLOT, "left").where(is_newer).drop("winner_id")
+    slots = materialize(slots)
 
     stored = observations.join(slots, SLOT, "left_semi")
     matched = slots.join(stored.select(*SLOT, F.col("observation_id").alias("stored_id")), SLOT, "left")
@@ -136,9 +149,10 @@ def merge_staging(stations: DataFrame, observations: DataFrame, staging: DataFra
     order = [is_stored, "observed_at", "station_id"]
     merged, last_id = assign_ids(matched, order, "observation_id", ids.last_observation_id)
     corrected = merged.where(is_stored).withColumn("observation_id", F.col("stored_id"))
+    upserts = {POLLUTANT_READINGS: corrected, WEATHER_READINGS: corrected, REJECTED_STAGING_ROWS: impossible}
     return Changes(
         append={STATIONS: registered.added, **new_observations(merged.where(~is_stored))},
-        upsert={POLLUTANT_READINGS: corrected, WEATHER_READINGS: corrected, REJECTED_STAGING_ROWS: impossible},
+        upsert=upserts if winners is None else upserts | {WINNING_STAGED_ROWS: slots},
         marks=LastIds(registered.last_id, last_id)._asdict(),
     )
 
@@ -146,4 +160,5 @@ def merge_staging(stations: DataFrame, observations: DataFrame, staging: DataFra
 def _one_row_per_slot(staged: DataFrame) -> DataFrame:
     first_row_no = F.min_by("source_row_no", "staging_id").alias("source_row_no")
     last_fields = F.max_by(F.struct(*FIELDS), "staging_id").alias("fields")
-    return staged.groupBy(*SLOT).agg(first_row_no, last_fields).select(*SLOT, "source_row_no", "fields.*")
+    slots = staged.groupBy(*SLOT).agg(first_row_no, last_fields, F.max("staging_id").alias("staging_id"))
+    return slots.select(*SLOT, "source_row_no", "staging_id", "fields.*")

@@ -16,6 +16,7 @@ from hazeloom.execution import materialize, run_concurrently
 from hazeloom.operators.keyed import first_per_key, last_per_key, matching, union_all
 from hazeloom.operators.ranking import assign_ids
 from hazeloom.operators.relational import SLOT, LastIds, RelationalTables, new_observations, register_stations
+from hazeloom.operators.skew import salted_join
 from hazeloom.schema import (
     FACT_TABLES,
     POLLUTANT_READINGS,
@@ -91,7 +92,7 @@ def _update_and_delete(addressed: DataFrame, targets: DataFrame) -> _Effect:
     deletes_it = F.col("request_id") == F.col("deleted_by")
     is_gone = F.col("is_stored").isNull() | (F.col("request_id") > F.col("deleted_by"))
     rows_held = 1 + F.col("has_pollutants").cast("int") + F.col("has_weather").cast("int")
-    outcomes = addressed.join(targets, _ID, "left").select(
+    outcomes = salted_join(addressed, targets, [_ID], ["request_id"], "left").select(
         "request_id",
         "verb",
         _ID,

@@ -18,7 +18,13 @@ SALTS = 64
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key. ``rows`` is read twice."""
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
+
+    A lookup whose size is within Spark's broadcast threshold needs no salt. Otherwise ``rows`` is read twice.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = _with_salt(rows, spread_by)
     needed = lookup.join(salted.groupBy(*keys).agg(_salts_in_use()), list(keys))
     return _join_by_salt(salted, needed, keys, how)

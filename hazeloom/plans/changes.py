@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hazeloom.execution import materialize, run_concurrently, scratch_scope
 from hazeloom.operators import document_changes, relational_changes
-from hazeloom.operators.keyed import unseen, within_span
+from hazeloom.operators.keyed import unseen
+from hazeloom.operators.pruning import within_span
 from hazeloom.operators.relational import RelationalTables
 from hazeloom.plans.loading import last_ids
 from hazeloom.schema import (

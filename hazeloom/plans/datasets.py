@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazeloom.execution import materialize, scratch_scope
 from hazeloom.operators import sampling, windows
 from hazeloom.operators.features import LABEL, index_stations, input_vector, training_features
+from hazeloom.operators.skew import salted_join
 from hazeloom.sources.parquet import build_tables, write_table
 
 
@@ -39,7 +40,7 @@ def read_feature_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _indexed(features: DataFrame, stations: DataFrame) -> DataFrame:
-    return features.join(stations, "station").select(*features.columns, "station_index")
+    return salted_join(features, stations, ["station"], ["reading_id"]).select(*features.columns, "station_index")
 
 
 def write_random_split(features: DataFrame, output: str) -> DataFrame:

@@ -5,15 +5,23 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazeloom.execution import materialize, run_concurrently, scratch_scope
 from hazeloom.functions.times import time_from_parts
 from hazeloom.operators.documents import new_documents
-from hazeloom.operators.keyed import span
+from hazeloom.operators.pruning import touched_days
 from hazeloom.operators.relational import LastIds, RelationalTables, hourly_view, merge_staging, register_stations
-from hazeloom.schema import OBSERVATIONS, READING_DOCS, REJECTED_LINES, STAGING_ROWS, STATIONS, TIME_PARTS
+from hazeloom.schema import (
+    OBSERVATIONS,
+    READING_DOCS,
+    REJECTED_LINES,
+    STAGING_ROWS,
+    STATIONS,
+    TIME_PARTS,
+    WINNING_STAGED_ROWS,
+)
 from hazeloom.sources import station_csv
 from hazeloom.sources.parquet import write_table
 from hazeloom.sources.station_csv import DELIVERY_PATTERN
@@ -48,8 +56,8 @@ def stage_files(spark: SparkSession, folder: str, location: str, pattern: str =
     """Stage the folder's deliveries and return the number of staged rows. A rerun stages them again."""
     store = Store(spark, location)
     with scratch_scope(spark):
-        stored = store.commit(staging_changes(store, station_csv.read_deliveries(spark, folder, pattern)))
-    staged = stored.append[STAGING_ROWS].count()
+        store.commit(staging_changes(store, station_csv.read_deliveries(spark, folder, pattern)))
+    staged = store.rows_written[STAGING_ROWS]
     log.info("staged %d rows from %s", staged, folder)
     return staged
 
@@ -77,11 +85,15 @@ def add_stations(staging: DataFrame, location: str) -> DataFrame:
         return store.commit(Changes(append={STATIONS: registered.added}, marks=marks)).append[STATIONS]
 
 
-def merge_changes(store: Store, staging: DataFrame) -> Changes:
-    """What a staged batch changes in the store. Of the stored observations, only its own days are read."""
-    day = time_from_parts(*TIME_PARTS).cast("date")
-    days, ids = run_concurrently(store.spark, lambda: span(staging, day), lambda: last_ids(store))
-    return merge_staging(store.read(STATIONS), store.read_days(OBSERVATIONS, *days), staging, ids)
+def merge_changes(store: Store, staging: DataFrame, newest_wins: bool = False) -> Changes:
+    """What a staged batch changes in the store. Of the stored observations, only its own days are read.
+
+    With ``newest_wins``, the greatest ``staging_id`` of all such batches wins, however late or often one comes.
+    """
+    time = time_from_parts(*TIME_PARTS)
+    days, ids = run_concurrently(store.spark, lambda: touched_days(staging, time), lambda: last_ids(store))
+    winners = store.read_days(WINNING_STAGED_ROWS, days) if newest_wins else None
+    return merge_staging(store.read(STATIONS), store.read_days(OBSERVATIONS, days), staging, ids, winners)
 
 
 def normalize(staging: DataFrame, location: str) -> None:
@@ -144,13 +156,14 @@ def load_document_store(
             files = files.where(F.col("source_file") < before)
         reason = F.when(F.col("station").isNull(), "no_station").when(F.col("ts").isNull(), "impossible_time")
         rows = station_csv.stack(files).withColumn("ts", time_from_parts(*TIME_PARTS))
-        rows = materialize(station_csv.with_reason(rows, reason).drop("remark"))
-        documents, total = new_documents(store.read(READING_DOCS), rows.where(F.col("reason").isNull()), "load_no")
+        rows, offered = station_csv.with_reason(rows, reason).drop("remark"), Observation()
+        rows = materialize(rows.observe(offered, F.count_if(F.col("reason").isNull()).alias("rows")))
+        usable = rows.where(F.col("reason").isNull())
+        documents = new_documents(store.read_days(READING_DOCS, touched_days(usable, "ts")), usable, "load_no")
         stored = store.commit(
             Changes(append={READING_DOCS: documents}, upsert={REJECTED_LINES: station_csv.rejected_lines(rows)})
         )
-    added, rejected, collection = stored.append[READING_DOCS], stored.upsert[REJECTED_LINES], store.read(READING_DOCS)
-    inserted, set_aside, size = run_concurrently(spark, added.count, rejected.count, collection.count)
-    counts = LoadCounts(total, inserted, total - inserted, set_aside, size)
+    total, inserted, collection = offered.get["rows"], store.rows_written[READING_DOCS], store.read(READING_DOCS)
+    counts = LoadCounts(total, inserted, total - inserted, store.rows_written[REJECTED_LINES], collection.count())
     log.info("loaded %s: %s", folder, counts)
-    return DocumentLoad(counts, added, collection)
+    return DocumentLoad(counts, stored.append[READING_DOCS], collection)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeloom.operators import lookups, ranges
 from hazeloom.operators.relational import RelationalTables
 from hazeloom.queries.tables import relational_tables
-from hazeloom.schema import API_REQUESTS, FIELDS, FORECAST_REQUESTS, RANGE_REQUESTS, READING_DOCS
+from hazeloom.schema import API_REQUESTS, FIELDS, FORECAST_REQUESTS, RANGE_REQUESTS, READING_DOCS, READINGS
 from hazeloom.sources.parquet import read_table
 
 
@@ -36,3 +36,8 @@ def newest_stored_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     shown = ("layout", "station", "ts", *FIELDS)
     observation, document = lookups.newest_observation(tables), lookups.newest_document(collection)
     return observation.select(*shown).unionByName(document.select(*shown))
+
+
+def period_moving_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fine dust smoothed over 24 and 72 readings for each requested station and period, from that period alone."""
+    return ranges.period_moving_averages(read_table(spark, sf_dir, RANGE_REQUESTS), read_table(spark, sf_dir, READINGS))

@@ -1,6 +1,6 @@
 """The answers to read requests, in DuckDB SQL."""
 
-from hazeloom.queries.tables_sql import ALL_FIELDS, BOTH_STORES, loose, real_time
+from hazeloom.queries.tables_sql import ALL_FIELDS, BOTH_STORES, LOCATED_READINGS, loose, real_time
 
 _SAME_STATION = f"if(s.layout = 'sql', {loose('s.station')} = {loose('r.station')}, s.station = r.station)"
 
@@ -26,6 +26,15 @@ JOIN ({BOTH_STORES}) s ON layout = backend AND ts BETWEEN first_ts AND last_ts
 WHERE coalesce(r.station, '') = '' OR {_SAME_STATION}
 """
 
+PERIOD_MOVING_AVERAGES = f"""
+SELECT request_id, reading_id, s.station, ts, row_number() OVER along AS place, pm25,
+       avg(pm25) OVER (along ROWS 23 PRECEDING) AS avg_24, avg(pm25) OVER (along ROWS 71 PRECEDING) AS avg_72
+FROM (SELECT *, {_bound("start_date")} AS first_ts, {_bound("end_date")} AS last_ts FROM range_requests) r
+JOIN ({LOCATED_READINGS}) s ON ts BETWEEN first_ts AND last_ts
+WHERE coalesce(r.station, '') = '' OR s.station = r.station
+WINDOW along AS (PARTITION BY request_id, s.station ORDER BY ts, reading_id)
+"""
+
 NEWEST_STORED_READINGS = f"""
 SELECT layout, station, ts, {ALL_FIELDS} FROM ({BOTH_STORES}) WHERE ts IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY layout ORDER BY ts DESC, station DESC, observation_id, doc_key) = 1

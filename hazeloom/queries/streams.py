@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hazeloom.execution import scratch_path
 from hazeloom.operators.document_changes import change_history
@@ -28,8 +30,8 @@ from hazeloom.streaming import forecasts, ingest, monitors
 from hazeloom.streaming.feeds import REPLAY_BATCHES, replay
 
 
-def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return replay(read_table(spark, sf_dir, READINGS), READINGS, "reading_id")
+def _feed(spark: SparkSession, sf_dir: str, job: Callable[..., StreamingQuery], *arguments: str) -> None:
+    replay(read_table(spark, sf_dir, READINGS), READINGS, "reading_id", lambda stream: job(stream, *arguments))
 
 
 def stream_csv_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def stream_csv_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_upsert_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored readings that staged rows name, after merging those rows batch by batch."""
     staging, location = read_table(spark, sf_dir, STAGING_ROWS), working_store(spark, sf_dir, *RELATIONAL_TABLES)
-    ingest.merge_staged_rows(replay(staging, STAGING_ROWS, "staging_id"), location).awaitTermination()
+    replay(staging, STAGING_ROWS, "staging_id", lambda stream: ingest.merge_staged_rows(stream, location))
     ids = find_stations(staging.select("station_name").distinct(), Store(spark, location).read(STATIONS))
     named = with_observed_at(staging).join(ids, "station_name")
     return matching(changed_view(spark, sf_dir, location), named, ["station_id", "observed_at"]).select(
@@ -53,9 +55,8 @@ def stream_upsert_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_document_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that a stream of calls changed, with its number of changes and its final values."""
-    requests = replay(read_table(spark, sf_dir, API_REQUESTS), API_REQUESTS, "request_id")
-    location = working_store(spark, sf_dir, READING_DOCS)
-    ingest.apply_document_requests(requests, location).awaitTermination()
+    requests, location = read_table(spark, sf_dir, API_REQUESTS), working_store(spark, sf_dir, READING_DOCS)
+    replay(requests, API_REQUESTS, "request_id", lambda stream: ingest.apply_document_requests(stream, location))
     store = Store(spark, location)
     return change_history(store.read(READING_DOCS), store.read(DOCUMENT_OUTCOMES))
 
@@ -63,7 +64,7 @@ def stream_document_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_insert_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The collection that results from inserting the first reading of each station and time."""
     location = scratch_path(spark, "store")
-    ingest.insert_readings(_feed(spark, sf_dir), location).awaitTermination()
+    _feed(spark, sf_dir, ingest.insert_readings, location)
     store = Store(spark, location)
     ingest.report_insertions(store)
     documents = flatten(store.read(ingest.TRACED_DOCS))
@@ -73,26 +74,26 @@ def stream_insert_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_station_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live table of each station's newest reading, mean, peak and hazardous readings."""
     location = scratch_path(spark, "store")
-    monitors.track_station_status(_feed(spark, sf_dir), location).awaitTermination()
+    _feed(spark, sf_dir, monitors.track_station_status, location)
     return Store(spark, location).read(monitors.STATION_STATUS)
 
 
 def stream_daily_guideline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live table of each station's daily mean fine dust, judged against the guideline."""
     location = scratch_path(spark, "store")
-    monitors.track_daily_means(_feed(spark, sf_dir), location).awaitTermination()
+    _feed(spark, sf_dir, monitors.track_daily_means, location)
     return Store(spark, location).read(monitors.DAILY_MEANS).drop("sum_pm25")
 
 
 def stream_moving_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live table of each station's means over its last 24 and 72 readings."""
     location = scratch_path(spark, "store")
-    monitors.track_moving_averages(_feed(spark, sf_dir), location).awaitTermination()
+    _feed(spark, sf_dir, monitors.track_moving_averages, location)
     return Store(spark, location).read(monitors.CURRENT_MEANS).drop("recent")
 
 
 def stream_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved model's forecast for every reading, scored as it arrives."""
     output = scratch_path(spark, "forecasts")
-    forecasts.forecast_arrivals(_feed(spark, sf_dir), serving_model(spark, sf_dir), output).awaitTermination()
+    _feed(spark, sf_dir, forecasts.forecast_arrivals, serving_model(spark, sf_dir), output)
     return spark.read.parquet(f"{output}/predictions")

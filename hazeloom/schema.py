@@ -52,7 +52,8 @@ def _as_doubles(names: Iterable[str]) -> str:
 class Table:
     """A table's name, its columns as DDL and its unique key.
 
-    In a store, its files are divided by ``partition_by``, and it can be read by the days of the time ``dated_by``.
+    In a store, its files are divided by ``partition_by``, and it can be read by the days of ``dated_by``,
+    which is a time or a date in Spark SQL.
     """
 
     name: str
@@ -96,12 +97,20 @@ WEATHER_READINGS = Table(
 )
 FACT_TABLES = (OBSERVATIONS, POLLUTANT_READINGS, WEATHER_READINGS)
 RELATIONAL_TABLES = (STATIONS, *FACT_TABLES)
+# For a stream of staged rows: which of them set the values that an observation has now.
+WINNING_STAGED_ROWS = Table(
+    "winning_staged_rows",
+    "station_id bigint, observed_at timestamp_ntz, staging_id bigint",
+    ("station_id", "observed_at"),
+    dated_by="observed_at",
+)
 
 READING_DOCS = Table(
     "reading_docs",
     f"doc_key string, station string, time_text string, {_TIME_PARTS_DDL}, season string, "
     f"pollutants struct<{_as_doubles(POLLUTANTS)}>, weather struct<{_as_doubles(WEATHER)}>",
     ("doc_key",),
+    dated_by="try_cast(substring(doc_key, -19, 10) AS date)",
 )
 
 API_REQUESTS = Table(

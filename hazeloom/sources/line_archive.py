@@ -2,74 +2,69 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
-import os
 import posixpath
-from collections.abc import Callable, Iterator
-from typing import BinaryIO
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeloom.execution import scratch_path
-from hazeloom.filesystem import Location
+from hazeloom.execution import scratch_path, ship_library
+from hazeloom.filesystem import Location, arrow_files
+from hazeloom.sources.text_lines import PIECES_SUFFIX
 
-LINES_PER_PIECE = 50_000
-_MOUNTED = "file:"
+LINES_PER_PIECE = 500_000
 
 
 def restore_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Write the archived files into a new scratch folder, under their own names, and return the folder.
 
     A file's first archived line is its header. Lines missing from the archive become empty ones, so that the
-    others keep their numbers. On a mounted disk, the pieces of a large file are written in parallel, each at its
-    own offset. HDFS and object stores allow one writer per file, so there its lines stream through one task.
-    A retried task writes the same bytes again.
+    others keep their numbers. HDFS and object stores allow one writer per file, so a large file is written in
+    parallel as the pieces that ``text_lines`` reads as one. A retried task writes the same bytes again.
     """
     spark = lines.sparkSession
+    ship_library(spark)
     folder = Location(spark, scratch_path(spark, "files"))
     folder.create()
-    root = folder.qualified()
-    piece_no = F.floor(F.col("line_no") / lines_per_piece) if root.startswith(_MOUNTED) else F.lit(0)
-    lines, piece = lines.withColumn("piece_no", piece_no), ["source_file", "piece_no"]
-
+    lines, piece = lines.withColumn("piece_no", F.floor(F.col("line_no") / lines_per_piece)), ["source_file", "piece_no"]
     in_file = Window.partitionBy("source_file").orderBy("piece_no")
-    size = F.col("text_size") + F.col("last_line") - F.col("after_line")
-    pieces = (
-        lines.groupBy(*piece)
-        .agg(F.sum(F.octet_length("line_text")).alias("text_size"), F.max("line_no").alias("last_line"))
-        .withColumn("after_line", F.lag("last_line", default=0).over(in_file))
-        .select(*piece, "after_line", (F.sum(size).over(in_file) - size).alias("offset"))
-    )
-    ordered = lines.repartition(*piece).join(pieces, piece).sortWithinPartitions(*piece, "line_no")
-    columns = ordered.select("source_file", "offset", "after_line", "line_no", F.col("line_text").cast("binary"))
-    columns.mapInArrow(_piece_writer(root), "unused int").write.format("noop").mode("append").save()
+    # Each later piece starts with a row without text, which stands for the last line before it.
+    joints = lines.groupBy(*piece).agg(F.lag(F.max("line_no")).over(in_file).alias("line_no")).dropna()
+    marked = lines.unionByName(joints.withColumn("is_joint", F.lit(True)), allowMissingColumns=True)
+
+    in_piece = Window.partitionBy(*piece).orderBy("line_no")
+    previous, text = F.lag("line_no").over(in_piece), F.coalesce("line_text", F.lit(""))
+    gap = F.repeat(F.lit("\n"), (F.col("line_no") - F.zeroifnull(previous) - 1).cast("int"))
+    content = F.concat(F.when(previous.isNull(), F.concat(text, gap)).otherwise(F.concat(gap, text)), F.lit("\n"))
+    later_path = F.format_string(f"%s{PIECES_SUFFIX}/%019d", *piece)
+    path = F.when(F.first("is_joint").over(in_piece), later_path).otherwise(F.col("source_file"))
+    rows = marked.select(path.alias("path"), content.cast("binary").alias("content"), "is_joint")
+    write = functools.partial(_write_pieces, folder.qualified())
+    rows.where(F.col("is_joint").isNull()).mapInArrow(write, "unused int").write.format("noop").mode("append").save()
     return folder.path
 
 
-def _piece_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def open_at(name: str, offset: int) -> BinaryIO:
+def _write_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, base = arrow_files(root)
+    runs = (run for batch in batches for run in _runs(batch))
+    for name, of_piece in itertools.groupby(runs, key=lambda run: run[0]):
         if name.startswith("/") or ".." in name.split("/"):
             raise ValueError(f"archived file name leads out of the folder: {name}")
-        if not root.startswith(_MOUNTED):
-            files, folder = FileSystem.from_uri(root.replace("s3a://", "s3://"))
-            return files.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20)
-        path = f"{root.removeprefix(_MOUNTED)}/{name}"
-        os.makedirs(posixpath.dirname(path), exist_ok=True)
-        file = os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
-        file.seek(offset)
-        return file
+        files.create_dir(posixpath.dirname(f"{base}/{name}"))
+        with files.open_output_stream(f"{base}/{name}", compression=None) as file:
+            for _, content in of_piece:
+                file.write(content)
+    yield from ()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(part.to_numpy(False).tolist() for part in batch.columns)))
-        for (name, offset, previous), piece in itertools.groupby(rows, key=lambda row: row[:3]):
-            with open_at(name, offset) as file:
-                for *_, line_no, text in piece:
-                    gap = b"\n" * (line_no - previous - 1)
-                    file.write((gap + text if previous else text + gap) + b"\n")
-                    previous = line_no
-        yield from ()
 
-    return write
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each path of a batch, with the stretch of Arrow's buffer that holds its lines."""
+    paths, content = pc.run_end_encode(batch["path"]), batch["content"].cast(pa.large_binary())
+    _, offsets, data = content.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[content.offset + np.append(0, paths.run_ends)]
+    return zip(paths.values.to_pylist(), (data[start:stop] for start, stop in itertools.pairwise(bounds.tolist())))

@@ -65,7 +65,10 @@ def validate(requests: DataFrame) -> DataFrame:
 
     The record is ``station``, ``ts`` and the unrounded fields. For the relational store, the struct ``rounded``
     has them in its types too. Only rejected requests keep their ``payload``. Calls that need none pass.
+
+    Of a repeated key, the last value counts. Spark has only a session setting for that, which is turned on here.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The JSON parser stops after one value and overlooks what trails it. So the payload is parsed as the
     # first item of a list, and is whole only if its own hash follows as the second.
     seal = F.xxhash64("payload").cast("string")

@@ -48,6 +48,7 @@ HEADERS = {
     "remark": "remark",
 }
 INTEGERS = ("row_no", *TIME_PARTS)
+_LINE = ("source_file", "line_no", "load_no", "line_text")
 _LABELS = ("wd", "station", "remark")
 # Quotes are escaped by doubling. The parser swallows its second escape character, so that is one no line holds.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\r"}
@@ -69,19 +70,17 @@ def require_files(files: TextFiles, folder: str) -> TextFiles:
     return files
 
 
-def _split(files: TextFiles) -> tuple[DataFrame, Column]:
-    """The headers with their ``names``, and the expression that splits a line into its fields."""
-    columns = [f"field_{no}" for no in range(files.width)]
-    schema = ", ".join(f"{name} string" for name in columns)
+def _fields(files: TextFiles) -> Column:
+    """Splits a line into its fields. Files of similar width share a parser, so a wide one slows only its like."""
 
-    def fields(line: str) -> Column:
-        # Exploding a one-element array keeps the optimiser from repeating the parse in later filters.
-        record = F.array(F.from_csv(line, schema, _QUOTING))
-        return F.explode_outer(F.transform(record, lambda parsed: F.array(*[parsed[name] for name in columns])))
+    def parsed(width: int) -> Column:
+        columns = [f"field_{no}" for no in range(width)]
+        record = F.from_csv("line_text", ", ".join(f"{name} string" for name in columns), _QUOTING)
+        return F.transform(F.array(record), lambda fields: F.array(*[fields[name] for name in columns]))
 
-    count = F.regexp_count(F.regexp_replace("header", '"[^"]*"', ""), F.lit(",")) + 1
-    headers = files.headers.withColumn("names", fields("header"))
-    return headers.select("source_file", F.slice("names", 1, count).alias("names")), fields("line_text")
+    widest_of_kind = {width.bit_length(): width for width in sorted(files.widths or [1])}.values()
+    # Exploding a one-element array keeps the optimiser from repeating the parse in later filters.
+    return F.explode_outer(F.coalesce(*[F.when(F.col("width") <= width, parsed(width)) for width in widest_of_kind]))
 
 
 def _texts(files: TextFiles) -> DataFrame:
@@ -89,16 +88,15 @@ def _texts(files: TextFiles) -> DataFrame:
 
     The fields come as the arrays ``integer_texts``, ``measure_texts`` and ``label_texts``.
     """
-    headers, fields = _split(files)
     groups = {"integer_texts": INTEGERS, "measure_texts": MEASURES, "label_texts": _LABELS}
+    wanted = [name for columns in groups.values() for name in columns]
 
-    def places(columns: Sequence[str]) -> Column:
-        wanted = F.lit([HEADERS[name] for name in columns])
-        return F.transform(wanted, lambda header: F.array_position("names", header).cast("int") - 1)
+    def picked(columns: Sequence[str]) -> Column:
+        places = F.slice("places", wanted.index(columns[0]) + 1, len(columns))
+        return F.transform(places, lambda place: null_if_missing(F.get("fields", place)))
 
-    located = headers.select("source_file", *[places(columns).alias(group) for group, columns in groups.items()])
-    picked = {group: F.transform(group, lambda place: null_if_missing(F.get("fields", place))) for group in groups}
-    return files.lines_with(located).withColumn("fields", fields).withColumns(picked)
+    lines = files.lines([HEADERS[name] for name in wanted]).withColumn("fields", _fields(files))
+    return lines.withColumns({group: picked(columns) for group, columns in groups.items()})
 
 
 def _integers() -> Column:
@@ -113,7 +111,7 @@ def stack(files: TextFiles) -> DataFrame:
         | unpacked(F.col("measures"), MEASURES)
         | unpacked(F.col("label_texts"), _LABELS)
     )
-    return parsed.withColumns(columns).select(*files.lines.columns, *HEADERS)
+    return parsed.withColumns(columns).select(*_LINE, *HEADERS)
 
 
 def as_readings(files: TextFiles) -> DataFrame:
@@ -134,7 +132,7 @@ def check(files: TextFiles) -> DataFrame:
         .when(any_too_large(rounded) | too_long, "too_large")
     )
     judged = with_reason(parsed.withColumns(columns), reason)
-    return judged.select(*files.lines.columns, *INTEGERS, *FIELDS, "station", "reason")
+    return judged.select(*_LINE, *INTEGERS, *FIELDS, "station", "reason")
 
 
 def with_reason(rows: DataFrame, reason: Column) -> DataFrame:
@@ -162,7 +160,6 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def infer_types(files: TextFiles) -> DataFrame:
     """Per file and header field, the narrowest type that holds all of its values, and how many it lacks."""
-    headers, fields = _split(files)
     types = ("empty", "integer", "double", "string")
     value = null_if_missing(F.col("field"))
     type_no = (
@@ -172,16 +169,16 @@ def infer_types(files: TextFiles) -> DataFrame:
         .otherwise(types.index("string"))
     )
     seen = (
-        files.lines.select("source_file", fields.alias("fields"))
+        files.lines([]).select("source_file", _fields(files).alias("fields"))
         .select("source_file", F.posexplode("fields").alias("index", "field"))
         .groupBy("source_file", "index")
         .agg(F.max(type_no).alias("type_no"), F.count("*").alias("lines"), F.count(value).alias("values"))
     )
-    columns = headers.select("source_file", F.posexplode("names").alias("index", "column_name"))
+    columns = files.headers.select("source_file", F.posexplode("names").alias("index", "column_name"))
     return columns.join(seen, ["source_file", "index"], "left").select(
         "source_file",
         (F.col("index") + 1).alias("column_no"),
-        F.coalesce("column_name", F.lit("")).alias("column_name"),
+        "column_name",
         F.get(F.lit(list(types)), F.zeroifnull("type_no")).alias("inferred_type"),
         F.zeroifnull("lines").alias("data_lines"),
         F.zeroifnull(F.col("lines") - F.col("values")).alias("missing"),

@@ -10,22 +10,25 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeloom.execution import map_concurrently
 from hazeloom.filesystem import Location
+from hazeloom.operators.pruning import Days, on_days
 from hazeloom.schema import Table
 from hazeloom.sources.inline import empty_table
 
 # A table with more parts than this has its recent ones merged, which keeps read plans short.
 MAX_PARTS = 24
+COMPACTION_BYTES = 32 << 20
 # Spark does not push filters on times without a zone into Parquet, so dated tables store the day as well.
 _DAY = "_day"
 
@@ -60,6 +63,7 @@ class _Part(NamedTuple):
     kind: str
     path: str
     size: int
+    rows: int | None = None
 
 
 class Store:
@@ -72,6 +76,10 @@ class Store:
         published = [name for name in self._versions.names() if name.endswith(".json")]
         state = json.loads(self._versions.read_text(published[-1])) if published else {}
         self.version: int = state.get("version", 0)
+        # Tells this store from every other, wherever it is moved.
+        self.identity: str = state.get("identity", self.location if state else uuid.uuid4().hex)
+        # By the latest commit through this object.
+        self.rows_written: Counter[Table] = Counter()
         self.marks: dict[str, int] = state.get("marks", {})
         self._parts = {name: [_Part(*part) for part in parts] for name, parts in state.get("parts", {}).items()}
 
@@ -100,11 +108,11 @@ class Store:
         """The table's current rows; none if it was never written."""
         return self._live_rows(table, self._parts.get(table.name, []))
 
-    def read_days(self, table: Table, first: str | None, last: str | None) -> DataFrame:
-        """The rows of a dated table from the first ``yyyy-MM-dd`` to the last. Other days' files are skipped."""
+    def read_days(self, table: Table, days: Days) -> DataFrame:
+        """The rows of a dated table on these days. Other days' files and row groups are skipped."""
         rows = self.read(replace(table, ddl=f"{table.ddl}, {_DAY} date"))
-        may_match = F.col(_DAY).isNull() | F.col(_DAY).between(first, last)
-        return rows.where(may_match & F.col(table.dated_by).cast("date").between(first, last)).drop(_DAY)
+        may_match = F.col(_DAY).isNull() | on_days(F.col(_DAY), days)
+        return rows.where(may_match & on_days(F.expr(table.dated_by).cast("date"), days)).drop(_DAY)
 
     def commit(self, changes: Changes) -> Changes:
         """Write all changes and publish them as one version. Returns them as they were stored."""
@@ -114,10 +122,14 @@ class Store:
             for table, rows in getattr(changes, kind).items()
         ]
         written = map_concurrently(self.spark, lambda write: self._write(*write), writes)
-        stored = Changes(marks=changes.marks)
+        stored, self.rows_written = Changes(marks=changes.marks), Counter()
         parts = {table: self._parts.get(table.name, []) for table, _, _ in writes}
         for (table, kind, _), part in zip(writes, written):
-            parts[table] = [part] if kind == "replace" else [*parts[table], part]
+            if kind == "replace":
+                parts[table] = []
+            if part.rows:
+                parts[table] = [*parts[table], part]
+            self.rows_written[table] += part.rows
             getattr(stored, kind)[table] = self._scan(table, part)
         self._publish({table.name: self._shortened(table, parts[table]) for table in parts}, changes.marks)
         return stored
@@ -138,7 +150,7 @@ class Store:
 
     def _publish(self, changed: dict[str, list[_Part]], marks: dict[str, int]) -> None:
         version, marks, parts = self.version + 1, self.marks | marks, self._parts | changed
-        state = {"version": version, "marks": marks, "parts": parts}
+        state = {"identity": self.identity, "version": version, "marks": marks, "parts": parts}
         self._versions.publish_text(_version_file(version), json.dumps(state))
         self.version, self.marks, self._parts = version, marks, parts
 
@@ -146,13 +158,15 @@ class Store:
         relative = f"{table.name}/{self.version + 1:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         path = f"{self.location}/{relative}"
         if kind == "delete":
-            rows.select(*table.key).write.parquet(path)
+            rows = rows.select(*table.key)
         else:
             rows = rows.to(StructType.fromDDL(table.ddl))
             if table.dated_by:
-                rows = rows.withColumn(_DAY, F.col(table.dated_by).cast("date"))
-            rows.write.parquet(path, partitionBy=list(table.partition_by))
-        return _Part(kind, relative, Location(self.spark, path).size())
+                rows = rows.withColumn(_DAY, F.expr(table.dated_by).cast("date")).sortWithinPartitions(_DAY)
+        counted = Observation()
+        folders = [name for name in table.partition_by if name in rows.columns]
+        rows.observe(counted, F.count("*").alias("rows")).write.parquet(path, partitionBy=folders)
+        return _Part(kind, relative, Location(self.spark, path).size(), counted.get["rows"])
 
     def _scan(self, table: Table, part: _Part) -> DataFrame:
         path = part.path if part.kind == "adopted" else f"{self.location}/{part.path}"
@@ -176,7 +190,14 @@ class Store:
         return rows.drop("_part")
 
     def _shortened(self, table: Table, parts: list[_Part]) -> list[_Part]:
-        """Merge the recent parts of a long list. A part that outweighs all later ones is not rewritten."""
+        """Merge the recent parts of a long list. A part that outweighs all later ones is not rewritten.
+
+        A table is compacted once its changes are too large to subtract cheaply and a tenth of it, which
+        spreads the cost of rewriting it over the commits that made those changes.
+        """
+        changed = sum(part.size for part in _overriding(parts[1:]).values())
+        if changed > max(COMPACTION_BYTES, sum(part.size for part in parts) // 10):
+            return [self._write(table, "replace", self._live_rows(table, parts))]
         if len(parts) <= MAX_PARTS:
             return parts
         sizes = [part.size for part in parts]

@@ -1,119 +1,196 @@
 """Text files as headers and numbered lines.
 
-Spark's CSV source gives no line numbers and takes one header for all files. Deliveries differ in their
-headers and quarantined lines must be traceable, so files are read as text here and parsed afterwards.
-Large files are still read in parallel splits.
+Spark's file sources give no line numbers, take one header for all files, pass over names that start with
+``_`` or ``.`` and fail on names with a colon. So the folder is listed here, and the executors read byte
+ranges of the files: once to count their lines, and once to hand them to Spark with their numbers. The ranges
+are fixed in between, so nothing has to be copied and a retried task gives the same numbers.
+
+A large file may come in pieces of whole lines. Those in the folder ``<name>.pieces`` continue ``<name>``, in
+the order of their names.
 """
 
 from __future__ import annotations
 
+import codecs
+import csv
+import fnmatch
+import functools
+import math
+import posixpath
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileInfo, FileSelector, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from hazeloom.execution import materialize
-from hazeloom.filesystem import Location
+from hazeloom.execution import ship_library
+from hazeloom.filesystem import Location, arrow_files
+from hazeloom.sources.inline import small_table
 
-_SPLIT = ["encoded_path", "split_start"]
-# Broadcasting this many descriptions of splits is far cheaper than shuffling the 100 TB that they can hold.
-_MAX_BROADCAST_SPLITS = 1_000_000
-_MIN_LINES_PER_TASK = 5_000
-_LINES_PER_FULL_SPLIT = 5_000_000
+PIECES_SUFFIX = ".pieces"
+LINES = "source_file string, line_no long, load_no long, line_text binary, width int, places array<int>"
 
+_SMALLEST_RANGE, _LARGEST_RANGE = 1 << 18, 1 << 24
+# What opening a file costs, in bytes that could be read meanwhile.
+_OPENING_BYTES = 1 << 12
+_RANGES = "no long, source_file string, path string, start long, stop long"
 
-def scan_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str, recursive: bool
-) -> DataFrame:
-    """The lines of the files whose name matches the glob, in file order, for a batch or a stream reader."""
-    root = Location(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(f"no folder at {folder}")
-    reader = reader.schema("line_text string").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    below_root = rf"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{root.depth()}}}/"
-    lines = reader.text(folder).select(
-        F.regexp_replace("_metadata.file_path", below_root, "").alias("encoded_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        "line_text",
-    )
-    return lines if recursive else lines.where(~F.col("encoded_path").contains("/"))
+
+class _Range(NamedTuple):
+    """The lines of a file, or of one of its pieces, that begin from byte ``start`` up to ``stop``."""
+
+    no: int
+    source_file: str
+    path: str
+    start: int
+    stop: int
 
 
 class TextFiles(NamedTuple):
     """Files named by ``source_file``, their path below the scanned folder.
 
-    ``headers`` has each file's first line as ``header``. ``lines`` has all other non-empty lines as
-    ``line_text``, with ``line_no`` and with ``load_no``, which counts on through the files in code-point
-    order of their paths, up to ``line_count``. No header has more fields than ``width``.
+    ``headers`` has the field ``names`` in each file's first line, and ``widths`` are their different numbers.
+    ``lines(names)`` has all other non-empty lines as ``line_text``, with the ``width`` of their header and the
+    ``places`` of these names in it, or -1. ``line_no`` counts within a file, and ``load_no`` counts on through
+    the files in code-point order of their paths, up to ``line_count``.
     """
 
     headers: DataFrame
-    lines: DataFrame
+    lines: Callable[[Sequence[str]], DataFrame]
     line_count: int
-    split_count: int
-    width: int
+    widths: frozenset[int]
 
     def where(self, on_file: Column) -> TextFiles:
-        return self._replace(headers=self.headers.where(on_file), lines=self.lines.where(on_file))
-
-    def lines_with(self, per_file: DataFrame) -> DataFrame:
-        """The lines with the columns of a narrow table that has one row per ``source_file``."""
-        return self.lines.join(_broadcast_if_few(per_file, self.split_count), "source_file")
+        return self._replace(headers=self.headers.where(on_file), lines=lambda names: self.lines(names).where(on_file))
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> TextFiles:
-    return number_lines(scan_files(spark, spark.read, folder, pattern, recursive))
-
-
-def number_lines(scanned: DataFrame) -> TextFiles:
-    """Number the lines of a scan, or of one micro-batch of it.
-
-    Inside a split, positions are consecutive, so a line's number follows from the sizes of earlier splits.
-    The lines are written down first, which pins their splits and positions.
-    """
-    raw = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
-    splits = materialize(_describe_splits(raw))
-    commas = F.max(F.regexp_count("header", F.lit(",")))
-    line_count, split_count, width = splits.agg(
-        F.zeroifnull(F.sum("size")), F.count("*"), F.zeroifnull(commas) + 1
-    ).first()
-
-    # Parsing a line costs far more than moving it, so a load too small to fill every core is spread out.
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if _MIN_LINES_PER_TASK < line_count < cores * _LINES_PER_FULL_SPLIT:
-        raw = raw.repartition(min(cores, line_count // _MIN_LINES_PER_TASK), "position")
-    numbered = raw.join(_broadcast_if_few(splits, split_count), _SPLIT).select(
-        "source_file",
-        (F.col("position") + F.col("line_shift")).alias("line_no"),
-        (F.col("position") + F.col("load_shift")).alias("load_no"),
-        "line_text",
-    )
-    headers = splits.where(F.col("split_start") == 0).select("source_file", "header")
-    lines = numbered.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    return TextFiles(headers, lines, line_count, split_count, width)
-
-
-def _describe_splits(raw: DataFrame) -> DataFrame:
-    """Each split with its file's header, and what to add to its positions to get line and load numbers."""
-    sizes = raw.groupBy(*_SPLIT).agg(
-        F.count("*").alias("size"),
-        F.max("position").alias("last_position"),
-        F.min_by("line_text", "position").alias("first_line"),
-        F.url_decode(F.replace("encoded_path", F.lit("+"), F.lit("%2B"))).alias("source_file"),
-    )
-    # These windows see one row per split: no more than the file listing that Spark plans the scan from.
-    in_file = Window.partitionBy("source_file").orderBy("split_start")
-    in_load = Window.orderBy("source_file", "split_start")
-    return sizes.withColumn("load_shift", F.sum("size").over(in_load) - F.col("last_position")).select(
-        *_SPLIT,
-        "source_file",
-        "size",
-        "load_shift",
-        (F.sum("size").over(in_file) - F.col("last_position")).alias("line_shift"),
-        F.first("first_line").over(in_file).alias("header"),
-    )
-
-
-def _broadcast_if_few(rows: DataFrame, split_count: int) -> DataFrame:
-    return F.broadcast(rows) if split_count <= _MAX_BROADCAST_SPLITS else rows
+    """Every file whose name matches the glob. A missing folder is an error."""
+    root = Location(spark, folder).qualified()
+    files, base = arrow_files(root)
+    if files.get_file_info(base).type != FileType.Directory:
+        raise FileNotFoundError(f"no folder at {folder}")
+    listed = files.get_file_info(FileSelector(base, recursive=recursive))
+    return _read(spark, root, listed, lambda entry: fnmatch.fnmatchcase(entry.base_name, pattern))
+
+
+def read_named_files(spark: SparkSession, folder: str, names: Iterable[str]) -> TextFiles:
+    """These files of the folder, without listing it."""
+    root = Location(spark, folder).qualified()
+    files, base = arrow_files(root)
+    paths = {f"{base}/{name}" for name in names}
+    found = files.get_file_info([path + suffix for path in paths for suffix in ("", PIECES_SUFFIX)])
+    if missing := paths - {entry.path for entry in found if entry.is_file}:
+        raise FileNotFoundError(f"no file at {min(missing)}")
+    return _read(spark, root, found, lambda entry: entry.path in paths)
+
+
+def _read(spark: SparkSession, root: str, listed: list[FileInfo], is_wanted: Callable[[FileInfo], bool]) -> TextFiles:
+    ship_library(spark)
+    ranges, tasks = _plan_ranges(spark, _with_pieces(root, listed, is_wanted))
+
+    def on_executors(read: Callable[..., dict], schema: str, given: Iterable[tuple], given_ddl: str = "") -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+                yield pa.record_batch(read(root, _Range(*row[:5]), *row[5:]))
+
+        rows = small_table(spark, [(tasks[row[0]], *row) for row in given], f"task int, {_RANGES}{given_ddl}")
+        return rows.repartitionById(max(tasks, default=0) + 1, "task").drop("task").mapInArrow(run, schema)
+
+    # Three numbers for each range: less than the listing that any scan of the folder starts from.
+    counted = on_executors(_measure, "no long, lines long, width long", ranges).toArrow().sort_by("no")
+    numbered, line_count = [], 0
+    for _, of_file in groupby(zip(ranges, counted["lines"].to_pylist()), lambda pair: pair[0].source_file):
+        before_file = line_count
+        for part, count in of_file:
+            numbered.append((*part, line_count - before_file, line_count))
+            line_count += count
+
+    def lines(names: Sequence[str]) -> DataFrame:
+        rows = on_executors(functools.partial(_data_lines, names), LINES, numbered, ", in_file long, in_load long")
+        return rows.withColumn("line_text", F.col("line_text").cast("string"))
+
+    firsts = [part for part in ranges if part.start == 0 and part.path == part.source_file]
+    headers = on_executors(_header_row, "source_file string, names array<string>", firsts)
+    return TextFiles(headers, lines, line_count, frozenset(counted["width"].unique().to_pylist()))
+
+
+def _with_pieces(root: str, listed: list[FileInfo], is_wanted: Callable[[FileInfo], bool]) -> list[tuple[str, str, int]]:
+    """The name of each wanted file, with the path and size of itself and then of each of its pieces."""
+    files, base = arrow_files(root)
+    folders = {entry.path for entry in listed if entry.type == FileType.Directory}
+    found = []
+    for entry in sorted(listed, key=lambda entry: entry.path):
+        if entry.is_file and is_wanted(entry) and not posixpath.dirname(entry.path).endswith(PIECES_SUFFIX):
+            more = entry.path + PIECES_SUFFIX
+            pieces = files.get_file_info(FileSelector(more)) if more in folders else []
+            for piece in [entry, *sorted(pieces, key=lambda piece: piece.path)]:
+                found.append((entry.path[len(base) + 1 :], piece.path[len(base) + 1 :], piece.size))
+    return found
+
+
+def _plan_ranges(spark: SparkSession, pieces: list[tuple[str, str, int]]) -> tuple[list[_Range], list[int]]:
+    """The ranges in load order, and the task of each. Tasks are sized as for Spark's own file scans."""
+    total = sum(size + _OPENING_BYTES for _, _, size in pieces)
+    per_core = max(math.ceil(total / spark.sparkContext.defaultParallelism), _SMALLEST_RANGE)
+    per_task = min(per_core, spark._jconf.filesMaxPartitionBytes())
+    step = min(max(per_task // 4, 1), _LARGEST_RANGE)
+    ranges, tasks, planned = [], [], 0
+    for name, path, size in pieces:
+        for start in range(0, size, step):
+            ranges.append(_Range(len(ranges), name, path, start, min(start + step, size)))
+            tasks.append((planned + start) // per_task)
+        planned += size + _OPENING_BYTES
+    return ranges, tasks
+
+
+def _lines_in(root: str, path: str, start: int, stop: int) -> pa.Array:
+    """The lines that begin in a range, without their ends: a line feed, a carriage return, or both."""
+    files, base = arrow_files(root)
+    first = max(start - 1, 0)
+    with files.open_input_file(f"{base}/{path}") as file:
+        file.seek(first)
+        chunks = [file.read(stop - first), file.read(_OPENING_BYTES)]
+        while chunks[-1] and b"\n" not in chunks[-1] and b"\r" not in chunks[-1]:
+            chunks.append(file.read(_SMALLEST_RANGE))
+    data = np.frombuffer(b"".join([b"" if start else b"\n", *chunks, b"\n"]), np.uint8)
+    ends = np.flatnonzero((data == 0x0A) | (data == 0x0D))
+    paired = np.append((np.diff(ends) == 1) & (data[ends[:-1]] == 0x0D) & (data[ends[1:]] == 0x0A), False)
+    starts, stops = ends[~paired][:-1] + 1, ends[~np.roll(paired, 1)][1:]
+    bounds = np.append(np.column_stack([starts, stops])[starts <= stop - start], len(data))
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).take(np.arange(0, len(bounds) - 1, 2))
+
+
+def _header(root: str, part: _Range) -> list[str]:
+    line = b"".join(_lines_in(root, part.source_file, 0, 1).to_pylist()).removeprefix(codecs.BOM_UTF8)
+    csv.field_size_limit(max(csv.field_size_limit(), len(line)))
+    return next(csv.reader([line.decode(errors="replace")])) or [""]
+
+
+def _measure(root: str, part: _Range) -> dict:
+    return {"no": [part.no], "lines": [len(_lines_in(root, *part[2:]))], "width": [len(_header(root, part))]}
+
+
+def _header_row(root: str, part: _Range) -> dict:
+    return {"source_file": [part.source_file], "names": [_header(root, part)]}
+
+
+def _data_lines(names: Sequence[str], root: str, part: _Range, before_in_file: int, before_in_load: int) -> dict:
+    lines, header = _lines_in(root, *part[2:]), _header(root, part)
+    kept = np.flatnonzero(pc.binary_length(lines).to_numpy())
+    kept = kept[kept + before_in_file > 0]
+    places = [header.index(name) if name in header else -1 for name in names]
+    return {
+        "source_file": pa.repeat(part.source_file, len(kept)),
+        "line_no": kept + before_in_file + 1,
+        "load_no": kept + before_in_load + 1,
+        "line_text": lines.take(kept).cast(pa.binary()),
+        "width": np.full(len(kept), len(header), np.int32),
+        "places": pa.array([places], pa.list_(pa.int32())).take(np.zeros_like(kept)),
+    }

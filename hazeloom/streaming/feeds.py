@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hazeloom.execution import scratch_path
-from hazeloom.filesystem import Location
 from hazeloom.schema import Table
 
 REPLAY_BATCHES = 3
-_REPLAY_ROWS_PER_FILE = 100_000
-_MAX_FILES_PER_BATCH = 20_000
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -19,13 +20,19 @@ def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batc
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(rows: DataFrame, table: Table, order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Play stored rows back as a stream, in batches of ascending ``order``, to backfill a streaming job."""
+def replay(
+    rows: DataFrame, table: Table, order: str, start: Callable[[DataFrame], StreamingQuery], batches: int = REPLAY_BATCHES
+) -> None:
+    """Backfill a streaming job with stored rows, in batches of ascending ``order``, an id that is never null.
+
+    ``start`` starts the job on a stream, to run until it has caught up. Each batch is delivered only after
+    that, so their order does not rest on file times, and the job resumes from its checkpoint every time.
+    """
     spark = rows.sparkSession
-    files_per_batch = min(1 + rows.count() // (batches * _REPLAY_ROWS_PER_FILE), _MAX_FILES_PER_BATCH)
-    folder = Location(spark, scratch_path(spark, "replay"))
-    rows.repartitionByRange(batches * files_per_batch, order).write.parquet(folder.path)
-    # The file source takes the oldest files first, and part names follow the order of the ranges.
-    for no, name in enumerate(folder.names()):
-        folder.set_modified(name, epoch_millis=1_000 * (no + 1))
-    return read_arrivals(spark, folder.path, table, files_per_batch)
+    folder = scratch_path(spark, "replay")
+    shares = [no / batches for no in range(1, batches + 1)]
+    cuts = sorted(set(rows.agg(F.percentile_approx(order, shares)).first()[0] or []))[:-1]
+    batch_no = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
+    for no in range(len(cuts) + 1):
+        rows.where(batch_no == no).write.parquet(folder, mode="append")
+        start(read_arrivals(spark, folder, table)).awaitTermination()

@@ -7,6 +7,7 @@ a repeat or a correction is handled rightly however late it comes.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeloom.execution import materialize
-from hazeloom.functions.times import time_text
+from hazeloom.filesystem import Location
 from hazeloom.functions.values import finite_measures
 from hazeloom.operators.documents import new_documents
-from hazeloom.operators.keyed import union_all, within_span
+from hazeloom.operators.keyed import union_all
+from hazeloom.operators.pruning import touched_days
 from hazeloom.operators.windows import located
 from hazeloom.plans.changes import collection_changes
 from hazeloom.plans.loading import merge_changes, staging_changes
-from hazeloom.schema import READING_DOCS, REJECTED_LINES, REJECTED_READINGS, STAGING_ROWS, Table
+from hazeloom.schema import READING_DOCS, REJECTED_LINES, REJECTED_READINGS, STAGING_ROWS
 from hazeloom.sources.station_csv import DELIVERY_PATTERN
 from hazeloom.sources.store import Changes, Store
-from hazeloom.sources.text_lines import number_lines, scan_files
+from hazeloom.sources.text_lines import read_named_files
 from hazeloom.streaming.sinks import into_store
 
 log = logging.getLogger(__name__)
 
 # The collection, with the reading that each document was made from.
-TRACED_DOCS = Table(READING_DOCS.name, f"{READING_DOCS.ddl}, reading_id bigint", READING_DOCS.key)
+TRACED_DOCS = replace(READING_DOCS, ddl=f"{READING_DOCS.ddl}, reading_id bigint")
 _READINGS_OFFERED = "readings_offered"
+_FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
 
 
 def stage_arrivals(
@@ -42,13 +45,23 @@ def stage_arrivals(
     pattern: str = DELIVERY_PATTERN,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Stage each delivery that lands, whole, in the folder exactly once."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    """Stage each delivery that lands, whole, in the folder exactly once.
+
+    The stream carries only the names of new files, at most ``files_per_batch``. They are read as in a batch load.
+    """
+    root = Location(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"no folder at {folder}")
     # By default, a file that keeps a modification time of more than a week ago would be passed over.
-    scanned = scan_files(spark, reader.option("maxFileAge", "36500d"), folder, pattern, recursive=False)
-    return into_store(
-        scanned, location, "deliveries", lambda store, batch: staging_changes(store, number_lines(batch)), every
-    )
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    arrived = spark.readStream.load(folder, "binaryFile", _FILE_ENTRY, pathGlobFilter=pattern, **options)
+    name = F.regexp_replace("path", rf"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{root.depth()}}}/", "")
+
+    def changes(store: Store, batch: DataFrame) -> Changes:
+        return staging_changes(store, read_named_files(spark, folder, [row.name for row in batch.collect()]))
+
+    names = arrived.select(name.alias("name")).where(~F.col("name").contains("/"))
+    return into_store(names, location, "deliveries", changes, every)
 
 
 def file_ledger(store: Store) -> DataFrame:
@@ -68,10 +81,12 @@ def file_ledger(store: Store) -> DataFrame:
 
 
 def merge_staged_rows(staging: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Merge a stream of staged rows, arriving in load order, into the four relational tables."""
-    return into_store(
-        staging, location, "staged_rows", lambda store, batch: merge_changes(store, materialize(batch)), every
-    )
+    """Merge a stream of staged rows into the four relational tables. A row that comes again undoes no correction."""
+
+    def changes(store: Store, batch: DataFrame) -> Changes:
+        return merge_changes(store, materialize(batch), newest_wins=True)
+
+    return into_store(staging, location, "staged_rows", changes, every)
 
 
 def apply_document_requests(requests: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -87,13 +102,12 @@ def insert_readings(readings: DataFrame, location: str, every: str | None = None
     def changes(store: Store, batch: DataFrame) -> Changes:
         batch = materialize(batch)
         usable = located(batch).withColumns(finite_measures())
-        recent = within_span(store.read(TRACED_DOCS), usable.withColumn("time_text", time_text("ts")), "time_text")
-        documents, offered = new_documents(recent, usable, "reading_id")
+        documents = new_documents(store.read_days(TRACED_DOCS, touched_days(usable, "ts")), usable, "reading_id")
         reason = F.when(F.col("station").isNull(), "no_station").when(F.col("ts").isNull(), "no_time")
         rejected = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
         return Changes(
             append={TRACED_DOCS: documents, REJECTED_READINGS: rejected},
-            marks={_READINGS_OFFERED: store.marks.get(_READINGS_OFFERED, 0) + offered},
+            marks={_READINGS_OFFERED: store.marks.get(_READINGS_OFFERED, 0) + usable.count()},
         )
 
     return into_store(readings, location, "readings", changes, every)

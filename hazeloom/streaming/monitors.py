@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeloom.execution import materialize
 from hazeloom.functions.thresholds import HAZARDOUS, exceeds, guideline_status
 from hazeloom.functions.values import finite
-from hazeloom.operators.keyed import matching, within_span
+from hazeloom.operators.keyed import matching
+from hazeloom.operators.pruning import on_days, touched_days
 from hazeloom.operators.ranking import top_per_key
 from hazeloom.operators.windows import AVERAGE_SIZES, SERIES_ORDER, located
 from hazeloom.schema import Table
@@ -94,7 +95,7 @@ def track_daily_means(readings: DataFrame, location: str, every: str | None = No
 
     def changes(store: Store, batch: DataFrame) -> Changes:
         arrived = materialize(combined(batch))
-        recent = within_span(store.read(DAILY_MEANS), arrived, "reading_date")
+        recent = store.read(DAILY_MEANS).where(on_days(F.col("reading_date"), touched_days(arrived, "reading_date")))
         known = recent.join(arrived, day, "left_semi").select(*arrived.columns)
         mean = F.col("sum_pm25") / F.col("readings")
         judged = {"avg_pm25": mean, "status": guideline_status(mean, _STATUS_TOLERANCE)}

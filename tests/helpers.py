@@ -97,16 +97,21 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table, rounded: Mapping[str, float] | None = None) -> None:
-    """Compare ignoring row order. A ``rounded`` column may be one step off, as engines break ties differently."""
-    assert actual.column_names == expected.column_names
-    rounded = rounded or {}
+def assert_same_rows(actual: pa.Table, *expected: pa.Table) -> None:
+    """Compare ignoring row order. Given several expected tables, each value must be that of one of them."""
+    assert all(actual.column_names == table.column_names for table in expected)
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    ours, theirs = (sorted(zip(*(t[n].to_pylist() for n in names)), key=_sort_key) for t in (actual, expected))
-    slack = [rounded.get(name, 0) * 1.001 + 1e-9 for name in names]
-    for mine, wanted in zip(ours, theirs):
-        assert mine == wanted or all(map(_close, mine, wanted, slack)), f"{names}\n{mine}\n{wanted}"
-    assert len(ours) == len(theirs)
+    ours, *theirs = (sorted(zip(*(t[n].to_pylist() for n in names)), key=_sort_key) for t in (actual, *expected))
+    for mine, *wanted in zip(ours, *theirs):
+        matches = mine in wanted or all(any(_close(value, w) for w in ws) for value, *ws in zip(mine, *wanted))
+        assert matches, f"{names}\n{mine}\n{wanted}"
+    assert all(len(ours) == len(rows) for rows in theirs)
+
+
+def run_sql_either_way(statement: str, folder: str) -> list[pa.Table]:
+    """The results with ties rounded down and up. They differ only where a double lies within 1e-9 of a tie."""
+    nudged = {statement.replace("round_even(", f"round_even({nudge} + ") for nudge in ("-1e-9", "1e-9")}
+    return [run_sql(variant, folder) for variant in nudged]
 
 
 def assert_close_to_exact_density(curve: pd.DataFrame, values: np.ndarray) -> None:
@@ -127,12 +132,12 @@ def _sort_key(value) -> tuple:
     return (1, value) if value == value else (2,)
 
 
-def _close(mine, wanted, slack: float) -> bool:
+def _close(mine, wanted) -> bool:
     if isinstance(mine, dict) and isinstance(wanted, dict):
-        return list(mine) == list(wanted) and _close(list(mine.values()), list(wanted.values()), slack)
+        return list(mine) == list(wanted) and _close(list(mine.values()), list(wanted.values()))
     if isinstance(mine, list) and isinstance(wanted, list):
-        return len(mine) == len(wanted) and all(_close(a, b, slack) for a, b in zip(mine, wanted))
+        return len(mine) == len(wanted) and all(_close(a, b) for a, b in zip(mine, wanted))
     if isinstance(mine, float) and isinstance(wanted, (int, float, Decimal)):
         both_nan = math.isnan(mine) and math.isnan(wanted)
-        return both_nan or math.isclose(mine, wanted, rel_tol=1e-9, abs_tol=slack)
+        return both_nan or math.isclose(mine, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return mine == wanted

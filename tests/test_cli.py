@@ -2,18 +2,19 @@ import pytest
 
 from hazeloom.cli import main
 from hazeloom.models.forest import Forest
-from hazeloom.operators.features import NUMERIC_INPUTS
+from hazeloom.operators.features import NUMERIC_INPUTS, default_inputs
 from hazeloom.queries import lookups_sql, stores_sql
 from hazeloom.queries.tables import working_store
 from hazeloom.schema import API_REQUESTS, RANGE_REQUESTS, READING_DOCS, RELATIONAL_TABLES
 from hazeloom.sources.parquet import table_path
 from tests.awkward_network import USUAL_HEADER
-from tests.helpers import assert_same_rows, deliver, run_sql
+from tests.helpers import assert_same_rows, deliver, run_sql, series_of
 
 
 def test_loading_and_reporting_from_the_command_line(spark, tmp_path, capsys):
     folder, store = deliver(tmp_path / "in", "river_1.csv", "1,2015,1,1,0,12.5,1,N,Riverside"), str(tmp_path / "store")
     main(["load-relational", folder, store, "--pattern", "river_*.csv"], spark)
+    main(["compact", "relational", store], spark)
     main(["report-relational", store, str(tmp_path / "report")], spark)
     printed = capsys.readouterr().out.replace(" ", "")
     assert "staged1rows" in printed
@@ -45,6 +46,12 @@ def test_jobs_on_both_stores_write_their_answers(spark, small_data, tmp_path, co
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).toArrow(), run_sql(statement, small_data))
 
 
+def test_every_station_gets_an_indicator_unless_they_are_limited(spark):
+    readings = series_of(spark, **{f"s{no:02}": [1.0] * (1 + no) for no in range(15)})
+    assert len(default_inputs(readings)) == len(NUMERIC_INPUTS) + 15
+    assert default_inputs(readings, indicators=2) == [*NUMERIC_INPUTS, "st_s13", "st_s14"]
+
+
 def test_a_query_runs_by_name(spark, small_data, capsys):
     main(["query", "weekday_profile", small_data], spark)
     assert "Wednesday" in capsys.readouterr().out

@@ -10,7 +10,7 @@ import pytest
 
 from hazeloom.queries import files
 from hazeloom.queries.catalogue import all_queries
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql_either_way
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -27,14 +27,6 @@ CASES = [
     if tables != "empty" or not hasattr(files, name)
 ]
 
-# Doubles that are rounded to this step.
-ROUNDED = {
-    "station_ranking": {"avg_pm25": 0.01, "max_pm25": 0.01},
-    "seasonal_summary": {"avg_pm25": 0.01, "max_pm25": 0.01, "min_pm25": 0.01},
-    "hazardous_hours": {"peak_pm25": 0.1},
-    "document_report": {"figure": 0.01},
-}
-
 
 @pytest.fixture(scope="module")
 def inputs(spark, strained_spark, medium_data, awkward_data, empty_data):
@@ -56,6 +48,6 @@ def results(request, inputs):
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_equals_its_statement(results, inputs, name, tables):
-    expected = run_sql(STATEMENTS[name], inputs[tables][1])
-    assert expected.num_rows or tables == "empty"
-    assert_same_rows(results[name, tables].result(), expected, ROUNDED.get(name))
+    expected = run_sql_either_way(STATEMENTS[name], inputs[tables][1])
+    assert expected[0].num_rows or tables == "empty"
+    assert_same_rows(results[name, tables].result(), *expected)

@@ -2,11 +2,44 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hazeloom.operators.ranges import range_join
-from hazeloom.queries import profiles, reports, stores
-from tests.helpers import physical_plan
+from hazeloom.operators.features import training_features
+from hazeloom.operators.ranges import answer_range_requests, range_join
+from hazeloom.operators.skew import SALTS, salted_join, with_totals
+from hazeloom.queries import changes, features, lookups, profiles, reports, stores
+from hazeloom.queries.tables import relational_tables
+from hazeloom.schema import RANGE_REQUESTS, READING_DOCS, READINGS
+from hazeloom.sources.parquet import read_table
+from tests.helpers import assert_same_rows, physical_plan, run_sql, table_of, tuples
+from tests.test_queries_against_sql import STATEMENTS
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all Parquet tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def pushed_filters(plans, table):
+    """For each scan of the table, the filters that reach it."""
+    return re.findall(rf"Location: .*/{table}\.parquet\]\n(PushedFilters: .*)?", "\n".join(plans))
 
 
 def scanned(plan):
@@ -46,3 +79,53 @@ def test_many_narrow_ranges_of_one_station_are_not_compared_with_all_its_rows(sp
     matches = range_join(ranges, ids.withColumnRenamed("id", "ts"), tie_order=[])
     counted = matches.groupBy("place", F.col("request_id") - F.col("ts")).count().collect()
     assert sorted(map(tuple, counted)) == [(1, 0, 1), (1, 1, 299_999), (2, 0, 299_999)]
+
+
+def test_requested_days_reach_the_scans_of_both_stores(spark, small_data, written_plans):
+    bounds = {"start_date": "2015-01-01", "end_date": "2015-01-03T23:00:00"}
+    requests = table_of(spark, RANGE_REQUESTS, [bounds | {"request_id": 1, "backend": name} for name in ("sql", "doc")])
+    answer_range_requests(requests, relational_tables(spark, small_data), read_table(spark, small_data, READING_DOCS))
+    (documents,), (observations,) = (pushed_filters(written_plans, name) for name in ("reading_docs", "observations"))
+    assert "GreaterThanOrEqual(time_text,2015-01-01), LessThanOrEqual(time_text,2015-01-03U)" in documents
+    assert "GreaterThanOrEqual(observed_at,2015-01-01T00:00), LessThan(observed_at,2015-01-04T00:00)" in observations
+
+
+def test_the_document_report_scans_the_collection_four_times(spark, small_data, written_plans):
+    reports.document_report(spark, small_data)
+    scans = pushed_filters(written_plans, "reading_docs")
+    assert len(scans) == 4
+    assert sum("GreaterThanOrEqual(time_text" in filters for filters in scans) == 1
+
+
+def test_long_series_are_filled_and_lagged_in_one_shuffle(strained_spark, small_data):
+    plan = physical_plan(training_features(read_table(strained_spark, small_data, READINGS)))
+    keys = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    # Those by series alone move the few rows that sum up each block.
+    assert sorted(keys) == ["_series", "_series, _block", "station"]
+
+
+def test_a_salted_join_spreads_a_hot_key_and_copies_no_other(without_broadcasts):
+    without_broadcasts.conf.set("spark.sql.adaptive.enabled", False)
+    rows = without_broadcasts.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, without_broadcasts.range(100).selectExpr("id AS key", "-id AS value"), ["key"], ["id"])
+    assert tuples(joined, "id", "value") == [(no, -no if no % 3 else 0) for no in range(30_000) if no < 100 or no % 3 == 0]
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 10_000 * 20 / SALTS
+
+    counted = with_totals(rows, ["key"], ["id"], [F.count("*").alias("n")])
+    assert tuples(counted.groupBy("n").count()) == [(1, 20_000), (10_000, 10_000)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        stores.normalize_staging,
+        features.build_features,
+        lookups.answer_range_requests,
+        lookups.fetch_requested_readings,
+        changes.bulk_update_records,
+    ],
+)
+def test_joins_on_hot_keys_are_salted_without_broadcasts(without_broadcasts, awkward_data, written_plans, query):
+    result = query(without_broadcasts, awkward_data)
+    assert "_salt" in "".join([*written_plans, physical_plan(result)])
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[query.__name__], awkward_data))

@@ -8,12 +8,14 @@ from pathlib import Path
 import pytest
 
 from hazeloom.plans import exploration, loading
+from hazeloom.queries import files as file_queries
 from hazeloom.schema import CSV_LINES, READING_DOCS, REJECTED_LINES, REJECTED_STAGING_ROWS, STAGING_ROWS, STATIONS
 from hazeloom.sources import station_csv
 from hazeloom.sources.inline import small_table
 from hazeloom.sources.line_archive import restore_files
+from hazeloom.sources.parquet import table_path
 from hazeloom.sources.store import Store
-from tests.helpers import column, deliver, hour, tuples
+from tests.helpers import HEADER, column, deliver, hour, tuples
 
 
 @pytest.fixture
@@ -67,9 +69,44 @@ def test_a_missing_folder_and_a_folder_without_files_are_errors(spark, tmp_path)
 
 def test_archived_files_are_restored_from_parallel_pieces(spark):
     lines = [("deep/a.csv", no, f"é{no}") for no in (1, 2, 3, 7, 8, 20)] + [("b.csv", 2, "top"), ("b.csv", 4, "x")]
-    folder = Path(restore_files(small_table(spark, lines, CSV_LINES.ddl), lines_per_piece=3).removeprefix("file:"))
-    assert (folder / "deep/a.csv").read_text("utf-8") == "é1\né2\né3\n\n\n\né7\né8\n" + "\n" * 11 + "é20\n"
-    assert (folder / "b.csv").read_text() == "top\n\n\nx\n"
+    restored = restore_files(small_table(spark, lines, CSV_LINES.ddl), lines_per_piece=3)
+    folder = Path(restored.removeprefix("file:"))
+
+    def pieces(name):
+        return [path.read_text("utf-8") for path in [folder / name, *sorted((folder / f"{name}.pieces").iterdir())]]
+
+    assert pieces("deep/a.csv") == ["é1\né2\n", "é3\n", "\n\n\né7\né8\n", "\n" * 11 + "é20\n"]
+    assert pieces("b.csv") == ["top\n\n", "\nx\n"]
+    read = station_csv.read_tree(spark, restored).lines([])
+    assert tuples(read, "source_file", "line_no", "line_text") == [lines[-1], *lines[1:6]]
+
+
+def test_no_file_is_passed_over_for_its_name(spark, tmp_path):
+    names = sorted(["a.csv", "_b.csv", ".c.csv", "_old/d.csv", "site_data_2015-01-01T10:00.csv", "e [1] 50%+.csv"])
+    lines = [(name, *line) for name in names for line in enumerate([HEADER, "1,2015,1,1,0,10,1,N,A"], start=1)]
+    small_table(spark, lines, CSV_LINES.ddl).write.parquet(table_path(str(tmp_path), CSV_LINES))
+    assert column(file_queries.stack_csv_files(spark, str(tmp_path)), "source_file", "source_file") == names
+    schemas = file_queries.infer_csv_schemas(spark, str(tmp_path)).where("column_name = 'PM2.5'")
+    assert tuples(schemas, "source_file", "inferred_type", "data_lines") == [(name, "integer", 1) for name in names]
+    assert tuples(file_queries.explore_station_files(spark, str(tmp_path)).where("measure = 'pm25'"), "present") == [(6,)]
+    assert tuples(file_queries.stage_csv_files(spark, str(tmp_path)), "source_file") == [(names[-1],)]
+
+
+@pytest.mark.parametrize("task_bytes", [20, 44])
+def test_every_kind_of_line_end_may_fall_on_the_edge_of_a_range(spark, tmp_path, task_bytes):
+    session, chance = spark.newSession(), random.Random(task_bytes)
+    session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    text = "No\n" + "".join(chance.choices(["\n", "\r", "\r\n", "1", "22"], k=200))
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    expected = [(no, line) for no, line in enumerate(text.splitlines(), start=1) if line and no > 1]
+    assert tuples(station_csv.read_tree(session, str(tmp_path)).lines([]), "line_no", "line_text") == expected
+
+
+def test_a_wide_file_has_a_parser_of_its_own(spark, tmp_path):
+    deliver(tmp_path, "wide.csv", "," * 99 + "7", header="," * 99 + "PM2.5")
+    files = station_csv.read_tree(spark, deliver(tmp_path, "narrow.csv", "5", header="PM2.5"))
+    assert files.widths == {1, 100}
+    assert tuples(station_csv.stack(files), "source_file", "pm25") == [("narrow.csv", 5), ("wide.csv", 7)]
 
 
 def test_an_archived_name_cannot_lead_out_of_the_folder(spark):

@@ -55,9 +55,12 @@ class Inbox:
 
 def test_a_replay_comes_in_ascending_batches(spark, small_data, tmp_path):
     readings, batches = read_table(spark, small_data, READINGS), []
-    writer = replay(readings.orderBy("pm25"), READINGS, "reading_id").writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda batch, _: batches.append(column(batch, "reading_id")))
-    writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(column(batch, "reading_id")))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+
+    replay(readings.orderBy("pm25"), READINGS, "reading_id", start)
     assert len(batches) == 3
     assert [reading_id for batch in batches for reading_id in batch] == column(readings, "reading_id")
 
@@ -87,10 +90,10 @@ def test_each_file_is_staged_once(spark, tmp_path):
     folder = deliver(tmp_path / "in", "site_data_b.csv", "1,2015,1,1,0,1.005,1,N,A", "2,2015,1,1,1,NA,1,N,A")
     with stop_during_commit(after_publishing=True):
         ingest.stage_arrivals(spark, folder, location).awaitTermination()
-    deliver(tmp_path / "in", "site_data_a.csv", "made up and unreadable")
+    deliver(tmp_path / "in", "site_data_a 10:00+%é.csv", "made up and unreadable")
     ingest.stage_arrivals(spark, folder, location).awaitTermination()
     assert tuples(ingest.file_ledger(Store(spark, location))) == [
-        ("site_data_a.csv", 0, 1, 0, None),
+        ("site_data_a 10:00+%é.csv", 0, 1, 0, None),
         ("site_data_b.csv", 2, 0, 1, Decimal("1.01")),
     ]
 
@@ -106,6 +109,15 @@ def test_a_correction_in_a_later_batch_keeps_the_ids(spark, tmp_path):
     assert after.asDict() == before.asDict() | {"wd": None, "pm25": 5}
 
 
+def test_a_batch_that_is_delivered_again_does_not_undo_a_correction(spark, tmp_path):
+    row = {"station_name": "A", "obs_year": 2015, "obs_month": 1, "obs_day": 1, "obs_hour": 0}
+    first, correction = row | {"staging_id": 1, "pm25": 10}, row | {"staging_id": 2, "pm25": 99}
+    inbox, seen = Inbox(spark, tmp_path, STAGING_ROWS, ingest.merge_staged_rows), []
+    for delivered in (first, correction, first):
+        seen += tuples(hourly_view(RelationalTables.read(inbox.deliver([delivered]).catch_up().read)), "pm25")
+    assert seen == [(10,), (99,), (99,)]
+
+
 def test_a_call_that_is_delivered_again_later_counts_once(spark, tmp_path):
     create = call(1, "doc", "POST", pm25=1)
     inbox = Inbox(spark, tmp_path, API_REQUESTS, ingest.apply_document_requests)
