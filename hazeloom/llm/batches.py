@@ -19,6 +19,7 @@ from hazeloom.session import setting
 SLICE_BYTES = 1 << 21
 # What a row counts for besides its texts, so that a slice of tiny rows stays small too.
 ROW_BYTES = 128
+MAX_BROADCAST_KEYS = 2_000_000
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -70,6 +71,14 @@ def write_down(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a written table of one or two ids a row, and mark it for broadcast if it is within the bound.
+
+    Spark's own threshold is far lower, but here the other way is to shuffle every text of the corpus.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def whole_groups(slices: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Recut slices that are sorted by integer ``keys`` so that no group is divided. Groups must be bounded."""
     waiting: list[pa.RecordBatch] = []

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeloom.llm.batches import Columns, annotate, column, write_down
+from hazeloom.llm.batches import Columns, annotate, broadcast_if_few, column, write_down
 from hazeloom.llm.components import connected_components
 from hazeloom.llm.minhash import ExactOverlap, MinHashSettings, agreements_needed, shingle_sets, signatures, survives
 from hazeloom.llm.ragged import Ragged
@@ -107,6 +107,7 @@ def _confirm(families: DataFrame, originals: DataFrame, texts: DataFrame, settin
 
     weight = F.greatest(F.col("n_shingles") / settings.block_shingles, F.lit(1 / settings.block_documents))
     members = write_down(families.join(originals.select("doc_id", "text_key", weight.alias("weight")), "doc_id"))
-    wanted = texts.join(members, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
+    row_key = ["doc_id", "text_key"]
+    wanted = texts.join(broadcast_if_few(members.select(row_key)), row_key, "left_semi").dropDuplicates(row_key)
     payloads = write_down(wanted.select("doc_id", F.col("text").alias("payload")))
     return cluster_groups(members.drop("text_key"), payloads, make_test)
