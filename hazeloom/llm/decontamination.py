@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeloom.llm.batches import ROW_BYTES, Columns, map_slices, write_down
+from hazeloom.llm.batches import ROW_BYTES, Columns, broadcast_if_few, map_slices, write_down
 from hazeloom.llm.latent_space import LatentSpace, SpaceSettings, cut_passages, fit_space
 from hazeloom.llm.ragged import Ragged
 from hazeloom.llm.words import terms
@@ -82,7 +82,7 @@ def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows that leak nothing, with all their columns."""
-    keys = leaks.select("doc_id", "text_key")
+    keys = broadcast_if_few(leaks.select("doc_id", "text_key"))
     return documents.join(keys, _same_row(documents["doc_id"], F.xxhash64(documents["text"]), keys), "left_anti")
 
 
