@@ -19,7 +19,7 @@ _FIRST_TEXT_DAY, _LAST_TEXT_DAY = -719_162, 2_932_896
 
 
 def touched_days(rows: DataFrame, first: Column | str, last: Column | str | None = None) -> Days:
-    """The days of the rows' times, or of the ranges from ``first`` to ``last``. The calendar bounds what is collected."""
+    """The days of the rows' times, or of the ranges from ``first`` to ``last``. The calendar bounds their number."""
     start, end = (F.unix_date(as_column(time).cast("date")) for time in (first, first if last is None else last))
     by_start = rows.groupBy(start.alias("start")).agg(F.max(end).alias("end")).dropna().toArrow().sort_by("start")
     if not len(by_start):

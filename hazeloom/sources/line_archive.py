@@ -31,7 +31,8 @@ def restore_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> s
     ship_library(spark)
     folder = Location(spark, scratch_path(spark, "files"))
     folder.create()
-    lines, piece = lines.withColumn("piece_no", F.floor(F.col("line_no") / lines_per_piece)), ["source_file", "piece_no"]
+    piece = ["source_file", "piece_no"]
+    lines = lines.withColumn("piece_no", F.floor(F.col("line_no") / lines_per_piece))
     in_file = Window.partitionBy("source_file").orderBy("piece_no")
     # Each later piece starts with a row without text, which stands for the last line before it.
     joints = lines.groupBy(*piece).agg(F.lag(F.max("line_no")).over(in_file).alias("line_no")).dropna()

@@ -120,7 +120,9 @@ def _read(spark: SparkSession, root: str, listed: list[FileInfo], is_wanted: Cal
     return TextFiles(headers, lines, line_count, frozenset(counted["width"].unique().to_pylist()))
 
 
-def _with_pieces(root: str, listed: list[FileInfo], is_wanted: Callable[[FileInfo], bool]) -> list[tuple[str, str, int]]:
+def _with_pieces(
+    root: str, listed: list[FileInfo], is_wanted: Callable[[FileInfo], bool]
+) -> list[tuple[str, str, int]]:
     """The name of each wanted file, with the path and size of itself and then of each of its pieces."""
     files, base = arrow_files(root)
     folders = {entry.path for entry in listed if entry.type == FileType.Directory}

@@ -21,7 +21,11 @@ def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batc
 
 
 def replay(
-    rows: DataFrame, table: Table, order: str, start: Callable[[DataFrame], StreamingQuery], batches: int = REPLAY_BATCHES
+    rows: DataFrame,
+    table: Table,
+    order: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    batches: int = REPLAY_BATCHES,
 ) -> None:
     """Backfill a streaming job with stored rows, in batches of ascending ``order``, an id that is never null.
 

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from hazeloom.operators.series import MIN_BLOCK_ROWS_SETTING
 from hazeloom.session import local_session
 from tests.awkward_network import write_awkward_network
+from tests.helpers import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +65,16 @@ def empty_data(awkward_data: str, tmp_path_factory: pytest.TempPathFactory) -> s
 @pytest.fixture(params=["medium_data", "awkward_data"])
 def any_data(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all Parquet tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -148,7 +148,7 @@ def test_a_single_row_is_enough_and_none_is_an_error(spark, tmp_path):
 
 
 def test_settings_bound_the_model_and_the_inputs_per_node():
-    assert [ForestSettings(inputs_per_node=rule).limits(41).eligible for rule in ("all", "sqrt", "log2")] == [41, 6, 5]
+    assert [ForestSettings(inputs_per_node=rule).rule(41).eligible for rule in ("all", "sqrt", "log2")] == [41, 6, 5]
     with pytest.raises(ValueError, match="too large"):
         ForestSettings(max_depth=30)
 

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazeloom.operators.features import training_features
@@ -17,19 +16,6 @@ from tests.helpers import assert_same_rows, physical_plan, run_sql, table_of, tu
 from tests.test_queries_against_sql import STATEMENTS
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all Parquet tables that are written during the test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments, **options):
-        plans.append(writer._spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted"))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
-
-
 @pytest.fixture
 def without_broadcasts(spark):
     session = spark.newSession()
@@ -108,7 +94,8 @@ def test_a_salted_join_spreads_a_hot_key_and_copies_no_other(without_broadcasts)
     without_broadcasts.conf.set("spark.sql.adaptive.enabled", False)
     rows = without_broadcasts.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     joined = salted_join(rows, without_broadcasts.range(100).selectExpr("id AS key", "-id AS value"), ["key"], ["id"])
-    assert tuples(joined, "id", "value") == [(no, -no if no % 3 else 0) for no in range(30_000) if no < 100 or no % 3 == 0]
+    expected = [(no, -no if no % 3 else 0) for no in range(30_000) if no < 100 or no % 3 == 0]
+    assert tuples(joined, "id", "value") == expected
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 10_000 * 20 / SALTS
 
     counted = with_totals(rows, ["key"], ["id"], [F.count("*").alias("n")])

@@ -88,7 +88,8 @@ def test_no_file_is_passed_over_for_its_name(spark, tmp_path):
     assert column(file_queries.stack_csv_files(spark, str(tmp_path)), "source_file", "source_file") == names
     schemas = file_queries.infer_csv_schemas(spark, str(tmp_path)).where("column_name = 'PM2.5'")
     assert tuples(schemas, "source_file", "inferred_type", "data_lines") == [(name, "integer", 1) for name in names]
-    assert tuples(file_queries.explore_station_files(spark, str(tmp_path)).where("measure = 'pm25'"), "present") == [(6,)]
+    summary = file_queries.explore_station_files(spark, str(tmp_path))
+    assert tuples(summary.where("measure = 'pm25'"), "present") == [(6,)]
     assert tuples(file_queries.stage_csv_files(spark, str(tmp_path)), "source_file") == [(names[-1],)]
 
 

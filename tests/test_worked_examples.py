@@ -111,7 +111,10 @@ EXPECTED = {
     ),
     "weekday_profile": ("*", [(3, "Thursday", 4, 30), (4, "Friday", 1, 5), (6, "Sunday", 1, 100)]),
     "station_means": ("*", [("Alder", 2, 20), ("Birch", 1, 80), ("Cedar", 3, None)]),
-    "latest_per_station": ("station reading_id pm25 newest_overall", [("Alder", 4, None, False), ("Birch", 5, 100, True)]),
+    "latest_per_station": (
+        "station reading_id pm25 newest_overall",
+        [("Alder", 4, None, False), ("Birch", 5, 100, True)],
+    ),
     "series_coverage": (
         "*",
         [("Alder", 4, hour(0), hour(5), 3, 3, 3), ("Birch", 2, hour(0), hour(MARCH), 2, MARCH - 1, MARCH - 1)],
@@ -215,7 +218,7 @@ def test_history_gives_real_lags_and_never_looks_ahead(spark, tmp_path):
 
 
 def test_lagged_correlations_equal_pandas(spark, tmp_path):
-    series = pd.DataFrame({"pm25": [n * n % 17 if n % 9 else None for n in range(60)], "wspm": [n**3 % 31 for n in range(60)]})
+    series = pd.DataFrame({"pm25": n * n % 17 if n % 9 else None, "wspm": n**3 % 31} for n in range(60))
     readings = [reading(no, "Alder", no, row.pm25) | {"wspm": row.wspm} for no, row in series.iterrows()]
     folder = write_tables(tmp_path, {schema.READINGS: readings[::-1]})
     expected = [(lag, round(series["pm25"].corr(series["wspm"].shift(lag)), 2)) for lag in range(1, 25)]
