@@ -172,13 +172,18 @@ class _WrappedPage:
         return total
 
     def _narrower(self, path: str) -> str | None:
-        """The one container inside a place that holds the article, if there is such a one."""
+        """The one container inside a place that holds the article, if there is such a one.
+
+        That is an article or main element, else the one with the title, else one with most of the prose. Only
+        the first is followed if that leaves paragraphs behind which stand loose in the place.
+        """
         children, total = self._children(path), self._prose[path]
         boxes = [inner for inner, child in children.items() if child.tag in CONTAINERS or "-" in child.tag]
         boxes.sort(key=lambda inner: -self._prose[inner])
         if not boxes or not total or self._elements[path][0].tag == "article" or self._is_repeated(path):
             return None
-        beside = sum(self._prose[inner] for inner, child in children.items() if inner not in boxes and child.tag != "h1")
+        loose = [inner for inner, child in children.items() if inner not in boxes and child.tag != "h1"]
+        beside = sum(map(self._prose.get, loose))
         for tags, share in ((("article", "main"), 0.2), (("h1",), 0.2), ((TEXT,), 0.6)):
             for inner in boxes:
                 if self._prose[inner] >= share * total and self._holds(inner, tags):

@@ -15,6 +15,7 @@ MAX_DEPTH = 128
 # Tags by the part that they play in HTML.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+_LANDMARKS = frozenset("article h1 main".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big body cite code data del dfn em font head html i ins kbd label mark nobr picture q s samp "
@@ -130,7 +131,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    marked = tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(" ".join(names))))
+    words = map(str.lower, _NAME_PART.findall(" ".join(names)))
+    marked = tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words)
     label = ".".join([tag, *_NAME_PART.findall(names[0])]) if names else tag
     return label[:64], tag in _FURNITURE_TAGS or hidden or marked
 
@@ -138,7 +140,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
 def _finish(element: Element, page_chars: int, in_article: bool) -> None:
     """Tell nameless containers apart by what they begin with, and clear marks that cannot be meant."""
     for child in element.children:
-        if child.furniture and (landmarks := [inner for inner in child.walk() if inner.tag in ("h1", "main", "article")]):
+        if child.furniture and (landmarks := [inner for inner in child.walk() if inner.tag in _LANDMARKS]):
             if in_article and "header" in child.label:
                 child.furniture, child.children = False, [inner for inner in landmarks if inner.tag == "h1"]
             elif child.tag in CONTAINERS and any(not inner.furniture for inner in landmarks):

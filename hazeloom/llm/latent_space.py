@@ -130,8 +130,8 @@ def _gram_times(probe: np.ndarray, idf: np.ndarray) -> Callable[[np.ndarray], np
         columns = columns.ravel()[filled]
         entries = filled[np.argsort(columns, kind="stable")]
         sizes = np.bincount(columns, minlength=len(probe))
-        by_column = zip(Ragged.of_sizes(weights.ravel()[entries], sizes), Ragged.of_sizes(entries // passages.shape[1], sizes))
-        return np.array([values @ projected.take(rows, axis=0) for values, rows in by_column])
+        transposed = [Ragged.of_sizes(part, sizes) for part in (weights.ravel()[entries], entries // passages.shape[1])]
+        return np.array([values @ projected.take(rows, axis=0) for values, rows in zip(*transposed)])
 
     return multiply
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from hazeloom.llm.batches import write_down
 from hazeloom.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from hazeloom.operators.skew import salted_join
-from hazeloom.sources.inline import small_table
 
 # What SPDX calls terms that exist but were not recognised.
 UNRECOGNISED = "NOASSERTION"
@@ -69,50 +68,52 @@ def _headers(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("text", F.lower("text"))
         .where(is_legal("text"))
-        .select("file", F.explode(passages).alias("header"))
-        .where(is_legal("header"))
-        .select("file", F.xxhash64("header").alias("passage"), F.explode(_terms(F.col("header"))).alias("term"))
+        .select("file", F.explode(passages).alias("text"))
+        .where(is_legal("text"))
+        .withColumn("passage", F.xxhash64("text"))
     )
 
 
-def _terms(lowered: Column) -> Column:
-    """Distinct words and version numbers. Spellings of "licence" agree, "2.0" is "2", and years are left out."""
-    uniform = F.regexp_replace(F.replace(lowered, F.lit("licenc"), F.lit("licens")), r"\.0\b|[0-9]{4,}", " ")
-    return F.array_distinct(F.regexp_extract_all(uniform, F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)?"), 0))
+def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Words and version numbers with one plus the logarithm of their count. A repeated passage counts once.
+
+    Spellings of "licence" agree, "2.0" is "2", and years are left out.
+    """
+    uniform = F.regexp_replace(F.replace("text", F.lit("licenc"), F.lit("licens")), r"\.0\b|[0-9]{4,}", " ")
+    terms = F.regexp_extract_all(uniform, F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)?"), 0)
+    placed = passages.select(*keys, F.posexplode(terms).alias("place", "term")).repartition(keys[0]).distinct()
+    return placed.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _best_matches(headers: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
     """Cosines from an inverted index of the templates, so that only shared terms cost anything.
 
-    A term counts once in a passage. Its inverse frequency is taken over the templates, because it is there to
-    tell them apart; a term that none has weighs like one that a single template has. The templates come from
-    the program, so their size is known when they are broadcast.
+    A term's inverse frequency is taken over the templates, because it is there to tell them apart; a term that
+    none has weighs like one that a single template has. The templates come from the program, so their size is
+    known when they are broadcast.
     """
     wordings = [
-        (name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")
+        F.struct(F.lit(name).alias("license"), F.lit(text.lower()).alias("text"))
+        for name, texts in templates.items()
+        for text in (*texts, f"SPDX-License-Identifier: {name}")
     ]
-    numbered = [(number, *wording) for number, wording in enumerate(wordings)]
+    numbered = headers.sparkSession.range(1).select(F.posexplode(F.array(*wordings)).alias("template", "wording"))
     postings = write_down(
-        small_table(headers.sparkSession, numbered, "template int, license string, text string")
-        .coalesce(1)
-        .select("template", "license", F.explode(_terms(F.lower("text"))).alias("term"))
+        _term_frequencies(numbered.select("template", "wording.*"), ["template", "license"])
         .withColumn("idf", F.log1p(len(wordings) / F.count("*").over(Window.partitionBy("term"))))
-        .withColumn("template_norm", F.sqrt(F.sum(F.col("idf") ** 2).over(Window.partitionBy("template"))))
+        .withColumn("template_weight", _normalised(F.col("tf") * F.col("idf"), ["template"]))
     )
-    weight = F.coalesce("idf", F.lit(math.log1p(len(wordings))))
+    idf = F.coalesce("idf", F.lit(math.log1p(len(wordings))))
     weighted = (
-        headers.repartition("file")
-        .distinct()
+        _term_frequencies(headers, ["file", "passage"])
         .join(F.broadcast(postings.select("term", "idf").distinct()), "term", "left")
-        .withColumn("norm", F.sqrt(F.sum(weight**2).over(Window.partitionBy("file", "passage"))))
-        .drop("idf")
+        .select("file", "passage", "term", _normalised(F.col("tf") * idf, ["file", "passage"]).alias("weight"))
     )
-    cosine = F.sum(F.col("idf") ** 2 / (F.col("norm") * F.col("template_norm")))
     preference = F.struct(F.col("license") != ALL_RIGHTS_RESERVED, "similarity", "license")
     return (
         weighted.join(F.broadcast(postings), "term")
         .groupBy("file", "passage", "template", "license")
-        .agg(F.round(cosine, 6).alias("similarity"))
+        .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("file")
         .agg(F.max(preference).alias("best"))
@@ -120,16 +121,18 @@ def _best_matches(headers: DataFrame, templates: Mapping[str, Sequence[str]], mi
     )
 
 
+def _normalised(weight: Column, vector: Sequence[str]) -> Column:
+    return weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(*vector)))
+
+
 def _nearest_licensed_folders(scanned: DataFrame) -> DataFrame:
     """For each folder with files, its deepest ``ancestor`` that has a licence file, itself included."""
     recognised = F.sort_array(F.collect_set("own_license"))
-    licensed = (
-        scanned.where("is_license_file")
-        .groupBy(F.col("folder").alias("ancestor"))
-        .agg(F.when(F.size(recognised) > 0, recognised).otherwise(F.array(F.lit(UNRECOGNISED))).alias("folder_licenses"))
-    )
+    licenses = F.when(F.size(recognised) > 0, recognised).otherwise(F.lit([UNRECOGNISED])).alias("folder_licenses")
+    licensed = scanned.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(licenses)
     parts = F.split("folder", "/")
-    prefixes = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda depth: F.array_join(F.slice(parts, 1, depth), "/"))
+    depths = F.sequence(F.lit(0), F.size(parts))
+    prefixes = F.transform(depths, lambda depth: F.array_join(F.slice(parts, 1, depth), "/"))
     lineage = scanned.select("folder").dropna().distinct().withColumn("ancestor", F.explode(prefixes))
     return (
         salted_join(lineage, licensed, ["ancestor"], ["folder"])

@@ -66,9 +66,9 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         identifier: (
             f"This work is licensed under the GNU {name}, version {version}.",
             f"GNU {name} Version {version}",
-            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
-            f"as published by the Free Software Foundation, either version {version} of the License, or (at your "
-            "option) any later version.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            f"GNU {name} as published by the Free Software Foundation, either version {version} of the License, or "
+            "(at your option) any later version.",
         )
         for identifier, (name, version) in _GNU_NAMES.items()
     },

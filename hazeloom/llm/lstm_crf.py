@@ -126,7 +126,9 @@ def _emit(weights: Weights, steps: Iterable[_Step], shape: tuple[int, int]) -> n
     return scores
 
 
-def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradients(
+    scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss, and expected less observed uses of each score and transition, by scaled forward-backward."""
     scores = scores - scores.max(axis=1, keepdims=True)
     likelihoods, moves = np.exp(np.maximum(scores, -30)), np.exp(transitions)

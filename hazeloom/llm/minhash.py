@@ -68,13 +68,14 @@ def agreements_needed(settings: MinHashSettings) -> dict[int, int]:
     """
     similarity = (np.arange(2000) + 0.5) / 2000
     agreement = similarity + (1 - similarity) * CHANCE_AGREEMENT
+    high_enough = 100 * similarity + 0.05 >= settings.threshold_percent
     looks = [*range(settings.batch_hashes, settings.hashes, settings.batch_hashes), settings.hashes]
     needed = {}
     for compared in looks:
         agreed = np.arange(compared + 1)[:, None]
         evidence = agreed * np.log(agreement) + (compared - agreed) * np.log1p(-agreement)
         posterior = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        similar = posterior[:, 100 * similarity + 0.05 >= settings.threshold_percent].sum(axis=1) / posterior.sum(axis=1)
+        similar = posterior[:, high_enough].sum(axis=1) / posterior.sum(axis=1)
         needed[compared] = int(np.argmax(similar >= settings.miss_probability / len(looks)))
     return needed
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeloom.llm.batches import Columns, annotate, broadcast_if_few, column, write_down
@@ -58,10 +58,9 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
     rows = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.struct(*map(column, documents.columns)).alias("row")
     )
-    kept = rows.join(dropped, "doc_id", "left_anti")
-    others = F.to_json(F.col("row").dropFields("text"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"), others))
-    return kept.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+    order = {"text_key": F.xxhash64("row.text"), "others": F.to_json(F.col("row").dropFields("text"))}
+    once = first_per_key(rows.withColumns(order), ["doc_id"], list(order))
+    return once.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def _sketch(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -82,8 +81,8 @@ def _plausible_families(originals: DataFrame, settings: MinHashSettings) -> Data
         signed = Ragged.of_binary(payloads).values.reshape(-1, settings.hashes)
         return lambda left, right: survives(signed, left, right, needed)
 
-    width = settings.band_hashes
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
+    starts = range(1, settings.hashes + 1, settings.band_hashes)
+    bands = [F.xxhash64(F.lit(start), F.substring("signature", start, settings.band_hashes)) for start in starts]
     weight = F.lit(1 / settings.block_documents).alias("weight")
     buckets = originals.select(F.explode(F.array(*bands)).alias("group"), "doc_id", weight)
     links = cluster_groups(buckets, originals.select("doc_id", F.col("signature").alias("payload")), make_test)

@@ -23,7 +23,7 @@ _SEPARATORS = string.whitespace + ".,;:!?\"'"
 def tagger_from_labels(
     labelled: DataFrame, max_examples: int = 8_000, settings: TaggerSettings = TaggerSettings()
 ) -> SpanTagger:
-    """Train on rows of ``text`` and ``spans(kind, start, end)``: on the surroundings of at most ``max_examples`` spans."""
+    """Train on rows of ``text`` and ``spans(kind, start, end)``, around at most ``max_examples`` of the spans."""
     first = F.greatest(F.col("span.start") - EXAMPLE_CHARS // 2, F.lit(0))
     stop = F.col("span.start") + EXAMPLE_CHARS
     around = labelled.select("text", "spans", F.explode("spans").alias("span")).select(

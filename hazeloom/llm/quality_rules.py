@@ -86,7 +86,7 @@ def learn_references(documents: DataFrame, settings: RuleSettings = RuleSettings
         .groupBy("lang", "class")
         .agg(F.percentile("value", 0.5, F.col("n")).alias("share"), F.sum("n").alias("documents"))
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("class", "share"))).alias("classes"), F.max("documents").alias("size"))
+        .agg(F.collect_list(F.struct("class", "share")).alias("classes"), F.max("documents").alias("size"))
         .where(F.col("size") >= settings.min_reference_documents)
         .join(common, "lang")
         .join(by_word.groupBy("lang").agg(F.sum("n").alias("words")), "lang")
@@ -96,7 +96,7 @@ def learn_references(documents: DataFrame, settings: RuleSettings = RuleSettings
         hashes, uses = np.array(row.common, np.int64).T
         order = np.argsort(hashes.view(np.uint64))
         references[row.lang] = LanguageReference(
-            _shares(np.array([entry.share for entry in row.classes])),
+            _shares(np.array([entry.share for entry in sorted(row.classes)])),
             hashes.view(np.uint64)[order],
             np.append(uses[order], row.words - uses.sum()) / row.words,
         )

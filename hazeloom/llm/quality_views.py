@@ -27,7 +27,8 @@ def content_view(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
     echo = np.append(np.diff(sequence.values, prepend=np.uint64(0)) == 0, False)
     echo[sequence.bounds] = False
     echoes = sequence.count(echo[:-1]) / np.maximum(sequence.sizes, 1)
-    shares = np.column_stack([characters / np.maximum(characters.sum(axis=1, keepdims=True), 1), repeated_pairs, echoes])
+    kinds = characters / np.maximum(characters.sum(axis=1, keepdims=True), 1)
+    shares = np.column_stack([kinds, repeated_pairs, echoes])
     present = np.zeros((len(texts), len(vocabulary) + 1))
     present[different.owners, places_in(vocabulary, different.values)] = 1
     # Shares count in tenths, which puts them on the scale of the indicators.

@@ -40,7 +40,7 @@ def scan(
 
 
 def search_where(texts: pa.Array, needed: str, search: Callable[[str], list[Span]]) -> list[list[Span]]:
-    """``search`` every text. ``needed`` is an RE2 pattern that all texts with a finding match, to pass the rest fast."""
+    """``search`` the texts that match ``needed``, a quick RE2 pattern without which there can be no finding."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(pc.match_substring_regex(texts, needed).fill_null(False).to_numpy(False)):
         found[row] = search(texts[row].as_py())

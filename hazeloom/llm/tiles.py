@@ -51,7 +51,8 @@ def cluster_groups(members: DataFrame, payloads: DataFrame, make_test: TestMaker
             _blocks_for(F.when(~loose, F.col("weight"))).alias("led_blocks"),
         ]
         sized = with_totals(divided, ["group"], ["doc_id"], totals, having=F.col("loose_blocks") > 0)
-        block = F.when(loose, _block_among("loose_blocks")).otherwise(F.col("loose_blocks") + _block_among("led_blocks"))
+        led_block = F.col("loose_blocks") + _block_among("led_blocks")
+        block = F.when(loose, _block_among("loose_blocks")).otherwise(led_block)
         partners = _numbers_below(F.col("loose_blocks") + F.when(loose, F.col("led_blocks")).otherwise(0))
         paired = sized.withColumn("partner", F.explode(partners)).withColumns(
             {"block": block, "origin": F.when(loose, F.col("doc_id")).otherwise(F.col("leader")), "blocks": F.lit(1)}

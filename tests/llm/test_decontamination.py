@@ -1,4 +1,3 @@
-from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -33,7 +32,8 @@ def test_the_common_subsequence_equals_the_textbook_table(first, second):
 
 def test_the_randomised_svd_approaches_the_exact_one(spark):
     chance = Random(0)
-    texts = [" ".join(chance.choices(RARE_WORDS[20 * topic :][:20], k=48)) for topic in range(6) for _ in range(5 + 9 * topic)]
+    topics = [RARE_WORDS[20 * topic :][:20] for topic in range(6) for _ in range(5 + 9 * topic)]
+    texts = [" ".join(chance.choices(topic, k=48)) for topic in topics]
     chosen = SpaceSettings(columns=512, rank=6, oversampling=10, power_iterations=1)
     space = fit_space(documents_of(spark, texts), chosen)
     columns, weights = tf_idf(cut_passages(terms(pa.array(texts)), 24).values, space.idf, chosen.columns)
@@ -46,8 +46,12 @@ def test_the_randomised_svd_approaches_the_exact_one(spark):
 
 def reworded(chance, text, share):
     """Drop, replace or put a word before that share of the words, and change case and punctuation."""
-    edits = lambda word: chance.choice(["", chance.choice(RARE_WORDS), f"{chance.choice(RARE_WORDS)}, {word}"])
-    return " ".join(edits(word) if chance.random() < share else word for word in text.upper().replace(".", ";").split())
+
+    def edited(word):
+        other = chance.choice(RARE_WORDS)
+        return chance.choice(["", other, f"{other}, {word}"]) if chance.random() < share else word
+
+    return " ".join(map(edited, text.upper().replace(".", ";").split()))
 
 
 @pytest.mark.parametrize("block_bytes", [LeakSettings.block_bytes, 6_000], ids=["one block", "several blocks"])
@@ -58,7 +62,7 @@ def test_retrieval_finds_what_comparing_everything_finds(spark, block_bytes):
     texts = [f"{prose(chance, chance.randrange(60))} {leak} {prose(chance, chance.randrange(60))}" for leak in planted]
     texts += [prose(chance, 120) for _ in range(200)] + [" ".join(sorted(item.split())) for item in items]
     benchmark = small_table(spark, enumerate(items), BENCHMARK.ddl)
-    leaks = find_leaks(documents_of(spark, texts), benchmark, replace(LeakSettings(), block_bytes=block_bytes))
+    leaks = find_leaks(documents_of(spark, texts), benchmark, LeakSettings(block_bytes=block_bytes))
     found = set(tuples(leaks, "doc_id", "item_id"))
 
     expected = {
@@ -108,4 +112,5 @@ def test_awkward_rows_and_items_are_told_apart(spark):
 def test_the_supplied_corpus_is_flagged_where_it_quotes_an_item(spark, medium_data):
     texts = pq.read_table(f"{medium_data}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     items = pq.read_table(f"{medium_data}/benchmark.parquet")["text"].to_pylist()
-    assert by_id(benchmark_leaks(spark, medium_data), "contaminated") == [any(i in text for i in items) for text in texts]
+    quoting = [any(item in text for item in items) for text in texts]
+    assert by_id(benchmark_leaks(spark, medium_data), "contaminated") == quoting

@@ -29,8 +29,8 @@ SITES = {
         '<h1>{title}</h1><div class="entry">{body}</div></div><div class="sidebar">{teaser}</div></div>'
     ),
     "opaque": (
-        '<div class="qa">{menu}</div><div class="qb"><div class="qc"><h1>{title}</h1>{body}<div class="qd">Tell a friend.'
-        '</div></div><div class="qe">{comments}</div></div><div class="qf">{teaser}</div>'
+        '<div class="qa">{menu}</div><div class="qb"><div class="qc"><h1>{title}</h1>{body}'
+        '<div class="qd">Tell a friend.</div></div><div class="qe">{comments}</div></div><div class="qf">{teaser}</div>'
     ),
     "tables": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{teaser}</table><center>Since 1999</center>",
     "bare": "{menu}<h1>{title}</h1>{body}<div>Printed from our site.</div>",
@@ -46,8 +46,9 @@ def page(chance, site, no):
 
     forms = ["<p>{}</p>", "<p>{}", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
     title, blocks = words(5), [words(chance.randrange(20, 60)) for _ in range(chance.randrange(2, 8))]
+    links = "".join(f'<li><a href="/?a>b">{words(1)}</a>' for _ in range(chance.randrange(3, 7)))
     parts = {
-        "menu": "<ul>" + "".join(f'<li><a href="/?a>b">{words(1)}</a>' for _ in range(chance.randrange(3, 7))) + "</ul>",
+        "menu": f"<ul>{links}</ul>",
         "body": "".join(chance.choice(forms).format(block) for block in blocks),
         "comments": "".join(f"<div><h4>{words(1)}</h4><p>{words(50)}</p></div>" for _ in range(chance.randrange(9))),
     }

@@ -4,7 +4,6 @@ import textwrap
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from hazeloom.llm.license_scan import UNRECOGNISED, scan_licenses
 from hazeloom.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
@@ -25,8 +24,9 @@ def as_comment(text):
 
 
 def test_notices_are_recognised_however_they_are_set(spark):
+    three_clauses = as_comment(TEMPLATES["BSD-3-Clause"][1])
     cases = [
-        ("a.py", f"# Copyright 2020 Nobody. All rights reserved.\n#\n{as_comment(TEMPLATES['BSD-3-Clause'][1])}", "BSD-3-Clause"),
+        ("a.py", f"# Copyright 2020 Nobody. All rights reserved.\n#\n{three_clauses}", "BSD-3-Clause"),
         ("b.py", f"{as_comment(TEMPLATES['BSD-2-Clause'][1])}\n\nimport os", "BSD-2-Clause"),
         ("c.py", f"{as_comment(TEMPLATES['GPL-2.0'][2])}\n\n{PLAIN_TEXT}", "GPL-2.0"),
         ("d.py", as_comment(TEMPLATES["LGPL-3.0"][2].replace("program", "library")), "LGPL-3.0"),
@@ -46,7 +46,8 @@ def test_similarity_is_the_cosine_of_dense_vectors(spark):
     uses = Counter(term for text in wordings for term in text.split())
 
     def unit(text):
-        weights = {term: math.log(1 + len(wordings) / uses.get(term, 1)) for term in text.split()}
+        counts = Counter(text.split()).items()
+        weights = {term: (1 + math.log(n)) * math.log(1 + len(wordings) / uses.get(term, 1)) for term, n in counts}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     headers = ["license of red", "blue permission today", "license license blue red"]
@@ -56,7 +57,7 @@ def test_similarity_is_the_cosine_of_dense_vectors(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10_000_000, -1], ids=["broadcast", "salted"])
-def test_files_inherit_from_the_nearest_folder_in_plain_sql(spark, monkeypatch, broadcast_bytes):
+def test_files_inherit_from_the_nearest_folder_in_plain_sql(spark, written_plans, broadcast_bytes):
     cases = [
         ("repo/LICENSE", MIT, "MIT", None, False),
         ("repo/src/deep/a.py", "pass", "MIT", "repo", False),
@@ -71,17 +72,16 @@ def test_files_inherit_from_the_nearest_folder_in_plain_sql(spark, monkeypatch,
         ("dual/e.rs", "", "Apache-2.0 AND MIT", "dual", False),
         ("repository/f.py", "pass", None, None, False),
     ]
-    session, plans, write = spark.newSession(), [], DataFrameWriter.parquet
+    session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(physical_plan(to._df)) or write(to, path))
     scanned = scan_licenses(files_of(session, cases))
     found = tuples(scanned, "doc_id", "license", "inherited_from", "differs_from_folder")
     assert [row[1:] for row in found] == [case[2:] for case in cases]
-    assert not re.search("Python|Pandas|Arrow|RDD", "".join([*plans, physical_plan(scanned)]))
+    assert not re.search("Python|Pandas|Arrow|RDD", "".join([*written_plans, physical_plan(scanned)]))
 
 
 def test_awkward_rows_each_get_a_result(spark):
-    rows = [(1, "LICENSE", MIT), (1, "LICENSE", MIT), (None, None, None), (2, None, APACHE), (2, "", ""), (3, "a/b", None)]
+    rows = [*[(1, "LICENSE", MIT)] * 2, (None, None, None), (2, None, APACHE), (2, "", ""), (3, "a/b", None)]
     files = with_clashing_columns(small_table(spark, rows, FILES))
     assert tuples(scan_licenses(files), "doc_id", "license", "similarity") == [
         (None, None, None),

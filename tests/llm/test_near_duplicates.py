@@ -38,15 +38,16 @@ def tangled_texts():
     base, passage = prose(chance, 120).split(), prose(chance, 70)
     family = [" ".join(chance.choice(RARE_WORDS) if chance.random() < 0.025 else w for w in base) for _ in range(90)]
     sharing = [f"{passage} {prose(chance, chance.randrange(5, 40))}" for _ in range(50)]
-    edge = [" ".join(RARE_WORDS[start : start + size]) for start, size in [(900, 79), (900, 104), (2000, 78), (2000, 104)]]
+    just_in_and_just_out = [(900, 79), (900, 104), (2000, 78), (2000, 104)]
+    edge = [" ".join(RARE_WORDS[start : start + size]) for start, size in just_in_and_just_out]
     short = ["a b", "A\tB ", "a b c", "é", "É", "", " ", None, None, "a a a a a", "a a a a a a a", "a a a a"]
     texts = [*chain, *family, *family[:9] * 3, " ".join(base), *sharing, *edge, *short]
     return chance.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("settings", [MinHashSettings(), MinHashSettings(block_documents=8)], ids=["whole", "in blocks"])
-def test_components_equal_those_of_all_pairs(spark, tangled_texts, settings):
-    found = find_near_duplicates(documents_of(spark, tangled_texts), settings)
+@pytest.mark.parametrize("block_documents", [MinHashSettings.block_documents, 8], ids=["whole", "in blocks"])
+def test_components_equal_those_of_all_pairs(spark, tangled_texts, block_documents):
+    found = find_near_duplicates(documents_of(spark, tangled_texts), MinHashSettings(block_documents=block_documents))
     assert tuples(found) == by_comparing_all_pairs(tangled_texts)
 
 

@@ -23,8 +23,8 @@ def assert_gapless(pieces, capacity):
 
 
 def cut(ids, capacity):
-    stops = sorted(range(len(ids), 0, -capacity))
-    return [(no, max(stop - capacity, 0), np.array(ids[:stop][-capacity:], "<u4").tobytes()) for no, stop in enumerate(stops)]
+    bounds = itertools.pairwise([0, *sorted(range(len(ids), 0, -capacity))])
+    return [(no, start, np.array(ids[start:stop], "<u4").tobytes()) for no, (start, stop) in enumerate(bounds)]
 
 
 def test_two_items_replace_the_smallest_where_greedy_filling_wastes_a_bin():
@@ -65,7 +65,8 @@ def test_pools_pack_alike_in_any_layout_even_if_one_row_is_much_repeated(spark,
     chance = Random(0)
     texts = [prose(chance, chance.randrange(1, 60)) for _ in range(400)] + ["Once more."] * 600
     documents = documents_of(spark, texts).withColumn("doc_id", F.least("doc_id", F.lit(400)))
-    first, second = (pack_documents(rows, tokenizer_path, 128, pool_bytes=30_000) for rows in (documents, documents.repartition(3)))
+    layouts = (documents, documents.repartition(3))
+    first, second = (pack_documents(rows, tokenizer_path, 128, pool_bytes=30_000) for rows in layouts)
     assert tuples(first) == tuples(second)
     pieces = first.toPandas().sort_values("offset")
     assert_gapless(pieces, 128)

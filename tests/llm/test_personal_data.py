@@ -28,6 +28,8 @@ from hazeloom.sources.parquet import read_table
 from tests.helpers import tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents_of, odd_documents, prose
 
+PIECES = [*"a_@.+- (é1", "@b.c", "0255.", "256", "1.2.", "+1555", "4111111111111111"]
+
 
 def by_plain_patterns(text):
     def digits(match):
@@ -42,7 +44,7 @@ def by_plain_patterns(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (form, passes) in rules.items() for m in re.finditer(form, text) if passes(m[0])]
+    return [(kind, *m.span()) for kind, (form, test) in rules.items() for m in re.finditer(form, text) if test(m[0])]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +53,7 @@ def tagger(spark, medium_data):
 
 
 @settings(max_examples=1_000, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"a_@.+- (é1", "@b.c", "0255.", "256", "1.2.", "+1555", "4111111111111111"]), max_size=14))
+@given(st.lists(st.sampled_from(PIECES), max_size=14))
 def test_base_spans_equal_the_plain_patterns(pieces):
     assert [span[:3] for span in base_spans("".join(pieces))] == by_plain_patterns("".join(pieces))
 
@@ -72,12 +74,15 @@ def test_gradients_equal_finite_differences():
 @pytest.mark.parametrize("seed", range(40))
 def test_decoding_equals_trying_every_path(seed):
     random = np.random.default_rng(seed)
-    transitions, rows = random.normal(size=(3, 3)), [random.normal(size=(size, 3)) * 2 + [2, 0, 0] for size in (3, 6, 1)]
+    transitions = random.normal(size=(3, 3))
+    rows = [random.normal(size=(size, 3)) * 2 + [2, 0, 0] for size in (3, 6, 1)]
     transitions[0, 0] += seed % 3
 
     def best(scores):
-        paths = itertools.product(range(3), repeat=len(scores))
-        return max(paths, key=lambda tags: scores[range(len(tags)), tags].sum() + transitions[[0, *tags], [*tags, 0]].sum())
+        def total(tags):
+            return scores[range(len(tags)), tags].sum() + transitions[[0, *tags], [*tags, 0]].sum()
+
+        return max(itertools.product(range(3), repeat=len(scores)), key=total)
 
     assert best_paths(Ragged.of_rows(rows), transitions).tolist() == [tag for scores in rows for tag in best(scores)]
     for scores in rows:
@@ -98,8 +103,8 @@ def test_held_out_spans_are_found_in_other_prose(spark, tagger):
 def test_a_span_is_whole_wherever_the_windows_end(tagger):
     texts = [f"{'na ' * 300} call (555) 123-4567 now"[shift:] for shift in range(330)]
     for windowed in (tagger, replace(tagger, core=5)):
-        found = [[(span.kind, t[span.start : span.end]) for span in spans] for t, spans in zip(texts, windowed.tag(pa.array(texts)))]
-        assert found == [[("phone", "(555) 123-4567")]] * len(texts)
+        for text, spans in zip(texts, windowed.tag(pa.array(texts)), strict=True):
+            assert [(span.kind, text[span.start : span.end]) for span in spans] == [("phone", "(555) 123-4567")]
 
 
 def test_the_tagger_parts_numbers_that_the_patterns_run_together(spark, tagger):
@@ -127,7 +132,7 @@ def test_a_kind_of_ones_own_is_learned_from_labelled_spans(spark):
     ]
 
 
-def test_the_supplied_corpus_is_reported_exactly_and_clean_texts_are_left_alone(spark, medium_data, tagger, monkeypatch):
+def test_the_supplied_corpus_is_reported_exactly_and_without_false_alarms(spark, medium_data, tagger, monkeypatch):
     monkeypatch.setattr(queries, "tagger_for_corpus", lambda documents: tagger)
     texts = pq.read_table(f"{medium_data}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     for text, (_, *counts, digest, spans) in zip(texts, tuples(queries.personal_data(spark, medium_data)), strict=True):

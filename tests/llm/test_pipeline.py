@@ -46,8 +46,8 @@ def test_every_stage_takes_effect(spark, corpus, encode, tmp_path):
         written = spark.read.parquet(str(tmp_path / name))
         assert written.dtypes == documents_of(spark, []).dtypes
         assert tuples(written.where("n_chars = length(text)"), "doc_id") == [(no,) for no in sorted(ids)]
-    final = {no: texts[no].replace("kim@mail.example.com", "[EMAIL]") for no in sorted(kept[-1])}
-    assert tuples(pieces, "doc_id", "ids") == [(no, np.array([*encode(t), 0], "<u4").tobytes()) for no, t in final.items()]
+    final = {no: [*encode(texts[no].replace("kim@mail.example.com", "[EMAIL]")), 0] for no in sorted(kept[-1])}
+    assert tuples(pieces, "doc_id", "ids") == [(no, np.array(ids, "<u4").tobytes()) for no, ids in final.items()]
 
 
 @pytest.mark.parametrize(

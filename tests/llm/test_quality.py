@@ -17,7 +17,16 @@ from hazeloom.llm.tables import DOCUMENTS, LABELS
 from hazeloom.sources.inline import small_table
 from hazeloom.sources.parquet import read_table
 from tests.helpers import tuples
-from tests.llm.corpus import ODD_ROWS, RARE_WORDS, WORD, by_id, documents_of, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    RARE_WORDS,
+    WORD,
+    by_id,
+    documents_of,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -56,8 +65,8 @@ def test_texts_unlike_their_language_go_and_short_clean_ones_stay(spark):
     chance = Random(0)
     shifted = str.maketrans("tofanis", "τοφανισ")
     corpus = documents_of(spark, [prose(chance, 200) for _ in range(40)])
-    greek = documents_of(spark, [prose(chance, 200).translate(shifted) for _ in range(40)]).withColumn("lang", F.lit("el"))
-    references = learn_references(corpus.union(greek))
+    greek = documents_of(spark, [prose(chance, 200).translate(shifted) for _ in range(40)])
+    references = learn_references(corpus.union(greek.withColumn("lang", F.lit("el"))))
     cases = [
         *[("en", prose(chance, 50), True) for _ in range(100)],
         ("en", prose(chance, 49), False),
@@ -69,7 +78,8 @@ def test_texts_unlike_their_language_go_and_short_clean_ones_stay(spark):
         (None, prose(chance, 300).translate(shifted), True),
         ("unheard of", prose(chance, 300), True),
     ]
-    rows = small_table(spark, [(no, *case[:2]) for no, case in enumerate(cases)], "doc_id long, lang string, text string")
+    numbered = [(no, *case[:2]) for no, case in enumerate(cases)]
+    rows = small_table(spark, numbered, "doc_id long, lang string, text string")
     assert by_id(apply_rules(rows, references), "kept") == [kept for *_, kept in cases]
 
 
@@ -93,7 +103,7 @@ def test_the_classifier_is_right_on_held_out_labels(spark, medium_data):
     model = co_train(documents, labels.where("doc_id % 4 > 0"))
     assert min(model.received) > 0
     scored = model.score(documents).join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
-    accuracy = {name: ((scored[name] > 0.5) == scored["quality"]).mean() for name in ("quality_score", "metadata_score")}
+    accuracy = (scored[["quality_score", "metadata_score"]] > 0.5).eq(scored["quality"] == 1, axis=0).mean()
     assert accuracy["quality_score"] > 0.95
     assert accuracy["metadata_score"] > scored["quality"].mean()
     assert scored.query("quality == 1 and toxic == 0")["kept"].mean() > 0.93

@@ -12,8 +12,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hazeloom.llm.__main__ import main
 from hazeloom.llm.key_formats import OPENSSH_MAGIC, is_private_key
-from hazeloom.llm.queries import secrets
 from hazeloom.llm.secret_scan import BASE_KINDS, find_secrets, secrets_in
 from tests.helpers import tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents_of, odd_documents
@@ -36,7 +36,8 @@ def encoded(data):
 
 
 def armoured(data, line_end="\n"):
-    return line_end.join(["-----BEGIN PRIVATE KEY-----", *textwrap.wrap(encoded(data), 64), "-----END PRIVATE KEY-----"])
+    lines = textwrap.wrap(encoded(data), 64)
+    return line_end.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
 
 
 def token(header, signature_bytes):
@@ -90,8 +91,9 @@ def test_damaged_keys_never_break_the_parser(key, place, damage, length):
 def test_a_token_needs_a_known_algorithm_and_a_signature_of_its_length():
     for signed in (token({"alg": "HS256"}, 32), token({"typ": "JWT", "alg": "RS256"}, 256)):
         assert confirmed(f"Bearer {signed}.") == [("signed_token", signed)]
-    for header, length in [({"alg": "HS256"}, 33), ({"alg": "none"}, 32), ({"alg": ["HS256"]}, 32), ({"typ": "JWT"}, 32)]:
-        assert confirmed(token(header, length)) == []
+    assert confirmed(token({"alg": "HS256"}, 33)) == []
+    for header in ({"alg": "none"}, {"alg": ["HS256"]}, {"typ": "JWT"}):
+        assert confirmed(token(header, 32)) == []
 
 
 def test_secrets_are_found_inside_encodings():
@@ -112,7 +114,8 @@ def test_base_spans_equal_the_plain_patterns(spark):
 
 def test_overlapping_spans_are_redacted_together_at_the_end_of_a_long_text(spark):
     text = f"{LONG_TEXT} token={'ab' * 20} and {armoured(KEYS['pkcs8'])}"
-    assert by_id(find_secrets(documents_of(spark, [text]), redact=True), "text") == [f"{LONG_TEXT} [ASSIGN] and [PRIVATE_KEY]"]
+    redacted = find_secrets(documents_of(spark, [text]), redact=True)
+    assert by_id(redacted, "text") == [f"{LONG_TEXT} [ASSIGN] and [PRIVATE_KEY]"]
 
 
 def test_awkward_rows_each_get_a_result(spark):
@@ -122,9 +125,11 @@ def test_awkward_rows_each_get_a_result(spark):
     assert find_secrets(odd_documents(spark).limit(0)).collect() == []
 
 
-def test_the_supplied_corpus_is_reported_exactly(spark, medium_data):
+def test_the_supplied_corpus_is_reported_exactly_from_the_command_line(spark, medium_data, tmp_path):
     expected = []
     for row in pq.read_table(f"{medium_data}/documents.parquet").to_pylist():
         listed = ",".join(":".join(map(str, span)) for span in by_plain_patterns(row["text"]))
-        expected.append((row["doc_id"], *map(listed.count, BASE_KINDS), hashlib.sha256(listed.encode()).hexdigest(), listed))
-    assert tuples(secrets(spark, medium_data)) == sorted(expected)
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((row["doc_id"], *map(listed.count, BASE_KINDS), digest, listed))
+    main(["secrets", medium_data, str(tmp_path / "found")], spark)
+    assert tuples(spark.read.parquet(str(tmp_path / "found"))) == sorted(expected)
