@@ -7,6 +7,8 @@ an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from hazeloom.llm.quality_classifier import co_train
 from hazeloom.llm.queries import TOKENIZER
 from hazeloom.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from hazeloom.llm.tokens import tokenizer_file
+from hazeloom.session import build_session
 from hazeloom.sources.parquet import read_table, write_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -71,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         with scratch_scope(spark):
             docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table for each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
