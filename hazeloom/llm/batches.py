@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from hazeloom.execution import materialize, ship_library
+from hazeloom.operators.sampling import draw
 from hazeloom.session import setting
 
 SLICE_BYTES = 1 << 21
@@ -79,6 +80,16 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def bounded_sample(rows: DataFrame, key: Column | str, size: int, population: int | None = None) -> DataFrame:
+    """At most ``size`` distinct rows, drawn by a hash of their key from a ``population`` that is counted if unknown.
+
+    A sorted limit alone would have every task send that many rows to one place, so most are filtered out first.
+    """
+    population = rows.count() if population is None else population
+    chance = draw(key, "sample")
+    return rows.where(chance * population < 2 * size + 100).distinct().orderBy(chance).limit(size)
+
+
 def whole_groups(slices: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Recut slices that are sorted by integer ``keys`` so that no group is divided. Groups must be bounded."""
     waiting: list[pa.RecordBatch] = []

@@ -48,6 +48,10 @@ class Place(NamedTuple):
     least_text: int
     greatest_text: int
 
+    @property
+    def varies(self) -> bool:
+        return self.least_text != self.greatest_text
+
     def aligned_with(self, other: Place) -> Place:
         return Place(
             self.expression if self.expression == other.expression else align(self.expression, other.expression),
@@ -139,9 +143,10 @@ class _WrappedPage:
         self._root, self._elements = root, _by_path(root)
         self._places = {path: wrapper.get(path) or _observe(found) for path, found in self._elements.items()}
         self._prose: dict[str, float] = {}
-        self._weigh("", copies=False)
-        if not self._prose[""]:
-            self._weigh("", copies=True)
+        # Pages on which no text varies are copies, and show nothing of what is template.
+        self._weigh("", copies=True)
+        if any(prose and self._places[path].varies for path, prose in self._prose.items()):
+            self._weigh("", copies=False)
 
     def main_text(self) -> str:
         region = ""
@@ -164,7 +169,7 @@ class _WrappedPage:
             place = self._places[inner]
             usual = place.chars / place.pages
             needed = 2 if tag not in HEADINGS and usual <= LONGEST_NOTICE else CONVINCING_PAGES
-            fixed = not copies and place.least_text == place.greatest_text and place.pages >= needed
+            fixed = not copies and not place.varies and place.pages >= needed
             menu = tag not in HEADINGS and tag != "p" and place.link_chars > MENU_LINK_SHARE * place.chars
             self._prose[inner] = 0.0 if fixed or menu else usual
             total += self._prose[inner]

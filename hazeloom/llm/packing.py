@@ -19,6 +19,8 @@ from hazeloom.llm.ragged import Ragged
 from hazeloom.llm.tokens import DocumentEncoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+# Beyond this many pools, a task packs several, one after another.
+MAX_TASKS = 100_000
 
 
 class _Piece(NamedTuple):
@@ -50,7 +52,8 @@ def pack_documents(
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 1
     pools = math.ceil(total_bytes / pool_bytes)
     draw = F.xxhash64("doc_id", "text")
-    dealt = texts.withColumn("pool", F.pmod(draw, F.lit(pools)).cast("int")).repartitionById(pools, "pool")
+    pooled = texts.withColumn("pool", F.pmod(draw, F.lit(pools)).cast("int"))
+    dealt = pooled.repartitionById(min(pools, MAX_TASKS), "pool")
 
     def pack(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         used: dict[int, int] = defaultdict(int)

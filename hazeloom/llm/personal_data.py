@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeloom.llm.batches import bounded_sample
 from hazeloom.llm.pii_examples import plant_examples
 from hazeloom.llm.pii_patterns import BASE_KINDS, KINDS, NEEDED, base_spans, is_plausible
 from hazeloom.llm.span_tagger import SpanTagger, TaggerSettings, train_tagger
@@ -33,7 +34,7 @@ def tagger_from_labels(
     )
     examples = [
         (text, [Span(s.kind, max(s.start - first, 0), min(s.end - first, len(text))) for s in spans])
-        for text, first, spans in around.dropna().orderBy(F.xxhash64("text")).limit(max_examples).collect()
+        for text, first, spans in bounded_sample(around.dropna(), "text", max_examples).collect()
     ]
     return train_tagger(examples, sorted({span.kind for _, spans in examples for span in spans}), settings)
 
@@ -45,7 +46,8 @@ def tagger_for_corpus(
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - EXAMPLE_CHARS // 2, F.lit(1)))
     snippets = documents.select(draw.alias("draw"), F.substring("text", start + 1, EXAMPLE_CHARS).alias("snippet"))
-    carriers = [row.snippet for row in snippets.dropna().distinct().orderBy("draw").limit(max_examples).collect()]
+    sample = bounded_sample(snippets, "draw", max_examples, population=documents.count())
+    carriers = [row.snippet for row in sample.collect() if row.snippet]
     return train_tagger(plant_examples(carriers, max_examples, settings.seed), KINDS, settings)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeloom.llm.batches import Columns, annotate, map_slices, write_down
+from hazeloom.llm.batches import Columns, annotate, bounded_sample, map_slices, write_down
 from hazeloom.llm.logistic import calibrate, fit_sparse, sigmoid
 from hazeloom.llm.quality_views import content_view, metadata_view
 from hazeloom.llm.ragged import Ragged
@@ -85,14 +85,13 @@ def co_train(
     Of conflicting labels the worse one counts, and labels without a document are ignored. A defect that the
     labels do not show both present and absent cannot be learned, and is taken to be absent everywhere.
     """
-    sample = (
+    verdicts = (
         labels.groupBy("doc_id")
         .agg((1 - F.min("quality")).cast("double").alias("poor"), F.max("toxic").cast("double").alias("toxic"))
         .where(F.col("doc_id").isNotNull() & F.coalesce(*DEFECTS).isNotNull())
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(settings.max_labels)
     )
-    rows = documents.select("doc_id", *INPUTS).join(F.broadcast(write_down(sample)), "doc_id", "left")
+    sample = write_down(bounded_sample(verdicts, "doc_id", settings.max_labels))
+    rows = documents.select("doc_id", *INPUTS).join(F.broadcast(sample), "doc_id", "left")
     is_labelled = F.coalesce(*DEFECTS).isNotNull()
     rows = rows.withColumn("draw", F.xxhash64("doc_id", *INPUTS))
     held_out = F.pmod("draw", F.lit(100)) < settings.calibration_percent
@@ -102,7 +101,7 @@ def co_train(
         return [[row.tobytes() for row in view] for view in _views(vocabulary, *inputs)]
 
     described = write_down(annotate(rows, INPUTS, describe, "content binary, metadata binary", ["draw", *DEFECTS]))
-    labelled = described.where(is_labelled).orderBy("draw").limit(settings.max_labels)
+    labelled = described.where(is_labelled).distinct().orderBy("draw").limit(settings.max_labels)
     trainer = _Trainer(labelled.withColumn("held_out", held_out).toArrow(), vocabulary, settings)
     for number in range(settings.rounds if any(trainer.learnable) else 0):
         trainer.exchange(_lopsided(described.where(~is_labelled), trainer.coefficients, number, settings))
@@ -193,7 +192,7 @@ def _lopsided(
             yield part.filter((content != page).any(axis=1)).columns
 
     chosen = map_slices(unlabelled.select("draw", *VIEWS), choose, "draw long, content binary, metadata binary")
-    return chosen.orderBy(F.xxhash64("draw", F.lit(number))).limit(settings.round_documents).toArrow()
+    return bounded_sample(write_down(chosen), F.xxhash64("draw", F.lit(number)), settings.round_documents).toArrow()
 
 
 def _telling_words(training: DataFrame, per_defect: int) -> np.ndarray:

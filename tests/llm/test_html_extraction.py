@@ -120,9 +120,10 @@ def test_references_are_decoded_and_only_markup_is_dropped(spark):
     ) == ["A &lt; bé cde f", "1 < 2 &c \U0001f32b Same Same", "Just text", "Cut"]
 
 
-def test_copies_of_one_article_are_not_taken_for_template(spark):
+@pytest.mark.parametrize("count", [2, 12])
+def test_copies_of_one_article_are_not_taken_for_template(spark, count):
     markup = "<nav>Home</nav><h1>Title</h1><p>The only article.</p>"
-    assert texts_of(spark, *[markup] * 12, url="http://copies.example") == ["Title The only article."] * 12
+    assert texts_of(spark, *[markup] * count, url="http://copies.example") == ["Title The only article."] * count
 
 
 def test_awkward_pages_each_get_a_text(spark):

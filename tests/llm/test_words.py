@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hazeloom.llm.batches import annotate, whole_groups
+from hazeloom.llm.batches import annotate, bounded_sample, whole_groups
 from hazeloom.llm.tokens import WordEncoder, tokenizer_file
 from hazeloom.llm.words import character_counts, distinct, ngrams, words
+from hazeloom.operators.sampling import draw
 from tests.llm.corpus import CLASHING, WORD, odd_documents
 
 PIECES = [*" \n\t\r.,'aAs1é  \x00\x85日", "  ", "\n\n", "abcdefgh", "'ll", "<|endoftext|>"]
@@ -52,6 +53,12 @@ def test_groups_are_never_divided(keys, size):
     assert all(parts) and sum(len(set(part)) for part in parts) == len(set(keys))
 
 
+def test_a_sample_is_the_rows_with_the_lowest_draws(spark):
+    rows = spark.range(50_000)
+    assert bounded_sample(rows, "id", 300).collect() == rows.orderBy(draw("id", "sample")).limit(300).collect()
+    assert bounded_sample(rows.limit(7), "id", 300).count() == 7
+
+
 def test_any_column_can_be_carried_and_a_result_replaces_its_namesake(spark):
     rows = annotate(odd_documents(spark), ["text"], lambda texts: [words(texts).sizes], "spans long", CLASHING)
     assert rows.columns == [*(name for name in CLASHING if name != "SPANS"), "spans"]
