@@ -1 +1,5 @@
-"""Preparing text corpora for language-model training: filtering, deduplication, scrubbing and packing."""
+"""Preparing text corpora for language-model training: filtering, deduplication, scrubbing and packing.
+
+Every operator reads texts whole, however long they are. It uses only the columns that it names, so others may
+have any name, and it turns an empty table into an empty result with the usual columns.
+"""

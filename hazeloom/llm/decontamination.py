@@ -50,6 +50,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
 
     ``overlap`` is the share of the item's words in the common subsequence, and ``text_key`` tells apart rows
     with the same id or none. Case and punctuation are ignored. Null and empty texts and items match nothing.
+    A repeated item counts once, either table may be empty, and further columns are ignored.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
@@ -65,7 +66,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
 
 
 def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every row of ``documents``: whether it is ``contaminated``, by how many items, and the best of them."""
+    """For every row of ``documents``: whether it is ``contaminated``, by how many items, and the best of them.
+
+    That is the item with the greatest overlap, and of those the greatest id.
+    """
     best = F.max(F.struct("overlap", "item_id", "cosine", "answer_found")).alias("best")
     by_row = leaks.groupBy("doc_id", "text_key").agg(best, F.count_distinct(F.struct("item_id")).alias("n_items"))
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"))

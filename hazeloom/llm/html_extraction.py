@@ -115,7 +115,8 @@ def extract_main_text(
     places of its host. For any other place, and on a page without a known host, the page is its own sample.
     Wrappers are broadcast if they measure at most ``broadcast_bytes``, and are joined with salt otherwise.
 
-    Null, empty and textless markup gives an empty text. Repeated rows stay repeated.
+    Null, empty and textless markup gives an empty text. Repeated rows stay repeated, and an empty table stays
+    empty. Only the ``carry`` columns come along, less one named ``text``.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     common = top_per_key(wrappers, ["host"], [F.desc("pages"), "path"], max_places)

@@ -32,7 +32,8 @@ def scan_licenses(
     licence files in a folder all apply, and one that matches nothing still hides those further up.
     ``differs_from_folder`` marks files whose own licence is not their folder's.
 
-    A null or empty text has no licence of its own, and a null path inherits none. Repeated rows stay repeated.
+    A null or empty text has no licence of its own, and a null path inherits none. Repeated rows stay repeated,
+    an empty table stays empty, and further columns are ignored. Of equally similar licences, the last by name counts.
     """
     parts = F.filter(F.split("path", r"[/\\]"), lambda part: ~part.isin("", "."))
     described = files.select(

@@ -29,7 +29,8 @@ def find_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHa
 
     Words are runs between ASCII white space, with A-Z lower-cased. A null text, or one without words, has no
     shingles and is linked with nothing. Rows that share an id are one document, for which the text with the
-    least hash stands. Rows without an id cannot be named in a result and are left out.
+    least hash stands. Rows without an id cannot be named in a result and are left out. An empty table gives no
+    rows, and further columns are ignored.
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"

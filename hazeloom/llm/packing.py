@@ -44,6 +44,7 @@ def pack_documents(
     order nor the partitioning of the input.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are packed like any other.
+    An empty table gives no pieces, and further columns are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -60,7 +60,8 @@ def find_personal_data(
     stay. A tagged span is added if it is plausible for its kind and no base span accounts for it. With
     ``redact``, the ``text`` is returned with placeholders for all spans.
 
-    A null or empty text has no spans and stays as it is. Repeated rows stay repeated. Nothing is shuffled.
+    A null or empty text has no spans and stays as it is. Repeated rows stay repeated, and an empty table stays
+    empty. Only the ``carry`` columns come along, less any that a result replaces. Nothing is shuffled.
     """
     order = list(dict.fromkeys([*KINDS, *tagger.kinds]))
 

@@ -64,7 +64,8 @@ class QualityModel:
         """The probabilities that each row is good, overall and by view, and that it is toxic.
 
         A row is ``kept`` unless a defect is more likely than the threshold. A text that is null or has only
-        white space scores 0 and goes. Null metadata is a value like any other. Repeated rows score alike.
+        white space scores 0 and goes. Null metadata is a value like any other. Repeated rows score alike, and
+        an empty table stays empty. Only the ``carry`` columns come along, less any that a result replaces.
         """
 
         def compute(texts: pa.Array, *metadata: pa.Array) -> Columns:

@@ -118,7 +118,8 @@ def apply_rules(
 
     A null text has no words. A text whose ``lang`` is null or has no reference is held against the reference
     that suits it best. If there is none at all, distances are null and only the base rules apply. Repeated
-    rows are judged alike, and an empty table gives no rows.
+    rows are judged alike, and an empty table gives no rows. Only the ``carry`` columns come along, less any that
+    a result replaces.
     """
     if references is None:
         references = learn_references(documents, settings)

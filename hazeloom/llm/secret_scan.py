@@ -40,7 +40,8 @@ def find_secrets(documents: DataFrame, carry: Sequence[str] = ("doc_id",), redac
     those come base64 and hex candidates that decode to a private key, a signed token, a user and password,
     or text that holds a secret itself. With ``redact``, the ``text`` is returned with placeholders for them.
 
-    A null or empty text has no spans and stays as it is. Repeated rows stay repeated. Nothing is shuffled.
+    A null or empty text has no spans and stays as it is. Repeated rows stay repeated, and an empty table stays
+    empty. Only the ``carry`` columns come along, less any that a result replaces. Nothing is shuffled.
     """
     return scan(documents, lambda texts: search_where(texts, _NEEDED, secrets_in), carry, redact)
 

@@ -40,7 +40,8 @@ def write_token_store(
 
     A shard ends with the document that takes it to ``shard_tokens``, so no document is divided. A null or
     empty text is the end id alone. Rows without an id come first, and rows that share an id are all
-    written, in the order of a hash of their text. An empty table gives a store without shards.
+    written, in the order of a hash of their text. An empty table gives a store without shards, and further
+    columns are ignored.
     """
     spark = documents.sparkSession
     encode = DocumentEncoder(spark, tokenizer, end_id)
