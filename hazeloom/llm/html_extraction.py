@@ -12,7 +12,7 @@ import functools
 import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import groupby, takewhile
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -193,11 +193,16 @@ class _WrappedPage:
         for tags, share in ((("article", "main"), 0.2), (("h1",), 0.2), ((TEXT,), 0.6)):
             for inner in boxes:
                 if self._prose[inner] >= share * total and self._holds(inner, tags):
-                    return inner
+                    return None if tags == (TEXT,) and self._is_only_part(inner, children) else inner
             if beside >= (0.05 if path else 0.3) * total:
                 break
         return None
 
+    def _is_only_part(self, box: str, siblings: Mapping[str, Element]) -> bool:
+        """Whether a container is one of a series, or has other prose between itself and the title."""
+        before = [siblings[inner].tag for inner in takewhile(box.__ne__, siblings) if self._prose[inner]]
+        return self._is_repeated(box) or "h1" in before[:-1]
+
     def _holds(self, path: str, tags: Sequence[str]) -> bool:
         if not self._prose[path]:
             return False

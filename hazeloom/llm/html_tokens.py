@@ -50,6 +50,10 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The digits in "col2" tell places apart, but those in "post-2" or "post2041" differ from page to page.
+_STABLE_PART = re.compile("[A-Za-z]+(?:[0-9]{1,2}(?![0-9]))?")
+# As in "has-sidebar", which says what an element holds and not what it is.
+_LAYOUT_FLAG = re.compile("(?:has|no|with|without)[-_A-Z]")
 _MAY_MARK = re.compile("(?:class|id|role|style) *=|hidden", re.IGNORECASE)
 
 
@@ -127,13 +131,13 @@ def _decoded(text: str) -> str:
 
 @functools.lru_cache(maxsize=1 << 12)
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """The tag with the first name in its class or id, less digits, and whether the markup calls it furniture."""
+    """The tag with the first name in its class or id, less serial numbers, and whether it is called furniture."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    words = map(str.lower, _NAME_PART.findall(" ".join(names)))
+    words = map(str.lower, _NAME_PART.findall(" ".join(name for name in names if not _LAYOUT_FLAG.match(name))))
     marked = tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words)
-    label = ".".join([tag, *_NAME_PART.findall(names[0])]) if names else tag
+    label = ".".join([tag, *_STABLE_PART.findall(names[0])]) if names else tag
     return label[:64], tag in _FURNITURE_TAGS or hidden or marked
 
 

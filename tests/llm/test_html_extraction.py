@@ -33,6 +33,9 @@ SITES = {
         '<div class="qd">Tell a friend.</div></div><div class="qe">{comments}</div></div><div class="qf">{teaser}</div>'
     ),
     "tables": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{teaser}</table><center>Since 1999</center>",
+    "numbered": '<div class="c1">{menu}</div><div class="c2"><h1>{title}</h1>{body}</div><div class="c3">{comments}',
+    "flagged": '<div class="row with-sidebar"><div><h2>{title}</h2>{body}</div><div id="sidebar">{teaser}</div></div>',
+    "lead": '<div><h1>{title}</h1><div class="lead">{lead}</div><div class="rest">{rest}</div></div>{menu}',
     "bare": "{menu}<h1>{title}</h1>{body}<div>Printed from our site.</div>",
     "title apart": '<div class="qa"><h1>{title}</h1><span>{no} views</span></div><div class="qb">{body}</div>{menu}',
 }
@@ -47,9 +50,12 @@ def page(chance, site, no):
     forms = ["<p>{}</p>", "<p>{}", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
     title, blocks = words(5), [words(chance.randrange(20, 60)) for _ in range(chance.randrange(2, 8))]
     links = "".join(f'<li><a href="/?a>b">{words(1)}</a>' for _ in range(chance.randrange(3, 7)))
+    lead, *rest = (chance.choice(forms).format(block) for block in blocks)
     parts = {
         "menu": f"<ul>{links}</ul>",
-        "body": "".join(chance.choice(forms).format(block) for block in blocks),
+        "body": "".join([lead, *rest]),
+        "lead": lead,
+        "rest": "".join(rest),
         "comments": "".join(f"<div><h4>{words(1)}</h4><p>{words(50)}</p></div>" for _ in range(chance.randrange(9))),
     }
     return SITES[site].format(title=title, teaser=words(12), no=no, **parts), " ".join([title, *blocks])
