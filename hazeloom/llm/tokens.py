@@ -1,23 +1,26 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once per worker."""
+"""Token ids from a ``tokenizers`` file, with the ids of words that a worker has met before looked up."""
 
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from hazeloom.functions.hashing import mix
 from hazeloom.llm.ragged import Ragged
 
 ID_TYPE = "<u4"
-REMEMBERED_WORDS = 500_000
-REMEMBERED_WORD_BYTES = 48
 
+# The table of known words takes about 100 MB in each worker.
+_SLOTS, _IDS_PER_SLOT = 1 << 21, 8
 # Bytes that never begin a white-space character in UTF-8.
 _BEGINS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0x100)])
 _ASCII_LETTER = np.array([byte < 0x80 and chr(byte).isalpha() for byte in range(256)])
@@ -57,27 +60,69 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _is_plain_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = _WordTable()
 
     def encode(self, texts: pa.Array) -> Ragged:
         raw = Ragged.of_binary(texts)
         cuts = _word_starts(raw) if self._by_word else np.unique(raw.bounds)
         pieces = Ragged(raw.values, cuts).to_binary().dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        distinct = Ragged.of_binary(pieces.dictionary)
+        keys = _WordTable.keys_of(distinct)
+        is_known, known = self._known.look_up(keys)
+        new = self._tokenize(pieces.dictionary.filter(~is_known))
+        self._known.remember(keys[~is_known], new)
+        place = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        encoded = pa.concat_arrays([known.to_binary(), new.to_binary()]).take(place)
         ids = Ragged.of_binary(encoded.take(pieces.indices), ID_TYPE)
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, raw.bounds)])
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        texts = [pieces[place].decode(errors="replace") for place in new]
-        for place, encoding in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            encoded[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(pieces[place]) <= REMEMBERED_WORD_BYTES:
-                self._known[pieces[place]] = encoded[place]
-        return encoded
+    def _tokenize(self, pieces: pa.Array) -> Ragged:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(False)]
+        rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return Ragged.of_sizes(np.fromiter(itertools.chain.from_iterable(rows), ID_TYPE), list(map(len, rows)))
+
+
+class _WordTable:
+    """The ids of short words, in arrays of a fixed size. A word has two possible slots, and is its own key."""
+
+    def __init__(self) -> None:
+        self._keys = np.zeros((_SLOTS, 2), np.uint64)
+        self._counts = np.zeros(_SLOTS, np.uint8)
+        self._ids = np.zeros((_SLOTS, _IDS_PER_SLOT), ID_TYPE)
+
+    @staticmethod
+    def keys_of(words: Ragged) -> np.ndarray:
+        """Up to 15 bytes and their number, as two longs. A longer word gets zeros, which are never stored."""
+        sizes = np.where(words.sizes < 16, words.sizes, 0).astype(np.uint8)
+        keys = sliding_window_view(np.pad(words.values, (0, 16)), 16)[words.bounds[:-1]]
+        keys *= np.arange(16, dtype=np.uint8) < sizes[:, None]
+        keys[:, -1] = sizes
+        return keys.view(np.uint64)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """Marks the known words, and gives their ids."""
+        first, second = self._slots(keys)
+        slots = np.where(self._holds(first, keys), first, second)
+        is_known = self._holds(slots, keys) & (keys[:, 1] != 0)
+        counts, ids = self._counts.take(slots[is_known]), self._ids.take(slots[is_known], axis=0)
+        return is_known, Ragged.of_sizes(ids[np.arange(_IDS_PER_SLOT) < counts[:, None]], counts)
+
+    def remember(self, keys: np.ndarray, ids: Ragged) -> None:
+        """A word takes its first slot if that is free, and otherwise displaces what is in its second."""
+        fitting = np.flatnonzero((keys[:, 1] != 0) & (ids.sizes <= _IDS_PER_SLOT))
+        first, second = self._slots(keys[fitting])
+        slots, winners = np.unique(np.where(self._keys[first, 1] == 0, first, second), return_index=True)
+        rows, padded = fitting[winners], np.pad(ids.values, (0, _IDS_PER_SLOT))
+        self._keys[slots], self._counts[slots] = keys[rows], ids.sizes[rows]
+        self._ids[slots] = sliding_window_view(padded, _IDS_PER_SLOT)[ids.bounds[rows]]
+
+    def _slots(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = mix(mix(keys[:, 0]) ^ keys[:, 1]).view(np.int64)
+        return hashes & _SLOTS - 1, hashes >> 32 & _SLOTS - 1
+
+    def _holds(self, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        same = self._keys.take(slots, axis=0) == keys
+        return same[:, 0] & same[:, 1]
 
 
 @functools.lru_cache(maxsize=1)
