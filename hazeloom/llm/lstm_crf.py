@@ -1,6 +1,7 @@
 """A small bidirectional LSTM under a linear-chain CRF: its scores, its gradients and its best paths.
 
 Windows of symbols are laid out as (step, window), and both directions advance in the same array operations.
+The input gate is one minus the forget gate, which costs less and learns as well (Greff et al., 2017).
 """
 
 from __future__ import annotations
@@ -12,13 +13,10 @@ import numpy as np
 
 from hazeloom.llm.ragged import Ragged
 
-# Gates never close fully. A cell would otherwise decay into subnormal numbers, which are very slow to compute with.
-_AJAR = 1e-6
-
 
 class Weights(NamedTuple):
     embedding: np.ndarray  # (width, symbol)
-    gates: np.ndarray  # (direction, 4 * units, width + units + 1): input, forget and output gate, then the candidate
+    gates: np.ndarray  # (direction, 3 * units, width + units + 1): forget gate, output gate, then the candidate
     emission: np.ndarray  # (direction, tag, units)
     bias: np.ndarray  # (tag, 1)
     transitions: np.ndarray  # (from tag, to tag)
@@ -34,12 +32,12 @@ class _Step(NamedTuple):
 
 def emissions(weights: Weights, symbols: np.ndarray) -> np.ndarray:
     """The score of each tag, as (step, tag, window)."""
-    return _emit(weights, _run(weights, symbols), symbols.shape)
+    return _emit(weights, _run(weights, symbols, remember=False), symbols.shape)
 
 
 def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
     """The negative log-likelihood of the tag sequences, and its gradient by backpropagation through time."""
-    steps = list(_run(weights, symbols))
+    steps = list(_run(weights, symbols, remember=True))
     loss, by_score, by_transition = _crf_gradients(_emit(weights, steps, symbols.shape), weights.transitions, tags)
     by_output = _both_ways(by_score)
     from_output = np.matmul(weights.emission.transpose(0, 2, 1), by_output).transpose(0, 2, 1, 3)
@@ -48,14 +46,13 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     by_embedded = np.empty((width, len(steps), 2, symbols.shape[1]), by_score.dtype)
     by_hidden = by_cell = 0
     for at, step in reversed(list(enumerate(steps))):
-        entry, forget, output, candidate = step.gates
+        forget, output, candidate = step.gates
         by_hidden = by_hidden + from_output[at]
         by_cell = by_cell + by_hidden * output * (1 - step.squashed_cell**2)
         by_sums = 2 * step.gates * (1 - step.gates)
-        by_sums[0] *= by_cell * candidate
-        by_sums[1] *= by_cell * step.old_cell
-        by_sums[2] *= by_hidden * step.squashed_cell
-        by_sums[3] = by_cell * entry * (1 - candidate**2)
+        by_sums[0] *= by_cell * (step.old_cell - candidate)
+        by_sums[1] *= by_hidden * step.squashed_cell
+        by_sums[2] = by_cell * (1 - forget) * (1 - candidate**2)
         by_sums = by_sums.reshape(-1, *step.hidden.shape[1:]).transpose(1, 0, 2)
         by_gates += by_sums @ step.inputs.transpose(1, 2, 0)
         by_emission += by_output[at] @ step.hidden.transpose(1, 2, 0)
@@ -99,30 +96,37 @@ def _both_ways(by_step: np.ndarray) -> np.ndarray:
     return np.stack([by_step, by_step[::-1]], axis=1)
 
 
-def _run(weights: Weights, symbols: np.ndarray) -> Iterator[_Step]:
+def _run(weights: Weights, symbols: np.ndarray, remember: bool) -> Iterator[_Step]:
+    """Unless they are to be remembered, all steps use the same arrays, which then stay in the processor's cache."""
     width, units, dtype = len(weights.embedding), weights.emission.shape[2], weights.gates.dtype
-    hidden = cell = np.zeros((units, 2, symbols.shape[1]), dtype)
-    for pair in _both_ways(symbols):
-        inputs = np.empty((width + units + 1, *pair.shape), dtype)
-        inputs[:width], inputs[width:-1], inputs[-1] = weights.embedding.take(pair, axis=1), hidden, 1
-        sums = np.empty((4 * units, *pair.shape), dtype)
+    by_symbol, shape = np.ascontiguousarray(weights.embedding.T), (2, symbols.shape[1])
+    hidden = cell = np.zeros((units, *shape), dtype)
+    for at, pair in enumerate(_both_ways(symbols)):
+        old_hidden, old_cell = hidden, cell
+        if remember or at == 0:
+            inputs, sums = np.ones((width + units + 1, *shape), dtype), np.empty((3 * units, *shape), dtype)
+            gates, (cell, squashed, hidden) = sums.reshape(3, units, *shape), np.empty((3, units, *shape), dtype)
+        inputs[:width], inputs[width:-1] = by_symbol.take(pair, axis=0).transpose(2, 0, 1), old_hidden
         np.matmul(weights.gates, inputs.transpose(1, 0, 2), out=sums.transpose(1, 0, 2))
-        gates = np.tanh(sums, out=sums).reshape(4, *hidden.shape)
-        gates[:3] *= 0.5
-        gates[:3] += 0.5 + _AJAR
-        old_cell, cell = cell, gates[1] * cell
-        cell += gates[0] * gates[3]
-        squashed = np.tanh(cell)
-        hidden = gates[2] * squashed
+        np.tanh(sums, out=sums)
+        gates[:2] *= 0.5
+        gates[:2] += 0.5
+        forget, output, candidate = gates
+        np.subtract(old_cell, candidate, out=cell)
+        cell *= forget
+        cell += candidate
+        np.multiply(output, np.tanh(cell, out=squashed), out=hidden)
         yield _Step(inputs, gates, old_cell, squashed, hidden)
 
 
 def _emit(weights: Weights, steps: Iterable[_Step], shape: tuple[int, int]) -> np.ndarray:
+    """The direction that reaches a position first starts its scores from the bias, and the other adds to them."""
     scores = np.empty((shape[0], len(weights.bias), shape[1]), weights.bias.dtype)
-    scores[:] = weights.bias
+    bias, last = np.repeat(weights.bias, shape[1], axis=1), shape[0] - 1
     for at, step in enumerate(steps):
-        scores[at] += weights.emission[0] @ step.hidden[:, 0]
-        scores[-1 - at] += weights.emission[1] @ step.hidden[:, 1]
+        forward, backward = weights.emission @ step.hidden.transpose(1, 0, 2)
+        np.add(forward, scores[at] if 2 * at > last else bias, out=scores[at])
+        np.add(backward, scores[last - at] if 2 * at >= last else bias, out=scores[last - at])
     return scores
 
 

@@ -49,8 +49,8 @@ class SpanTagger:
 
     kinds: Sequence[str]
     weights: Weights
-    core: int = 320
-    margin: int = 32
+    core: int = 448
+    margin: int = 28
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         stream, starts, sizes = _lay_out(texts, self.core, self.margin)
@@ -146,7 +146,7 @@ def _initial_weights(random: np.random.Generator, tags: int, settings: TaggerSet
     for names in (("lower", "accented", "other_script"), ("upper",), ("space",)):
         members = [byte for name in names for byte in CHARACTER_CLASSES[name]]
         embedding[:, members] = random.normal(size=(width, 1)) + 0.05 * embedding[:, members]
-    gates = random.normal(size=(2, 4 * units, width + units + 1)) * 0.6 / np.sqrt(width + units)
-    gates[:, units : 2 * units, -1] = np.linspace(0, 1.2, units)
+    gates = random.normal(size=(2, 3 * units, width + units + 1)) * 0.6 / np.sqrt(width + units)
+    gates[:, :units, -1] = np.linspace(0, 1.2, units)
     emission, bias = random.normal(size=(2, tags, units)) * 0.2, 2 * np.eye(tags, 1)
     return Weights(*(array.astype(np.float32) for array in (embedding, gates, emission, bias, np.zeros((tags, tags)))))

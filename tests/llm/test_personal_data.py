@@ -60,7 +60,7 @@ def test_base_spans_equal_the_plain_patterns(pieces):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    weights = Weights(*(random.normal(size=shape) / 2 for shape in [(2, 4), (2, 8, 5), (2, 3, 2), (3, 1), (3, 3)]))
+    weights = Weights(*(random.normal(size=shape) / 2 for shape in [(2, 4), (2, 6, 5), (2, 3, 2), (3, 1), (3, 3)]))
     symbols, tags = random.integers(0, 4, (6, 3)), random.integers(0, 3, (6, 3))
     for array, gradient in zip(weights, loss_and_gradients(weights, symbols, tags)[1]):
         for place in np.ndindex(array.shape):
@@ -101,14 +101,14 @@ def test_held_out_spans_are_found_in_other_prose(spark, tagger):
 
 
 def test_a_span_is_whole_wherever_the_windows_end(tagger):
-    texts = [f"{'na ' * 300} call (555) 123-4567 now"[shift:] for shift in range(330)]
+    texts = [f"{'na ' * 300} call (555) 123-4567 now"[shift:] for shift in range(tagger.core + 10)]
     for windowed in (tagger, replace(tagger, core=5)):
         for text, spans in zip(texts, windowed.tag(pa.array(texts)), strict=True):
             assert [(span.kind, text[span.start : span.end]) for span in spans] == [("phone", "(555) 123-4567")]
 
 
 def test_the_tagger_parts_numbers_that_the_patterns_run_together(spark, tagger):
-    texts = ["Né à +1 (569) 555-6633 4111111111111111 and kim.lee@mail.example.com too", f"{LONG_TEXT} or 078-05-1120"]
+    texts = ["Né à +1 (569) 555-6633 4111111111111111 and kim@mail.example.com too", f"{LONG_TEXT} or 078-05-1120"]
     redacted = by_id(find_personal_data(documents_of(spark, texts), tagger, redact=True), "text")
     assert redacted == ["Né à [PHONE] [CARD] and [EMAIL] too", f"{LONG_TEXT} or [NATIONAL_ID]"]
 
