@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeloom.llm.batches import ROW_BYTES, Columns, broadcast_if_few, map_slices, write_down
+from hazeloom.llm.batches import ROW_BYTES, Columns, broadcast_if_few, cut_by_size, map_slices, write_down
 from hazeloom.llm.latent_space import LatentSpace, SpaceSettings, cut_passages, fit_space
-from hazeloom.llm.ragged import Ragged
+from hazeloom.llm.ragged import Ragged, ranges
 from hazeloom.llm.words import terms
 from hazeloom.operators.keyed import union_all
 
 LEAKS = "doc_id long, text_key long, item_id long, cosine double, overlap double, answer_found boolean"
 _COSINES_AT_ONCE = 1 << 18
+_CANDIDATES_AT_ONCE = 1 << 12
+_PRESENCE_SLOTS = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -128,12 +130,15 @@ class _ItemIndex:
         self._size = size = settings.space.passage_words
         self._ids = items["item_id"].to_pylist()
         self._words, self._answers = (terms(items[name].combine_chunks()) for name in ("text", "answer"))
-        self._origins = [
+        lengths = self._words.sizes
+        self._words_needed = np.maximum(settings.min_overlap * lengths, np.minimum(settings.min_words, lengths))
+        origins = [
             (item, int(start))
-            for item, length in enumerate(self._words.sizes)
+            for item, length in enumerate(lengths)
             if length
             for start in np.linspace(0, max(length - size, 0), 1 + math.ceil(4 * max(length - size, 0) / size))
         ]
+        self._origins = np.array(origins, int).reshape(-1, 2)
         passages = np.zeros((len(self._origins), size), np.uint64)
         for passage, (item, start) in zip(passages, self._origins):
             piece = self._words[item][start : start + size]
@@ -146,39 +151,58 @@ class _ItemIndex:
     def leaks_in(self, documents: Ragged) -> list[tuple[int, int | None, float, float, bool]]:
         """The best confirmed candidate of each document and item: row, item id, cosine, overlap and answer."""
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        for row, item, start, cosine in self._candidates(documents):
-            if verdict := self._confirm(documents[row], item, start):
-                best[row, item] = max(best.get((row, item), ()), (*verdict, cosine))
+        for rows, items, starts, cosines in self._candidates(documents):
+            possible = self._have_enough_words(documents, rows, items, starts)
+            for row, item, start, cosine in zip(*(part[possible].tolist() for part in (rows, items, starts, cosines))):
+                if verdict := self._confirm(documents[row], item, start):
+                    best[row, item] = max(best.get((row, item), ()), (*verdict, cosine))
         return [
             (row, self._ids[item], cosine, overlap, answered)
             for (row, item), (overlap, answered, cosine) in best.items()
         ]
 
-    def _candidates(self, documents: Ragged) -> Iterator[tuple[int, int, int, float]]:
-        """Document, item, the word at which the item would start there, and the cosine that suggests it."""
-        if not self._origins:
+    def _candidates(self, documents: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of documents, items, the words at which the items would start there, and their cosines."""
+        if not len(self._origins):
             return
         stride = self._size // 2
         halves = cut_passages(documents, stride, spare=1)
         projected, owners = self._space.project(halves.values), halves.owners
         begun = np.flatnonzero(halves.values[:, 0])
-        at_once = max(_COSINES_AT_ONCE // len(self._vectors), 64)
+        at_once, found, count = max(_COSINES_AT_ONCE // len(self._vectors), 64), [], 0
         for first in range(0, len(begun), at_once):
             places = begun[first : first + at_once]
             closeness = self._vectors @ _unit(projected[places] + projected[places + 1]).T
-            for column in np.flatnonzero(closeness.max(axis=0) >= 1):
-                row = int(owners[places[column]])
-                position = int(places[column] - halves.bounds[row]) * stride
-                for passage in np.flatnonzero(closeness[:, column] >= 1):
-                    item, start = self._origins[passage]
-                    yield row, item, position - start, float(closeness[passage, column] * self._needed[passage])
+            passages, columns = np.divmod(np.flatnonzero(closeness >= 1), len(places))
+            found.append((places[columns], passages, closeness[passages, columns] * self._needed[passages]))
+            count += len(passages)
+            if count >= _CANDIDATES_AT_ONCE or first + at_once >= len(begun):
+                places, passages, cosines = map(np.concatenate, zip(*found))
+                rows, (items, offsets) = owners[places], self._origins[passages].T
+                yield rows, items, (places - halves.bounds[rows]) * stride - offsets, cosines
+                found, count = [], 0
+
+    def _have_enough_words(
+        self, documents: Ragged, rows: np.ndarray, items: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """A common subsequence is no longer than the number of an item's words that are near in any order."""
+        firsts = np.maximum(starts - self._size, 0)
+        sizes = np.minimum(starts + self._words.sizes[items] + self._size, documents.sizes[rows]) - firsts
+        near = np.zeros(len(rows))
+        for run in cut_by_size(sizes + _PRESENCE_SLOTS, 1 << 20):
+            around = documents.values[ranges(documents.bounds[rows[run]] + firsts[run], sizes[run])]
+            wanted = self._words.take(items[run])
+            present = np.zeros((len(wanted), _PRESENCE_SLOTS), bool)
+            present[np.repeat(np.arange(len(wanted)), sizes[run]), around & _PRESENCE_SLOTS - 1] = True
+            near[run] = wanted.count(present[wanted.owners, wanted.values & _PRESENCE_SLOTS - 1])
+        return near >= self._settings.answer_discount * self._words_needed[items]
 
     def _confirm(self, document: np.ndarray, item: int, start: int) -> tuple[float, bool] | None:
         settings, words, answer = self._settings, self._words[item], self._answers[item]
         stop = start + len(words) + self._size
         around = document[max(start - self._size, 0) : stop]
         matched = common_subsequence(words.tolist(), around.tolist())
-        needed = max(settings.min_overlap * len(words), min(settings.min_words, len(words)))
+        needed = self._words_needed[item]
         if matched < settings.answer_discount * needed:
             return None
         answer = answer if len(answer) else words[-settings.closing_words :]
