@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from hazeloom.llm.batches import Columns, annotate, bounded_sample, map_slices, write_down
 from hazeloom.llm.logistic import calibrate, fit_sparse, sigmoid
-from hazeloom.llm.quality_views import content_view, metadata_view
+from hazeloom.llm.quality_views import content_view, metadata_view, word_forms
 from hazeloom.llm.ragged import Ragged
-from hazeloom.llm.words import distinct, terms
+from hazeloom.llm.words import distinct
 
 DEFECTS = ("poor", "toxic")
 VIEWS = ("content", "metadata")
@@ -197,14 +197,14 @@ def _lopsided(
 
 
 def _telling_words(training: DataFrame, per_defect: int) -> np.ndarray:
-    """The sorted hashes of the words that go with a defect most clearly, by a likelihood-ratio test.
+    """The sorted hashes of the words and stems that go with a defect most clearly, by a likelihood-ratio test.
 
     Among many words some do so by chance, so the ratio must exceed ``MIN_EVIDENCE``.
     """
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices:
-            found = distinct(terms(part["text"]))
+            found = distinct(word_forms(part["text"]))
             hashes, places = np.unique(found.values, return_inverse=True)
             classes = [part[defect].to_numpy(False) == value for defect in DEFECTS for value in (1, 0)]
             owners = found.owners

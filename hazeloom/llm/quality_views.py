@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 import xxhash
 
 from hazeloom.llm.ragged import Ragged
-from hazeloom.llm.words import character_counts, distinct, ngrams, places_in, terms
+from hazeloom.llm.words import STEM_BYTES, character_counts, distinct, ngrams, places_in, stems, terms
 
 # Sources and languages are hashed into this many indicators.
 ORIGIN_SLOTS = 48
+_FORMS = 1 + len(STEM_BYTES)
 # The thresholds that turn sizes into indicators.
 _LENGTH_STEPS = 4.0 ** np.arange(2, 9)
 _LINE_STEPS = 2.0 ** np.arange(3, 12)
@@ -19,10 +20,18 @@ _WORD_STEPS = np.arange(4, 10, 0.5)
 _RATIO_STEPS = np.arange(0.1, 0.8, 0.05)
 
 
+def word_forms(texts: pa.Array) -> Ragged:
+    """Each term followed by its stems, through which a label on one form of a word carries over to the others."""
+    whole = terms(texts)
+    forms = np.column_stack([whole.values, stems(texts).values.reshape(-1, len(STEM_BYTES))])
+    return Ragged(forms.ravel(), whole.bounds * _FORMS)
+
+
 def content_view(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    """What the text says: its kinds of characters, how much it repeats, and which telling words it has."""
-    characters, sequence = character_counts(texts), terms(texts)
-    different, pairs = distinct(sequence), ngrams(sequence, 2)
+    """What the text says: its kinds of characters, how much it repeats, and which telling words and stems it has."""
+    characters, forms = character_counts(texts), word_forms(texts)
+    sequence = Ragged(forms.values[::_FORMS], forms.bounds // _FORMS)
+    pairs = ngrams(sequence, 2)
     repeated_pairs = (pairs.sizes - distinct(pairs).sizes) / np.maximum(pairs.sizes, 1)
     echo = np.append(np.diff(sequence.values, prepend=np.uint64(0)) == 0, False)
     echo[sequence.bounds] = False
@@ -30,7 +39,7 @@ def content_view(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
     kinds = characters / np.maximum(characters.sum(axis=1, keepdims=True), 1)
     shares = np.column_stack([kinds, repeated_pairs, echoes])
     present = np.zeros((len(texts), len(vocabulary) + 1))
-    present[different.owners, places_in(vocabulary, different.values)] = 1
+    present[forms.owners, places_in(vocabulary, forms.values)] = 1
     # Shares count in tenths, which puts them on the scale of the indicators.
     return np.column_stack([np.ones(len(texts)), 10 * shares, present[:, :-1]]).astype(np.float16)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from hazeloom.functions.hashing import GOLDEN, mix
 from hazeloom.llm.ragged import Ragged, ranges
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+# Cutting words short is a stemmer that needs no knowledge of their language.
+STEM_BYTES = (4, 5, 6, 7)
 
 # Each class with the bytes that its characters begin with in UTF-8.
 CHARACTER_CLASSES = {
@@ -44,6 +47,13 @@ def terms(texts: pa.Array) -> Ragged:
     return _hashed_runs(pc.utf8_lower(texts), _TERMS)
 
 
+def stems(texts: pa.Array) -> Ragged:
+    """For each term, one hash for each of ``STEM_BYTES``: of so many first bytes, or of all if it has fewer."""
+    runs = _runs(pc.utf8_lower(texts), _TERMS)
+    firsts = runs.longs[runs.starts] & _LOW_BYTES[np.minimum(runs.lengths, 8)]
+    return Ragged(mix((firsts[:, None] & _LOW_BYTES[list(STEM_BYTES)]).ravel()), runs.bounds * len(STEM_BYTES))
+
+
 def ngrams(sequences: Ragged, size: int, pad: bool = False) -> Ragged:
     """A hash of every ``size`` consecutive values. With ``pad``, a shorter row with any value gives one hash."""
     lengths = sequences.sizes
@@ -85,19 +95,35 @@ def character_counts(texts: pa.Array) -> np.ndarray:
     return (by_byte.reshape(-1, 256) @ _MEMBERSHIP).astype(np.int64)
 
 
-def _hashed_runs(texts: pa.Array, translation: bytes) -> Ragged:
-    """Hash the runs between spaces after translating each byte. Runs of up to 16 bytes are read as two longs."""
+class _Runs(NamedTuple):
+    """Where the runs lie in ``joined``, which ``longs`` reads from any byte, and the ``bounds`` of each text's runs."""
+
+    joined: bytes
+    longs: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+
+
+def _runs(texts: pa.Array, translation: bytes) -> _Runs:
+    """The runs between spaces after translating each byte."""
     raw = Ragged.of_binary(texts)
     joined = b" ".join([b"", *raw, b" " * 16]).translate(translation)
     inside = np.frombuffer(joined, np.uint8) != 0x20
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts = np.ascontiguousarray(edges[::2])
-    lengths = edges[1::2] - starts
     longs = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    bounds = np.searchsorted(starts, raw.bounds + np.arange(len(raw.bounds)))
+    return _Runs(joined, longs, starts, edges[1::2] - starts, bounds)
+
+
+def _hashed_runs(texts: pa.Array, translation: bytes) -> Ragged:
+    """Runs of up to 16 bytes are read as two longs."""
+    joined, longs, starts, lengths, bounds = _runs(texts, translation)
     hashes = mix((longs[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN)
     longer = np.flatnonzero(lengths > 8)
     hashes[longer] = mix(hashes[longer] ^ longs[starts[longer] + lengths[longer] - 8])
     longest = longer[lengths[longer] > 16]
     runs = zip(starts[longest].tolist(), lengths[longest].tolist())
     hashes[longest] = np.array([xxhash.xxh3_64_intdigest(joined[at : at + size]) for at, size in runs], np.uint64)
-    return Ragged(hashes, np.searchsorted(starts, raw.bounds + np.arange(len(raw.bounds))))
+    return Ragged(hashes, bounds)

@@ -129,6 +129,15 @@ def test_planted_junk_and_insults_go_whatever_the_layout(planted):
     assert by_id(first, "quality_score") == pytest.approx(by_id(second, "quality_score"), abs=1e-9)
 
 
+def test_an_insult_is_recognised_in_forms_that_no_label_shows(spark):
+    chance = Random(0)
+    insults = [f"clodpol{ending}" if no % 5 == 0 else "" for no, ending in enumerate(chance.sample(RARE_WORDS, 400))]
+    documents = documents_of(spark, [f"{prose(chance, 60)} {insult} {prose(chance, 20)}" for insult in insults])
+    labels = small_table(spark, [(no, 1, int(no % 5 == 0)) for no in range(200)], LABELS.ddl)
+    model = co_train(documents, labels, CoTrainingSettings(rounds=1))
+    assert by_id(model.score(documents), "kept") == [not insult for insult in insults]
+
+
 @pytest.mark.parametrize(
     "labels",
     [[], [(7, 1, None), (7, 1, 0), (4, None, None), (None, 0, 1), (99, 0, 1)], [(no, no % 2, 0) for no in range(8)]],
