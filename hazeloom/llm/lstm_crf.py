@@ -6,10 +6,12 @@ The input gate is one minus the forget gate, which costs less and learns as well
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from hazeloom.llm.ragged import Ragged
 
@@ -35,6 +37,16 @@ def emissions(weights: Weights, symbols: np.ndarray) -> np.ndarray:
     return _emit(weights, _run(weights, symbols, remember=False), symbols.shape)
 
 
+def leads(weights: Weights, symbols: np.ndarray) -> np.ndarray:
+    """By how much the best other tag outscores tag 0, as (step, window)."""
+    emission, bias = weights.emission, weights.bias
+    relative = weights._replace(emission=emission[:, 1:] - emission[:, :1], bias=bias[1:] - bias[:1])
+    found = np.empty(symbols.shape, bias.dtype)
+    for at, mirrored, scores in _completed(relative, _run(weights, symbols, remember=False), symbols.shape):
+        found[at], found[mirrored] = np.maximum.reduce(scores, axis=1)
+    return found
+
+
 def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
     """The negative log-likelihood of the tag sequences, and its gradient by backpropagation through time."""
     steps = list(_run(weights, symbols, remember=True))
@@ -63,14 +75,19 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     return loss, Weights(by_embedding, by_gates, by_emission, by_score.sum(axis=(0, 2))[:, None], by_transition)
 
 
-def contested(leads: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def contested(best_leads: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Marks the positions at which the best path might not have tag 0, from the lead of the best other tag at each.
 
     A stretch of other tags is on the best path only if it scores at least as much as tag 0 would throughout.
     """
     slack = float(transitions.max() - transitions[0, 0])
-    gained = np.concatenate([[0], np.cumsum(leads + slack, dtype=float)])
-    return np.maximum.accumulate(gained[:0:-1])[::-1] + slack >= np.minimum.accumulate(gained[:-1])
+    gained, highest_after, lowest_before = _aligned((3, len(best_leads) + 1), np.dtype(float))
+    gained[0], gained[1:] = 0, best_leads + slack
+    np.cumsum(gained, out=gained)
+    np.maximum.accumulate(gained[::-1], out=highest_after[::-1])
+    np.minimum.accumulate(gained, out=lowest_before)
+    highest_after += slack
+    return highest_after[1:] >= lowest_before[:-1]
 
 
 def best_paths(scores: Ragged, transitions: np.ndarray) -> np.ndarray:
@@ -96,22 +113,30 @@ def _both_ways(by_step: np.ndarray) -> np.ndarray:
     return np.stack([by_step, by_step[::-1]], axis=1)
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An unfilled array that begins at a cache line. NumPy's own do not, which slows wide vector instructions."""
+    return np.frombuffer(pa.allocate_buffer(math.prod(shape) * dtype.itemsize), dtype).reshape(shape)
+
+
 def _run(weights: Weights, symbols: np.ndarray, remember: bool) -> Iterator[_Step]:
     """Unless they are to be remembered, all steps use the same arrays, which then stay in the processor's cache."""
     width, units, dtype = len(weights.embedding), weights.emission.shape[2], weights.gates.dtype
-    by_symbol, shape = np.ascontiguousarray(weights.embedding.T), (2, symbols.shape[1])
+    shape, half = (2, symbols.shape[1]), np.array(0.5, dtype)
     hidden = cell = np.zeros((units, *shape), dtype)
     for at, pair in enumerate(_both_ways(symbols)):
         old_hidden, old_cell = hidden, cell
         if remember or at == 0:
-            inputs, sums = np.ones((width + units + 1, *shape), dtype), np.empty((3 * units, *shape), dtype)
-            gates, (cell, squashed, hidden) = sums.reshape(3, units, *shape), np.empty((3, units, *shape), dtype)
-        inputs[:width], inputs[width:-1] = by_symbol.take(pair, axis=0).transpose(2, 0, 1), old_hidden
-        np.matmul(weights.gates, inputs.transpose(1, 0, 2), out=sums.transpose(1, 0, 2))
-        np.tanh(sums, out=sums)
-        gates[:2] *= 0.5
-        gates[:2] += 0.5
-        forget, output, candidate = gates
+            inputs = _aligned((width + units + 1, *shape), dtype)
+            gates, (cell, squashed, hidden) = _aligned((2, 3, units, *shape), dtype)
+            embedded, recurrent, inputs[-1] = inputs[:width], inputs[width:-1], 1
+            by_direction, sums = inputs.transpose(1, 0, 2), gates.reshape(-1, *shape).transpose(1, 0, 2)
+            sigmoids, (forget, output, candidate) = gates[:2], gates
+        weights.embedding.take(pair, axis=1, out=embedded, mode="wrap")
+        np.copyto(recurrent, old_hidden)
+        np.matmul(weights.gates, by_direction, out=sums)
+        np.tanh(gates, out=gates)
+        sigmoids *= half
+        sigmoids += half
         np.subtract(old_cell, candidate, out=cell)
         cell *= forget
         cell += candidate
@@ -119,15 +144,29 @@ def _run(weights: Weights, symbols: np.ndarray, remember: bool) -> Iterator[_Ste
         yield _Step(inputs, gates, old_cell, squashed, hidden)
 
 
-def _emit(weights: Weights, steps: Iterable[_Step], shape: tuple[int, int]) -> np.ndarray:
-    """The direction that reaches a position first starts its scores from the bias, and the other adds to them."""
-    scores = np.empty((shape[0], len(weights.bias), shape[1]), weights.bias.dtype)
-    bias, last = np.repeat(weights.bias, shape[1], axis=1), shape[0] - 1
+def _completed(
+    weights: Weights, steps: Iterable[_Step], shape: tuple[int, int]
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Once the directions have met, each step completes two positions. Their scores hold until the next step."""
+    length, windows = shape
+    *waiting, bias, scores = _aligned(((length + 1) // 2 + 2, 2, len(weights.bias), windows), weights.bias.dtype)
+    bias[:] = weights.bias
     for at, step in enumerate(steps):
-        forward, backward = weights.emission @ step.hidden.transpose(1, 0, 2)
-        np.add(forward, scores[at] if 2 * at > last else bias, out=scores[at])
-        np.add(backward, scores[last - at] if 2 * at >= last else bias, out=scores[last - at])
-    return scores
+        mirrored, hidden = length - 1 - at, step.hidden.transpose(1, 0, 2)
+        if at <= mirrored:
+            np.matmul(weights.emission, hidden, out=waiting[at][::-1])
+        if at >= mirrored:
+            np.matmul(weights.emission, hidden, out=scores)
+            scores += waiting[mirrored]
+            scores += bias
+            yield at, mirrored, scores
+
+
+def _emit(weights: Weights, steps: Iterable[_Step], shape: tuple[int, int]) -> np.ndarray:
+    found = np.empty((shape[0], len(weights.bias), shape[1]), weights.bias.dtype)
+    for at, mirrored, scores in _completed(weights, steps, shape):
+        found[at], found[mirrored] = scores
+    return found
 
 
 def _crf_gradients(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterator
 
 from hazeloom.llm.spans import Span
 
@@ -18,12 +19,13 @@ NEEDED = "[0-9@]"
 
 def base_spans(text: str) -> list[Span]:
     """The leftmost matches of each base kind that do not overlap one another and pass the kind's check."""
-    return [
+    numbers = [
         Span(kind, *match.span(), base=True)
-        for kind, (pattern, passes) in _BASE.items()
+        for kind, (pattern, passes) in _NUMBERS.items()
         for match in pattern.finditer(text)
         if passes(match[0])
     ]
+    return [*_emails(text), *numbers]
 
 
 def is_plausible(kind: str, text: str) -> bool:
@@ -36,6 +38,18 @@ def luhn_remainder(digits: str) -> int:
     return sum(value // 10 + value % 10 for value in weighted) % 10
 
 
+def _emails(text: str) -> Iterator[Span]:
+    """Look back from each domain for its local part, which is far quicker than trying every word as one."""
+    free = 0
+    for domain in _DOMAIN.finditer(text):
+        start = free + len(text[free : domain.start()].rstrip(_LOCAL_CHARACTERS))
+        if start < domain.start():
+            yield Span("email", start, domain.end(), base=True)
+            free = domain.end()
+        else:
+            free = domain.start()
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -60,11 +74,12 @@ def _is_address_of_host(text: str) -> bool:
         return False
 
 
-# The first two patterns also take a run that goes no further, for their check to drop. A search would otherwise
-# start again at each of its characters, which takes quadratic time on long runs.
-_BASE: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
-    "email": (re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), lambda text: "@" in text),
-    "ip": (re.compile(r"[0-9]+(?:\.[0-9]+\.[0-9]+\.[0-9]+)?"), _is_dotted_quad),
+_LOCAL_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# The first pattern also takes a run of digits that goes no further, for its check to drop. A search would
+# otherwise start again at each of them, which takes quadratic time on long runs.
+_NUMBERS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
+    "ip": (re.compile(r"[0-9][0-9]*(?:\.[0-9]+\.[0-9]+\.[0-9]+)?"), _is_dotted_quad),
     "card": (re.compile(r"[0-9](?:[\x20-]?[0-9])+"), _is_card),
     "phone": (re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone),
 }

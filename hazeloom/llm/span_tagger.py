@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from hazeloom.llm.lstm_crf import Weights, best_paths, contested, emissions, loss_and_gradients
+from hazeloom.llm.lstm_crf import Weights, best_paths, contested, emissions, leads, loss_and_gradients
 from hazeloom.llm.ragged import Ragged, ranges
 from hazeloom.llm.spans import Span
 from hazeloom.llm.words import CHARACTER_CLASSES
@@ -76,23 +76,24 @@ class SpanTagger:
         Only one number is kept for each character, and the few windows with such places are scored again.
         """
         real = np.arange(self.core) < filled[:, None]
-        leads = np.empty(real.shape, np.float32)
-        for windows, scores in self._scores(stream, cores, np.arange(len(cores))):
-            leads[windows] = (scores[:, 1:].max(axis=1) - scores[:, 0]).T
-        leads[~real] = _PADDING_LEAD
-        in_doubt = contested(leads.ravel(), self.weights.transitions).reshape(real.shape) & real
+        best_leads = np.empty(real.shape, np.float32)
+        for windows, symbols in self._windows(stream, cores, np.arange(len(cores))):
+            best_leads[windows] = leads(self.weights, symbols)[self.margin :][: self.core].T
+        best_leads[~real] = _PADDING_LEAD
+        in_doubt = contested(best_leads.ravel(), self.weights.transitions).reshape(real.shape) & real
         kept = [(np.zeros(0, int), np.zeros((0, len(self.weights.bias)), np.float32))]
-        for windows, scores in self._scores(stream, cores, np.flatnonzero(in_doubt.any(axis=1))):
+        for windows, symbols in self._windows(stream, cores, np.flatnonzero(in_doubt.any(axis=1))):
             window, step = np.nonzero(in_doubt[windows])
-            kept.append((cores[windows[window]] + step, scores[step, :, window]))
+            scores = emissions(self.weights, symbols)[self.margin + step, :, window]
+            kept.append((cores[windows[window]] + step, scores))
         return [np.concatenate(parts) for parts in zip(*kept)]
 
-    def _scores(self, stream: np.ndarray, cores: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of the chosen windows, with the scores of their cores as (step, tag, window)."""
+    def _windows(self, stream: np.ndarray, cores: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of the chosen windows, with the symbols of their cores and margins as (step, window)."""
         for first in range(0, len(chosen), _WINDOWS_AT_ONCE):
             windows = chosen[first : first + _WINDOWS_AT_ONCE]
             symbols = sliding_window_view(stream, self.core + 2 * self.margin)[cores[windows] - self.margin]
-            yield windows, emissions(self.weights, np.ascontiguousarray(symbols.T))[self.margin :][: self.core]
+            yield windows, np.ascontiguousarray(symbols.T)
 
 
 def train_tagger(

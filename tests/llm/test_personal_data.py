@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazeloom.llm import queries
-from hazeloom.llm.lstm_crf import Weights, best_paths, contested, loss_and_gradients
+from hazeloom.llm.lstm_crf import Weights, best_paths, contested, emissions, leads, loss_and_gradients
 from hazeloom.llm.personal_data import find_personal_data, tagger_for_corpus, tagger_from_labels
 from hazeloom.llm.pii_examples import plant_examples
 from hazeloom.llm.pii_patterns import BASE_KINDS, KINDS, base_spans
@@ -58,6 +58,24 @@ def test_base_spans_equal_the_plain_patterns(pieces):
     assert [span[:3] for span in base_spans("".join(pieces))] == by_plain_patterns("".join(pieces))
 
 
+@pytest.mark.parametrize("length", [1, 2, 5, 8])
+def test_scores_and_leads_equal_a_plain_recurrence(length):
+    random = np.random.default_rng(length)
+    weights = Weights(*(random.normal(size=shape) for shape in [(2, 4), (2, 6, 5), (2, 3, 2), (3, 1), (3, 3)]))
+    symbols = random.integers(0, 4, (length, 3))
+    expected = np.tile(weights.bias, (length, 1, 3))
+    for window, direction in itertools.product(range(3), range(2)):
+        hidden = cell = np.zeros(2)
+        for at in sorted(range(length), reverse=bool(direction)):
+            sums = (weights.gates[direction] @ [*weights.embedding[:, symbols[at, window]], *hidden, 1]).reshape(3, 2)
+            forget, output = 1 / (1 + np.exp(-2 * sums[:2]))
+            cell = forget * cell + (1 - forget) * np.tanh(sums[2])
+            hidden = output * np.tanh(cell)
+            expected[at, :, window] += weights.emission[direction] @ hidden
+    assert emissions(weights, symbols) == pytest.approx(expected)
+    assert leads(weights, symbols) == pytest.approx(expected[:, 1:].max(axis=1) - expected[:, 0])
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     weights = Weights(*(random.normal(size=shape) / 2 for shape in [(2, 4), (2, 6, 5), (2, 3, 2), (3, 1), (3, 3)]))
