@@ -52,7 +52,7 @@ def test_every_stage_takes_effect(spark, corpus, encode, tmp_path):
 
 @pytest.mark.parametrize(
     ("stage", "lost_ids"),
-    zip(dict(corpus_pipeline.STAGES).values(), [{1, 2, 3}, {None}, set(), set(), set()]),
+    list(zip(dict(corpus_pipeline.STAGES).values(), [{1, 2, 3}, {None}, set(), set(), set()])),
     ids=dict(corpus_pipeline.STAGES),
 )
 def test_a_stage_takes_awkward_rows_and_none_at_all(spark, corpus, stage, lost_ids):
