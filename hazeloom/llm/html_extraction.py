@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby, takewhile
 from operator import itemgetter
@@ -112,29 +112,65 @@ def extract_main_text(
     """Add each page's article as ``text``: its blocks in page order, with white space reduced to single spaces.
 
     Without ``wrappers``, they are inferred from ``pages``. A page travels with the ``max_places`` most common
-    places of its host. For any other place, and on a page without a known host, the page is its own sample.
-    Wrappers are broadcast if they measure at most ``broadcast_bytes``, and are joined with salt otherwise.
+    places of its host and fetches the others that it uses by a join, so that number does not change the texts.
+    The common places are broadcast if they measure at most ``broadcast_bytes``, and are joined with salt otherwise.
+    For a place that no wrapper has, as on a page without a known host, the page is its own sample.
 
     Null, empty and textless markup gives an empty text. Repeated rows stay repeated, and an empty table stays
     empty. Only the ``carry`` columns come along, less one named ``text``.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    common = top_per_key(wrappers, ["host"], [F.desc("pages"), "path"], max_places)
-    packed = F.to_json(F.collect_list(F.struct("path", *Place._fields)))
-    by_host = write_down(common.groupBy("host").agg(packed.alias("wrapper")))
+    ranked = top_per_key(wrappers, ["host"], [F.desc("pages"), "path"], max_places + 1).groupBy("host")
+    is_common = F.col("place") <= max_places
+    by_host = write_down(ranked.agg(_packed(is_common).alias("common"), F.bool_or(~is_common).alias("has_rare")))
+    common_bytes, has_rare = by_host.agg(F.sum(F.octet_length("common")), F.bool_or("has_rare")).first()
     carried = [name for name in carry if name.lower() != "text"]
     numbered = [f"carried_{place}" for place in range(len(carried))]
+    spread_by = [*numbered, "html"]
+
+    def with_common_places(rows: DataFrame) -> DataFrame:
+        if (common_bytes or 0) <= broadcast_bytes:
+            return rows.join(F.broadcast(by_host.drop("has_rare")), "host", "left")
+        return salted_join(rows, by_host.drop("has_rare"), ["host"], numbered or ["html"], "left")
+
     rows = pages.select(*map(column, carried), _host(), "html").toDF(*numbered, "host", "html")
-    if (by_host.agg(F.sum(F.octet_length("wrapper"))).first()[0] or 0) <= broadcast_bytes:
-        wrapped = rows.join(F.broadcast(by_host), "host", "left")
+    if has_rare:
+        large_hosts = write_down(by_host.where("has_rare").drop("common"))
+        marked = salted_join(rows, large_hosts, ["host"], spread_by, "left")
+        keyed = marked.where("has_rare").withColumn("page_key", F.unhex(F.sha2("html", 256)))
+        rare = _rare_places(with_common_places(keyed), wrappers)
+        completed = salted_join(keyed, rare, ["host", "page_key"], spread_by, "left")
+        rows = marked.where(F.col("has_rare").isNull()).unionByName(completed, allowMissingColumns=True)
     else:
-        wrapped = salted_join(rows, by_host, ["host"], numbered or ["html"], "left")
+        rows = rows.withColumn("rare", F.lit(None).cast("string"))
+
+    def text_of(markup: str | None, common: str | None, rare: str | None) -> str:
+        wrapper = ChainMap(_unpack(common), _unpack(rare)) if rare else _unpack(common)
+        return _WrappedPage(parse_page(markup), wrapper).main_text()
+
+    def extract(*inputs: pa.Array) -> Columns:
+        return [list(map(text_of, *(values.to_pylist() for values in inputs)))]
+
+    texts = annotate(with_common_places(rows), ["html", "common", "rare"], extract, "text string", numbered)
+    return texts.toDF(*carried, "text")
 
-    def extract(markups: pa.Array, packed_wrappers: pa.Array) -> Columns:
-        pairs = zip(markups.to_pylist(), packed_wrappers.to_pylist())
-        return [[_WrappedPage(parse_page(markup), _unpack(wrapper)).main_text() for markup, wrapper in pairs]]
 
-    return annotate(wrapped, ["html", "wrapper"], extract, "text string", numbered).toDF(*carried, "text")
+def _rare_places(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """By ``host`` and ``page_key``, the ``rare`` places that a page uses beyond the ``common`` ones of its host."""
+
+    def list_paths(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in slices:
+            missing = []
+            for host, page_key, markup, common in zip(*part.to_pydict().values()):
+                known = _unpack(common)
+                missing += [(host, page_key, path) for path in _by_path(parse_page(markup)) if path not in known]
+            if missing:
+                yield list(zip(*missing))
+
+    read = pages.select("host", "page_key", "html", "common")
+    wanted = write_down(map_slices(read, list_paths, "host string, page_key binary, path string").distinct())
+    found = salted_join(wanted, wrappers.select("host", "path", *Place._fields), ["host", "path"], ["page_key"])
+    return found.groupBy("host", "page_key").agg(_packed(F.lit(True)).alias("rare"))
 
 
 class _WrappedPage:
@@ -269,6 +305,10 @@ def _read_place(expression: str, *counts: int) -> Place:
     return Place(from_written(expression), *counts)
 
 
+def _packed(chosen: Column) -> Column:
+    return F.to_json(F.collect_list(F.when(chosen, F.struct("path", *Place._fields))))
+
+
 @functools.lru_cache(maxsize=128)
 def _unpack(wrapper: str | None) -> dict[str, Place]:
     return {row["path"]: _read_place(*itemgetter(*Place._fields)(row)) for row in json.loads(wrapper or "[]")}

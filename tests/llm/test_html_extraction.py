@@ -16,7 +16,7 @@ from hazeloom.llm.tables import PAGES
 from hazeloom.llm.union_free import align, fold, from_written, written
 from hazeloom.sources.inline import small_table
 from tests.helpers import column, tuples
-from tests.llm.corpus import LONG_TEXT, prose, with_clashing_columns
+from tests.llm.corpus import LONG_TEXT, RARE_WORDS, prose, with_clashing_columns
 
 SITES = {
     "semantic": (
@@ -107,6 +107,31 @@ def test_articles_are_extracted_from_every_kind_of_site(spark, crawl, broadcast_
     assert column(extracted, "text", "page_id") == articles
 
 
+@pytest.mark.parametrize(("max_places", "broadcast_bytes"), [(1, 10_000_000), (5, -1)], ids=["broadcast", "salted"])
+def test_the_number_of_packed_places_does_not_change_the_texts(spark, crawl, max_places, broadcast_bytes):
+    pages, articles = crawl
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    odd = [(-3, None, "<p>No host"), (-2, "https://opaque.example", None), (-1, "https://small.example", "")]
+    rows = session.createDataFrame(pages.union(pages).union(small_table(spark, odd, PAGES.ddl)).toArrow())
+    extracted = extract_main_text(rows, max_places=max_places, broadcast_bytes=broadcast_bytes)
+    assert column(extracted, "text", "page_id") == ["No host", "", "", *(text for text in articles for _ in range(2))]
+
+
+def test_rare_templates_of_a_large_host_lose_their_notices(spark):
+    chance, rows, articles = Random(0), [], []
+    for no in range(450):
+        title, body = (" ".join(prose(chance, count).split()) for count in (5, 40))
+        markup = f'<div class="q{RARE_WORDS[no // 2]}"><h1>{title}</h1><p>{body}<div class="qd">Tell a friend.</div>'
+        rows.append((no, f"https://large.example/{no}", markup))
+        articles.append(f"{title} {body}")
+    pages = small_table(spark, rows, PAGES.ddl)
+    wrappers = infer_wrappers(pages)
+    assert wrappers.count() > 1_500
+    texts = column(extract_main_text(pages, wrappers), "text", "page_id")
+    assert sum(text != article for text, article in zip(texts, articles, strict=True)) == 0
+
+
 def test_wrappers_do_not_depend_on_the_layout_and_serve_unseen_pages(crawl):
     pages, articles = crawl
     seen = pages.where("page_id % 2 = 0")
