@@ -2,6 +2,7 @@
 
 Overlapping passages of every document are held against passages of the items by their cosine in a latent
 space. Around each candidate, the longest common subsequence with the item and the item's answer decide.
+Long word-for-word excerpts are looked up exactly, since they can be too small a part of an item to pass that way.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from hazeloom.llm.batches import ROW_BYTES, Columns, broadcast_if_few, cut_by_size, map_slices, write_down
 from hazeloom.llm.latent_space import LatentSpace, SpaceSettings, cut_passages, fit_space
 from hazeloom.llm.ragged import Ragged, ranges
-from hazeloom.llm.words import terms
+from hazeloom.llm.words import ngrams, places_in, terms
 from hazeloom.operators.keyed import union_all
 
 LEAKS = "doc_id long, text_key long, item_id long, cosine double, overlap double, answer_found boolean"
@@ -32,6 +33,7 @@ class LeakSettings:
     """A candidate leaks an item if their common subsequence has ``min_overlap`` of its words, and at least
     ``min_words`` or all of them. Where the item's answer is there too, ``answer_discount`` of that suffices.
     An item without an answer is taken to end in it: its last ``closing_words`` stand in.
+    A document with ``run_words`` consecutive words of an item leaks it, whatever their share and their cosine.
 
     ``min_cosine`` is for items that fill a passage. It is lowered for those that are shorter or made of common
     words, since the text around them outweighs them.
@@ -45,6 +47,7 @@ class LeakSettings:
     answer_discount: float = 0.7
     closing_words: int = 4
     block_bytes: int = 1 << 21
+    run_words: int = 18
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -147,6 +150,7 @@ class _ItemIndex:
         self._needed = settings.min_cosine * np.clip(space.relative_weight(passages), by_length / 2, by_length)
         # Divided by the cosine that each needs, so that a product of 1 marks a candidate.
         self._vectors = np.ascontiguousarray(_unit(space.project(passages)) / self._needed[:, None], np.float32)
+        self._runs, self._run_origins = _index_runs(self._words, settings.run_words)
 
     def leaks_in(self, documents: Ragged) -> list[tuple[int, int | None, float, float, bool]]:
         """The best confirmed candidate of each document and item: row, item id, cosine, overlap and answer."""
@@ -156,6 +160,12 @@ class _ItemIndex:
             for row, item, start, cosine in zip(*(part[possible].tolist() for part in (rows, items, starts, cosines))):
                 if verdict := self._confirm(documents[row], item, start):
                     best[row, item] = max(best.get((row, item), ()), (*verdict, cosine))
+        retrieved = set(best)
+        for row, item, start, offset in self._excerpts(documents):
+            if (row, item) not in retrieved:
+                verdict = self._confirm(documents[row], item, start, quoted=True)
+                cosine = self._cosine(documents[row][start + offset :], self._words[item][offset:])
+                best[row, item] = max(best.get((row, item), ()), (*verdict, cosine))
         return [
             (row, self._ids[item], cosine, overlap, answered)
             for (row, item), (overlap, answered, cosine) in best.items()
@@ -182,6 +192,24 @@ class _ItemIndex:
                 yield rows, items, (places - halves.bounds[rows]) * stride - offsets, cosines
                 found, count = [], 0
 
+    def _excerpts(self, documents: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """For shared runs: the document, the item, the word at which it would start there, and the run's word in it."""
+        runs = ngrams(documents, self._settings.run_words)
+        known = Ragged(places_in(self._runs, runs.values), runs.bounds)
+        for row in np.flatnonzero(known.count(known.values < len(self._runs))).tolist():
+            places = np.flatnonzero(known[row] < len(self._runs))
+            shared, firsts = np.unique(known[row][places], return_index=True)
+            origins = self._run_origins.take(shared)
+            items, offsets = origins.values.T
+            found = np.column_stack([items, places[firsts][origins.owners] - offsets, offsets])
+            for excerpt in found[np.unique(found[:, :2], axis=0, return_index=True)[1]].tolist():
+                yield row, *excerpt
+
+    def _cosine(self, first: np.ndarray, second: np.ndarray) -> float:
+        """The cosine of the passages that two texts begin with."""
+        passages = np.array([np.pad(text[: self._size], (0, self._size))[: self._size] for text in (first, second)])
+        return float(np.dot(*_unit(self._space.project(passages))))
+
     def _have_enough_words(
         self, documents: Ragged, rows: np.ndarray, items: np.ndarray, starts: np.ndarray
     ) -> np.ndarray:
@@ -197,12 +225,12 @@ class _ItemIndex:
             near[run] = wanted.count(present[wanted.owners, wanted.values & _PRESENCE_SLOTS - 1])
         return near >= self._settings.answer_discount * self._words_needed[items]
 
-    def _confirm(self, document: np.ndarray, item: int, start: int) -> tuple[float, bool] | None:
+    def _confirm(self, document: np.ndarray, item: int, start: int, quoted: bool = False) -> tuple[float, bool] | None:
         settings, words, answer = self._settings, self._words[item], self._answers[item]
         stop = start + len(words) + self._size
         around = document[max(start - self._size, 0) : stop]
         matched = common_subsequence(words.tolist(), around.tolist())
-        needed = self._words_needed[item]
+        needed = 0 if quoted else self._words_needed[item]
         if matched < settings.answer_discount * needed:
             return None
         answer = answer if len(answer) else words[-settings.closing_words :]
@@ -210,5 +238,14 @@ class _ItemIndex:
         return (matched / len(words), answered) if answered or matched >= needed else None
 
 
+def _index_runs(items: Ragged, size: int) -> tuple[np.ndarray, Ragged]:
+    """The sorted hashes of all runs of ``size`` words, and for each the items with it and where it first starts."""
+    runs = ngrams(items, size)
+    owners = runs.owners
+    keys, firsts = np.unique(np.column_stack([runs.values, owners.view(np.uint64)]), axis=0, return_index=True)
+    hashes, counts = np.unique(keys[:, 0], return_counts=True)
+    return hashes, Ragged.of_sizes(np.column_stack([owners[firsts], firsts - runs.bounds[owners[firsts]]]), counts)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + np.float32(1e-20))[:, None]

@@ -92,6 +92,17 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert tuples(find_leaks(documents, benchmark), "doc_id", "overlap", "answer_found") == [(0, 17 / 40, True)]
 
 
+@pytest.mark.parametrize("min_cosine", [LeakSettings.min_cosine, 9.0], ids=["retrieval", "no candidates"])
+def test_a_long_excerpt_leaks_whatever_the_length_of_its_item(spark, min_cosine):
+    items = [RARE_WORDS[:59], RARE_WORDS[100:400], RARE_WORDS[500:600] + RARE_WORDS[300:318] + RARE_WORDS[600:700]]
+    excerpts = [items[0][:29], items[1][:140], items[1][200:217], *[items[1][200:218]] * 12]
+    texts = [" ".join(RARE_WORDS[900 : 900 + no] + words + RARE_WORDS[950:990]) for no, words in enumerate(excerpts)]
+    benchmark = small_table(spark, enumerate(map(" ".join, items)), BENCHMARK.ddl)
+    leaks = find_leaks(documents_of(spark, texts), benchmark, LeakSettings(min_cosine=min_cosine))
+    of_two_items = [(no, item, 18 / len(items[item])) for no in range(3, 15) for item in (1, 2)]
+    assert sorted(tuples(leaks, "doc_id", "item_id", "overlap")) == [(0, 0, 29 / 59), (1, 1, 140 / 300), *of_two_items]
+
+
 def test_awkward_rows_and_items_are_told_apart(spark):
     items = [(1, PLAIN_TEXT), (1, PLAIN_TEXT), (None, " ".join(LONG_TEXT.split()[-20:])), (3, None), (4, "?!")]
     documents, benchmark = odd_documents(spark), small_table(spark, items, BENCHMARK.ddl)
