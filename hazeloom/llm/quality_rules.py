@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,12 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazeloom.functions.hashing import GOLDEN
-from hazeloom.llm.batches import Columns, annotate, map_slices, write_down
+from hazeloom.llm.batches import Columns, annotate, column, map_slices, write_down
 from hazeloom.llm.ragged import Ragged, ranges
 from hazeloom.llm.words import CHARACTER_CLASSES, character_counts, distinct, ngrams, places_in, words
-from hazeloom.operators.ranking import top_per_key
+from hazeloom.operators.keyed import union_all
+from hazeloom.operators.ranking import top_per_key, with_place
+from hazeloom.operators.skew import salted_join
 
 VERDICTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -33,8 +37,8 @@ _SPACE, _SYMBOL = (list(CHARACTER_CLASSES).index(name) for name in ("space", "sy
 class RuleSettings:
     """Distances are Jensen-Shannon distances in bits, from 0 to 1.
 
-    A language gets a reference if it has ``min_reference_documents`` of at least ``min_words`` words, and is
-    among the ``max_languages`` with most of them. That bounds the references that every task holds.
+    A language gets a reference if it has ``min_reference_documents`` of at least ``min_words`` words. Every task
+    holds those of the ``max_languages`` largest, and the others are joined, so that number changes no verdict.
     """
 
     min_words: int = 50
@@ -59,7 +63,13 @@ def learn_references(documents: DataFrame, settings: RuleSettings = RuleSettings
     """Describe each ``lang`` from all its documents that are long enough to judge.
 
     The characters are described by the median share of each class, which junk in the corpus does not move.
+    All references are collected. For very many languages, leave the learning to ``apply_rules``.
     """
+    return _collect(_reference_table(documents, settings).orderBy(F.desc("size"), "lang"))
+
+
+def _reference_table(documents: DataFrame, settings: RuleSettings) -> DataFrame:
+    """Each ``lang`` with enough documents, their number as ``size``, and its packed ``reference``."""
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices:
@@ -91,16 +101,7 @@ def learn_references(documents: DataFrame, settings: RuleSettings = RuleSettings
         .join(common, "lang")
         .join(by_word.groupBy("lang").agg(F.sum("n").alias("words")), "lang")
     )
-    references = {}
-    for row in languages.orderBy(F.desc("size"), "lang").limit(settings.max_languages).collect():
-        hashes, uses = np.array(row.common, np.int64).T
-        order = np.argsort(hashes.view(np.uint64))
-        references[row.lang] = LanguageReference(
-            _shares(np.array([entry.share for entry in sorted(row.classes)])),
-            hashes.view(np.uint64)[order],
-            np.append(uses[order], row.words - uses.sum()) / row.words,
-        )
-    return references
+    return languages.select("lang", "size", F.to_json(F.struct("classes", "common", "words")).alias("reference"))
 
 
 def apply_rules(
@@ -121,21 +122,31 @@ def apply_rules(
     rows are judged alike, and an empty table gives no rows. Only the ``carry`` columns come along, less any that
     a result replaces.
     """
+    results = StructType.fromDDL(VERDICTS).names
+    carried = [name for name in carry if name.lower() not in results]
+    numbered = [f"carried_{place}" for place in range(len(carried))]
+    read = documents.select(*map(column, carried), "text", F.col("lang").cast("string")).toDF(*numbered, "text", "lang")
+    prepared = read.withColumn("reference", F.lit(None).cast("string"))
     if references is None:
-        references = learn_references(documents, settings)
+        table = write_down(_reference_table(documents, settings))
+        references = _collect(table.orderBy(F.desc("size"), "lang").limit(settings.max_languages))
+        if table.count() > len(references):
+            is_held = F.coalesce(F.col("lang").isin(list(references)), F.lit(False))
+            prepared = prepared.where(is_held).unionByName(_join_references(read.where(~is_held), table, settings))
 
-    def judge(texts: pa.Array, languages: pa.Array) -> Columns:
+    def judge(texts: pa.Array, languages: pa.Array, joined: pa.Array) -> Columns:
         exact, characters = words(texts), character_counts(texts)
         repeated = _words_in_repeats(exact)
         long_enough = exact.sizes >= max(settings.min_words, 1)
         failed = ~long_enough | (100 * repeated > settings.max_repeat_percent * exact.sizes)
         lowered = words(texts, lower=True)
         measured = np.full((len(texts), 3), np.nan)
-        for language, rows in _by_language(languages.cast(pa.string()), long_enough & bool(references)):
+        is_joined = joined.is_valid().to_numpy(False)
+        for packed, rows in _by_language(joined, long_enough & is_joined):
+            measured[rows] = _compare(characters[rows], lowered.take(rows), _unpack(packed), settings)
+        for language, rows in _by_language(languages, long_enough & ~is_joined & bool(references)):
             choices = [references[language]] if language in references else references.values()
-            own_words = lowered.take(rows)
-            fits = np.array([_compare(characters[rows], own_words, choice, settings) for choice in choices])
-            measured[rows] = fits[fits[:, :, 0].argmin(axis=0), np.arange(len(rows))]
+            _, measured[rows] = _best_fit(characters[rows], lowered.take(rows), choices, settings)
         excess, *distances = measured.T
         return [
             exact.sizes,
@@ -148,7 +159,7 @@ def apply_rules(
             *[pa.array(distance, mask=np.isnan(distance)) for distance in distances],
         ]
 
-    return annotate(documents, ["text", "lang"], judge, VERDICTS, carry)
+    return annotate(prepared, ["text", "lang", "reference"], judge, VERDICTS, numbered).toDF(*carried, *results)
 
 
 def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -160,6 +171,63 @@ def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(entropy((shares + reference) / 2) - (entropy(shares) + entropy(reference)) / 2, 0))
 
 
+def _join_references(rows: DataFrame, table: DataFrame, settings: RuleSettings) -> DataFrame:
+    """Add the ``reference`` of each row's language or, if that has none, the one that suits its text best."""
+    table = with_place(table, [F.desc("size"), "lang"])
+    keyed = rows.withColumn("text_key", F.unhex(F.sha2("text", 256)))
+    own = salted_join(keyed, table.select("lang", "reference"), ["lang"], rows.columns, "left")
+    unknown = write_down(own.where(F.col("reference").isNull()).select("text_key", "text"))
+    at_once = max(settings.max_languages, 1)
+    fits = union_all(
+        _fit_block(unknown, table.where(F.col("place").between(first, first + at_once - 1)), settings)
+        for first in range(1, table.count() + 1, at_once)
+    )
+    best = fits.groupBy("text_key").agg(F.min(F.struct("excess", "place"))["place"].alias("place"))
+    suited = salted_join(best, table.select("place", F.col("reference").alias("suited")), ["place"], ["text_key"])
+    both = salted_join(own, suited, ["text_key"], rows.columns, "left")
+    return both.select(*rows.columns, F.coalesce("reference", "suited").alias("reference"))
+
+
+def _fit_block(texts: DataFrame, block: DataFrame, settings: RuleSettings) -> DataFrame:
+    """For each ``text_key``, the ``place`` of the best reference in a block, and its ``excess`` over the limits."""
+    places, packed = zip(*sorted(block.select("place", "reference").collect()))
+    choices = list(map(_unpack, packed))
+
+    def fit(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in slices:
+            lowered = words(part["text"], lower=True)
+            rows = np.flatnonzero(lowered.sizes >= max(settings.min_words, 1))
+            if len(rows):
+                best, fits = _best_fit(character_counts(part["text"])[rows], lowered.take(rows), choices, settings)
+                yield [part["text_key"].take(rows), fits[:, 0], np.array(places)[best]]
+
+    return write_down(map_slices(texts, fit, "text_key binary, excess double, place long"))
+
+
+def _collect(table: DataFrame) -> dict[str, LanguageReference]:
+    return {row.lang: _unpack(row.reference) for row in table.collect()}
+
+
+def _unpack(reference: str) -> LanguageReference:
+    fields = json.loads(reference)
+    hashes, uses = np.array(fields["common"], np.int64).T
+    order = np.argsort(hashes.view(np.uint64))
+    return LanguageReference(
+        _shares(np.array([entry["share"] for entry in sorted(fields["classes"], key=lambda entry: entry["class"])])),
+        hashes.view(np.uint64)[order],
+        np.append(uses[order], fields["words"] - uses.sum()) / fields["words"],
+    )
+
+
+def _best_fit(
+    characters: np.ndarray, text: Ragged, choices: Iterable[LanguageReference], settings: RuleSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the first of the choices that suit it best, and how it compares with that one."""
+    fits = np.array([_compare(characters, text, choice, settings) for choice in choices])
+    best = fits[:, :, 0].argmin(axis=0)
+    return best, fits[best, np.arange(len(text))]
+
+
 def _compare(characters: np.ndarray, text: Ragged, reference: LanguageReference, settings: RuleSettings) -> np.ndarray:
     """For each text: the larger ratio of a distance to its limit, the character distance and the word distance."""
     bins = len(reference.word_shares)

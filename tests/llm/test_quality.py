@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeloom.llm.logistic import calibrate, sigmoid
 from hazeloom.llm.quality_classifier import CoTrainingSettings, co_train
-from hazeloom.llm.quality_rules import apply_rules, jensen_shannon, learn_references
+from hazeloom.llm.quality_rules import RuleSettings, apply_rules, jensen_shannon, learn_references
 from hazeloom.llm.queries import quality_rules
 from hazeloom.llm.tables import DOCUMENTS, LABELS
 from hazeloom.sources.inline import small_table
@@ -83,6 +83,22 @@ def test_texts_unlike_their_language_go_and_short_clean_ones_stay(spark):
     assert by_id(apply_rules(rows, references), "kept") == [kept for *_, kept in cases]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10_000_000, -1], ids=["broadcast", "salted"])
+def test_languages_beyond_those_that_tasks_hold_keep_their_references(spark, broadcast_bytes):
+    chance = Random(0)
+    greek, cyrillic = str.maketrans("tofanis", "τοφανισ"), str.maketrans("tofanis", "тофанис")
+    cases = [("en", {})] * 8 + [("el", greek)] * 7 + [("ru", cyrillic)] * 6
+    cases += [(None, cyrillic), ("too few", greek), (None, {})]
+    rows = [(no, lang, prose(chance, 300).translate(letters)) for no, (lang, letters) in enumerate(cases)]
+    rows += [rows[-1], (98, "ru", None), (99, None, None)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    documents = small_table(session, rows, "doc_id long, lang string, text string")
+    judged = sorted(apply_rules(documents, settings=RuleSettings(max_languages=2)).collect())
+    assert [row.kept for row in judged] == [text is not None for *_, text in rows]
+    assert judged == sorted(apply_rules(documents).collect())
+
+
 def test_the_rules_agree_with_the_supplied_labels(spark, medium_data):
     judged = quality_rules(spark, medium_data).toPandas()
     rows = pq.read_table(f"{medium_data}/documents.parquet").to_pylist()
