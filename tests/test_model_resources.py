@@ -2,10 +2,11 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from hazeloom.models import tree_growth
-from hazeloom.models.forest import ForestSettings, fit_forest
+from hazeloom.models.forest import Forest, ForestSettings, fit_forest
 from tests.helpers import column, made_up_examples
 
 INPUTS = ["a", "b", "c", "d"]
@@ -48,3 +49,18 @@ def test_trees_are_finished_a_few_at_a_time_and_leave_no_shuffle_behind(spark, m
     assert len(on_disk) == 4
     assert max(on_disk) == on_disk[0]
     assert column(forest.predict(examples), "predicted") == column(expected.predict(examples), "predicted")
+
+
+@pytest.fixture(scope="module")
+def small_forest(spark):
+    """Seven trees of 15 nodes."""
+    return fit_forest(made_up_examples(spark, 500), INPUTS, ForestSettings(trees=7, max_depth=3))
+
+
+def test_the_trees_of_one_broadcast_are_fetched_in_parts(small_forest, monkeypatch):
+    (expected,) = small_forest.tree_batches()
+    monkeypatch.setattr("hazeloom.models.forest.NODES_PER_FETCH", 45)
+    fetched = observed(monkeypatch, Forest, "_fetch", lambda _, trees: len(trees))
+    (trees,) = small_forest.tree_batches()
+    assert fetched == [3, 3, 1]
+    np.testing.assert_equal(trees, expected)
