@@ -7,6 +7,7 @@ import pytest
 
 from hazeloom.models import tree_growth
 from hazeloom.models.forest import Forest, ForestSettings, fit_forest
+from hazeloom.models.network import NetworkSettings, fit_network
 from tests.helpers import column, made_up_examples
 
 INPUTS = ["a", "b", "c", "d"]
@@ -64,3 +65,8 @@ def test_the_trees_of_one_broadcast_are_fetched_in_parts(small_forest, monkeypat
     (trees,) = small_forest.tree_batches()
     assert fetched == [3, 3, 1]
     np.testing.assert_equal(trees, expected)
+
+
+def test_a_network_leaves_no_copy_of_its_rows_behind(spark, new_shuffle_files):
+    fit_network(made_up_examples(spark, 20_000), INPUTS, NetworkSettings(epochs=1))
+    assert sum(new_shuffle_files()) < 20_000
