@@ -70,3 +70,14 @@ def test_the_trees_of_one_broadcast_are_fetched_in_parts(small_forest, monkeypat
 def test_a_network_leaves_no_copy_of_its_rows_behind(spark, new_shuffle_files):
     fit_network(made_up_examples(spark, 20_000), INPUTS, NetworkSettings(epochs=1))
     assert sum(new_shuffle_files()) < 20_000
+
+
+def test_a_wide_level_is_measured_in_passes_that_leave_no_histograms_behind(spark, monkeypatch, new_shuffle_files):
+    examples, settings = made_up_examples(spark, 500), ForestSettings(trees=3, max_depth=1)
+    expected = list(fit_forest(examples, INPUTS, settings).tree_batches())
+    monkeypatch.setattr(tree_growth, "_CELLS_PER_TASK", 3 * len(INPUTS) * tree_growth.BINS)
+    nodes = observed(monkeypatch, tree_growth, "_best_splits", lambda _, frontier, rule: frontier.value[1].sum())
+    on_disk = observed(monkeypatch, tree_growth, "_best_splits", lambda *_: sum(new_shuffle_files()))
+    np.testing.assert_equal(list(fit_forest(examples, INPUTS, settings).tree_batches()), expected)
+    assert nodes == [3, 3, 3]
+    assert max(on_disk) == on_disk[0]
