@@ -5,9 +5,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from hazeloom.execution import scratch_scope
 from hazeloom.models import tree_growth
 from hazeloom.models.forest import Forest, ForestSettings, fit_forest
 from hazeloom.models.network import NetworkSettings, fit_network
+from hazeloom.plans import training
 from tests.helpers import column, made_up_examples
 
 INPUTS = ["a", "b", "c", "d"]
@@ -81,3 +83,12 @@ def test_a_wide_level_is_measured_in_passes_that_leave_no_histograms_behind(spar
     np.testing.assert_equal(list(fit_forest(examples, INPUTS, settings).tree_batches()), expected)
     assert nodes == [3, 3, 3]
     assert max(on_disk) == on_disk[0]
+
+
+def test_a_forest_scored_in_passes_leaves_one_table(spark, small_forest, monkeypatch, tmp_path):
+    monkeypatch.setattr("hazeloom.models.forest.NODES_PER_BROADCAST", 45)
+    monkeypatch.setattr("hazeloom.execution.shared_folder", lambda _: str(tmp_path))
+    with scratch_scope(spark):
+        scored = training._with_forest(made_up_examples(spark, 500), small_forest, "predicted")
+        assert len({path.parent for path in tmp_path.rglob("*.parquet")}) == 1
+        assert scored.dropna().count() == 500
