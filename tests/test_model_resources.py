@@ -92,3 +92,11 @@ def test_a_forest_scored_in_passes_leaves_one_table(spark, small_forest, monkeyp
         scored = training._with_forest(made_up_examples(spark, 500), small_forest, "predicted")
         assert len({path.parent for path in tmp_path.rglob("*.parquet")}) == 1
         assert scored.dropna().count() == 500
+
+
+def test_the_tasks_that_send_histograms_do_not_multiply_with_the_rows(spark, monkeypatch):
+    examples = made_up_examples(spark, 30_000).repartition(6)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    tasks = observed(monkeypatch, tree_growth, "_split_level", lambda blocks, *_: blocks.rdd.getNumPartitions())
+    fit_forest(examples, INPUTS, ForestSettings(trees=1, max_depth=0))
+    assert tasks == [2]
