@@ -163,3 +163,24 @@ def test_cross_validation_does_not_reward_remembering_copies(spark):
     noise = made_up_examples(spark, 600).withColumns({"actual": F.hash("reading_id") / 1e9, "copies": F.lit(9)})
     deep, stump = ForestSettings(trees=4, max_depth=20), ForestSettings(trees=4, max_depth=0)
     assert [settings for settings, _ in cross_validate(noise, INPUTS, [deep, stump])] == [stump, deep]
+
+
+def test_a_tree_is_widened_once_for_many_rows_and_not_at_all_for_few():
+    conversions = []
+
+    class Watched(np.ndarray):
+        def astype(self, kind):
+            conversions.append(kind)
+            return np.asarray(self).astype(kind)
+
+    # A chain: the split of level n sends the values up to n to a leaf that holds n.
+    levels = np.arange(20)
+    splits = 2 ** (levels + 1) - 1
+    nodes, tested = np.r_[splits, 2 * splits, 2**21 - 1], np.array([2] * 20 + [LEAF] * 21, np.int16)
+    *tree, left_child = assemble(nodes, tested, np.r_[levels, levels, 20].astype(np.float32))
+    trees, x = [(*tree, left_child.view(Watched))], np.zeros((40_000, 3), np.float32)
+    x[:, 2] = np.arange(len(x)) % 21
+    assert sum_leaves(trees, x[19:22]).tolist() == [19, 20, 0]
+    assert conversions == []
+    assert sum_leaves(trees, x).tolist() == x[:, 2].tolist()
+    assert conversions == [np.intp]
