@@ -23,10 +23,9 @@ from hazeloom.schema import DOCUMENT_BACKEND, FIELDS, RELATIONAL_BACKEND
 
 # Rows per join key in ``range_join``. A range meets fewer than twice this many rows that it does not hold.
 _CHUNK_ROWS = 64
-# Readings are kept for the sort if a range of their scope touches their period of this many days.
-_PERIOD_DAYS = 8
-# Periods are numbered round and round, so that even a range without end touches no more than these.
-_PERIODS = 512
+# Readings are kept for the sort if a range of their scope touches their period. Periods are numbered round and
+# round within this many days, so that even a range without end touches a bounded number.
+_CYCLE_DAYS = 4_096
 
 
 def time_range(readings: DataFrame, start: str, end: str, station: str | None = None) -> DataFrame:
@@ -110,8 +109,8 @@ def period_moving_averages(
     ranges = _with_bounds(requests).select("request_id", scope.alias("scope"), "start", "end")
     asked_for = located(readings).where(on_days(F.col("ts").cast("date"), requested_days(requests)))
     rows = asked_for.select("reading_id", "station", "ts", finite(measure).alias(measure))
-    scoped = rows.withColumn("scope", F.explode(F.array(own_scope, all_stations))).withColumn("period", _period("ts"))
-    wanted = scoped.join(_touched_periods(ranges), ["scope", "period"], "left_semi").drop("period")
+    scoped = rows.withColumn("scope", F.explode(F.array(own_scope, all_stations)))
+    wanted = _in_periods(scoped, _touched_periods(ranges))
     matches = materialize(range_join(ranges, wanted, ["reading_id"]).drop("scope", "place"))
     series = Series.of(matches, ["request_id", "station"], SERIES_ORDER).running_total("place", F.lit(1))
     means = add_trailing_means(series, measure, sizes).rows()
@@ -121,7 +120,21 @@ def period_moving_averages(
 def _in_wanted_periods(readings: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each reading once for each of its two scopes in which its period is asked for."""
     scoped = readings.withColumn("scope", F.explode(F.array(_station_scope("layout"), "layout")))
-    return scoped.withColumn("period", _period("ts")).join(wanted, ["scope", "period"], "left_semi")
+    return _in_periods(scoped, wanted)
+
+
+def _in_periods(scoped: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose period is wanted in their scope.
+
+    The cycle bounds the periods of all stations. They are broadcast, so that only a reading's copy for its own
+    station may have to be shuffled before it is known to be wanted.
+    """
+    keys = ["scope", "period"]
+    of_all = F.broadcast(wanted.where(~_is_of_one_station()).withColumn("asked", F.lit(True)))
+    rows = scoped.withColumn("period", _period("ts")).join(of_all, keys, "left")
+    # The key depends on the broadcast, or Spark would move the second join in front of the first.
+    rows = rows.withColumn("period", F.when(_is_of_one_station() | F.col("asked"), F.col("period")))
+    return rows.where(F.col("period").isNotNull()).join(wanted, keys, "left_semi").select(*scoped.columns)
 
 
 def _wanted_observations(tables: RelationalTables, stations: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -142,6 +155,10 @@ def _station_scope(store: str) -> Column:
     return F.concat(store, F.lit(":"), station)
 
 
+def _is_of_one_station() -> Column:
+    return F.col("scope").contains(":")
+
+
 def _with_bounds(requests: DataFrame) -> DataFrame:
     """The requests whose bounds are readable and in the right order, with those as ``start`` and ``end``."""
     bounds = {name: parse_time(f"{name}_date", DATE_OR_TIME) for name in ("start", "end")}
@@ -157,14 +174,20 @@ def _ranges(requests: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _touched_periods(ranges: DataFrame) -> DataFrame:
-    first, last = _periods_since_1970("start"), _periods_since_1970("end")
-    touched = ranges.select("scope", F.explode(F.sequence(first, F.least(last, first + _PERIODS - 1))).alias("period"))
-    return touched.withColumn("period", F.pmod("period", F.lit(_PERIODS))).distinct()
+    first, last, cycle = _periods_since_1970("start"), _periods_since_1970("end"), _CYCLE_DAYS * _periods_per_day()
+    touched = ranges.select("scope", F.explode(F.sequence(first, F.least(last, first + cycle - 1))).alias("period"))
+    return touched.withColumn("period", F.pmod("period", cycle)).distinct()
 
 
 def _period(ts: str) -> Column:
-    return F.pmod(_periods_since_1970(ts), F.lit(_PERIODS))
+    return F.pmod(_periods_since_1970(ts), _CYCLE_DAYS * _periods_per_day())
+
+
+def _periods_per_day() -> Column:
+    """A period is a day of one station, or an hour of all stations, whose days grow with the network."""
+    return F.when(_is_of_one_station(), 1).otherwise(24).cast("long")
 
 
 def _periods_since_1970(ts: str) -> Column:
-    return F.floor(F.unix_date(F.col(ts).cast("date")) / _PERIOD_DAYS)
+    per_day = _periods_per_day()
+    return F.unix_date(F.col(ts).cast("date")) * per_day + F.floor(F.hour(ts) * per_day / 24)

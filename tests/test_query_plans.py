@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeloom.operators.features import training_features
-from hazeloom.operators.ranges import answer_range_requests, range_join
+from hazeloom.operators.ranges import answer_range_requests, period_moving_averages, range_join
 from hazeloom.operators.skew import SALTS, salted_join, with_totals
 from hazeloom.queries import changes, features, lookups, profiles, reports, stores
 from hazeloom.queries.tables import relational_tables
 from hazeloom.schema import RANGE_REQUESTS, READING_DOCS, READINGS
 from hazeloom.sources.parquet import read_table
-from tests.helpers import assert_same_rows, physical_plan, run_sql, table_of, tuples
+from tests.helpers import assert_same_rows, hour, physical_plan, run_sql, table_of, tuples
 from tests.test_queries_against_sql import STATEMENTS
 
 
@@ -67,6 +67,24 @@ def test_many_narrow_ranges_of_one_station_are_not_compared_with_all_its_rows(sp
     assert sorted(map(tuple, counted)) == [(1, 0, 1), (1, 1, 299_999), (2, 0, 299_999)]
 
 
+def test_short_ranges_of_all_stations_sort_only_the_readings_of_their_hours(spark, monkeypatch):
+    readings = [{"reading_id": no, "station": "abc"[no % 3], "ts": hour(no // 3)} for no in range(3 * 96)]
+    requests = [
+        {"request_id": no, "backend": "doc", "start_date": hour(no).isoformat(), "end_date": hour(no + 1).isoformat()}
+        for no in (23, 71)
+    ]
+    sorted_rows = []
+
+    def counting(ranges, rows, tie_order):
+        sorted_rows.append(rows.count())
+        return range_join(ranges, rows, tie_order)
+
+    monkeypatch.setattr("hazeloom.operators.ranges.range_join", counting)
+    means = period_moving_averages(table_of(spark, RANGE_REQUESTS, requests), table_of(spark, READINGS, readings))
+    assert tuples(means, "reading_id") == [(no,) for no in (*range(69, 75), *range(213, 219))]
+    assert sorted_rows == [12]
+
+
 def test_requested_days_reach_the_scans_of_both_stores(spark, small_data, written_plans):
     bounds = {"start_date": "2015-01-01", "end_date": "2015-01-03T23:00:00"}
     requests = table_of(spark, RANGE_REQUESTS, [bounds | {"request_id": 1, "backend": name} for name in ("sql", "doc")])
