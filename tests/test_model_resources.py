@@ -1,15 +1,20 @@
 """What fitting and scoring leave on disk and ask of one task."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hazeloom.execution import scratch_scope
 from hazeloom.models import tree_growth
 from hazeloom.models.forest import Forest, ForestSettings, fit_forest
 from hazeloom.models.network import NetworkSettings, fit_network
+from hazeloom.operators.features import NUMERIC_INPUTS, input_vector, training_features
 from hazeloom.plans import training
+from hazeloom.plans.datasets import prepare_examples
+from hazeloom.schema import MEASURES
 from tests.helpers import column, made_up_examples
 
 INPUTS = ["a", "b", "c", "d"]
@@ -100,3 +105,39 @@ def test_the_tasks_that_send_histograms_do_not_multiply_with_the_rows(spark, mon
     tasks = observed(monkeypatch, tree_growth, "_split_level", lambda blocks, *_: blocks.rdd.getNumPartitions())
     fit_forest(examples, INPUTS, ForestSettings(trees=1, max_depth=0))
     assert tasks == [2]
+
+
+def made_up_readings(spark, count):
+    """Hourly readings of three stations, each measure with fifty values of its own."""
+    measures = {name: F.pmod(F.hash("id", F.lit(name)), 50) + 100.0 * no for no, name in enumerate(MEASURES)}
+    ts = "timestamp_ntz'2015-01-01' + make_dt_interval(0, id) AS ts"
+    rows = spark.range(count).selectExpr("id", "id AS reading_id", "string(id % 3) AS station", ts, "'N' AS wd")
+    return rows.withColumns(measures).drop("id")
+
+
+def tables_in(folder):
+    return {path.parent for path in folder.rglob("*.parquet")}
+
+
+def test_examples_leave_one_compact_table_and_no_shuffle(strained_spark, monkeypatch, tmp_path, new_shuffle_files):
+    readings, scratch, plain = made_up_readings(strained_spark, 30_000), tmp_path / "scratch", tmp_path / "plain"
+    monkeypatch.setattr("hazeloom.execution.shared_folder", lambda _: str(scratch))
+    with scratch_scope(strained_spark):
+        examples = prepare_examples(readings, NUMERIC_INPUTS)
+        examples.write.parquet(str(plain))
+        assert sum(new_shuffle_files()) < 30_000
+        assert len(tables_in(scratch)) == 1
+        stored, as_arrays = (sum(path.stat().st_size for path in at.rglob("*.parquet")) for at in (scratch, plain))
+        assert stored < 0.8 * as_arrays
+        expected = training_features(readings).withColumn("features", input_vector(NUMERIC_INPUTS, "float"))
+        assert column(examples, "features") == column(expected, "features")
+
+
+def test_nothing_is_shuffled_for_the_leaves_below_large_nodes(spark, monkeypatch):
+    examples, settings = made_up_examples(spark, 2_000), ForestSettings(trees=2, max_depth=4)
+    expected = list(fit_forest(examples, INPUTS, settings).tree_batches())
+    nodes = observed(monkeypatch, tree_growth, "_best_splits", lambda _, frontier, rule: frontier.value[1].sum())
+    finished = observed(monkeypatch, tree_growth, "_finish_subtrees", lambda *_: True)
+    forest = fit_forest(examples, INPUTS, replace(settings, rows_per_task=1))
+    np.testing.assert_equal(list(forest.tree_batches()), expected)
+    assert (nodes, finished) == ([2, 4, 8, 16], [])
