@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from hazeloom.execution import scratch_scope
@@ -141,3 +142,27 @@ def test_nothing_is_shuffled_for_the_leaves_below_large_nodes(spark, monkeypatch
     forest = fit_forest(examples, INPUTS, replace(settings, rows_per_task=1))
     np.testing.assert_equal(list(forest.tree_batches()), expected)
     assert (nodes, finished) == ([2, 4, 8, 16], [])
+
+
+def test_each_scoring_pass_frees_its_trees_and_the_table_before_it(spark, small_forest, monkeypatch, tmp_path):
+    examples = made_up_examples(spark, 500)
+    with small_forest:
+        expected = column(small_forest.predict(examples), "predicted")
+    monkeypatch.setattr("hazeloom.models.forest.NODES_PER_BROADCAST", 30)
+    monkeypatch.setattr("hazeloom.execution.shared_folder", lambda _: str(tmp_path))
+    destroyed = observed(monkeypatch, Broadcast, "destroy", lambda _: len(tables_in(tmp_path)))
+    with scratch_scope(spark), small_forest:
+        scored = small_forest.predict(examples)
+        assert destroyed == [1, 2, 2]
+        assert len(tables_in(tmp_path)) == 1
+        assert scored.columns == [*examples.columns, "predicted"]
+        assert column(scored, "predicted") == pytest.approx(expected, rel=1e-12)
+    assert len(destroyed) == 4
+
+
+def test_a_saved_forest_is_on_disk_only_once_while_it_scores(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("hazeloom.execution.shared_folder", lambda _: str(tmp_path))
+    copies = observed(monkeypatch, training, "_score", lambda *_: list(tmp_path.rglob("trees*")))
+    readings, settings = made_up_readings(spark, 200), ForestSettings(trees=1, max_depth=0)
+    training.train_forest(readings, NUMERIC_INPUTS, settings, f"{tmp_path}/scores", f"{tmp_path}/model")
+    assert copies == [[tmp_path / "model" / "trees"]]
