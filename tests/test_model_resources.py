@@ -166,3 +166,18 @@ def test_a_saved_forest_is_on_disk_only_once_while_it_scores(spark, monkeypatch,
     readings, settings = made_up_readings(spark, 200), ForestSettings(trees=1, max_depth=0)
     training.train_forest(readings, NUMERIC_INPUTS, settings, f"{tmp_path}/scores", f"{tmp_path}/model")
     assert copies == [[tmp_path / "model" / "trees"]]
+
+
+def test_more_rows_are_cached_and_dealt_by_more_tasks_not_by_larger_ones(spark, monkeypatch):
+    settings = ForestSettings(trees=1, max_depth=4)
+    few, many = (made_up_examples(spark, count).repartition(12) for count in (10_000, 30_000))
+    expected = list(fit_forest(many, INPUTS, settings).tree_batches())
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr("hazeloom.models.forest._ROWS_PER_PARTITION", 5_000)
+    dealing, measuring = (
+        observed(monkeypatch, tree_growth, step, lambda blocks, *_: blocks.rdd.getNumPartitions())
+        for step in ("_finish_subtrees", "_split_level")
+    )
+    fit_forest(few, INPUTS, settings)
+    np.testing.assert_equal(list(fit_forest(many, INPUTS, settings).tree_batches()), expected)
+    assert (dealing, set(measuring)) == ([2, 6], {2})
