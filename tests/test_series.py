@@ -108,3 +108,19 @@ def test_ids_are_consecutive_across_partitions(spark):
 def test_no_rows_use_no_ids(spark):
     numbered, last = ranking.assign_ids(spark.range(0), ["id"], "new_id", after=7)
     assert (numbered.count(), last) == (0, 7)
+
+
+@pytest.mark.parametrize("busy_rows", [0, 6_000])
+def test_a_larger_table_is_sorted_by_more_tasks_in_the_same_shuffles(strained_spark, monkeypatch, busy_rows):
+    key = f"if(id < {busy_rows}, -1, id % 600) AS key"
+    rows = strained_spark.range(12_000).selectExpr("id", key, "if(id % 7 = 0, null, id) AS x")
+
+    def lagged():
+        return windows.fill_and_lag(Series.of(rows, ["key"], ["id"]), ["x"], ["x"], [1], then_backward=True).rows()
+
+    expected = lagged()
+    monkeypatch.setattr("hazeloom.operators.series.ROWS_PER_SORT", 500)
+    spread = lagged()
+    assert physical_plan(spread).count("hashpartitioning") == physical_plan(expected).count("hashpartitioning")
+    assert max(size for _, size in spread.groupBy(F.spark_partition_id()).count().collect()) <= 3 * 500
+    assert tuples(spread) == tuples(expected)
