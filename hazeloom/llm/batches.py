@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from hazeloom.execution import materialize, ship_library
+from hazeloom.llm.worker_memory import task_memory
 from hazeloom.operators.sampling import draw
 from hazeloom.session import setting
 
@@ -26,17 +27,24 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 
 def map_slices(
-    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
+    rows: DataFrame,
+    step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str | StructType,
+    keep: bool = False,
 ) -> DataFrame:
-    """Give ``step`` each partition as slices of about ``SLICE_BYTES``. It yields the columns of ``schema``."""
+    """Give ``step`` each partition as slices of about ``SLICE_BYTES``. It yields the columns of ``schema``.
+
+    Without ``keep``, a worker first drops what earlier steps have left there by ``kept_in_worker``.
+    """
     ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(part for batch in batches for part in _slices(batch)):
-            arrays = [pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=layout)
+        with task_memory(keep):
+            for columns in step(part for batch in batches for part in _slices(batch)):
+                arrays = [pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=layout)
 
     return rows.mapInArrow(run, fields)
 

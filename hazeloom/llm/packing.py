@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeloom.llm.batches import ROW_BYTES, Columns, map_slices
+from hazeloom.llm.batches import ROW_BYTES, SLICE_BYTES, Columns, cut_by_size, map_slices
 from hazeloom.llm.ragged import Ragged
 from hazeloom.llm.tokens import DocumentEncoder
 
@@ -60,10 +60,12 @@ def pack_documents(
         used: dict[int, int] = defaultdict(int)
         for pool, pieces in _pools(slices, encode, capacity, pool_bytes):
             sequences = best_two_fit([len(piece.ids) for piece in pieces], capacity)
-            yield _lay_out(pieces, sequences, first_id=(pool << 32) + used[pool])
+            sizes = np.array([sum(pieces[item].ids.nbytes + ROW_BYTES for item in items) for items in sequences])
+            for run in cut_by_size(sizes, SLICE_BYTES):
+                yield _lay_out(pieces, sequences[run], first_id=(pool << 32) + used[pool] + run.start)
             used[pool] += len(sequences)
 
-    return map_slices(dealt.sortWithinPartitions("pool", draw, "doc_id"), pack, PIECES)
+    return map_slices(dealt.sortWithinPartitions("pool", draw, "doc_id"), pack, PIECES, keep=True)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def write_token_store(
             offset += matrix.length
 
     options = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
-    map_slices(ordered, build, SHARDS).write.options(**options).parquet(f"{path}/shards")
+    map_slices(ordered, build, SHARDS, keep=True).write.options(**options).parquet(f"{path}/shards")
     sizes = sorted(spark.read.schema(SHARDS).parquet(f"{path}/shards").groupBy("part").sum("n_tokens").collect())
     starts = zip((part for part, _ in sizes), accumulate((size for _, size in sizes), initial=0))
     small_table(spark, starts, PARTS).coalesce(1).write.parquet(f"{path}/parts")
@@ -124,7 +124,8 @@ class TokenStore:
                 for row in part.to_struct_array():
                     yield from read(_Shard.of(row))
 
-        return map_slices(self._shards if among is None else self._shards.where(among), step, schema)
+        # Stores are often written and read in turns, and the known words are slow to learn again.
+        return map_slices(self._shards if among is None else self._shards.where(among), step, schema, keep=True)
 
 
 @dataclass(frozen=True)

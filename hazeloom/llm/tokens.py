@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 import os
@@ -16,11 +15,14 @@ from tokenizers import Tokenizer
 
 from hazeloom.functions.hashing import mix
 from hazeloom.llm.ragged import Ragged
+from hazeloom.llm.worker_memory import kept_in_worker
 
 ID_TYPE = "<u4"
 
-# The table of known words takes about 100 MB in each worker.
+# The table of known words takes about 70 MB in each worker, or 100 MB if the ids need more than 16 bits.
 _SLOTS, _IDS_PER_SLOT = 1 << 21, 8
+# The tokenizer's result takes several hundred bytes even for a single word.
+_PIECES_AT_ONCE = 1 << 11
 # Bytes that never begin a white-space character in UTF-8.
 _BEGINS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0x100)])
 _ASCII_LETTER = np.array([byte < 0x80 and chr(byte).isalpha() for byte in range(256)])
@@ -35,7 +37,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class DocumentEncoder:
-    """Encodes texts inside tasks. The file is read here and broadcast, so executors need no copy of it."""
+    """Encodes texts inside tasks. The file is read here and broadcast, so executors need no copy of it.
+
+    Call ``map_slices`` with ``keep``, so that a worker's known words last from one task to the next.
+    """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
@@ -43,7 +48,7 @@ class DocumentEncoder:
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of each text without added special tokens, then the end id. A null text is empty."""
-        ids = _worker_encoder(self._definition.value).encode(texts)
+        ids = kept_in_worker(WordEncoder, self._definition.value).encode(texts)
         return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], self._end_id), ids.sizes + 1)
 
 
@@ -60,7 +65,7 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _is_plain_byte_level(json.loads(definition))
-        self._known = _WordTable()
+        self._known = _WordTable(max(self._tokenizer.get_vocab().values(), default=0))
 
     def encode(self, texts: pa.Array) -> Ragged:
         raw = Ragged.of_binary(texts)
@@ -77,18 +82,22 @@ class WordEncoder:
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, raw.bounds)])
 
     def _tokenize(self, pieces: pa.Array) -> Ragged:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(False)]
-        rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return Ragged.of_sizes(np.fromiter(itertools.chain.from_iterable(rows), ID_TYPE), list(map(len, rows)))
+        ids, sizes = [np.zeros(0, ID_TYPE)], []
+        for first in range(0, len(pieces), _PIECES_AT_ONCE):
+            texts = [piece.decode(errors="replace") for piece in pieces.slice(first, _PIECES_AT_ONCE).to_numpy(False)]
+            rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids.append(np.fromiter(itertools.chain.from_iterable(rows), ID_TYPE))
+            sizes += map(len, rows)
+        return Ragged.of_sizes(np.concatenate(ids), sizes)
 
 
 class _WordTable:
     """The ids of short words, in arrays of a fixed size. A word has two possible slots, and is its own key."""
 
-    def __init__(self) -> None:
+    def __init__(self, greatest_id: int):
         self._keys = np.zeros((_SLOTS, 2), np.uint64)
         self._counts = np.zeros(_SLOTS, np.uint8)
-        self._ids = np.zeros((_SLOTS, _IDS_PER_SLOT), ID_TYPE)
+        self._ids = np.zeros((_SLOTS, _IDS_PER_SLOT), np.min_scalar_type(greatest_id))
 
     @staticmethod
     def keys_of(words: Ragged) -> np.ndarray:
@@ -105,7 +114,7 @@ class _WordTable:
         slots = np.where(self._holds(first, keys), first, second)
         is_known = self._holds(slots, keys) & (keys[:, 1] != 0)
         counts, ids = self._counts.take(slots[is_known]), self._ids.take(slots[is_known], axis=0)
-        return is_known, Ragged.of_sizes(ids[np.arange(_IDS_PER_SLOT) < counts[:, None]], counts)
+        return is_known, Ragged.of_sizes(ids[np.arange(_IDS_PER_SLOT) < counts[:, None]].astype(ID_TYPE), counts)
 
     def remember(self, keys: np.ndarray, ids: Ragged) -> None:
         """A word takes its first slot if that is free, and otherwise displaces what is in its second."""
@@ -125,11 +134,6 @@ class _WordTable:
         return same[:, 0] & same[:, 1]
 
 
-@functools.lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
-
-
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
